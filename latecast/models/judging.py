@@ -1,0 +1,63 @@
+"""Compare fitted models on held-out rows and log how they did."""
+
+import logging
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from latecast.models.classifiers import Scorer
+from latecast.operators import evaluation
+from latecast.operators.evaluation import CONFUSION_COLUMNS, DEFAULT_THRESHOLD, LATE_CLASS_COLUMNS
+from latecast.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+
+def rank_models(held_out: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
+    """Score the rows with every model and rank the scores, as ``evaluation.rank_scores`` does."""
+    scores = (
+        model.score(held_out).select(F.lit(name).alias("model_name"), "is_late", F.expr("delay_probability AS probability"))
+        for name, model in models.items()
+    )
+    return evaluation.rank_scores(reduce(DataFrame.unionByName, scores))
+
+
+def per_model(values: Mapping[str, float | None]) -> Column:
+    """The value that belongs to a row's ``model_name``; null for a name that is not listed."""
+    cases = (F.when(F.col("model_name") == name, value) for name, value in values.items())
+    return F.coalesce(*cases, F.lit(None))
+
+
+def scorecards(
+    ranked: DataFrame, models: Mapping[str, Scorer], thresholds: Mapping[str, float] | None = None
+) -> DataFrame:
+    """One row of figures per model of ``rank_models``, at its threshold or the neutral one.
+
+    The per-class figures of each model go to the log.
+    """
+    threshold = F.coalesce(per_model(thresholds or {}), F.lit(DEFAULT_THRESHOLD))
+    cards = materialize(evaluation.scorecard(ranked, threshold))
+    for line in evaluation.classification_report(cards, ["model_name", "threshold", "auc"]).collect():
+        log.info(
+            "%(model_name)s at %(threshold).4f, %(line)s: precision %(class_precision).3f, recall "
+            "%(class_recall).3f, F1 %(class_f1).3f over %(support)d rows (accuracy %(accuracy).3f, ROC area %(auc)s)",
+            line.asDict(),
+        )
+    trees = per_model({name: model.trees for name, model in models.items()}).cast("int")
+    return cards.selectExpr(
+        "model_name",
+        "row_count AS test_rows",
+        "tp + fn AS test_late",
+        *CONFUSION_COLUMNS,
+        "threshold",
+        *LATE_CLASS_COLUMNS,
+        "accuracy",
+        "auc",
+    ).withColumn("trees", trees)
+
+
+def judge(held_out: DataFrame, models: Mapping[str, Scorer], thresholds: Mapping[str, float] | None = None) -> DataFrame:
+    """The ``scorecards`` of the models on the held-out rows."""
+    return scorecards(rank_models(held_out, models), models, thresholds)
