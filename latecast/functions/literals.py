@@ -16,3 +16,8 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     """A small table of fitted values. Unlike ``createDataFrame``, reading it needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return constant_rows(spark, [], schema).limit(0)

@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latecast.functions.literals import no_rows
 from latecast.functions.numeric import is_finite
 from latecast.operators.lookups import as_lookup
 from latecast.operators.running import running_totals
@@ -181,7 +182,7 @@ def kernel_density(counts: DataFrame, points: int = 200, histogram_bins: int = 1
     ).first()
     if low == high:
         schema = "point_idx int, position double, density double, scaled_count double"
-        return counts.sparkSession.createDataFrame([], schema)
+        return no_rows(counts.sparkSession, schema)
 
     squares = counts.selectExpr(f"sum(n * pow(value - {mean!r}D, 2))").first()[0]
     bandwidth = math.sqrt(squares / (total - 1)) * total**-0.2

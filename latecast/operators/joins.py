@@ -5,7 +5,7 @@ to be small. The joins are arranged so that wherever a key can be hot (a seller,
 prefix or huge order) both sides come straight from a shuffle, the one shape that adaptive execution splits.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from enum import Flag, auto
 
 from pyspark.sql import DataFrame
@@ -16,48 +16,11 @@ from latecast.functions.times import weekday
 from latecast.operators import lookups
 from latecast.operators.counting import uncounted
 from latecast.operators.geodesy import with_distance_km, with_unit_vector
+from latecast.sources.schemas import CONSOLIDATED_COLUMNS, MASTER_COLUMNS
 from latecast.sources.shop import Shop
 
 Counter = Callable[..., DataFrame]
 
-_SHARED_COLUMNS = (
-    "order_id",
-    "order_item_id",
-    "order_purchase_timestamp",
-    "order_delivered_customer_date",
-    "order_estimated_delivery_date",
-    "shipping_limit_date",
-    "seller_id",
-    "customer_state",
-    "product_category_name",
-    "payment_type_main",
-    "seller_geo_city",
-    "seller_geo_state",
-    "customer_geo_city",
-    "customer_geo_state",
-    "product_weight_g",
-    "product_volume_cm3",
-    "seller_customer_distance_km",
-    "is_late",
-    "is_heavy_product",
-    "is_bulky_product",
-    "review_score",
-)
-MASTER_COLUMNS = (
-    *_SHARED_COLUMNS,
-    "customer_id",
-    "customer_unique_id",
-    "product_id",
-    "order_status",
-    "customer_city",
-    "review_comment_message",
-    "order_approved_at",
-    "order_delivered_carrier_date",
-    "price",
-    "freight_value",
-)
-CONSOLIDATED_COLUMNS = (*_SHARED_COLUMNS, "estimated_delivery_dow", "delay_days")
-
 
 class Lookup(Flag):
     """The optional joins. A job names those it needs, and the other tables are never read."""
@@ -97,7 +60,7 @@ def _labelled_orders(shop: Shop, wanted: Lookup, count: Counter) -> DataFrame:
     return orders
 
 
-def select_present(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
+def select_present(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     """Those of the named columns that ``rows`` has, in the order named."""
     present = set(rows.columns)
     return rows.selectExpr(*(name for name in names if name in present))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latecast.operators.audits import warn_about_absent_columns
 from latecast.operators.counting import RowCounter
-from latecast.operators.joins import MASTER_COLUMNS, consolidate, master_items
+from latecast.operators.joins import consolidate, master_items
 from latecast.plans.ingest import Staging
 from latecast.sources.csv_files import read_delivery
+from latecast.sources.schemas import MASTER_COLUMNS
 from latecast.sources.shop import Shop
 from latecast.sources.tables import write_table
 

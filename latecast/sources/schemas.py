@@ -1,4 +1,4 @@
-"""Column names and types of the source tables. Nothing is ever inferred from the data."""
+"""Column names and types of the source and joined tables. Nothing is ever inferred from the data."""
 
 from collections.abc import Mapping
 
@@ -74,6 +74,46 @@ TABLES = {
     "embeddings": {"vec_id": "bigint", "embedding": "array<float>"},
 }
 
+_ITEM_COLUMNS = {
+    "order_id": "string",
+    "order_item_id": "bigint",
+    "order_purchase_timestamp": "timestamp_ntz",
+    "order_delivered_customer_date": "timestamp_ntz",
+    "order_estimated_delivery_date": "timestamp_ntz",
+    "shipping_limit_date": "timestamp_ntz",
+    "seller_id": "string",
+    "customer_state": "string",
+    "product_category_name": "string",
+    "payment_type_main": "string",
+    "seller_geo_city": "string",
+    "seller_geo_state": "string",
+    "customer_geo_city": "string",
+    "customer_geo_state": "string",
+    "product_weight_g": "double",
+    "product_volume_cm3": "double",
+    "seller_customer_distance_km": "double",
+    "is_late": "int",
+    "is_heavy_product": "int",
+    "is_bulky_product": "int",
+    "review_score": "int",
+}
+
+# The master table has a row per order item, and the consolidated table one per delivered item.
+MASTER_COLUMNS = {
+    **_ITEM_COLUMNS,
+    "customer_id": "string",
+    "customer_unique_id": "string",
+    "product_id": "string",
+    "order_status": "string",
+    "customer_city": "string",
+    "review_comment_message": "string",
+    "order_approved_at": "timestamp_ntz",
+    "order_delivered_carrier_date": "timestamp_ntz",
+    "price": "double",
+    "freight_value": "double",
+}
+CONSOLIDATED_COLUMNS = {**_ITEM_COLUMNS, "estimated_delivery_dow": "int", "delay_days": "int"}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
