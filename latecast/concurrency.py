@@ -1,11 +1,11 @@
-"""Submit independent Spark jobs together, so that one's idle executors serve the others."""
+"""Keep the cluster busy: submit independent Spark jobs together and spread slow work over all cores."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,9 +20,26 @@ def run_together(
     """
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def run_named(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """``run_together`` for unlike jobs; each result keeps its job's name."""
     return dict(zip(jobs, run_together(spark, lambda job: job(), jobs.values())))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_over_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """Repartition rows that take far longer to process than their size suggests.
+
+    Spark sizes tasks by bytes, and would leave most cores idle on such input.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *key)

@@ -1,21 +1,43 @@
-"""Constants that are too long to build element by element. Each reaches Spark as a single JSON value."""
+"""Python values as Spark constants.
+
+Long constants reach Spark as one JSON value that the optimizer folds, not element by element.
+"""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def text_array(values: Sequence[str | None]) -> Column:
-    """A constant array of any texts."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+def sql_name(name: str) -> str:
+    """SQL for a column of any name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(text: str) -> str:
+    """SQL for a text constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_texts(texts: Iterable[str]) -> str:
+    """SQL for a comma-separated list of text constants."""
+    return ", ".join(map(sql_text, texts))
+
+
+def sql_double(value: float | None) -> str:
+    """SQL for exactly this double. A bare ``0.1`` would be a decimal."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A constant array of any length."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
     """A small table of fitted values. Unlike ``createDataFrame``, reading it needs no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, f"struct<{schema}>")))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

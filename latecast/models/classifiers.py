@@ -1,45 +1,47 @@
-"""Fit delay classifiers: a random baseline, logistic regression and gradient-boosted trees."""
+"""What every delay classifier offers, and the two simple ones: a random baseline and logistic regression."""
 
 from __future__ import annotations
 
-import logging
-import math
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, ProbabilisticClassificationModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from latecast.functions.hashing import DEFAULT_SEED, key_fraction
-from latecast.models.examples import Examples, TrainingSet
+from latecast.functions.literals import constant_array, sql_double
+from latecast.models.examples import Examples
 from latecast.models.space import FeatureSpace
 from latecast.operators.encoding import FillValues
-from latecast.operators.splits import class_weights
 from latecast.sources.schemas import ITEM_KEY
 
-log = logging.getLogger(__name__)
 
-
-class Scorer(Protocol):
-    trees: int | None
+class Classifier(Protocol):
+    @property
+    def trees(self) -> int | None:
+        """The number of trees; None for a model without any."""
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``delay_probability``."""
 
 
+def with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
+    """Add ``predicted_late``: 1 where the probability reaches the threshold."""
+    return scored.selectExpr("*", f"int(delay_probability >= {sql_double(threshold)}) AS predicted_late")
+
+
 @dataclass(frozen=True)
 class RandomBaseline:
     """Calls an item late with the train share of late items, whatever its features: the bar to clear."""
 
     prior: float
     seed: int = DEFAULT_SEED
-    trees: None = None
+    trees = None
 
     @classmethod
-    def fit(cls, examples: Examples) -> RandomBaseline:
-        sizes = examples.split.train_sizes
-        return cls(sizes.get(1, 0) / max(sum(sizes.values()), 1))
+    def fit(cls, train_sizes: dict[int, int]) -> RandomBaseline:
+        return cls(train_sizes.get(1, 0) / max(sum(train_sizes.values()), 1))
 
     def score(self, rows: DataFrame) -> DataFrame:
         guess = key_fraction(ITEM_KEY, "baseline", self.seed) < self.prior
@@ -47,95 +49,39 @@ class RandomBaseline:
 
 
 @dataclass(frozen=True)
-class Classifier:
-    """A fitted MLlib model together with the encoding that it was fitted under."""
+class LogisticModel:
+    """Log-odds of being late that are linear in the features, with one coefficient for each."""
 
     space: FeatureSpace
-    model: ProbabilisticClassificationModel
-    trees: int | None = None
+    intercept: float
+    coefficients: list[float]
+    trees = None
 
-    def score_vectors(self, vectors: DataFrame) -> DataFrame:
-        """Add ``delay_probability`` to rows that have their ``features`` already."""
-        late = vector_to_array("probability")[1]
-        scored = self.model.transform(vectors).withColumn("delay_probability", late)
-        return scored.drop("rawPrediction", "probability", "prediction")
+    @classmethod
+    def fit(cls, examples: Examples, penalty: float = 1.0, max_iterations: int = 1000) -> LogisticModel:
+        """Minimise the class-balanced sum of log losses plus ``penalty`` / 2 times the squared coefficients.
+
+        Nulls take the train medians. The penalty applies to the unscaled coefficients and spares the intercept.
+        """
+        medians = FillValues.medians(examples.train, examples.space.numeric).values
+        space = replace(examples.space, fills=FillValues({name: median or 0.0 for name, median in medians.items()}))
+        training = replace(examples, space=space).training_set()
+        learner = LogisticRegression(
+            family="binomial",
+            weightCol="weight",
+            # MLlib averages the losses over the weights, and balanced weights add up to the number of rows.
+            regParam=penalty / sum(training.class_sizes.values()),
+            standardization=False,
+            maxIter=max_iterations,
+        )
+        fitted = learner.fit(training.weighted("balanced"))
+        return cls(space, fitted.intercept, fitted.coefficients.toArray().tolist())
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return self.score_vectors(self.space.vectorize(rows)).drop("features")
-
-
-def with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
-    """Add ``predicted_late``: 1 where the probability reaches the threshold."""
-    return scored.selectExpr("*", f"int(delay_probability >= {threshold!r}D) AS predicted_late")
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of a boosted model. ``weighting`` names one of the class weight schemes."""
-
-    trees: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 12
-    leaves: int | None = 31
-    min_leaf_rows: int = 20
-    row_fraction: float = 1.0
-    feature_fraction: float = 1.0
-    weighting: str = "balanced"
-    seed: int = DEFAULT_SEED
-
-    @property
-    def depth(self) -> int:
-        """MLlib grows trees level by level, so a number of leaves becomes the depth that comes nearest."""
-        return self.max_depth if self.leaves is None else min(self.max_depth, round(math.log2(self.leaves)))
-
-    def at_most(self, trees: int | None) -> Boosting:
-        """The same settings for a shorter run; None keeps the full length."""
-        return self if trees is None else replace(self, trees=min(self.trees, trees))
-
-
-EXPLORATORY_BOOSTING = Boosting()
-COST_WEIGHTED_BOOSTING = Boosting(trees=1000, learning_rate=0.05, max_depth=6, leaves=None, weighting="fixed")
-STANDARD_BOOSTING = Boosting(trees=300, learning_rate=0.05)
-DEPTH_SIX_BOOSTING = Boosting(trees=300, learning_rate=0.05, max_depth=6, leaves=None)
-FINAL_BOOSTING = Boosting(
-    trees=900, learning_rate=0.0177, leaves=108, min_leaf_rows=31, row_fraction=0.904, feature_fraction=0.508
-)
-
-
-def _weighted(training: TrainingSet, scheme: str) -> DataFrame:
-    weights = class_weights(training.class_sizes, scheme)
-    cases = " ".join(f"WHEN {label} THEN {weight!r}D" for label, weight in weights.items())
-    return training.vectors.selectExpr("features", "is_late AS label", f"CASE is_late {cases} END AS weight")
-
-
-def fit_boosted(training: TrainingSet, settings: Boosting) -> Classifier:
-    log.info("Fitting %s", settings)
-    learner = GBTClassifier(
-        weightCol="weight",
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        seed=settings.seed,
-    )
-    return Classifier(training.space, learner.fit(_weighted(training, settings.weighting)), settings.trees)
-
-
-def fit_logistic(examples: Examples, penalty: float = 1.0, max_iterations: int = 1000) -> Classifier:
-    """Minimise the class-balanced sum of log losses plus ``penalty`` / 2 times the squared coefficients.
-
-    Nulls take the train medians. The penalty applies to the unscaled coefficients and spares the intercept.
-    """
-    medians = FillValues.medians(examples.train, examples.space.numeric).values
-    fills = FillValues({name: median or 0.0 for name, median in medians.items()})
-    training = replace(examples, space=replace(examples.space, fills=fills)).training_set()
-    learner = LogisticRegression(
-        weightCol="weight",
-        # MLlib averages the losses over the weights, and balanced weights add up to the number of rows.
-        regParam=penalty / sum(training.class_sizes.values()),
-        standardization=False,
-        maxIter=max_iterations,
-    )
-    return Classifier(training.space, learner.fit(_weighted(training, "balanced")))
+        """The model is a plain column expression, so scoring builds no vectors."""
+        space, coefficients = self.space, constant_array(self.coefficients, "double")
+        terms = [f"{sql_double(c)} * {space.fills.filled(name)}" for name, c in zip(space.numeric, self.coefficients)]
+        log_odds = F.expr(" + ".join([sql_double(self.intercept), *terms]))
+        for position in space.indicators.positions(first=len(space.numeric)):
+            log_odds += F.zeroifnull(F.get(coefficients, position))
+        return rows.withColumn("delay_probability", 1 / (1 + F.exp(-log_odds)))

@@ -14,11 +14,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from latecast.operators.encoding import Indicators, with_out_of_fold_rates
-from latecast.operators.splits import StratifiedSplit, random_fold
+from latecast.concurrency import run_named
+from latecast.functions.literals import sql_double
 from latecast.models.space import FeatureSpace
+from latecast.operators.encoding import Indicators, with_out_of_fold_rates
+from latecast.operators.splits import StratifiedSplit, class_weights, random_fold
 from latecast.sources.schemas import ITEM_KEY
-from latecast.sources.scratch import materialize
+from latecast.sources.scratch import materialize, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +56,8 @@ FINAL_NUMERIC = (
 )
 FINAL_INDICATORS = ("customer_state", "product_category_name", "payment_type_main")
 
-# A fit runs hundreds of short stages: tiny partitions drown in scheduling and huge ones do not fit the cache.
-_MIN_PARTITION_ROWS = 15_000
+# Starting a task costs about as much as passing over this many rows.
+_ROWS_PER_TASK_START = 3000
 _MAX_PARTITION_ROWS = 500_000
 
 
@@ -71,6 +73,12 @@ class TrainingSet:
         """The other folds. They have the same class shares, and so the same class weights."""
         return replace(self, vectors=self.vectors.where(f"fold != {fold}"))
 
+    def weighted(self, scheme: str) -> DataFrame:
+        """The ``features``, ``label`` and ``weight`` that MLlib fits on, under one of the class weight schemes."""
+        weights = class_weights(self.class_sizes, scheme)
+        cases = " ".join(f"WHEN {label} THEN {sql_double(weight)}" for label, weight in weights.items())
+        return self.vectors.selectExpr("features", "is_late AS label", f"CASE is_late {cases} END AS weight")
+
 
 @dataclass(frozen=True)
 class Examples:
@@ -89,6 +97,7 @@ class Examples:
         return self.rows.where("split = 'test'")
 
     def without(self, columns: Collection[str]) -> Examples:
+        """The same rows and split with fewer numeric features."""
         return replace(self, space=self.space.without(columns))
 
     def training_set(self) -> TrainingSet:
@@ -99,13 +108,20 @@ class Examples:
         size = sum(self.split.train_sizes.values())
         if not size:
             raise ValueError("There are no delivered items to train on")
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(math.ceil(size / _MAX_PARTITION_ROWS), min(cores, math.ceil(size / _MIN_PARTITION_ROWS)))
-        laid_out = self.train.repartition(partitions, *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
+        laid_out = self.train.repartition(_partitions_for(size), *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
         vectors = self.space.vectorize(laid_out).select("features", "is_late", "fold")
         return TrainingSet(materialize(vectors), self.space, self.split.train_sizes)
 
 
+def _partitions_for(rows: int) -> int:
+    """A fit runs hundreds of short stages: tiny partitions drown in scheduling and huge ones overflow the cache.
+
+    The square root balances the two costs. The cluster's size plays no part, so it does not change the model.
+    """
+    balanced = math.sqrt(max(rows / _ROWS_PER_TASK_START, 1))
+    return max(2 ** int(math.log2(balanced)), math.ceil(rows / _MAX_PARTITION_ROWS))
+
+
 def _fit_split(labelled: DataFrame) -> StratifiedSplit:
     split = StratifiedSplit.fit(labelled)
     for name, sizes in (("train", split.train_sizes), ("test", split.test_sizes)):
@@ -114,15 +130,25 @@ def _fit_split(labelled: DataFrame) -> StratifiedSplit:
     return split
 
 
-def exploratory_examples(consolidated: DataFrame, extra_numeric: Sequence[str] = ()) -> Examples:
-    """Encode the stored consolidated table, then split it. A table without reviews gives no review score."""
-    split = _fit_split(consolidated)
-    indicators = Indicators.fit(consolidated, EXPLORATORY_INDICATORS, null_is_level=False)
-    folded = consolidated.withColumn("encoding_fold", random_fold())
-    encoded = with_out_of_fold_rates(folded, TARGET_ENCODED, "encoding_fold")
+def exploratory_examples(consolidated: DataFrame, keep: Sequence[str] = ()) -> Examples:
+    """Encode and split the stored consolidated table. A table without reviews gives no review score.
+
+    The encodings are fitted on all rows. Columns in ``keep`` are carried along without becoming features.
+    """
     numeric = [name for name in EXPLORATORY_NUMERIC if name != "review_score" or name in consolidated.columns]
-    numeric += [*(f"{name}_te" for name in TARGET_ENCODED), *extra_numeric]
-    rows = materialize(encoded.selectExpr(*ITEM_KEY, "is_late", *numeric, *EXPLORATORY_INDICATORS))
+    numeric += [f"{name}_te" for name in TARGET_ENCODED]
+
+    def encode() -> DataFrame:
+        encoded = with_out_of_fold_rates(consolidated.withColumn("fold", random_fold()), TARGET_ENCODED, "fold")
+        columns = (*ITEM_KEY, "is_late", *numeric, *EXPLORATORY_INDICATORS, *keep)
+        return scratch_table(encoded.selectExpr(*columns), "examples")
+
+    steps = {
+        "rows": encode,
+        "split": lambda: _fit_split(consolidated),
+        "indicators": lambda: Indicators.fit(consolidated, EXPLORATORY_INDICATORS, null_is_level=False),
+    }
+    rows, split, indicators = run_named(consolidated.sparkSession, steps).values()
     return Examples(split.assign(rows), split, FeatureSpace.for_trees(numeric, indicators))
 
 

@@ -1,4 +1,4 @@
-"""Say why a fitted model predicts what it does: split counts and Shapley attributions."""
+"""Say why a boosted model predicts what it does: how it uses its features, and Shapley attributions."""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -6,100 +6,103 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.functions.literals import text_array
+from latecast.concurrency import spread_over_cores
+from latecast.functions.literals import constant_array, constant_rows, sql_double
 from latecast.functions.matrices import to_matrix, to_vectors
-from latecast.models.classifiers import Classifier
+from latecast.models.boosting import LOG_ODDS_PER_MARGIN, BoostedTrees
 from latecast.models.shapley import Leaf, expected_value, shapley_values
 from latecast.models.space import MISSING
 from latecast.operators.ranking import with_rank
 from latecast.sources.schemas import ITEM_KEY
 from latecast.sources.scratch import scratch_folder
 
-# MLlib's boosted margin is half the log-odds.
-_LOG_ODDS_PER_MARGIN = 2.0
 
-
-def tree_nodes(spark: SparkSession, boosted: Classifier) -> DataFrame:
-    """Every node of a boosted model, as MLlib stores it. A leaf has ``feature`` -1."""
-    path = f"{scratch_folder(spark, 'trees')}/model"
-    boosted.model.write().save(path)
+def tree_nodes(spark: SparkSession, model: BoostedTrees) -> DataFrame:
+    """Every node of a boosted model, as MLlib stores it. A leaf has ``position`` -1."""
+    path = f"{scratch_folder(spark, 'nodes')}/trees"
+    model.ensemble.write().session(spark).save(path)
     return spark.read.parquet(f"{path}/data").selectExpr(
         "treeID AS tree",
         "nodeData.id AS node",
         "nodeData.prediction",
         "nodeData.rawCount AS train_rows",
+        "nodeData.gain * nodeData.impurityStats[0] AS gain",
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS feature",
-        "nodeData.split.numCategories > 0 AS is_indicator",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS left_value",
+        "nodeData.split.featureIndex AS position",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
     )
 
 
-def split_counts(nodes: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Every feature, unused ones included, ranked by the number of inner nodes that test it."""
-    uses = nodes.where("feature >= 0").groupBy(F.expr("feature AS position")).agg(F.expr("count(*) AS split_count"))
-    features = nodes.sparkSession.range(1, numPartitions=1).select(F.posexplode(text_array(names)).alias("position", "feature"))
-    counts = (
-        features.join(uses, "position", "left")
+def feature_usage(spark: SparkSession, model: BoostedTrees) -> DataFrame:
+    """Every feature, unused ones included, with the inner nodes that test it and their share of all gain.
+
+    ``importance_rank`` goes by the number of splits and ``gain_rank`` by the error that they removed.
+    """
+    names = [{"position": position, "feature": name} for position, name in enumerate(model.space.names)]
+    uses = (
+        tree_nodes(spark, model)
+        .groupBy("position")
+        .agg(F.expr("count(*) AS split_count"), F.expr("sum(gain) AS gain"))
+        .join(constant_rows(spark, names, "position int, feature string"), "position", "right")
         .fillna(0)
-        .selectExpr("feature", "split_count", "sum(split_count) OVER () AS total_splits")
+        .selectExpr(
+            "feature",
+            "split_count",
+            "sum(split_count) OVER () AS total_splits",
+            "try_divide(gain, sum(gain) OVER ()) AS gain_share",
+        )
     )
-    return with_rank(counts, "importance_rank", F.desc("split_count"), "feature")
+    by_splits = with_rank(uses, "importance_rank", F.desc("split_count"), "feature")
+    return with_rank(by_splits, "gain_rank", F.desc("gain_share"), "feature")
 
 
-def leaves_of(nodes: DataFrame, tree_weights: Sequence[float]) -> list[Leaf]:
+def leaves_of(spark: SparkSession, model: BoostedTrees) -> list[Leaf]:
     """The ensemble as a list of leaves with values in log-odds. It is as large as the model, not the data."""
-    by_id = {(node.tree, node.node): node for node in nodes.collect()}
-
-    def descend(node, tests: dict[int, tuple[float, float, float]]) -> Iterator[Leaf]:
-        if node.feature < 0:
-            value = _LOG_ODDS_PER_MARGIN * tree_weights[node.tree] * node.prediction
-            yield Leaf(value, np.array(list(tests), dtype=int), *np.array(list(tests.values())).reshape(-1, 3).T)
+    nodes = {(node.tree, node.node): node for node in tree_nodes(spark, model).collect()}
+    tree_weights = model.ensemble.treeWeights
+
+    def descend(node: Row, tests: dict[int, tuple[float, float, float]]) -> Iterator[Leaf]:
+        """``tests`` has, per feature on the path so far, the range that passes and the share of rows that did."""
+        if node.position < 0:
+            value = LOG_ODDS_PER_MARGIN * tree_weights[node.tree] * node.prediction
+            above, up_to, shares = np.array(list(tests.values())).reshape(-1, 3).T
+            yield Leaf(value, np.array(list(tests), dtype=int), above, up_to, shares)
             return
-        low, high = by_id[node.tree, node.left], by_id[node.tree, node.right]
-        if node.is_indicator and node.left_value == 1:
-            low, high = high, low
-        cut = 0.5 if node.is_indicator else node.left_value
-        above, up_to, share = tests.get(node.feature, (-math.inf, math.inf, 1.0))
-        for child, bounds in ((low, (above, min(up_to, cut))), (high, (max(above, cut), up_to))):
-            child_share = share * child.train_rows / (low.train_rows + high.train_rows)
-            yield from descend(child, {**tests, node.feature: (*bounds, child_share)})
+        above, up_to, share = tests.get(node.position, (-math.inf, math.inf, 1.0))
+        left, right = nodes[node.tree, node.left], nodes[node.tree, node.right]
+        ranges = (above, min(up_to, node.threshold)), (max(above, node.threshold), up_to)
+        for child, passing in zip((left, right), ranges):
+            child_share = share * child.train_rows / (left.train_rows + right.train_rows)
+            yield from descend(child, {**tests, node.position: (*passing, child_share)})
 
-    return [leaf for tree in range(len(tree_weights)) for leaf in descend(by_id[tree, 0], {})]
+    return [leaf for tree in range(len(tree_weights)) for leaf in descend(nodes[tree, 0], {})]
 
 
-def with_attributions(rows: DataFrame, boosted: Classifier) -> DataFrame:
+def with_attributions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
     """Add each row's prediction and its exact split into one contribution per feature.
 
     ``base_value`` plus the sum of ``attributions`` equals ``log_odds``; ``feature_values`` lies beside them.
     """
-    context = rows.sparkSession.sparkContext
-    leaves = leaves_of(tree_nodes(rows.sparkSession, boosted), boosted.model.treeWeights)
-    shared_leaves = context.broadcast(leaves)
-    width = len(boosted.space.names)
+    leaves = leaves_of(rows.sparkSession, model)
+    # The settings bound the number of leaves. Plain tuples can be unpickled without this package.
+    shared_leaves = rows.sparkSession.sparkContext.broadcast([tuple(leaf) for leaf in leaves])
+    width = len(model.space.names)
 
     @F.arrow_udf("array<double>")
-    def attribute(vectors: pa.Array) -> pa.Array:
-        return to_vectors(shapley_values(shared_leaves.value, to_matrix(vectors, width)))
+    def attribute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ensemble = [Leaf(*leaf) for leaf in shared_leaves.value]
+        for vectors in batches:
+            yield to_vectors(shapley_values(ensemble, to_matrix(vectors, width)))
 
-    # The work per row far exceeds its size, so the rows are spread over all cores whatever their files are.
-    spread = rows.repartition(max(context.defaultParallelism, rows.rdd.getNumPartitions()), *ITEM_KEY)
     return (
-        boosted.model.transform(boosted.space.vectorize(spread))
-        .withColumns(
-            {
-                "delay_probability": vector_to_array("probability")[1],
-                "log_odds": vector_to_array("rawPrediction")[1] * _LOG_ODDS_PER_MARGIN,
-                "base_value": F.lit(expected_value(leaves)),
-                "feature_values": vector_to_array("features"),
-            }
-        )
+        model.score_vectors(model.space.vectorize(spread_over_cores(rows, *ITEM_KEY)))
+        .withColumns({"base_value": F.lit(expected_value(leaves)), "feature_values": vector_to_array("features")})
         .withColumn("attributions", attribute("feature_values"))
-        .drop("features", "rawPrediction", "probability", "prediction")
+        .drop("features")
     )
 
 
@@ -116,12 +119,12 @@ def summarize_attributions(explained: DataFrame, names: Sequence[str], top: int
         .selectExpr(
             "position",
             "pair.attributions AS attribution",
-            f"nullif(pair.feature_values, {MISSING!r}D) AS value",
+            f"nullif(pair.feature_values, {sql_double(MISSING)}) AS value",
             "IF(value IS NULL, NULL, attribution) AS known_attribution",
         )
         .groupBy("position")
         .agg(
-            F.get(text_array(names), F.col("position")).alias("feature"),
+            F.get(constant_array(names, "string"), F.col("position")).alias("feature"),
             F.expr("avg(abs(attribution)) AS mean_abs_attribution"),
             F.expr(f"IF({varies}, greatest(least({correlation}, 1), -1), NULL) AS direction"),
             F.expr("count(*) AS explained_rows"),

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from latecast.functions.literals import sql_text
 from latecast.operators.encoding import FillValues, Indicators
 
 # MLlib's trees take no nulls. A number below every real value lets a split on the feature itself set the
@@ -26,6 +26,7 @@ class FeatureSpace:
 
     @classmethod
     def for_trees(cls, numeric: Sequence[str], indicators: Indicators) -> FeatureSpace:
+        """A space in which null is ``MISSING``."""
         return cls(numeric, indicators, FillValues(dict.fromkeys(numeric, MISSING)))
 
     @classmethod
@@ -35,29 +36,28 @@ class FeatureSpace:
 
     @property
     def names(self) -> list[str]:
+        """The name of each position of the feature vector."""
         return [*self.numeric, *self.indicators.names]
 
+    def plus(self, columns: Sequence[str]) -> FeatureSpace:
+        """The same space with further numeric columns, which must not hold nulls."""
+        return replace(self, numeric=[*self.numeric, *columns])
+
     def without(self, columns: Collection[str]) -> FeatureSpace:
+        """The same space less some numeric columns."""
         return replace(self, numeric=[name for name in self.numeric if name not in columns])
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector ``features``. An unseen level sets no indicator. No job runs."""
-        sizes = {column: len(levels) for column, levels in self.indicators.levels.items() if levels}
-        numbers = [f"_number_{name}" for name in self.numeric]
-        codes = [f"_code_{column}" for column in sizes]
-        blocks = [f"_block_{column}" for column in sizes]
-        # Unseen levels share one extra code at the end, which is the one that the encoder drops.
-        prepared = rows.select(
-            "*",
-            *(self.fills.filled(name).alias(number) for name, number in zip(self.numeric, numbers)),
-            *(
-                F.coalesce(self.indicators.position(column), F.lit(size)).alias(
-                    code, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-                )
-                for (column, size), code in zip(sizes.items(), codes)
-            ),
-        )
-        if codes:
-            prepared = OneHotEncoder(inputCols=codes, outputCols=blocks).fit(prepared).transform(prepared)
-        assembler = VectorAssembler(inputCols=numbers + blocks, outputCol="features")
-        return assembler.transform(prepared).drop(*numbers, *codes, *blocks)
+        inputs = [f"_filled_{name}" for name in self.numeric]
+        filled = (f"{self.fills.filled(name)} AS {alias}" for name, alias in zip(self.numeric, inputs))
+
+        # A row's levels are spelled "column=level", or just "column" for null, and looked up like words.
+        levels = self.indicators.levels
+        words = ", ".join(f"concat_ws('=', {sql_text(column)}, {column})" for column in levels)
+        vocabulary = [column if level is None else f"{column}={level}" for column in levels for level in levels[column]]
+        prepared = rows.selectExpr("*", *filled, f"array({words}) AS _levels")
+        if vocabulary:
+            prepared = CountVectorizerModel.from_vocabulary(vocabulary, "_levels", "_indicators").transform(prepared)
+            inputs.append("_indicators")
+        return VectorAssembler(inputCols=inputs, outputCol="features").transform(prepared).drop("_levels", *inputs)

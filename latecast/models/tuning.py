@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.concurrency import run_together
 from latecast.functions.hashing import DEFAULT_SEED
 from latecast.functions.literals import constant_rows
-from latecast.models.classifiers import Boosting, Classifier, fit_boosted
+from latecast.models.boosting import BoostedTrees, Boosting
 from latecast.models.examples import TrainingSet
 from latecast.operators.evaluation import roc_auc
 from latecast.operators.splits import FOLDS
@@ -26,9 +26,10 @@ from latecast.operators.splits import FOLDS
 log = logging.getLogger(__name__)
 
 # MLlib has no penalties on leaf values, so l1 and l2 are always null.
-_SETTINGS_SCHEMA = (
+_TRIALS_SCHEMA = (
     "trial int, trees int, max_depth int, min_leaf_rows int, leaves int, learning_rate double, "
-    "row_fraction double, feature_fraction double, l1 double, l2 double"
+    "row_fraction double, feature_fraction double, l1 double, l2 double, "
+    "fold_aucs array<double>, mean_auc double, is_best boolean"
 )
 
 
@@ -45,6 +46,7 @@ class SearchSpace:
     feature_fraction: tuple[float, float] = (0.5, 1.0)
 
     def draw(self, trials: int, max_trees: int | None = None, seed: int = DEFAULT_SEED) -> list[Boosting]:
+        """Settings for each trial. ``max_trees`` shortens them all for a quick search."""
         generator = random.Random(seed)
 
         def spread(name: str, low: float, high: float) -> list[float]:
@@ -84,7 +86,7 @@ class Search:
 
     trials: list[Trial]
     best: int
-    winner: Classifier
+    winner: BoostedTrees
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per trial with its settings, ``fold_aucs``, ``mean_auc`` and ``is_best``."""
@@ -98,10 +100,10 @@ class Search:
             }
             for number, trial in enumerate(self.trials)
         ]
-        return constant_rows(spark, rows, f"{_SETTINGS_SCHEMA}, fold_aucs array<double>, mean_auc double, is_best boolean")
+        return constant_rows(spark, rows, _TRIALS_SCHEMA)
 
 
-def _aucs(validations: Sequence[tuple[Classifier, DataFrame]]) -> list[float | None]:
+def _aucs(validations: Sequence[tuple[BoostedTrees, DataFrame]]) -> list[float | None]:
     """The ROC area of each model on its own vectors, all from one job."""
     scored = (
         model.score_vectors(vectors).selectExpr(f"{part} AS part", "is_late", "delay_probability AS probability")
@@ -120,28 +122,28 @@ def _best(trials: Sequence[Trial]) -> int:
 def search_cross_validated(
     training: TrainingSet, candidates: Sequence[Boosting], folds: int = FOLDS, trials_at_once: int = 3
 ) -> Search:
-    """Judge each candidate on every fold by a fit on the others, then refit the best on all train rows."""
+    """Score each candidate on every fold by a fit on the others, then refit the best on all train rows."""
     spark = training.vectors.sparkSession
 
     def run_trial(settings: Boosting) -> Trial:
-        def validation(fold: int) -> tuple[Classifier, DataFrame]:
-            return fit_boosted(training.without_fold(fold), settings), training.vectors.where(f"fold = {fold}")
+        def validation(fold: int) -> tuple[BoostedTrees, DataFrame]:
+            return BoostedTrees.fit(training.without_fold(fold), settings), training.vectors.where(f"fold = {fold}")
 
         return Trial(settings, _aucs(run_together(spark, validation, range(folds))))
 
     trials = run_together(spark, run_trial, candidates, trials_at_once)
     best = _best(trials)
-    return Search(trials, best, fit_boosted(training, trials[best].settings))
+    return Search(trials, best, BoostedTrees.fit(training, trials[best].settings))
 
 
 def search_holdout(
     training: TrainingSet, holdout: DataFrame, candidates: Sequence[Boosting], trials_at_once: int = 8
 ) -> Search:
-    """Fit each candidate on the train rows and judge it on ``holdout``, which is never fitted on."""
+    """Fit each candidate on the train rows and score it on ``holdout``, which is never fitted on."""
     vectors = training.space.vectorize(holdout)
 
-    def run_trial(settings: Boosting) -> tuple[Trial, Classifier]:
-        model = fit_boosted(training, settings)
+    def run_trial(settings: Boosting) -> tuple[Trial, BoostedTrees]:
+        model = BoostedTrees.fit(training, settings)
         return Trial(settings, _aucs([(model, vectors)])), model
 
     trials, models = zip(*run_together(holdout.sparkSession, run_trial, candidates, trials_at_once))

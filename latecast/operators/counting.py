@@ -1,6 +1,7 @@
-"""Row counts taken on the side while a job runs, without a pass of their own."""
+"""Figures taken on the side while a job runs, without a pass of their own."""
 
 import logging
+from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
@@ -9,6 +10,19 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
+def observed(observation: Observation) -> dict:
+    """The figures of a plan that has run. There are none where Spark dropped a branch that met an empty table."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}
+
+
+class Counter(Protocol):
+    def __call__(self, rows: DataFrame, name: str, **conditions: str) -> DataFrame:
+        """Pass ``rows`` on, counting them under ``name`` and those that meet each condition under its keyword."""
+
+
 class RowCounter:
     """Counts rows at named points of one plan. The figures are for logs: a retried task may count twice."""
 
@@ -16,23 +30,16 @@ class RowCounter:
         self._points: list[tuple[list[str], Observation]] = []
 
     def __call__(self, rows: DataFrame, name: str, **conditions: str) -> DataFrame:
-        """Count ``rows`` under ``name``, and the rows that meet each condition under its keyword."""
         counts = {name: "count(*)", **{label: f"count_if({test})" for label, test in conditions.items()}}
         observation = Observation()
         self._points.append((list(counts), observation))
         return rows.observe(observation, *(F.expr(f"{count} AS {label}") for label, count in counts.items()))
 
     def report(self) -> dict[str, int | None]:
-        """Log and return the counts. Call it once the plan has run.
-
-        Spark drops the branches of a plan that meet an empty table; their counts are None.
-        """
+        """Log and return the counts, with None for a point that no task reached. Call it once the plan has run."""
         counts: dict[str, int | None] = {}
         for names, observation in self._points:
-            try:
-                counts.update(observation.get)
-            except Py4JJavaError:
-                counts.update(dict.fromkeys(names))
+            counts |= dict.fromkeys(names) | observed(observation)
         log.info("Row counts: %s", ", ".join(f"{name} {count}" for name, count in counts.items()))
         return counts
 

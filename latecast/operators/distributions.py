@@ -1,22 +1,23 @@
-"""Exact quantiles, summaries, histograms and densities of numeric columns.
+"""Exact summaries, histograms and densities of numeric columns.
 
-Spark's exact ``percentile`` gathers all values of a group in one task. These operators work on value counts
-instead: rows of group, ``value`` and its number of occurrences ``n``. Counting collapses repeated values
-before the shuffle, and running totals over the counts say which value stands at which position.
+Most operators take *values*: rows of some group columns and a double ``value``, as ``stack_values`` gives them.
+
+Spark's exact ``percentile`` gathers all values of a group in one task. The summaries here work on *value
+counts* instead, which add the number of occurrences ``n``. Counting collapses repeated values before the
+shuffle, and running totals over the counts say which value stands at which position.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.functions.literals import no_rows
+from latecast.functions.literals import no_rows, sql_double, sql_name, sql_text
 from latecast.functions.numeric import is_finite
-from latecast.operators.lookups import as_lookup
 from latecast.operators.running import running_totals
-from latecast.sources.scratch import materialize
+from latecast.operators.selection import as_fraction
+from latecast.sources.scratch import materialize, scratch_table
 
 # Lifts a value that lies on a bin edge, but a hair below it in floating point, into the upper bin.
 EDGE_NUDGE = 1e-9
@@ -25,16 +26,16 @@ WHISKER_REACH = 1.5
 # Beyond this many bandwidths a Gaussian kernel is below 1e-21 of its peak.
 _KERNEL_REACH = 10
 
+Measures = Sequence[str] | Mapping[str, str]
 
-def stack_values(
-    rows: DataFrame, measures: Sequence[str] | Mapping[str, str], name: str, keep: Sequence[str] = ()
-) -> DataFrame:
+
+def stack_values(rows: DataFrame, measures: Measures, name: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per measure and input row: the measure's name under ``name``, and its ``value`` as a double.
 
     ``measures`` lists columns or maps names to SQL expressions. Stacked, they all share one pass.
     """
-    formulas = measures if isinstance(measures, Mapping) else {column: column for column in measures}
-    pairs = ", ".join(f"'{label}', double({formula})" for label, formula in formulas.items())
+    formulas = measures if isinstance(measures, Mapping) else {column: sql_name(column) for column in measures}
+    pairs = ", ".join(f"{sql_text(label)}, double({formula})" for label, formula in formulas.items())
     return rows.selectExpr(*keep, f"stack({len(formulas)}, {pairs}) AS ({name}, value)")
 
 
@@ -51,7 +52,7 @@ def with_positions(counts: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def quantile(level: float) -> Column:
     """Aggregate over ``with_positions``: the value at position (n - 1) * level, linearly interpolated."""
-    numerator, denominator = Fraction(level).limit_denominator(100_000).as_integer_ratio()
+    numerator, denominator = as_fraction(level).as_integer_ratio()
     position = f"(n_total - 1) * {numerator} DIV {denominator}"
     lower = f"max(IF(n_before <= {position}, value, NULL))"
     upper = f"max(IF(n_before <= {position} + 1, value, NULL))"
@@ -60,7 +61,7 @@ def quantile(level: float) -> Column:
 
 
 def summarize(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each group with values."""
+    """From value counts: each group's count, mean, sample standard deviation, extremes and exact quartiles."""
     squares = "IF(count(*) = 1, 0, sum(n * pow(value - mass_total / n_total, 2)))"
     return (
         with_positions(counts, group)
@@ -78,7 +79,7 @@ def summarize(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def describe(rows: DataFrame, measures: Sequence[str] | Mapping[str, str], name: str) -> DataFrame:
+def describe(rows: DataFrame, measures: Measures, name: str) -> DataFrame:
     """``summarize`` each measure of ``stack_values``. One without values has count 0 and null statistics."""
     summary = summarize(value_counts(stack_values(rows, measures, name), [name]), [name])
     return with_every_label(summary, name, list(measures), zeros=["value_count"])
@@ -86,25 +87,17 @@ def describe(rows: DataFrame, measures: Sequence[str] | Mapping[str, str], name:
 
 def with_every_label(summary: DataFrame, name: str, labels: Sequence[str], zeros: Sequence[str]) -> DataFrame:
     """Give a summary a row for each label that it lacks, with 0 in the columns ``zeros`` and null elsewhere."""
-    listed = ", ".join(f"('{label}')" for label in labels)
-    wanted = summary.sparkSession.sql(f"VALUES {listed} AS labels({name})")
-    return wanted.join(summary, name, "left").fillna(0, list(zeros))
-
-
-def exact_quantiles(rows: DataFrame, levels: Mapping[str, float]) -> dict[str, float | None]:
-    """One quantile per column, at that column's level; None for a column without values."""
-    counts = value_counts(stack_values(rows, list(levels), "measure"), ["measure"])
-    distinct_levels = sorted(set(levels.values()))
-    found = with_positions(counts, ["measure"]).groupBy("measure").agg(F.array(*map(quantile, distinct_levels)))
-    picked = {name: values[distinct_levels.index(levels[name])] for name, values in found.collect()}
-    return {name: picked.get(name) for name in levels}
+    listed = ", ".join(f"({sql_text(label)})" for label in labels)
+    wanted = summary.sparkSession.sql(f"VALUES {listed} AS labels({name})").coalesce(1)
+    # The summary has at most one row per label.
+    return wanted.join(F.broadcast(summary), name, "left").fillna(0, list(zeros))
 
 
 def approximate_quantiles(
     values: DataFrame, group: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
     """Per group and percent, a value whose rank is off by at most n / ``accuracy``, from one pass."""
-    levels = ", ".join(f"{percent / 100}D" for percent in percents)
+    levels = ", ".join(sql_double(percent / 100) for percent in percents)
     return (
         values.where(is_finite("value"))
         .groupBy(*group)
@@ -112,29 +105,19 @@ def approximate_quantiles(
             F.expr("count(*) AS value_count"),
             F.expr(f"percentile_approx(value, array({levels}), {accuracy}) AS estimates"),
         )
-        .select(
-            *group,
-            "value_count",
-            F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "estimate"),
-        )
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "estimate"))
         .select(*group, "percent", "value_count", "estimate")
     )
 
 
 def box_stats(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within 1.5 interquartile ranges, and outlier counts."""
-    boxes = summarize(counts, group).selectExpr(
-        *group,
-        "value_count",
-        "q1",
-        "median",
-        "q3",
-        f"q1 - {WHISKER_REACH}D * (q3 - q1) AS fence_low",
-        f"q3 + {WHISKER_REACH}D * (q3 - q1) AS fence_high",
-    )
+    """From value counts: quartiles, whiskers at the furthest values within the fences, and outlier counts."""
+    reach = f"{sql_double(WHISKER_REACH)} * (q3 - q1)"
+    box = [*group, "value_count", "q1", "median", "q3"]
+    boxes = summarize(counts, group).selectExpr(*box, f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high")
     return (
-        counts.join(as_lookup(boxes), list(group))
-        .groupBy(*group, "value_count", "q1", "median", "q3")
+        counts.join(scratch_table(boxes, "boxes"), list(group))
+        .groupBy(*box)
         .agg(
             F.expr("least(q1, min(IF(value >= fence_low, value, NULL))) AS whisker_low"),
             F.expr("greatest(q3, max(IF(value <= fence_high, value, NULL))) AS whisker_high"),
@@ -144,20 +127,21 @@ def box_stats(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def histogram(counts: DataFrame, group: Sequence[str], bins: int, count_name: str) -> DataFrame:
-    """Counts in equal bins over each group's own range, empty bins included.
+def histogram(values: DataFrame, group: Sequence[str], bins: int, count_name: str) -> DataFrame:
+    """Counts of the finite values in equal bins over each group's own range, empty bins included.
 
     A bin holds its lower edge, and the last one also the maximum. A single value is given a range of width 1.
     """
+    values = materialize(values.where(is_finite("value")).select(*group, "value"))
     margin = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = counts.groupBy(*group).agg(
+    ranges = values.groupBy(*group).agg(
         F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
     )
     bin_of_value = f"int(least(floor({bins} * (value - low) / (high - low) + {EDGE_NUDGE}), {bins - 1}))"
     return (
-        counts.join(as_lookup(ranges), list(group))
+        values.join(scratch_table(ranges, "ranges"), list(group))
         .groupBy(*group, "low", "high", F.expr(f"{bin_of_value} AS bin_idx"))
-        .agg(F.expr("sum(n) AS n"))
+        .agg(F.expr("count(*) AS n"))
         .groupBy(*group, "low", "high")
         .agg(F.expr("map_from_entries(collect_list(struct(bin_idx, n))) AS filled_bins"))
         .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_idx")
@@ -171,41 +155,36 @@ def histogram(counts: DataFrame, group: Sequence[str], bins: int, count_name: st
     )
 
 
-def kernel_density(counts: DataFrame, points: int = 200, histogram_bins: int = 100) -> DataFrame:
+def kernel_density(values: DataFrame, points: int = 200, histogram_bins: int = 100) -> DataFrame:
     """Gaussian density with Scott's bandwidth at evenly spaced ``position``s from minimum to maximum.
 
     Each value adds only to the few points within reach of its kernel, and the reach shrinks as data grows.
     ``scaled_count`` matches the height of a histogram. Fewer than two different values give no rows.
     """
-    total, mean, low, high = counts.selectExpr(
-        "sum(n)", "sum(n * value) / sum(n)", "min(value)", "max(value)"
-    ).first()
+    spark = values.sparkSession
+    values = materialize(values.where(is_finite("value")).select("value"))
+    total, spread, low, high = values.selectExpr("count(*)", "stddev(value)", "min(value)", "max(value)").first()
     if low == high:
-        schema = "point_idx int, position double, density double, scaled_count double"
-        return no_rows(counts.sparkSession, schema)
+        return no_rows(spark, "point_idx int, position double, density double, scaled_count double")
 
-    squares = counts.selectExpr(f"sum(n * pow(value - {mean!r}D, 2))").first()[0]
-    bandwidth = math.sqrt(squares / (total - 1)) * total**-0.2
+    bandwidth = spread * total**-0.2
     step = (high - low) / (points - 1)
-    width_in_steps = bandwidth / step
-    reach = _KERNEL_REACH * width_in_steps
-    nearby = f"sequence(greatest(floor(at - {reach!r}D), 0), least(ceil(at + {reach!r}D), {points - 1}))"
-    kernel_area = total * bandwidth * math.sqrt(2 * math.pi)
-    kernel = f"exp(-pow((point - at) / {width_in_steps!r}D, 2) / 2) / {kernel_area!r}D"
+    reach = sql_double(_KERNEL_REACH * bandwidth / step)
+    nearby = f"sequence(greatest(floor(at - {reach}), 0), least(ceil(at + {reach}), {points - 1}))"
     contributions = (
-        counts.selectExpr("n", f"(value - {low!r}D) / {step!r}D AS at")
-        .selectExpr("n", "at", f"explode({nearby}) AS point")
-        .selectExpr("point", f"n * {kernel} AS density")
+        values.selectExpr(f"(value - {sql_double(low)}) / {sql_double(step)} AS at")
+        .selectExpr("at", f"explode({nearby}) AS point")
+        .selectExpr("point", f"exp(-pow((point - at) * {sql_double(step / bandwidth)}, 2) / 2) AS height")
     )
-    every_point = counts.sparkSession.range(points, numPartitions=1).selectExpr("id AS point", "0D AS density")
+    every_point = spark.range(points, numPartitions=1).selectExpr("id AS point", "0D AS height")
     return (
         contributions.unionByName(every_point)
         .groupBy("point")
-        .agg(F.expr("sum(density) AS density"))
+        .agg((F.sum("height") / (total * bandwidth * math.sqrt(2 * math.pi))).alias("density"))
         .selectExpr(
             "int(point) AS point_idx",
-            f"{low!r}D + point * {step!r}D AS position",
+            f"{sql_double(low)} + point * {sql_double(step)} AS position",
             "density",
-            f"density * {total * (high - low) / histogram_bins!r}D AS scaled_count",
+            f"density * {sql_double(total * (high - low) / histogram_bins)} AS scaled_count",
         )
     )

@@ -1,4 +1,4 @@
-"""Turn categories into numbers and fill missing values. What is fitted can be applied to other rows.
+"""Turn categories into numbers and fill missing values. What is fitted can be saved and applied to other rows.
 
 Ordinal and target encodings keep their levels in tables, so they suit any number of levels. Indicators make
 every level a feature, so their levels are gathered in a list, behind a check of its length.
@@ -9,47 +9,54 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.functions.literals import text_array
-from latecast.operators.distributions import exact_quantiles
+from latecast.functions.literals import constant_array, sql_double, sql_text
 from latecast.operators.running import running_totals
-from latecast.sources.scratch import materialize
+from latecast.operators.selection import exact_quantiles
+from latecast.sources.folders import read_json, write_json
+from latecast.sources.scratch import materialize, scratch_table
+from latecast.sources.tables import read_table, write_table
 
 UNSEEN_CODE = -1
 MAX_INDICATORS = 100_000
 
 
 def _stack_levels(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    pairs = ", ".join(f"'{name}', {name}" for name in columns)
+    pairs = ", ".join(f"{sql_text(name)}, {name}" for name in columns)
     return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (column_name, level)")
 
 
+def _levels_of(fitted: DataFrame, column: str, *others: str) -> DataFrame:
+    """The part of a fitted table that belongs to one column, with ``level`` under that column's name."""
+    return fitted.where(f"column_name = {sql_text(column)}").selectExpr(f"level AS {column}", *others)
+
+
 @dataclass(frozen=True)
 class OrdinalCodes:
-    """Codes from 0 in sorted order, as a table of ``column_name``, ``level`` and ``code``."""
+    """Codes from 0 in sorted order, as a stored table of ``column_name``, ``level`` and ``code``."""
 
-    columns: Sequence[str]
     codes: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> OrdinalCodes:
+    def fit(cls, rows: DataFrame, columns: Sequence[str], path: str) -> OrdinalCodes:
+        """Number the levels of all columns in one pass and replace the table at ``path``."""
         levels = materialize(_stack_levels(rows, columns).where("level IS NOT NULL").distinct())
         ranked = running_totals(levels.selectExpr("*", "1 AS n"), ["column_name"], ["level"], ["n"])
-        return cls(columns, materialize(ranked.selectExpr("column_name", "level", "int(n_before) AS code")))
+        return cls(write_table(ranked.selectExpr("column_name", "level", "int(n_before) AS code"), path))
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> OrdinalCodes:
+        return cls(read_table(spark, path))
+
+    def apply(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_code``. Null stays null, and a level that was not fitted gets -1."""
-        for name in self.columns:
-            codes = self.codes.where(f"column_name = '{name}'")
-            rows = rows.join(codes.selectExpr(f"level AS {name}", f"code AS {name}_code"), name, "left")
-        return rows.withColumns(
-            {
-                f"{name}_code": F.expr(f"IF({name} IS NULL, NULL, coalesce({name}_code, {UNSEEN_CODE}))")
-                for name in self.columns
-            }
-        )
+        coded = rows
+        for name in columns:
+            coded = coded.join(_levels_of(self.codes, name, f"code AS {name}_code"), name, "left")
+        codes = (f"IF({name} IS NULL, NULL, coalesce({name}_code, {UNSEEN_CODE})) AS {name}_code" for name in columns)
+        return coded.selectExpr(*rows.columns, *codes)
 
 
 @dataclass(frozen=True)
@@ -62,6 +69,7 @@ class Indicators:
     def fit(
         cls, rows: DataFrame, columns: Sequence[str], null_is_level: bool, limit: int = MAX_INDICATORS
     ) -> Indicators:
+        """Find the levels of all columns in one pass, and fail if there are more than ``limit``."""
         found = _stack_levels(rows, columns).distinct()
         if not null_is_level:
             found = found.where("level IS NOT NULL")
@@ -70,6 +78,13 @@ class Indicators:
             raise ValueError(f"{list(columns)} have over {limit} levels; use an ordinal or target encoding")
         return cls({name: [row.level for row in ordered if row.column_name == name] for name in columns})
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_json(spark, path, {"levels": self.levels, "names": self.names})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Indicators:
+        return cls(read_json(spark, path)["levels"])
+
     @property
     def names(self) -> list[str]:
         """``<column>_<level>`` for every indicator, with ``nan`` for the null level."""
@@ -82,23 +97,28 @@ class Indicators:
     def position(self, column: str) -> Column:
         """Where a row's value stands among the levels of ``column``; null if it is not one of them."""
         levels = self.levels[column]
-        found = F.array_position(text_array(levels), F.col(column)).cast("int")
+        found = F.array_position(constant_array(levels, "string"), F.col(column)).cast("int")
         null_position = levels.index(None) if None in levels else None
         return F.when(F.isnull(column), null_position).otherwise(F.nullifzero(found) - 1)
 
+    def positions(self, first: int = 0) -> list[Column]:
+        """Per column, where the row's indicator stands among all indicators, counted from ``first``."""
+        positions = []
+        for column, levels in self.levels.items():
+            positions.append(self.position(column) + first)
+            first += len(levels)
+        return positions
+
     def dense(self, column: str) -> Column:
         """The indicators of one column as an array of 0 and 1."""
-        return F.transform(text_array(self.levels[column]), lambda level: level.eqNullSafe(F.col(column)).cast("int"))
+        levels = constant_array(self.levels[column], "string")
+        return F.transform(levels, lambda level: level.eqNullSafe(F.col(column)).cast("int"))
 
-    def with_hot_features(self, rows: DataFrame, first_position: int = 0) -> DataFrame:
+    def with_hot_features(self, rows: DataFrame, first: int = 0) -> DataFrame:
         """Add the sparse form: ``hot_positions`` and ``hot_names`` of the indicators that are 1."""
-        positions, offset = [], first_position
-        for column, levels in self.levels.items():
-            positions.append(self.position(column) + offset)
-            offset += len(levels)
-        names = text_array(self.names)
-        return rows.withColumn("hot_positions", F.array_compact(F.array(*positions))).withColumn(
-            "hot_names", F.transform("hot_positions", lambda at: F.get(names, at - first_position))
+        names = constant_array(self.names, "string")
+        return rows.withColumn("hot_positions", F.array_compact(F.array(*self.positions(first)))).withColumn(
+            "hot_names", F.transform("hot_positions", lambda at: F.get(names, at - first))
         )
 
 
@@ -108,18 +128,22 @@ def with_out_of_fold_rates(rows: DataFrame, columns: Sequence[str], fold: str) -
     No row sees its own label. A null value, or one that no other fold has, gets the mean label of all rows.
     One aggregate serves all columns and folds. ``rows`` is read twice.
     """
-    other_folds = "(sum({0}) OVER (PARTITION BY column_name, level) - {0})"
-    rates = materialize(
+
+    def in_other_folds(count: str) -> str:
+        return f"sum({count}) OVER (PARTITION BY column_name, level) - {count}"
+
+    rates = scratch_table(
         _stack_levels(rows, columns, keep=[fold, "is_late"])
         .groupBy("column_name", "level", fold)
         .agg(F.expr("count(*) AS items"), F.expr("sum(is_late) AS late"))
-        .selectExpr("*", f"try_divide({other_folds.format('late')}, {other_folds.format('items')}) AS rate")
+        .selectExpr("*", f"try_divide({in_other_folds('late')}, {in_other_folds('items')}) AS rate"),
+        "rates",
     )
-    overall = rates.selectExpr("sum(late) / sum(items)").first()[0]
+    overall = sql_double(rates.selectExpr("sum(late) / sum(items)").first()[0])
+    encoded = rows
     for name in columns:
-        lookup = rates.where(f"column_name = '{name}'").selectExpr(f"level AS {name}", fold, f"rate AS {name}_te")
-        rows = rows.join(lookup, [name, fold], "left")
-    return rows.withColumns({f"{name}_te": F.coalesce(f"{name}_te", F.lit(overall)) for name in columns})
+        encoded = encoded.join(_levels_of(rates, name, fold, f"rate AS {name}_te"), [name, fold], "left")
+    return encoded.selectExpr(*rows.columns, *(f"coalesce({name}_te, {overall}) AS {name}_te" for name in columns))
 
 
 @dataclass(frozen=True)
@@ -130,15 +154,21 @@ class FillValues:
 
     @classmethod
     def medians(cls, train: DataFrame, columns: Sequence[str]) -> FillValues:
-        """Exact medians; an even count averages the two middle values."""
+        """Exact medians of a stored table; an even count averages the two middle values."""
         return cls(exact_quantiles(train, dict.fromkeys(columns, 0.5)))
 
-    def filled(self, column: str) -> Column:
-        """The column as a double with its nulls replaced."""
-        value = self.values.get(column)
-        return F.expr(f"double({column})" if value is None else f"coalesce(double({column}), {value!r}D)")
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_json(spark, path, dict(self.values))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FillValues:
+        return cls(read_json(spark, path))
+
+    def filled(self, column: str) -> str:
+        """SQL for the column as a double with its nulls replaced."""
+        return f"coalesce(double({column}), {sql_double(self.values.get(column))})"
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Fill the columns in place and add ``missing_count``, the number of them that were null."""
         missing = F.expr(" + ".join(f"int({name} IS NULL)" for name in self.values))
-        return rows.withColumns({"missing_count": missing, **{name: self.filled(name) for name in self.values}})
+        return rows.withColumns({"missing_count": missing, **{name: F.expr(self.filled(name)) for name in self.values}})

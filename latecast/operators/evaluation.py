@@ -1,7 +1,7 @@
-"""Judge delay probabilities against outcomes.
+"""Measure delay probabilities against outcomes.
 
 The input is any table of ``is_late`` and ``probability``, with columns ``by`` that tell its models apart.
-All models are judged in one pass. Curves and areas are exact, and no model's scores are sorted in one task.
+All models are measured in one pass. Curves and areas are exact, and no model's scores are sorted in one task.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.delivery import is_delivered, is_late
+from latecast.functions.literals import sql_double
 from latecast.functions.numeric import is_finite, ratio_or_zero
-from latecast.operators.distributions import EDGE_NUDGE
+from latecast.operators.distributions import EDGE_NUDGE, histogram
 from latecast.operators.running import running_totals
 from latecast.sources.scratch import materialize
 
@@ -151,8 +152,8 @@ def _with_figures(confusion: DataFrame) -> DataFrame:
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float], by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Confusion counts and the figures that follow from them at each threshold, without multiplying rows."""
     matrices = ", ".join(
-        f"struct({t!r}D AS threshold, {', '.join(_confusion_counts('is_late', '1 - is_late', f'{t!r}D'))})"
-        for t in thresholds
+        f"struct({threshold} AS threshold, {', '.join(_confusion_counts('is_late', '1 - is_late', threshold))})"
+        for threshold in map(sql_double, thresholds)
     )
     counted = scored.groupBy(*by).agg(F.expr(f"array({matrices}) AS matrices"))
     return _with_figures(counted.selectExpr(*by, "inline(matrices)"))
@@ -192,13 +193,19 @@ def classification_report(figures: DataFrame, by: Sequence[str] = BY_MODEL) -> D
     )
 
 
+def score_histogram(scored: DataFrame, bins: int = 50, by: Sequence[str] = BY_MODEL) -> DataFrame:
+    """Rows per bin of probability, with each model and class binned over its own range."""
+    return histogram(scored.withColumnRenamed("probability", "value"), [*by, "is_late"], bins, "row_count")
+
+
 def risk_against_outcome(scored: DataFrame, by: Sequence[str], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Per segment, the mean probability beside the late rate, and how many rows were flagged and caught."""
+    flagged = f"probability >= {sql_double(threshold)}"
     return scored.groupBy(*by).agg(
         F.expr("count(*) AS row_count"),
         F.expr("sum(is_late) AS late_rows"),
-        F.expr(f"count_if(probability >= {threshold!r}D) AS flagged_rows"),
-        F.expr(f"count_if(probability >= {threshold!r}D AND is_late = 1) AS caught_rows"),
+        F.expr(f"count_if({flagged}) AS flagged_rows"),
+        F.expr(f"count_if({flagged} AND is_late = 1) AS caught_rows"),
         F.expr("avg(probability) AS mean_probability"),
         F.expr("avg(is_late) AS late_rate"),
     )

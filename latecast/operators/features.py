@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from latecast.functions.delivery import PROMISED, PURCHASED
 from latecast.functions.times import elapsed_days, is_weekend, weekday
-from latecast.operators.distributions import describe, exact_quantiles
+from latecast.operators.distributions import describe
+from latecast.operators.selection import exact_quantiles
 
 DEADLINE_FEATURES = (
     "purchase_month",
@@ -60,9 +61,9 @@ class OutlierLimits:
 
     @classmethod
     def fit(cls, features: DataFrame) -> OutlierLimits:
-        found = exact_quantiles(
-            features, {"seller_dispatch_window": DISPATCH_CAP_QUANTILE, "km_per_estimated_day": 0.5}
-        )
+        """Both quantiles are exact. ``features`` is read several times, so it should come from a stored table."""
+        levels = {"seller_dispatch_window": DISPATCH_CAP_QUANTILE, "km_per_estimated_day": 0.5}
+        found = exact_quantiles(features, levels)
         return cls(found["seller_dispatch_window"], found["km_per_estimated_day"])
 
     def apply(self, features: DataFrame) -> DataFrame:
@@ -77,6 +78,11 @@ class OutlierLimits:
         )
 
 
-def drop_implausible_speeds(features: DataFrame) -> DataFrame:
-    """Leave out items whose promise implies an impossible speed; their dates or places are corrupt."""
-    return features.where(f"km_per_estimated_day <= {MAX_PLAUSIBLE_KM_PER_DAY}")
+def clean_features(consolidated: DataFrame) -> tuple[DataFrame, OutlierLimits]:
+    """The items of a stored table with capped and filled deadline features, and the limits learned from them.
+
+    Only then are the items left out whose promise implies an impossible speed; their dates or places are corrupt.
+    """
+    features = with_deadline_features(consolidated)
+    limits = OutlierLimits.fit(features)
+    return limits.apply(features).where(f"km_per_estimated_day <= {MAX_PLAUSIBLE_KM_PER_DAY}"), limits

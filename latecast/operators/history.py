@@ -1,21 +1,27 @@
 """A seller's track record as a feature. All forms use ``running_totals``, so a huge seller is split."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.functions.delivery import DELIVERED, PURCHASED
+from latecast.functions.literals import sql_double
 from latecast.operators.lookups import as_lookup
 from latecast.operators.running import running_totals
 from latecast.sources.schemas import ITEM_KEY
-from latecast.sources.scratch import materialize
+from latecast.sources.scratch import materialize, scratch_table
+from latecast.sources.tables import read_table, write_table
 
 # The late share assumed for a seller without a record.
 DEFAULT_PRIOR = 0.079
 
 
 def _with_rate(rows: DataFrame, late: str, items: str, prior: float | None) -> DataFrame:
-    rate = F.expr(f"IF(seller_id IS NULL, NULL, try_divide({late}, {items}))")
-    return rows.withColumn("seller_late_rate", F.coalesce(rate, F.lit(prior)))
+    rate = f"IF(seller_id IS NULL, NULL, try_divide({late}, {items}))"
+    return rows.selectExpr("*", f"coalesce({rate}, {sql_double(prior)}) AS seller_late_rate")
 
 
 def with_purchase_ordered_rate(delivered: DataFrame, prior: float | None, row_count: int | None = None) -> DataFrame:
@@ -25,49 +31,32 @@ def with_purchase_ordered_rate(delivered: DataFrame, prior: float | None, row_co
     and parcels that were still under way, so it flatters a model; ``point_in_time_rates`` does not.
     """
     rows = delivered.selectExpr("*", f"{PURCHASED} IS NULL AS _undated", "1 AS _items")
-    totals = running_totals(
-        rows, ["seller_id"], ["_undated", PURCHASED, *ITEM_KEY], ["_items", "is_late"], row_count
-    )
+    totals = running_totals(rows, ["seller_id"], ["_undated", PURCHASED, *ITEM_KEY], ["_items", "is_late"], row_count)
     rated = _with_rate(totals, "is_late_before", "_items_before", prior)
     return rated.selectExpr(*delivered.columns, "seller_late_rate")
 
 
-def seller_outcomes(delivered: DataFrame, moment: str) -> DataFrame:
-    """Per seller and value of the column ``moment``, the number of ``items`` and of ``late`` ones."""
-    return (
-        delivered.where(f"seller_id IS NOT NULL AND {moment} IS NOT NULL")
-        .groupBy("seller_id", F.expr(f"{moment} AS moment"))
-        .agg(F.expr("count(*) AS items"), F.expr("sum(is_late) AS late"))
-    )
+def _timeline(items: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Purchases and outcomes in one table. An outcome is a number of ``items`` and ``late`` ones at a ``moment``."""
+    purchases = items.selectExpr("*", f"{PURCHASED} AS moment", "false AS is_outcome")
+    known = outcomes.where("seller_id IS NOT NULL AND moment IS NOT NULL").selectExpr("*", "true AS is_outcome")
+    return purchases.unionByName(known, allowMissingColumns=True)
 
 
-def with_record_at_purchase(items: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add ``known_items`` and ``known_late``: the ``seller_outcomes`` strictly before each item's purchase.
+def _totals_at_purchase(timeline: DataFrame) -> DataFrame:
+    """The purchases of a timeline, with the running totals of their seller's strictly earlier outcomes.
 
-    This as-of join pairs no rows. Purchases and outcomes are put on one timeline per seller, purchases first
-    at equal times, and each purchase reads off the running totals. An undated purchase precedes everything.
+    This as-of join pairs no rows. Purchases come first at equal times, and an undated one precedes everything.
     """
-    purchases = items.selectExpr("*", f"{PURCHASED} AS _moment", "false AS _is_outcome")
-    events = outcomes.selectExpr(
-        "seller_id", "moment AS _moment", "true AS _is_outcome", "items AS _items", "late AS _late"
-    )
-    timeline = materialize(purchases.unionByName(events, allowMissingColumns=True))
-    return (
-        running_totals(timeline, ["seller_id"], ["_moment", "_is_outcome", *ITEM_KEY], ["_items", "_late"])
-        .where("NOT _is_outcome")
-        .selectExpr(*items.columns, "_items_before AS known_items", "_late_before AS known_late")
-    )
-
-
-def with_rate_at_purchase(items: DataFrame, outcomes: DataFrame, prior: float | None) -> DataFrame:
-    """``with_record_at_purchase``, plus the record's ``seller_late_rate``, or ``prior`` if it is empty."""
-    return _with_rate(with_record_at_purchase(items, outcomes), "known_late", "known_items", prior)
+    totals = running_totals(timeline, ["seller_id"], ["moment", "is_outcome", *ITEM_KEY], ["items", "late"])
+    return totals.where("NOT is_outcome")
 
 
 def point_in_time_rates(master: DataFrame, prior: float = DEFAULT_PRIOR) -> DataFrame:
     """Each item's seller record as it was known at purchase: other orders that had already arrived."""
-    items = materialize(master.select(*ITEM_KEY, "seller_id", PURCHASED, DELIVERED, "is_late"))
-    record = with_record_at_purchase(items.drop(DELIVERED, "is_late"), seller_outcomes(items, DELIVERED))
+    items = scratch_table(master.select(*ITEM_KEY, "seller_id", PURCHASED, DELIVERED, "is_late"), "items")
+    arrivals = items.selectExpr(*ITEM_KEY, "seller_id", f"{DELIVERED} AS moment", "1 AS items", "is_late AS late")
+    record = _totals_at_purchase(_timeline(items.drop(DELIVERED, "is_late"), arrivals))
 
     # An order recorded as delivered before its own purchase has just counted itself.
     own = (
@@ -78,7 +67,50 @@ def point_in_time_rates(master: DataFrame, prior: float = DEFAULT_PRIOR) -> Data
     others = record.join(as_lookup(own), ["order_id", "seller_id"], "left").selectExpr(
         *ITEM_KEY,
         "seller_id",
-        "known_items - coalesce(own_items, 0) AS known_items",
-        "known_late - coalesce(own_late, 0) AS known_late",
+        "items_before - coalesce(own_items, 0) AS known_items",
+        "late_before - coalesce(own_late, 0) AS known_late",
     )
     return _with_rate(others, "known_late", "known_items", prior)
+
+
+@dataclass(frozen=True)
+class SellerHistory:
+    """The delivered items of each seller by purchase time, kept for rating new items.
+
+    A record is the seller's ``totals`` less the ``outcomes`` from the new item's purchase on. New items are
+    mostly younger than the whole history, so hardly any of the outcomes have to be read.
+    """
+
+    outcomes: DataFrame
+    totals: DataFrame
+
+    @classmethod
+    def of(cls, delivered: DataFrame) -> SellerHistory:
+        dated = delivered.where(f"seller_id IS NOT NULL AND {PURCHASED} IS NOT NULL")
+        outcomes = dated.selectExpr("seller_id", f"{PURCHASED} AS moment", "is_late")
+        return cls(
+            outcomes.groupBy("seller_id", "moment").agg(F.expr("count(*) AS items"), F.expr("sum(is_late) AS late")),
+            outcomes.groupBy("seller_id").agg(F.expr("count(*) AS all_items"), F.expr("sum(is_late) AS all_late")),
+        )
+
+    def save(self, folder: str) -> None:
+        """Outcomes are stored in order of time, which lets Parquet skip the older ones."""
+        write_table(self.outcomes.sortWithinPartitions("moment"), f"{folder}/outcomes")
+        write_table(self.totals, f"{folder}/totals")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> SellerHistory:
+        return cls(read_table(spark, f"{folder}/outcomes"), read_table(spark, f"{folder}/totals"))
+
+    def with_rate(self, items: DataFrame, prior: float | None) -> DataFrame:
+        """Add ``seller_late_rate``: the mean label of the history that was purchased strictly earlier."""
+        items = materialize(items)
+        earliest = items.selectExpr(f"string(min({PURCHASED}))").first()[0]
+        recent = self.outcomes.where(F.col("moment") >= F.lit(earliest).cast("timestamp_ntz"))
+        with_totals = items.join(as_lookup(self.totals), "seller_id", "left")
+        record = _totals_at_purchase(materialize(_timeline(with_totals, recent))).selectExpr(
+            *items.columns,
+            "IF(moment IS NULL, 0, all_items - coalesce(items_total, 0) + items_before) AS known_items",
+            "all_late - coalesce(late_total, 0) + late_before AS known_late",
+        )
+        return _with_rate(record, "known_late", "known_items", prior).drop("known_items", "known_late")

@@ -5,7 +5,7 @@ to be small. The joins are arranged so that wherever a key can be hot (a seller,
 prefix or huge order) both sides come straight from a shuffle, the one shape that adaptive execution splits.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from enum import Flag, auto
 
 from pyspark.sql import DataFrame
@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from latecast.functions.delivery import PROMISED, delay_days, is_delivered, is_late
 from latecast.functions.times import weekday
 from latecast.operators import lookups
-from latecast.operators.counting import uncounted
+from latecast.operators.counting import Counter, uncounted
 from latecast.operators.geodesy import with_distance_km, with_unit_vector
 from latecast.sources.schemas import CONSOLIDATED_COLUMNS, MASTER_COLUMNS
 from latecast.sources.shop import Shop
 
-Counter = Callable[..., DataFrame]
-
 
 class Lookup(Flag):
     """The optional joins. A job names those it needs, and the other tables are never read."""
@@ -100,6 +98,7 @@ def master_items(shop: Shop, wanted: Lookup = Lookup.ALL, count: Counter = uncou
 
 
 def with_promise_weekday(items: DataFrame) -> DataFrame:
+    """Add the weekday for which the parcel was promised."""
     return items.withColumn("estimated_delivery_dow", weekday(PROMISED))
 
 

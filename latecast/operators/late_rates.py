@@ -47,7 +47,14 @@ def late_counts(weight: str = "1") -> list[Column]:
 
 
 def with_late_rate(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr("*", "late_orders / total_orders AS late_rate")
+    """Add ``late_rate`` to the result of ``late_counts``."""
+    return totals.selectExpr("*", "try_divide(late_orders, total_orders) AS late_rate")
+
+
+def add_up_rates(rates: DataFrame, key: str, *extras: Column) -> DataFrame:
+    """Combine reports over different items into one, beside any further aggregates."""
+    sums = (F.expr(f"sum({name}) AS {name}") for name in ("total_orders", "late_orders"))
+    return with_late_rate(rates.groupBy(key).agg(*sums, *extras))
 
 
 def late_rate_by(delivered: DataFrame, *keys: str, weight: str = "1", min_items: int = 1) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
 
+from latecast.functions.literals import sql_name, sql_text
 from latecast.operators.distributions import describe, quantile, value_counts, with_every_label, with_positions
 from latecast.operators.late_rates import RATE_COLUMNS, with_late_rate
 from latecast.operators.ranking import with_rank
@@ -15,12 +16,15 @@ _SKETCH_BITS = 15
 
 
 def columns_of_type(rows: DataFrame, kind: type[DataType]) -> list[str]:
+    """The names of the columns of a type or family of types, such as ``NumericType``."""
     return [field.name for field in rows.schema if isinstance(field.dataType, kind)]
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """Each column's type and missing values. ``null_rank`` numbers the columns that have any, worst first."""
-    filled = ", ".join(f"struct('{name}', '{kind}', count(`{name}`))" for name, kind in rows.dtypes)
+    filled = ", ".join(
+        f"struct({sql_text(name)}, {sql_text(kind)}, count({sql_name(name)}))" for name, kind in rows.dtypes
+    )
     profile = (
         rows.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
         .selectExpr("row_count", "inline(filled) AS (column_name, data_type, non_null_count)")
@@ -42,8 +46,8 @@ def describe_numeric(rows: DataFrame) -> DataFrame:
 def describe_text_and_time(rows: DataFrame) -> DataFrame:
     """Exact cardinality of each text and timestamp column, with the commonest text or the time range."""
     texts, moments = columns_of_type(rows, StringType), columns_of_type(rows, TimestampNTZType)
-    cells = [f"'{name}', {name}, CAST(NULL AS timestamp_ntz)" for name in texts]
-    cells += [f"'{name}', CAST(NULL AS string), {name}" for name in moments]
+    cells = [f"{sql_text(name)}, {sql_name(name)}, CAST(NULL AS timestamp_ntz)" for name in texts]
+    cells += [f"{sql_text(name)}, CAST(NULL AS string), {sql_name(name)}" for name in moments]
     summary = (
         rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, moment)")
         .where("text IS NOT NULL OR moment IS NOT NULL")
@@ -66,9 +70,10 @@ def approximate_cardinality(rows: DataFrame, columns: Sequence[str]) -> DataFram
     """The exact number of values and an estimate of the different ones, from sketches of fixed size."""
 
     def figures(name: str) -> str:
+        column = sql_name(name)
         # The sketch skips empty text, so it is fed hashes.
-        sketch = f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})"
-        return f"struct('{name}', count({name}), hll_sketch_estimate({sketch}))"
+        sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
+        return f"struct({sql_text(name)}, count({column}), hll_sketch_estimate({sketch}))"
 
     return rows.selectExpr(f"array({', '.join(map(figures, columns))}) AS figures").selectExpr(
         "inline(figures) AS (column_name, value_count, distinct_estimate)"

@@ -14,10 +14,15 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from latecast.concurrency import shuffle_partitions
+
 MIN_SLICE_ROWS_SETTING = "spark.latecast.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 50_000
-_SLICES_PER_PARTITION = 4
+_DEFAULT_MIN_SLICE_ROWS = 25_000
+
+# A table that would give fewer slices than this is left whole.
+_MIN_SLICES = 8
 _MAX_SLICES = 20_000
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 25
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -32,8 +37,10 @@ def running_totals(
     """For each measure, add ``<measure>_before`` and ``<measure>_total``.
 
     They sum it over the group's earlier rows and over all its rows. Rows are ordered ascending with nulls
-    first, and a null group is a group like any other. ``rows`` is read several times, so it should be a
-    stored or materialized table. Passing its ``row_count``, or an estimate, saves one pass.
+    first; ``order`` should tell a group's rows apart. A null group is a group like any other.
+
+    ``rows`` is read several times, so it should be a stored or materialized table. Passing its ``row_count``,
+    or an estimate, saves one pass.
     """
     cuts = _find_cuts(rows, group, order, rows.count() if row_count is None else row_count)
     if not cuts:
@@ -41,8 +48,7 @@ def running_totals(
 
     group_hashes = ", ".join(f"{value}L" for value in {cut.group_hash for cut in cuts})
     is_cut = F.expr(f"xxhash64({', '.join(group)}) IN ({group_hashes})")
-    position = _slice_position(rows, [*group, *order], [cut.sort_key for cut in cuts])
-    sliced = rows.withColumn("_slice", F.when(is_cut, position).otherwise(0))
+    sliced = _with_slice(rows, is_cut, [*group, *order], [cut.sort_key for cut in cuts])
 
     slice_sums = sliced.where(is_cut).groupBy(*group, "_slice").agg(*(F.sum(m).alias(m) for m in measures))
     carried = _window_totals(slice_sums, group, ["_slice"], measures)
@@ -55,16 +61,14 @@ def running_totals(
         totals[f"{m}_total"] = F.expr(f"coalesce(_carried_{m}_total, {m}_total)")
     # There are at most two carried rows per cut, and cuts are limited by _MAX_SLICES.
     return (
-        _window_totals(sliced, [*group, "_slice"], order, measures)
+        _window_totals(sliced, ["_slice", *group], order, measures)
         .join(F.broadcast(carried), same_slice, "left")
         .withColumns(totals)
         .drop("_slice", *carried.columns)
     )
 
 
-def _window_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def _window_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], measures: Sequence[str]) -> DataFrame:
     frame = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(order)} ROWS BETWEEN UNBOUNDED PRECEDING"
     return rows.selectExpr(
         "*",
@@ -74,20 +78,22 @@ def _window_totals(
 
 
 def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], row_count: int) -> list[Row]:
-    """Sort keys, as JSON, that lie about one slice apart within the groups larger than a slice."""
-    settings = rows.sparkSession.conf
-    slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    min_slice_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_slice_rows, row_count // slices)
-    if row_count <= 2 * slice_rows:
+    """Ascending sort keys, as JSON, that lie about one slice apart within the groups larger than a slice."""
+    spark = rows.sparkSession
+    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    if row_count < _MIN_SLICES * min_slice_rows:
         return []
 
+    slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
+    slice_rows = max(min_slice_rows, row_count // slices)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
     return (
         rows.select(*group, *order)
         .sample(fraction=step / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
         .where(f"_rank % {step} = 0")
+        .orderBy(*group, *order)
+        .limit(2 * _MAX_SLICES)
         .select(
             F.xxhash64(*group).alias("group_hash"),
             F.to_json(F.struct(*group, *order), _JSON_OPTIONS).alias("sort_key"),
@@ -96,13 +102,18 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], row_
     )
 
 
-def _slice_position(rows: DataFrame, key: Sequence[str], cuts: Sequence[str]) -> Column:
-    """How many cuts lie below a row's key, by binary search in a constant array."""
-    cut_type = ArrayType(rows.select(*key).schema)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _JSON_OPTIONS))
-    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(sorted_cuts, passed + stride - 1) < F.struct(*key), passed + stride).otherwise(passed)
+def _with_slice(rows: DataFrame, is_cut: Column, key: Sequence[str], cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``: how many cuts lie below the row's key. A group without cuts gets any one number.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    This is a binary search with one projection per step, which keeps it in generated code. ``_slice`` holds
+    the turns taken so far, and so the position of the next cut to compare with among those of that step.
+    """
+    cut_type = ArrayType(rows.select(*key).schema)
+    searched = rows.withColumns({"_key": F.struct(*key), "_slice": F.when(is_cut, 0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        stride = 1 << bit
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_type, _JSON_OPTIONS)
+        is_above = F.get(pivots, F.col("_slice")) < F.col("_key")
+        searched = searched.withColumn("_slice", 2 * F.col("_slice") + F.when(is_above, 1).otherwise(0))
+    # Spark sorts fastest when the first sort column is a number that tells most rows apart.
+    return searched.withColumn("_slice", F.coalesce("_slice", F.hash(key[0]))).drop("_key")

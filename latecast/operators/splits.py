@@ -1,23 +1,21 @@
 """Seeded train/test splits, cross-validation folds and class weights.
 
-Rows are lined up by a hash of their key, and each class is cut at exact ranks. Only the hashes at those
+Rows are lined up by a draw from their key, and each class is cut at exact ranks. Only the draws at those
 ranks are looked up, from the key columns; the split is then a comparison with constants. The table itself
 is never shuffled or sorted, and the outcome does not depend on how it is stored or partitioned.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latecast.functions.hashing import DEFAULT_SEED, key_hash
-from latecast.functions.literals import constant_rows
-from latecast.operators.running import running_totals
+from latecast.functions.hashing import DEFAULT_SEED, key_fraction, key_hash
+from latecast.functions.literals import constant_rows, sql_double
+from latecast.operators.selection import values_at_ranks
 from latecast.sources.schemas import ITEM_KEY
 
 TEST_SHARE = 0.2
@@ -33,8 +31,6 @@ WEIGHT_SCHEMES = {
     "fixed": lambda label, sizes: MISSED_DELAY_COST if label == 1 else 1.0,
 }
 
-_BUCKET_BITS = 9
-
 
 def held_out_size(class_size: int, test_share: float = TEST_SHARE) -> int:
     """The test rows of a class: its share, to the nearest whole row."""
@@ -46,15 +42,16 @@ def class_weights(train_sizes: Mapping[int, int], scheme: str) -> dict[int, floa
     return {label: WEIGHT_SCHEMES[scheme](label, train_sizes) for label in train_sizes}
 
 
-def class_weight_table(classes: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    """Train rows and weights under every scheme, from one row of ``is_late`` and ``class_rows`` per class."""
-    sizes = {row.is_late: row.class_rows - held_out_size(row.class_rows, test_share) for row in classes.collect()}
+def class_weight_table(labelled: DataFrame, weight: str = "1", test_share: float = TEST_SHARE) -> DataFrame:
+    """The train rows of each class and their weight under every scheme. A row stands for ``weight`` items."""
+    classes = labelled.groupBy("is_late").agg(F.expr(f"sum({weight})")).collect()
+    sizes = {label: size - held_out_size(size, test_share) for label, size in classes}
     rows = [
-        {"scheme": scheme, "is_late": label, "train_rows": sizes[label], "weight": weight}
+        {"scheme": scheme, "is_late": label, "train_rows": sizes[label], "weight": row_weight}
         for scheme in WEIGHT_SCHEMES
-        for label, weight in class_weights(sizes, scheme).items()
+        for label, row_weight in class_weights(sizes, scheme).items()
     ]
-    table = constant_rows(classes.sparkSession, rows, "scheme string, is_late int, train_rows bigint, weight double")
+    table = constant_rows(labelled.sparkSession, rows, "scheme string, is_late int, train_rows bigint, weight double")
     return table.selectExpr("*", "weight * train_rows AS total_weight")
 
 
@@ -72,10 +69,9 @@ class StratifiedSplit:
 
     key: Sequence[str]
     seed: int
-    folds: int
     train_sizes: dict[int, int]
     test_sizes: dict[int, int]
-    fold_starts: dict[int, list[int]]
+    fold_starts: dict[int, list[float]]
 
     @classmethod
     def fit(
@@ -86,59 +82,29 @@ class StratifiedSplit:
         folds: int = FOLDS,
         seed: int = DEFAULT_SEED,
     ) -> StratifiedSplit:
-        """Find the cuts. ``labelled`` is read twice, so it should be a stored or materialized table."""
-        draws = labelled.select("is_late", key_hash(key, "split", seed).alias("draw")).selectExpr(
-            "*", f"shiftright(draw, {64 - _BUCKET_BITS}) AS bucket", "1 AS n"
-        )
-        histograms: dict[int, dict[int, int]] = {}
-        for label, bucket, size in sorted(draws.groupBy("is_late", "bucket").count().collect()):
-            histograms.setdefault(label, {})[bucket] = size
-
-        sizes = {label: sum(histogram.values()) for label, histogram in histograms.items()}
-        test_sizes = {label: held_out_size(size, test_share) for label, size in sizes.items()}
-        train_sizes = {label: size - test_sizes[label] for label, size in sizes.items()}
-        ranks = {
-            label: [test_sizes[label] + fold * size // folds for fold in range(folds)]
-            for label, size in train_sizes.items()
-            if size
-        }
-        return cls(key, seed, folds, train_sizes, test_sizes, _draws_at_ranks(draws, histograms, ranks))
+        """Find the cuts. ``labelled`` is read several times, so it should be a stored or materialized table."""
+
+        def first_ranks(label: int, size: int) -> list[int]:
+            held_out = held_out_size(size, test_share)
+            return [held_out + fold * (size - held_out) // folds for fold in range(folds) if held_out < size]
+
+        draws = labelled.select(F.expr("is_late AS group"), key_fraction(key, "split", seed).alias("value"))
+        classes = values_at_ranks(draws, first_ranks)
+        test_sizes = {label: held_out_size(found.size, test_share) for label, found in classes.items()}
+        train_sizes = {label: found.size - test_sizes[label] for label, found in classes.items() if found.values}
+        return cls(key, seed, train_sizes, test_sizes, {label: classes[label].values for label in train_sizes})
 
     def assign(self, labelled: DataFrame) -> DataFrame:
         """Add ``split``, 'train' or 'test', and ``fold``, which is null for test rows."""
-        passed = " + ".join(
-            f"int(is_late = {label} AND _draw >= {start}L)"
+        reached = [
+            (f"is_late = {label} AND _draw >= {sql_double(start)}", fold)
             for label, starts in self.fold_starts.items()
-            for start in starts
+            for fold, start in enumerate(starts)
+        ]
+        is_train = " OR ".join(["false", *(test for test, fold in reached if fold == 0)])
+        later_folds = " + ".join(["0", *(f"int({test})" for test, fold in reached if fold > 0)])
+        return labelled.withColumn("_draw", key_fraction(self.key, "split", self.seed)).selectExpr(
+            "* EXCEPT (_draw)",
+            f"IF({is_train}, 'train', 'test') AS split",
+            f"IF({is_train}, {later_folds}, NULL) AS fold",
         )
-        return (
-            labelled.withColumn("_draw", key_hash(self.key, "split", self.seed))
-            .withColumn("_passed", F.expr(passed or "0"))
-            .selectExpr(
-                "* EXCEPT (_draw, _passed)",
-                "IF(_passed = 0, 'test', 'train') AS split",
-                "IF(_passed = 0, NULL, _passed - 1) AS fold",
-            )
-        )
-
-
-def _draws_at_ranks(
-    draws: DataFrame, histograms: Mapping[int, Mapping[int, int]], ranks: Mapping[int, Sequence[int]]
-) -> dict[int, list[int]]:
-    """The draws at the given ranks of each class. Only the few buckets that hold such a rank are sorted."""
-    places: dict[int, list[tuple[int, int, int]]] = {}
-    for label, wanted in ranks.items():
-        buckets = list(histograms[label])
-        firsts = [0, *accumulate(histograms[label].values())]
-        holders = [bisect_right(firsts, rank) - 1 for rank in wanted]
-        places[label] = [(label, buckets[at], rank - firsts[at]) for rank, at in zip(wanted, holders)]
-    if not places:
-        return {}
-
-    _, buckets, offsets = map(set, zip(*(place for found in places.values() for place in found)))
-    row_count = sum(histogram.get(bucket, 0) for histogram in histograms.values() for bucket in buckets)
-    candidates = draws.where(F.col("bucket").isin(buckets))
-    ranked = running_totals(candidates, ["is_late", "bucket"], ["draw"], ["n"], row_count)
-    hits = ranked.where(F.col("n_before").isin(offsets)).select("is_late", "bucket", "n_before", "draw")
-    draw_at = {(label, bucket, offset): draw for label, bucket, offset, draw in hits.collect()}
-    return {label: [draw_at[place] for place in found] for label, found in places.items()}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from latecast.models.classifiers import FINAL_BOOSTING, Boosting
+from latecast.models.boosting import FINAL_BOOSTING, Boosting
 from latecast.operators.evaluation import roc_auc
 from latecast.plans.etl import store_consolidated
 from latecast.plans.processing import store_processed

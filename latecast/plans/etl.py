@@ -8,7 +8,6 @@ from latecast.operators.audits import warn_about_absent_columns
 from latecast.operators.counting import RowCounter
 from latecast.operators.joins import consolidate, master_items
 from latecast.plans.ingest import Staging
-from latecast.sources.csv_files import read_delivery
 from latecast.sources.schemas import MASTER_COLUMNS
 from latecast.sources.shop import Shop
 from latecast.sources.tables import write_table
@@ -45,5 +44,5 @@ def run_etl(spark: SparkSession, input_folder: str, output_path: str, staging_fo
     The typed tables and the quarantine go to ``staging_folder``, by default beside the output.
     """
     staging = Staging(spark, staging_folder or f"{output_path.rstrip('/')}_staging")
-    staging.ingest(read_delivery(spark, input_folder))
+    staging.ingest(input_folder)
     return store_consolidated(staging.shop(), output_path)

@@ -1,21 +1,18 @@
 """Load a delivery of CSV files into one typed Parquet table per dataset."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.concurrency import run_together
-from latecast.sources.csv_records import (
-    RECORD_KEY,
-    REJECTED_COLUMNS,
-    accepted_records,
-    parse_blocks,
-    rejected_records,
-)
+from latecast.operators.counting import observed
+from latecast.sources import csv_records
+from latecast.sources.csv_files import read_delivery
+from latecast.sources.csv_records import RECORD_KEY, REJECTED_COLUMNS
 from latecast.sources.schemas import DATASETS, ORDERED_DATASETS, ddl
 from latecast.sources.scratch import cached
 from latecast.sources.shop import Shop
@@ -31,7 +28,7 @@ class Staging:
     spark: SparkSession
     folder: str
 
-    def ingest(self, blocks: DataFrame) -> list[str]:
+    def ingest(self, delivery_folder: str) -> list[str]:
         """Load the datasets that are not completely loaded yet, and return their names.
 
         A half-written table is replaced, so a stopped run can simply be started again.
@@ -39,7 +36,7 @@ class Staging:
         pending = [name for name in DATASETS if not is_complete(self.spark, f"{self.folder}/{name}")]
         log.info("Loading %s; %d datasets are loaded already", pending, len(DATASETS) - len(pending))
         if pending:
-            self.write(blocks, pending)
+            self.write(read_delivery(self.spark, delivery_folder), pending)
         return pending
 
     def write(self, blocks: DataFrame, datasets: Sequence[str], part: str = "") -> None:
@@ -47,25 +44,32 @@ class Staging:
 
         Rejected records go first, so that a complete table vouches for its quarantine too.
         """
-        with cached(parse_blocks(blocks.where(F.col("dataset").isin(*datasets)))) as parsed:
-            rejected = rejected_records(parsed).write.partitionBy("dataset")
-            rejected.option("partitionOverwriteMode", "dynamic").parquet(
-                f"{self.folder}/quarantine/{part}", mode="overwrite"
-            )
+        headers = Observation()
+        gaps = F.collect_set(F.concat("dataset", F.lit(": "), F.nullif(csv_records.missing_columns(), F.lit(""))))
+        wanted = blocks.where(F.col("dataset").isin(*datasets)).observe(headers, gaps.alias("gaps"))
+
+        # Sorted by dataset, most of the cache can be skipped by each writer.
+        with cached(csv_records.parse_blocks(wanted.sortWithinPartitions("dataset"))) as parsed:
+            quarantine = csv_records.rejected_records(parsed).write.option("partitionOverwriteMode", "dynamic")
+            quarantine.parquet(f"{self.folder}/quarantine/{part}", mode="overwrite", partitionBy="dataset")
 
             def write_dataset(name: str) -> None:
-                accepted_records(parsed, name).write.parquet(f"{self.folder}/{name}/{part}", mode="overwrite")
+                accepted = csv_records.accepted_records(parsed, name)
+                accepted.write.parquet(f"{self.folder}/{name}/{part}", mode="overwrite")
 
             run_together(parsed.sparkSession, write_dataset, datasets)
+        for gap in sorted(observed(headers).get("gaps", [])):
+            log.warning("Some files lack expected columns, which are loaded as null: %s", gap)
 
     def records(self, dataset: str) -> DataFrame:
         """A typed table, with each record's ``file_id`` and ``record_no``."""
         return self._read(dataset, {**RECORD_KEY, **DATASETS[dataset]})
 
     def rejected(self) -> DataFrame:
+        """The records that could not be typed, with their place, the reason and their text."""
         return self._read("quarantine", REJECTED_COLUMNS)
 
-    def _read(self, name: str, columns: dict[str, str]) -> DataFrame:
+    def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}").selectExpr(*columns)
 
     def shop(self) -> Shop:
@@ -79,33 +83,37 @@ class Staging:
 
     def column_summary(self) -> DataFrame:
         """Per dataset and column: the rows loaded and rejected, the nulls and the different values."""
+        kinds = sorted({kind for columns in DATASETS.values() for kind in columns.values()})
+        slots = [f"as_{kind}" for kind in kinds]
 
         def cells(dataset: str) -> DataFrame:
-            # Adding zero turns -0.0 into 0.0, so that equal numbers are equal as text.
-            pairs = [
-                f"'{name}', string({name}{' + 0' if kind == 'double' else ''})"
-                for name, kind in DATASETS[dataset].items()
-            ]
-            stacked = f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_name, value)"
+            """One row per value, in the slot of its type, so that all tables share one aggregate."""
+            columns = DATASETS[dataset]
+            rows = ", ".join(
+                f"'{name}', {name} IS NULL, " + ", ".join(name if k == kind else f"CAST(NULL AS {k})" for k in kinds)
+                for name, kind in columns.items()
+            )
+            stacked = f"stack({len(columns)}, {rows}) AS (column_name, is_null, {', '.join(slots)})"
             return self.records(dataset).selectExpr(f"'{dataset}' AS dataset", stacked)
 
         loaded = (
             reduce(DataFrame.unionByName, map(cells, DATASETS))
-            .groupBy("dataset", "column_name", "value")
+            .groupBy("dataset", "column_name", "is_null", *slots)
             .agg(F.expr("count(*) AS n"))
             .groupBy("dataset", "column_name")
             .agg(
                 F.expr("sum(n) AS rows_loaded"),
-                F.expr("sum(IF(value IS NULL, n, 0)) AS null_count"),
-                F.expr("count(value) AS distinct_count"),
+                F.expr("sum(IF(is_null, n, 0)) AS null_count"),
+                F.expr("count_if(NOT is_null) AS distinct_count"),
             )
         )
         rejected = self.rejected().groupBy("dataset").agg(F.expr("count(*) AS rows_rejected"))
         declared = ", ".join(f"('{dataset}', '{name}')" for dataset in DATASETS for name in DATASETS[dataset])
+        # Both aggregates have at most one row per declared column.
         return (
             self.spark.sql(f"VALUES {declared} AS declared(dataset, column_name)")
-            .join(loaded, ["dataset", "column_name"], "left")
-            .join(rejected, "dataset", "left")
+            .join(F.broadcast(loaded), ["dataset", "column_name"], "left")
+            .join(F.broadcast(rejected), "dataset", "left")
             .select("dataset", "column_name", "rows_loaded", "rows_rejected", "null_count", "distinct_count")
             .fillna(0)
         )

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.operators.features import OutlierLimits, drop_implausible_speeds, with_deadline_features
+from latecast.operators.features import OutlierLimits, clean_features
 from latecast.operators.history import with_purchase_ordered_rate
 from latecast.sources.folders import read_json, write_json
 from latecast.sources.tables import read_table, write_table
@@ -26,6 +26,7 @@ class Processed:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Processed:
+        """Open what ``store_processed`` stored."""
         rows, fitted = read_table(spark, path), read_json(spark, _constants_path(path))
         return cls(rows, OutlierLimits(**fitted["limits"]), fitted["late_share"])
 
@@ -37,12 +38,10 @@ def _constants_path(path: str) -> str:
 def store_processed(consolidated: DataFrame, path: str) -> Processed:
     """Add calendar, deadline and seller features to the stored consolidated table, and store the result.
 
-    The order matters: the cap and the median are learned before implausible speeds are dropped, and the
-    seller history and its prior after that. All passes but the last read only a few columns.
+    The seller history and its prior see only the rows that survive cleaning. All passes but the last read
+    only a few columns. The constants go to a small file beside the table.
     """
-    features = with_deadline_features(consolidated)
-    limits = OutlierLimits.fit(features)
-    kept = drop_implausible_speeds(limits.apply(features))
+    kept, limits = clean_features(consolidated)
     row_count, late_share = kept.selectExpr("count(*)", "avg(is_late)").first()
     log.info("Dispatch windows capped at %s days; %d rows remain", limits.dispatch_cap, row_count)
 

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.functions.delivery import DELIVERED
+from latecast.functions.delivery import DELIVERED, PROMISED, PURCHASED
 from latecast.operators.joins import consolidate, master_items
+from latecast.operators.narrowing import narrowed_to
 from latecast.sources.keyed_table import KeyedTable
 from latecast.sources.schemas import CONSOLIDATED_COLUMNS, ITEM_KEY
-from latecast.sources.scratch import materialize
+from latecast.sources.scratch import temporary_table
 from latecast.sources.shop import Shop
 
+# What a delivery or a review can change. The label and the days of delay follow from these.
+_CHANGEABLE = f"struct({PURCHASED}, {PROMISED}, {DELIVERED}, review_score)"
+
 
 class ConsolidatedStore:
     """The consolidated rows, each with the ``change_kind`` of the last merge that touched it."""
@@ -17,6 +21,7 @@ class ConsolidatedStore:
         self._table = KeyedTable(spark, folder, ITEM_KEY, {**CONSOLIDATED_COLUMNS, "change_kind": "string"})
 
     def read(self) -> DataFrame:
+        """The current rows."""
         return self._table.read()
 
     def create(self, shop: Shop) -> None:
@@ -30,21 +35,15 @@ class ConsolidatedStore:
         ``shop`` holds everything merged before, and may hold these too. Only the orders that they name are
         rebuilt. Merging the same changes again finds no difference.
         """
-        touched = materialize(deliveries.select("order_id").union(reviews.select("order_id")).distinct())
-        current = {
-            "shop_orders": shop["shop_orders"].join(deliveries, "order_id", "left_anti").unionByName(deliveries),
-            "order_reviews": shop["order_reviews"].unionByName(reviews),
-            "order_items": shop["order_items"],
-            "order_payments": shop["order_payments"],
-        }
-        affected = {name: rows.join(touched, "order_id", "left_semi") for name, rows in current.items()}
-        rebuilt = consolidate(master_items(shop.replacing(**affected)))
-
-        outcome = f"struct(review_score, {DELIVERED})"
-        stored = self.read().join(touched, "order_id", "left_semi").selectExpr(*ITEM_KEY, f"{outcome} AS stored")
-        changes = (
-            rebuilt.join(stored, list(ITEM_KEY), "left")
-            .where(f"NOT stored <=> {outcome}")
-            .selectExpr("*", "IF(stored IS NULL, 'inserted', 'updated') AS change_kind")
-        )
-        self._table.upsert(changes, self._table.next_version())
+        reviewed = shop["shop_orders"].join(reviews.select("order_id").distinct(), "order_id", "left_semi")
+        touched = reviewed.join(deliveries, "order_id", "left_anti").unionByName(deliveries)
+        current = shop.replacing(order_reviews=shop["order_reviews"].unionByName(reviews))
+        with temporary_table(touched, "orders") as orders:
+            stored = self.read().join(orders, "order_id", "left_semi").selectExpr(*ITEM_KEY, f"{_CHANGEABLE} AS stored")
+            changes = (
+                consolidate(master_items(narrowed_to(current, "shop_orders", orders)))
+                .join(stored, list(ITEM_KEY), "left")
+                .where(f"NOT stored <=> {_CHANGEABLE}")
+                .selectExpr("*", "IF(stored IS NULL, 'inserted', 'updated') AS change_kind")
+            )
+            self._table.upsert(changes, self._table.next_version())

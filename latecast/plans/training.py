@@ -3,100 +3,48 @@
 ``max_trees`` shortens every boosted model for a quick run; None fits them at their full length.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from latecast.concurrency import run_named
-from latecast.models import classifiers, tuning
-from latecast.models.classifiers import RandomBaseline, fit_boosted, fit_logistic
-from latecast.models.examples import Examples, exploratory_examples
-from latecast.models.explain import split_counts, tree_nodes
-from latecast.models.judging import judge, per_model, rank_models, scorecards
-from latecast.operators.evaluation import CONFUSION_COLUMNS, LATE_CLASS_COLUMNS, STRICT_THRESHOLD, best_f1_threshold
-from latecast.operators.joins import with_promise_weekday
-from latecast.sources.scratch import materialize
-from latecast.text.embedding import with_text_features
-from latecast.text.encoders import TextEncoder
-from latecast.text.svd import component_names
-
-log = logging.getLogger(__name__)
-
-# The review features that each variant of the ablation does without.
-ABLATIONS = {
-    "full": [],
-    "no_text": component_names(),
-    "no_review_score": ["review_score"],
-    "no_reviews": [*component_names(), "review_score", "has_comment"],
-}
+from latecast.models import boosting, tuning
+from latecast.models.assessment import assess, best_thresholds, rank_models, scorecards
+from latecast.models.boosting import BoostedTrees
+from latecast.models.classifiers import LogisticModel, RandomBaseline
+from latecast.models.examples import exploratory_examples, final_examples
+from latecast.operators.evaluation import STRICT_THRESHOLD
 
 
 def compare_exploratory_models(
-    examples: Examples, max_trees: int | None = None, trials: int = tuning.CROSS_VALIDATED_TRIALS
+    consolidated: DataFrame, max_trees: int | None = None, trials: int = tuning.CROSS_VALIDATED_TRIALS
 ) -> DataFrame:
-    """The random baseline against plain, tuned and cost-weighted boosting."""
+    """On the stored consolidated table: the random baseline against plain, tuned and cost-weighted boosting."""
+    examples = exploratory_examples(consolidated)
     training = examples.training_set()
     fits = {
-        "dummy": lambda: RandomBaseline.fit(examples),
-        "boosted": lambda: fit_boosted(training, classifiers.EXPLORATORY_BOOSTING.at_most(max_trees)),
+        "dummy": lambda: RandomBaseline.fit(examples.split.train_sizes),
+        "boosted": lambda: BoostedTrees.fit(training, boosting.EXPLORATORY_BOOSTING.at_most(max_trees)),
         "tuned": lambda: tuning.search_cross_validated(training, tuning.WIDE_SPACE.draw(trials, max_trees)).winner,
-        "cost_weighted": lambda: fit_boosted(training, classifiers.COST_WEIGHTED_BOOSTING.at_most(max_trees)),
+        "cost_weighted": lambda: BoostedTrees.fit(training, boosting.COST_WEIGHTED_BOOSTING.at_most(max_trees)),
     }
-    return judge(examples.test, run_named(examples.rows.sparkSession, fits), {"cost_weighted": STRICT_THRESHOLD})
+    return assess(examples.test, run_named(consolidated.sparkSession, fits), {"cost_weighted": STRICT_THRESHOLD})
 
 
-def compare_final_models(examples: Examples, max_trees: int | None = None) -> DataFrame:
-    """The random baseline against a linear and three boosted models, the last also at its best threshold.
+def compare_final_models(processed: DataFrame, max_trees: int | None = None) -> DataFrame:
+    """On the stored processed table: the random baseline against a linear and three boosted models.
 
-    That threshold is picked on the test rows, so the F1 of 'final_best_f1' is an upper bound.
+    The last one is also shown at its best threshold. That is picked on the test rows, so the F1 of
+    'final_best_f1' is an upper bound; ``leakage.compare_seller_histories`` gives the honest figure.
     """
+    examples = final_examples(processed)
     training = examples.training_set()
     fits = {
-        "dummy": lambda: RandomBaseline.fit(examples),
-        "logistic": lambda: fit_logistic(examples),
-        "boosted": lambda: fit_boosted(training, classifiers.STANDARD_BOOSTING.at_most(max_trees)),
-        "boosted_depth6": lambda: fit_boosted(training, classifiers.DEPTH_SIX_BOOSTING.at_most(max_trees)),
-        "final": lambda: fit_boosted(training, classifiers.FINAL_BOOSTING.at_most(max_trees)),
+        "dummy": lambda: RandomBaseline.fit(examples.split.train_sizes),
+        "logistic": lambda: LogisticModel.fit(examples),
+        "boosted": lambda: BoostedTrees.fit(training, boosting.STANDARD_BOOSTING.at_most(max_trees)),
+        "boosted_depth6": lambda: BoostedTrees.fit(training, boosting.DEPTH_SIX_BOOSTING.at_most(max_trees)),
+        "final": lambda: BoostedTrees.fit(training, boosting.FINAL_BOOSTING.at_most(max_trees)),
     }
-    models = run_named(examples.rows.sparkSession, fits)
+    models = run_named(processed.sparkSession, fits)
     models["final_best_f1"] = models["final"]
     ranked = rank_models(examples.test, models)
-    best = best_f1_threshold(ranked.where("model_name = 'final_best_f1'")).select("model_name", "threshold")
-    return scorecards(ranked, models, dict(best.collect()))
-
-
-def examples_with_review_text(master: DataFrame, encoder: TextEncoder) -> Examples:
-    """The exploratory examples of the stored master table, plus the comment flag and the text components."""
-    items = with_text_features(master, "review_comment_message", encoder).where("is_late IS NOT NULL")
-    rows = materialize(with_promise_weekday(items).drop("review_comment_message"))
-    return exploratory_examples(rows, ["has_comment", *component_names()])
-
-
-def ablate_review_features(examples: Examples, max_trees: int | None = None) -> DataFrame:
-    """Refit without parts of the reviews, which are written after delivery, to see how much they leak."""
-    spark, settings = examples.rows.sparkSession, classifiers.EXPLORATORY_BOOSTING.at_most(max_trees)
-
-    def fit_without(dropped: list[str]):
-        return lambda: fit_boosted(examples.without(dropped).training_set(), settings)
-
-    models = run_named(spark, {variant: fit_without(dropped) for variant, dropped in ABLATIONS.items()})
-    splits = split_counts(tree_nodes(spark, models["full"]), examples.space.names)
-    text_splits = splits.where(F.col("feature").startswith("svd_")).select("feature", "split_count")
-    log.info("Splits of the full model on the text components: %s", dict(text_splits.collect()))
-
-    dropped = per_model({variant: len(columns) for variant, columns in ABLATIONS.items()})
-    return (
-        judge(examples.test, models)
-        .withColumn("dropped_features", dropped)
-        .selectExpr(
-            "model_name AS variant",
-            "dropped_features",
-            "test_rows",
-            "test_late",
-            *CONFUSION_COLUMNS,
-            *LATE_CLASS_COLUMNS,
-            "auc",
-            "auc - max(IF(model_name = 'full', auc, NULL)) OVER () AS auc_change",
-        )
-    )
+    return scorecards(ranked, models, best_thresholds(ranked.where("model_name = 'final_best_f1'")))

@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of the source tables and returns a DataFrame.
 
-Queries that store tables on the way put them in a fresh scratch folder. The ``*_sql`` modules state the
-same results in DuckDB SQL, which the tests hold the queries against.
+A query that stores tables, fitted encoders or a model takes an ``output`` folder for them. Without one they go
+to a scratch folder that lasts until the application ends. The ``*_sql`` modules state the same results in
+DuckDB SQL, which the tests hold the queries against.
 """

@@ -1,19 +1,13 @@
-"""Queries that judge the scores in ``score_log``, and the seller history, against what really happened."""
+"""Queries that hold the scores in ``score_log`` against what really happened."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.concurrency import run_together
 from latecast.functions.delivery import PURCHASED
 from latecast.functions.times import month_start
 from latecast.operators import evaluation
-from latecast.operators.distributions import histogram, value_counts
 from latecast.operators.evaluation import CONFUSION_COLUMNS, DEFAULT_THRESHOLD, LATE_CLASS_COLUMNS, rank_scores
-from latecast.operators.joins import Lookup
 from latecast.operators.ranking import with_rank
-from latecast.queries.stages import stored_processed
-from latecast.queries.tables import seller_history_point_in_time
-from latecast.sources.schemas import ITEM_KEY
 from latecast.sources.shop import Shop
 
 
@@ -22,7 +16,9 @@ def _scored(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.scores_with_outcomes(shop["score_log"], shop["shop_orders"])
 
 
-def classification_report(spark: SparkSession, folder: str, threshold: float = evaluation.STRICT_THRESHOLD) -> DataFrame:
+def classification_report(
+    spark: SparkSession, folder: str, threshold: float = evaluation.STRICT_THRESHOLD
+) -> DataFrame:
     """Each model's precision, recall and F1 per class, with their plain and weighted means."""
     return evaluation.classification_report(evaluation.threshold_sweep(_scored(spark, folder), [threshold]))
 
@@ -60,9 +56,7 @@ def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_histogram(spark: SparkSession, folder: str, bins: int = 50) -> DataFrame:
     """How far each model's scores overlap between late and on-time items."""
-    group = ["model_name", "is_late"]
-    counts = value_counts(_scored(spark, folder).withColumnRenamed("probability", "value"), group)
-    return histogram(counts, group, bins, "row_count")
+    return evaluation.score_histogram(_scored(spark, folder), bins)
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,15 +75,3 @@ def risk_by_state_and_month(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("month_start", month_start(PURCHASED))
     )
     return evaluation.risk_against_outcome(located, ["model_name", "customer_state", "month_start"])
-
-
-def seller_history_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How much better the purchase-ordered seller history predicts lateness than what was really known."""
-    builders = (
-        lambda: stored_processed(spark, folder, Lookup.ROUTE).rows,
-        lambda: seller_history_point_in_time(spark, folder).selectExpr(*ITEM_KEY, "seller_late_rate AS known_rate"),
-    )
-    processed, known = run_together(spark, lambda build: build(), builders)
-    variants = "stack(2, 'purchase_order', seller_late_rate, 'point_in_time', known_rate)"
-    scored = processed.join(known, list(ITEM_KEY)).selectExpr("is_late", f"{variants} AS (variant, probability)")
-    return evaluation.class_separation(scored, ["variant"])

@@ -1,26 +1,25 @@
-"""Queries over the CSV files of the ``source_files`` table."""
+"""Queries over received CSV files: those in the folder's ``source_files`` table, or else in the folder itself."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.plans.etl import run_etl
 from latecast.plans.ingest import Staging
+from latecast.queries.stages import work_folder
 from latecast.sources import csv_records
 from latecast.sources.csv_files import read_delivery
-from latecast.sources.scratch import scratch_folder
-from latecast.sources.shop import Shop
 from latecast.sources.tables import write_table
 
 
-def ingest_source_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the eight datasets into typed tables and describe every column of what was written."""
-    staging = Staging(spark, scratch_folder(spark, "staging"))
-    staging.ingest(read_delivery(spark, folder))
+def ingest_source_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the eight datasets into typed tables, skipping those loaded before, and describe every column."""
+    staging = Staging(spark, work_folder(spark, output))
+    staging.ingest(folder)
     return staging.column_summary()
 
 
-def etl_files_to_consolidated(spark: SparkSession, folder: str) -> DataFrame:
+def etl_files_to_consolidated(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """From raw files to the stored table of delivered, labelled items. Repeated keys multiply rows."""
-    return run_etl(spark, folder, f"{scratch_folder(spark, 'etl')}/consolidated")
+    return run_etl(spark, folder, f"{work_folder(spark, output)}/consolidated")
 
 
 def csv_scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,12 +27,12 @@ def csv_scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return csv_records.accepted_records(csv_records.parse_blocks(read_delivery(spark, folder)), "order_reviews")
 
 
-def csv_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+def csv_rejected_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every record that cannot be typed, with its place and reason. Its text goes to a quarantine folder."""
     rejected = csv_records.rejected_records(csv_records.parse_blocks(read_delivery(spark, folder)))
-    return write_table(rejected, scratch_folder(spark, "quarantine")).drop("text")
+    return write_table(rejected, f"{work_folder(spark, output)}/rejected").drop("text")
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """The expected columns that each file lacks and the unknown ones that it has."""
-    return csv_records.check_headers(Shop.from_folder(spark, folder)["source_files"])
+    return csv_records.check_headers(read_delivery(spark, folder))

@@ -7,104 +7,101 @@ the full length of its settings. All rows are used either way.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.models import classifiers, explain, tuning
-from latecast.models.classifiers import FINAL_BOOSTING, Classifier, RandomBaseline, Scorer, fit_boosted, with_prediction
-from latecast.models.examples import Examples, exploratory_examples, final_examples
-from latecast.models.judging import judge
+from latecast.models import explain, tuning
+from latecast.models.assessment import assess
+from latecast.models.boosting import COST_WEIGHTED_BOOSTING, FINAL_BOOSTING, STANDARD_BOOSTING, BoostedTrees
+from latecast.models.classifiers import Classifier, LogisticModel, RandomBaseline, with_prediction
+from latecast.models.examples import Examples, exploratory_examples
 from latecast.operators.evaluation import DEFAULT_THRESHOLD, STRICT_THRESHOLD
-from latecast.operators.joins import Lookup, master_items
-from latecast.plans import training
+from latecast.operators.joins import Lookup
+from latecast.operators.splits import StratifiedSplit
 from latecast.plans.end_to_end import run_all_stages, summarize_stages
 from latecast.plans.scoring import Forecaster, export_scores, fit_final_model
-from latecast.queries.stages import stored_consolidated, stored_processed
+from latecast.plans.training import compare_exploratory_models, compare_final_models
+from latecast.queries import stages
 from latecast.sources.schemas import ITEM_KEY
-from latecast.sources.scratch import scratch_folder
 from latecast.sources.shop import Shop
-from latecast.sources.tables import write_table
-from latecast.text.encoders import HashedWordsEncoder, TextEncoder
 
 QUICK_TREES = 10
 QUICK_TRIALS = 3
 
 
-def _exploratory(spark: SparkSession, folder: str, wanted: Lookup = Lookup.ALL) -> Examples:
-    return exploratory_examples(stored_consolidated(spark, folder, wanted))
-
-
-def _final(spark: SparkSession, folder: str) -> Examples:
-    return final_examples(stored_processed(spark, folder, Lookup.KNOWN_AT_PURCHASE).rows)
-
-
-def _final_with_model(spark: SparkSession, folder: str, trees: int | None) -> tuple[Examples, Classifier]:
-    examples = _final(spark, folder)
-    return examples, fit_boosted(examples.training_set(), FINAL_BOOSTING.at_most(trees))
+def _predictions(rows: DataFrame, model: Classifier, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    predicted = with_prediction(model.score(rows), threshold)
+    return predicted.select(*ITEM_KEY, "is_late", "split", "delay_probability", "predicted_late")
 
 
-def _predictions(examples: Examples, model: Scorer, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    predicted = with_prediction(model.score(examples.rows), threshold)
-    return predicted.select(*ITEM_KEY, "is_late", "split", "delay_probability", "predicted_late")
+def _final_model(spark: SparkSession, folder: str, trees: int | None) -> tuple[Examples, BoostedTrees]:
+    examples = stages.stored_final_examples(spark, folder)
+    return examples, BoostedTrees.fit(examples.training_set(), FINAL_BOOSTING.at_most(trees))
 
 
 def dummy_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Random predictions with the train class shares: the bar that real models must clear."""
-    examples = _final(spark, folder)
-    baseline = RandomBaseline.fit(examples)
-    return _predictions(examples, baseline).withColumn("prior", F.lit(baseline.prior))
+    items = stages.cleaned_items(spark, folder, Lookup.ROUTE)
+    split = StratifiedSplit.fit(items)
+    baseline = RandomBaseline.fit(split.train_sizes)
+    return _predictions(split.assign(items), baseline).withColumn("prior", F.lit(baseline.prior))
 
 
 def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
-    """Every processed item scored by a class-balanced logistic regression."""
-    examples = _final(spark, folder)
-    model = classifiers.fit_logistic(examples)
-    judge(examples.test, {"logistic": model})
-    return _predictions(examples, model)
+    """Every processed item scored by a class-balanced logistic regression. Test figures go to the log."""
+    examples = stages.stored_final_examples(spark, folder)
+    model = LogisticModel.fit(examples)
+    assess(examples.test, {"logistic": model})
+    return _predictions(examples.rows, model)
 
 
 def train_boosted_trees(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
-    """Every processed item scored by class-balanced boosted trees."""
-    examples = _final(spark, folder)
-    model = fit_boosted(examples.training_set(), classifiers.STANDARD_BOOSTING.at_most(trees))
-    judge(examples.test, {"boosted": model})
-    return _predictions(examples, model).withColumn("trees", F.lit(model.trees))
+    """Every processed item scored by class-balanced boosted trees. Test figures go to the log."""
+    examples = stages.stored_final_examples(spark, folder)
+    model = BoostedTrees.fit(examples.training_set(), STANDARD_BOOSTING.at_most(trees))
+    assess(examples.test, {"boosted": model})
+    return _predictions(examples.rows, model).withColumn("trees", F.lit(model.trees))
 
 
 def train_cost_weighted_trees(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
     """Every delivered item scored without reviews by trees for which a missed delay costs ten false alarms."""
-    examples = _exploratory(spark, folder, Lookup.KNOWN_AT_PURCHASE)
-    model = fit_boosted(examples.training_set(), classifiers.COST_WEIGHTED_BOOSTING.at_most(trees))
-    judge(examples.test, {"cost_weighted": model}, {"cost_weighted": STRICT_THRESHOLD})
-    return _predictions(examples, model, STRICT_THRESHOLD).withColumn("trees", F.lit(model.trees))
+    examples = exploratory_examples(stages.stored_consolidated(spark, folder, Lookup.KNOWN_AT_PURCHASE))
+    model = BoostedTrees.fit(examples.training_set(), COST_WEIGHTED_BOOSTING.at_most(trees))
+    assess(examples.test, {"cost_weighted": model}, {"cost_weighted": STRICT_THRESHOLD})
+    return _predictions(examples.rows, model, STRICT_THRESHOLD).withColumn("trees", F.lit(model.trees))
 
 
 def exploratory_training(
     spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, trials: int = QUICK_TRIALS
 ) -> DataFrame:
     """Test figures of the candidate classifiers on the exploratory features."""
-    return training.compare_exploratory_models(_exploratory(spark, folder), trees, trials)
+    return compare_exploratory_models(stages.stored_consolidated(spark, folder), trees, trials)
 
 
 def final_training(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
     """Test figures of the candidate classifiers on the final features, and the best decision threshold."""
-    return training.compare_final_models(_final(spark, folder), trees)
+    return compare_final_models(stages.stored_final_features(spark, folder).rows, trees)
 
 
 def tune_cross_validated(
     spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, trials: int = QUICK_TRIALS
 ) -> DataFrame:
-    """Boosting settings judged by five-fold ROC area. Only the refitted winner meets the test rows."""
-    examples = _exploratory(spark, folder)
+    """Boosting settings compared by five-fold ROC area. Only the refitted winner meets the test rows."""
+    examples = exploratory_examples(stages.stored_consolidated(spark, folder))
     search = tuning.search_cross_validated(examples.training_set(), tuning.WIDE_SPACE.draw(trials, trees))
-    test_auc = judge(examples.test, {"tuned": search.winner}).agg(F.max("auc")).scalar()
+    test_auc = assess(examples.test, {"tuned": search.winner}).agg(F.max("auc")).scalar()
     table = search.table(spark).withColumn("test_auc", F.when(F.col("is_best"), test_auc))
     return table.selectExpr("* EXCEPT (is_best)", "is_best")
 
 
 def tune_holdout(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, trials: int = QUICK_TRIALS
+    spark: SparkSession,
+    folder: str,
+    trees: int | None = QUICK_TREES,
+    trials: int = QUICK_TRIALS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Boosting settings for the final features, judged by ROC area on the held-out rows."""
-    examples = _final(spark, folder)
+    """Boosting settings for the final features, compared on the held-out rows. The winning model is stored."""
+    examples = stages.stored_final_examples(spark, folder)
     search = tuning.search_holdout(examples.training_set(), examples.test, tuning.NARROW_SPACE.draw(trials, trees))
+    search.winner.save(spark, f"{stages.work_folder(spark, output)}/model")
     return search.table(spark).selectExpr(
         "* EXCEPT (fold_aucs, mean_auc, is_best)",
         f"{sum(examples.split.train_sizes.values())}L AS train_rows",
@@ -114,47 +111,43 @@ def tune_holdout(
     )
 
 
-def feature_ablation(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, encoder: TextEncoder | None = None
-) -> DataFrame:
-    """How much of the exploratory model's quality comes from review text and review score."""
-    master = write_table(master_items(Shop.from_folder(spark, folder)), scratch_folder(spark, "master"))
-    examples = training.examples_with_review_text(master, encoder or HashedWordsEncoder())
-    return training.ablate_review_features(examples, trees)
-
-
 def feature_importance(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
     """The final model's features ranked by how often its trees split on them."""
-    examples, model = _final_with_model(spark, folder, trees)
-    return explain.split_counts(explain.tree_nodes(spark, model), examples.space.names)
+    _, model = _final_model(spark, folder, trees)
+    return explain.feature_usage(spark, model).select("feature", "split_count", "total_splits", "importance_rank")
 
 
 def row_attributions(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
     """Each held-out prediction of the final model as a sum of Shapley contributions."""
-    examples, model = _final_with_model(spark, folder, trees)
+    examples, model = _final_model(spark, folder, trees)
     explained = explain.with_attributions(examples.test, model)
     return explained.select(*ITEM_KEY, "delay_probability", "log_odds", "base_value", "attributions")
 
 
 def attribution_summary(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
     """The 20 features that move the final model's predictions most, with the direction of their effect."""
-    examples, model = _final_with_model(spark, folder, trees)
+    examples, model = _final_model(spark, folder, trees)
     return explain.summarize_attributions(explain.with_attributions(examples.test, model), examples.space.names)
 
 
-def score_and_export(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def score_and_export(
+    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, output: str | None = None
+) -> DataFrame:
     """Every processed item with the final model's delay probability, read back from its CSV export."""
-    processed = stored_processed(spark, folder, Lookup.ALL).rows
+    processed = stages.stored_processed(spark, folder).rows
     model = fit_final_model(processed, FINAL_BOOSTING.at_most(trees))
-    return export_scores(processed, model, scratch_folder(spark, "export"))
+    return export_scores(processed, model, f"{stages.work_folder(spark, output)}/scored")
 
 
 def score_open_orders(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
     """The final model's delay probability for every item that has not arrived yet."""
-    forecaster = Forecaster.fit(stored_processed(spark, folder, Lookup.KNOWN_AT_PURCHASE), FINAL_BOOSTING.at_most(trees))
+    forecaster = Forecaster.fit(stages.stored_final_features(spark, folder), FINAL_BOOSTING.at_most(trees))
     return forecaster.score_open_items(Shop.from_folder(spark, folder))
 
 
-def end_to_end_run(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, output: str | None = None
+) -> DataFrame:
     """Run all stages from the sources to the scored export and measure what each stored."""
-    return summarize_stages(run_all_stages(spark, folder, scratch_folder(spark, "run"), FINAL_BOOSTING.at_most(trees)))
+    stored = run_all_stages(spark, folder, stages.work_folder(spark, output), FINAL_BOOSTING.at_most(trees))
+    return summarize_stages(stored)

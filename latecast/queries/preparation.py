@@ -1,18 +1,18 @@
 """Queries that encode, split, fill and weigh items for training."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from latecast.models.examples import EXPLORATORY_INDICATORS, FINAL_INDICATORS, FINAL_NUMERIC, TARGET_ENCODED, final_examples
+from latecast.models.examples import EXPLORATORY_INDICATORS, FINAL_INDICATORS, FINAL_NUMERIC, TARGET_ENCODED
 from latecast.operators import profiling, splits
 from latecast.operators.encoding import FillValues, Indicators, OrdinalCodes, with_out_of_fold_rates
 from latecast.operators.joins import Lookup, delivered_items, delivered_orders
 from latecast.operators.splits import StratifiedSplit
-from latecast.queries.stages import consolidated_rows, stored_processed
+from latecast.queries import stages
 from latecast.sources.schemas import ITEM_KEY
-from latecast.sources.scratch import materialize
+from latecast.sources.scratch import materialize, scratch_table
 from latecast.sources.shop import Shop
 
+# The categorical columns of the consolidated table.
 CATEGORIES = (
     "customer_state",
     "seller_geo_state",
@@ -22,6 +22,8 @@ CATEGORIES = (
     "product_category_name",
     "payment_type_main",
 )
+
+# The final features that can be missing.
 NULLABLE_FEATURES = (
     "product_weight_g",
     "seller_customer_distance_km",
@@ -35,16 +37,24 @@ NULLABLE_FEATURES = (
 )
 
 
-def ordinal_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """The seven categorical columns as integer codes in sorted order."""
-    items = materialize(consolidated_rows(spark, folder, Lookup.KNOWN_AT_PURCHASE).select(*ITEM_KEY, *CATEGORIES))
-    return OrdinalCodes.fit(items, CATEGORIES).apply(items).select(*ITEM_KEY, *(f"{name}_code" for name in CATEGORIES))
+def _with_split(items: DataFrame) -> DataFrame:
+    return StratifiedSplit.fit(items).assign(items)
+
+
+def ordinal_encode(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The seven categorical columns as integer codes in sorted order. The codes are stored for other rows."""
+    consolidated = stages.consolidated_rows(spark, folder, Lookup.KNOWN_AT_PURCHASE)
+    items = scratch_table(consolidated.select(*ITEM_KEY, *CATEGORIES), "items")
+    codes = OrdinalCodes.fit(items, CATEGORIES, f"{stages.work_folder(spark, output)}/codes")
+    return codes.apply(items, CATEGORIES).drop(*CATEGORIES)
 
 
-def dummy_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer state and payment type as arrays with one 0/1 entry per level."""
-    items = materialize(consolidated_rows(spark, folder, Lookup.PAYMENT).select(*ITEM_KEY, *EXPLORATORY_INDICATORS))
+def dummy_columns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Customer state and payment type as arrays with one 0/1 entry per level. Their names are stored."""
+    consolidated = stages.consolidated_rows(spark, folder, Lookup.PAYMENT)
+    items = materialize(consolidated.select(*ITEM_KEY, *EXPLORATORY_INDICATORS))
     indicators = Indicators.fit(items, EXPLORATORY_INDICATORS, null_is_level=False)
+    indicators.save(spark, f"{stages.work_folder(spark, output)}/indicators.json")
     return items.select(
         *ITEM_KEY,
         indicators.dense("customer_state").alias("state_indicators"),
@@ -54,16 +64,14 @@ def dummy_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_encode_out_of_fold(spark: SparkSession, folder: str) -> DataFrame:
     """Both cities and the category beside their late rate in the other folds."""
-    consolidated = consolidated_rows(spark, folder, Lookup.ROUTE | Lookup.PRODUCT)
+    consolidated = stages.consolidated_rows(spark, folder, Lookup.ROUTE | Lookup.PRODUCT)
     items = materialize(consolidated.select(*ITEM_KEY, "is_late", splits.random_fold().alias("fold"), *TARGET_ENCODED))
-    encoded = with_out_of_fold_rates(items, TARGET_ENCODED, "fold")
-    return encoded.select(*items.columns, *(f"{name}_te" for name in TARGET_ENCODED))
+    return with_out_of_fold_rates(items, TARGET_ENCODED, "fold")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered item with its split and, for train items, one of five folds that keep class shares."""
-    items = materialize(delivered_items(Shop.from_folder(spark, folder)).select(*ITEM_KEY, "is_late"))
-    return StratifiedSplit.fit(items).assign(items)
+    return _with_split(materialize(delivered_items(Shop.from_folder(spark, folder)).select(*ITEM_KEY, "is_late")))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,37 +81,34 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """The weight of a train row of each class under each scheme that offsets the rarity of late items."""
-    classes = delivered_orders(Shop.from_folder(spark, folder)).groupBy("is_late").agg(F.expr("sum(items) AS class_rows"))
-    return splits.class_weight_table(classes)
+    return splits.class_weight_table(delivered_orders(Shop.from_folder(spark, folder)), weight="items")
 
 
-def model_input(spark: SparkSession, folder: str) -> DataFrame:
-    """The final feature matrix: numeric columns, and the positions and names of the indicators that are 1."""
-    examples = final_examples(stored_processed(spark, folder, Lookup.KNOWN_AT_PURCHASE).rows)
-    encoded = examples.space.indicators.with_hot_features(examples.rows, first_position=len(FINAL_NUMERIC))
+def model_input(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The final feature matrix: numeric columns and the indicators that are 1. The levels are stored."""
+    examples = stages.stored_final_examples(spark, folder)
+    indicators = examples.space.indicators
+    indicators.save(spark, f"{stages.work_folder(spark, output)}/indicators.json")
+    encoded = indicators.with_hot_features(examples.rows, first=len(FINAL_NUMERIC))
     width = f"{len(examples.space.names)} AS feature_count"
     return encoded.selectExpr(*ITEM_KEY, "is_late", "split", *FINAL_NUMERIC, "hot_positions", "hot_names", width)
 
 
-def _split_processed(spark: SparkSession, folder: str, wanted: Lookup) -> DataFrame:
-    processed = stored_processed(spark, folder, wanted).rows
-    return StratifiedSplit.fit(processed).assign(processed)
-
-
-def median_impute(spark: SparkSession, folder: str) -> DataFrame:
-    """The numeric features that can be missing, filled with the medians of the train rows."""
-    rows = _split_processed(spark, folder, Lookup.ROUTE | Lookup.PRODUCT)
-    filled = FillValues.medians(rows.where("split = 'train'"), NULLABLE_FEATURES).apply(rows)
-    return filled.select(*ITEM_KEY, "is_late", "split", "missing_count", *NULLABLE_FEATURES)
+def median_impute(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The numeric features that can be missing, filled with the medians of the train rows, which are stored."""
+    items = _with_split(stages.cleaned_items(spark, folder, Lookup.ROUTE | Lookup.PRODUCT))
+    medians = FillValues.medians(items.where("split = 'train'"), NULLABLE_FEATURES)
+    medians.save(spark, f"{stages.work_folder(spark, output)}/medians.json")
+    return medians.apply(items).select(*ITEM_KEY, "is_late", "split", "missing_count", *NULLABLE_FEATURES)
 
 
 def train_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each final feature is missing in the train rows, and so what a linear model must fill."""
-    train = _split_processed(spark, folder, Lookup.KNOWN_AT_PURCHASE).where("split = 'train'")
+    train = _with_split(stages.stored_final_features(spark, folder).rows).where("split = 'train'")
     return profiling.null_profile(train.select(*FINAL_NUMERIC, *FINAL_INDICATORS))
 
 
 def train_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The exact number of levels of each categorical feature in the train rows, and its commonest one."""
-    train = _split_processed(spark, folder, Lookup.KNOWN_AT_PURCHASE).where("split = 'train'")
+    train = _with_split(stages.cleaned_items(spark, folder, Lookup.KNOWN_AT_PURCHASE)).where("split = 'train'")
     return profiling.describe_text_and_time(train.select(*FINAL_INDICATORS)).drop("earliest", "latest")

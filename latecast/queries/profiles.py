@@ -9,7 +9,7 @@ from latecast.operators.distributions import stack_values, value_counts
 from latecast.operators.features import describe_outliers, with_deadline_features
 from latecast.operators.joins import Lookup, counted_orders, delivered_items, delivered_orders, master_items
 from latecast.operators.late_rates import MIN_SELLER_ITEMS, late_rate_by
-from latecast.queries.stages import consolidated_rows, stored_processed
+from latecast.queries.stages import consolidated_rows, stored_final_features
 from latecast.sources.shop import Shop
 
 DISTANCE = "seller_customer_distance_km"
@@ -66,7 +66,7 @@ def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def describe_cleaned_features(spark: SparkSession, folder: str) -> DataFrame:
     """Exact summaries of the dispatch window, speed and seller history as the models get them."""
-    processed = stored_processed(spark, folder, Lookup.ROUTE).rows
+    processed = stored_final_features(spark, folder, Lookup.ROUTE).rows
     return distributions.describe(processed, [*DEADLINE_PRESSURE, "seller_late_rate"], "column_name")
 
 
@@ -113,25 +113,25 @@ def box_stats_by_label(spark: SparkSession, folder: str) -> DataFrame:
     return distributions.box_stats(value_counts(values, group), group)
 
 
-def _distance_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return value_counts(stack_values(consolidated_rows(spark, folder, Lookup.ROUTE), [DISTANCE], "feature"), ["feature"])
+def _distances(spark: SparkSession, folder: str) -> DataFrame:
+    return stack_values(consolidated_rows(spark, folder, Lookup.ROUTE), [DISTANCE], "feature")
 
 
 def distance_histogram(spark: SparkSession, folder: str, bins: int = 100) -> DataFrame:
     """Delivered items in equal bins of distance."""
-    return distributions.histogram(_distance_counts(spark, folder), ["feature"], bins, "item_count").drop("feature")
+    return distributions.histogram(_distances(spark, folder), ["feature"], bins, "item_count").drop("feature")
 
 
 def distance_density(spark: SparkSession, folder: str) -> DataFrame:
     """A smooth curve of the distances, also scaled to lie over ``distance_histogram``."""
-    return distributions.kernel_density(_distance_counts(spark, folder)).withColumnRenamed("position", "distance_km")
+    return distributions.kernel_density(_distances(spark, folder)).withColumnRenamed("position", "distance_km")
 
 
 def seller_rate_histogram(spark: SparkSession, folder: str, bins: int = 30) -> DataFrame:
     """How late rates spread across the sellers with enough deliveries."""
     sellers = late_rate_by(delivered_items(Shop.from_folder(spark, folder)), "seller_id", min_items=MIN_SELLER_ITEMS)
-    counts = value_counts(stack_values(sellers, ["late_rate"], "measure"), ["measure"])
-    return distributions.histogram(counts, ["measure"], bins, "seller_count").drop("measure")
+    rates = stack_values(sellers, ["late_rate"], "measure")
+    return distributions.histogram(rates, ["measure"], bins, "seller_count").drop("measure")
 
 
 def comment_profile(spark: SparkSession, folder: str) -> DataFrame:

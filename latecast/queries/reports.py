@@ -9,8 +9,8 @@ from latecast.operators.joins import Lookup, delivered_items, delivered_orders
 from latecast.operators.late_rates import RATE_COLUMNS, late_rate_by, rank_by_rate
 from latecast.operators.lookups import with_english_category
 from latecast.plans.exploration import run_exploration
-from latecast.queries.stages import consolidated_rows, stored_consolidated
-from latecast.sources.scratch import scratch_folder
+from latecast.queries.stages import consolidated_rows, work_folder
+from latecast.sources.scratch import temporary_table
 from latecast.sources.shop import Shop
 
 
@@ -81,7 +81,7 @@ def late_by_route_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return late_rates.late_rate_by_route(consolidated_rows(spark, folder, Lookup.ROUTE))
 
 
-def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+def exploration_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the profiles and all eleven late-rate reports of the consolidated table; return the reports."""
-    consolidated = stored_consolidated(spark, folder, Lookup.ALL)
-    return run_exploration(consolidated, scratch_folder(spark, "exploration"))["late_rates"]
+    with temporary_table(consolidated_rows(spark, folder, Lookup.ALL), "consolidated") as consolidated:
+        return run_exploration(consolidated, work_folder(spark, output))["late_rates"]

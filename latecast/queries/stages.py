@@ -1,12 +1,31 @@
-"""The stored tables that several queries start from, built afresh in a scratch folder."""
+"""The tables that several queries start from, built afresh for each query."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latecast.functions.delivery import DELIVERED
+from latecast.models.examples import Examples, final_examples
+from latecast.operators.features import clean_features
 from latecast.operators.joins import Lookup, consolidate, master_items
 from latecast.plans.processing import Processed, store_processed
-from latecast.sources.scratch import scratch_folder
+from latecast.sources.scratch import scratch_folder, scratch_table, temporary_table
 from latecast.sources.shop import Shop
-from latecast.sources.tables import write_table
+
+# Consolidated columns that the final features neither include nor derive from.
+_NOT_FOR_FINAL_FEATURES = (
+    DELIVERED,
+    "delay_days",
+    "seller_geo_city",
+    "seller_geo_state",
+    "customer_geo_city",
+    "customer_geo_state",
+)
+
+
+def work_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a query keeps what it stores: the caller's folder, or else a new scratch folder."""
+    return output or scratch_folder(spark, "query")
 
 
 def consolidated_rows(spark: SparkSession, folder: str, wanted: Lookup) -> DataFrame:
@@ -14,10 +33,34 @@ def consolidated_rows(spark: SparkSession, folder: str, wanted: Lookup) -> DataF
     return consolidate(master_items(Shop.from_folder(spark, folder), wanted))
 
 
-def stored_consolidated(spark: SparkSession, folder: str, wanted: Lookup) -> DataFrame:
-    return write_table(consolidated_rows(spark, folder, wanted), scratch_folder(spark, "consolidated"))
+def stored_consolidated(spark: SparkSession, folder: str, wanted: Lookup = Lookup.ALL) -> DataFrame:
+    """``consolidated_rows`` for queries that take several passes."""
+    return scratch_table(consolidated_rows(spark, folder, wanted), "consolidated")
+
+
+def stored_processed(
+    spark: SparkSession,
+    folder: str,
+    wanted: Lookup = Lookup.ALL,
+    output: str | None = None,
+    without: Collection[str] = (),
+) -> Processed:
+    """The processed table. The consolidated one that it is made from is stored only for as long as that takes."""
+    with temporary_table(consolidated_rows(spark, folder, wanted).drop(*without), "consolidated") as consolidated:
+        return store_processed(consolidated, f"{work_folder(spark, output)}/processed")
+
+
+def stored_final_features(spark: SparkSession, folder: str, wanted: Lookup = Lookup.KNOWN_AT_PURCHASE) -> Processed:
+    """The processed table less the columns that no final model needs."""
+    return stored_processed(spark, folder, wanted, without=_NOT_FOR_FINAL_FEATURES)
+
+
+def stored_final_examples(spark: SparkSession, folder: str) -> Examples:
+    """The processed items, split and encoded for the final models."""
+    return final_examples(stored_final_features(spark, folder).rows)
 
 
-def stored_processed(spark: SparkSession, folder: str, wanted: Lookup) -> Processed:
-    path = f"{scratch_folder(spark, 'features')}/processed"
-    return store_processed(stored_consolidated(spark, folder, wanted), path)
+def cleaned_items(spark: SparkSession, folder: str, wanted: Lookup) -> DataFrame:
+    """The rows of the processed table without the seller history, which is the costly part."""
+    consolidated = consolidated_rows(spark, folder, wanted).drop(*_NOT_FOR_FINAL_FEATURES, "seller_id")
+    return clean_features(scratch_table(consolidated, "consolidated"))[0]

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latecast.operators import lookups
 from latecast.operators.features import DEADLINE_FEATURES, with_deadline_features
-from latecast.operators.history import point_in_time_rates
+from latecast.operators.history import DEFAULT_PRIOR, point_in_time_rates
 from latecast.operators.joins import Lookup, delivered_items, master_items
 from latecast.plans.etl import store_consolidated, store_master
-from latecast.queries.stages import consolidated_rows, stored_processed
+from latecast.queries.stages import consolidated_rows, stored_processed, work_folder
 from latecast.sources.schemas import ITEM_KEY
-from latecast.sources.scratch import scratch_folder
 from latecast.sources.shop import Shop
 
 
@@ -42,14 +41,14 @@ def seller_customer_distance(spark: SparkSession, folder: str) -> DataFrame:
     return items.select(*ITEM_KEY, "seller_customer_distance_km")
 
 
-def master_base(spark: SparkSession, folder: str) -> DataFrame:
+def master_base(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """All eight sources joined into one stored row per item, with distance, size and the late label."""
-    return store_master(Shop.from_folder(spark, folder), scratch_folder(spark, "master"))
+    return store_master(Shop.from_folder(spark, folder), f"{work_folder(spark, output)}/master")
 
 
-def consolidated_base(spark: SparkSession, folder: str) -> DataFrame:
+def consolidated_base(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored table of delivered items that exploration and modelling start from."""
-    return store_consolidated(Shop.from_folder(spark, folder), scratch_folder(spark, "consolidated"))
+    return store_consolidated(Shop.from_folder(spark, folder), f"{work_folder(spark, output)}/consolidated")
 
 
 def consolidated_preview(spark: SparkSession, folder: str, rows: int = 10) -> DataFrame:
@@ -63,11 +62,11 @@ def deadline_features(spark: SparkSession, folder: str) -> DataFrame:
     return with_deadline_features(items).select(*ITEM_KEY, *DEADLINE_FEATURES)
 
 
-def processed_features(spark: SparkSession, folder: str) -> DataFrame:
+def processed_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored training table: consolidated items with cleaned deadline features and seller history."""
-    return stored_processed(spark, folder, Lookup.ALL).rows
+    return stored_processed(spark, folder, output=output).rows
 
 
-def seller_history_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+def seller_history_point_in_time(spark: SparkSession, folder: str, prior: float = DEFAULT_PRIOR) -> DataFrame:
     """Each item's seller late rate from only those deliveries that were known when it was bought."""
-    return point_in_time_rates(master_items(Shop.from_folder(spark, folder), Lookup.NONE))
+    return point_in_time_rates(master_items(Shop.from_folder(spark, folder), Lookup.NONE), prior)

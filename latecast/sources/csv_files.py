@@ -12,7 +12,7 @@ from latecast.operators.running import running_totals
 from latecast.sources.csv_records import BLOCK_RECORDS, fields_of, split_into_blocks
 from latecast.sources.folders import exists
 from latecast.sources.schemas import DATASETS
-from latecast.sources.scratch import materialize
+from latecast.sources.scratch import scratch_table
 from latecast.sources.shop import Shop, table_path
 
 # Larger files are not read by one task but line by line, in splits.
@@ -24,52 +24,70 @@ _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 def read_delivery(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The blocks of all files of a delivery. CSV files get their ``file_id`` in the order of their paths."""
     if exists(spark, table_path(folder, "source_files")):
-        return split_into_blocks(Shop.from_folder(spark, folder)["source_files"])
+        return blocks_of_table(Shop.from_folder(spark, folder)["source_files"])
 
-    files = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
-    files = files.selectExpr("_metadata.file_path AS path", "length", "content")
-    listing = materialize(files.select("path", _dataset_of("path").alias("dataset")).where("dataset IS NOT NULL"))
-    numbered = running_totals(listing.selectExpr("*", "0 AS delivery", "1 AS n"), ["delivery"], ["path"], ["n"])
-    catalog = materialize(numbered.selectExpr("path", "n_before + 1 AS file_id", "dataset"))
+    files = _with_origin(spark.read.format("binaryFile").options(**_CSV_FILES).load(folder))
+    listing = scratch_table(files.selectExpr("path", "file_bytes", "0 AS delivery", "1 AS n"), "listing")
+    file_count, largest = listing.selectExpr("count(*)", "max(file_bytes)").first()
+    if not file_count:
+        raise FileNotFoundError(f"{folder} holds no CSV file that is named after one of {list(DATASETS)}")
+    numbered = running_totals(listing, ["delivery"], ["path"], ["n"], file_count)
+    file_ids = scratch_table(numbered.selectExpr("path", "n_before + 1 AS file_id"), "file-ids")
 
-    small = files.where(f"length <= {whole_file_bytes}").selectExpr("path", "make_valid_utf8(string(content)) AS content")
-    blocks = split_into_blocks(small.join(catalog, "path"))
-    if files.where(f"length > {whole_file_bytes}").select("path").isEmpty():
+    small = files.where(f"file_bytes <= {whole_file_bytes}").join(file_ids, "path")
+    blocks = split_into_blocks(small.selectExpr("file_id", "dataset", "make_valid_utf8(string(content)) AS content"))
+    if largest <= whole_file_bytes:
         return blocks
     lines = spark.read.options(**_CSV_FILES).text(folder, lineSep="\n")
-    large = _blocks_from_lines(lines.where(f"_metadata.file_size > {whole_file_bytes}"), catalog)
-    return blocks.unionByName(large)
+    large = _with_origin(lines).where(f"file_bytes > {whole_file_bytes}")
+    return blocks.unionByName(_blocks_from_lines(large, file_ids))
 
 
-def _dataset_of(path: str) -> Column:
+def blocks_of_table(files: DataFrame) -> DataFrame:
+    """The blocks of a scanned table of files. They are shuffled only if the scan would leave cores idle."""
+    blocks = split_into_blocks(files)
+    if files.rdd.getNumPartitions() > files.sparkSession.sparkContext.defaultParallelism:
+        return blocks
+    return blocks.repartition("file_id", "first_record_no")
+
+
+def _with_origin(scanned: DataFrame) -> DataFrame:
+    """Add where each row was read, and skip the files of unknown datasets without opening them."""
+    origin = {
+        "path": F.col("_metadata.file_path"),
+        "dataset": _dataset_of(F.col("_metadata.file_path")),
+        "file_bytes": F.col("_metadata.file_size"),
+        "split_start": F.col("_metadata.file_block_start"),
+    }
+    return scanned.withColumns(origin).where("dataset IS NOT NULL")
+
+
+def _dataset_of(path: Column) -> Column:
     names = "|".join([*DATASETS, "orders"])
     last_mention = F.regexp_extract(F.lower(F.substring_index(path, "/", -2)), rf".*(?<![a-z])({names})(?![a-z])", 1)
-    return F.when(last_mention == "orders", "shop_orders").otherwise(F.nullif(last_mention, F.lit("")))
+    return F.when(last_mention == "orders", "shop_orders").when(last_mention != "", last_mention)
 
 
-def _blocks_from_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+def _blocks_from_lines(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
     """Rejoin lines into records without reading any file from its start.
 
     A line begins a record if an even number of quote marks precedes it in its file, which is a running
     total. This relies on RFC 4180 quoting: a quote mark may stand only in a quoted field.
     """
     place = ["split_start", "line_id"]
-    located = lines.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS line_id",
-        "make_valid_utf8(value) AS line",
-        """length(value) - length(replace(value, '"')) AS quotes""",
-    )
-    quoted = running_totals(materialize(located.join(catalog, "path").drop("path")), ["file_id"], place, ["quotes"])
-    starts = materialize(
-        quoted.withColumn("starts", F.expr("int(quotes_before % 2 = 0)"))
-        .where(r"starts = 0 OR line NOT IN ('', '\r')")
-        .select("file_id", "dataset", *place, "line", "starts")
+    kept = ["file_id", "dataset", *place, "line"]
+    located = lines.selectExpr("*", "monotonically_increasing_id() AS line_id", "make_valid_utf8(value) AS line")
+    quotes = """length(line) - length(replace(line, '"')) AS quotes"""
+    counted = scratch_table(located.join(file_ids, "path").selectExpr(*kept, quotes), "lines")
+    marked = scratch_table(
+        running_totals(counted, ["file_id"], place, ["quotes"])
+        .selectExpr(*kept, "int(quotes_before % 2 = 0) AS starts")
+        .where(r"starts = 0 OR line NOT IN ('', '\r')"),
+        "record-starts",
     )
     text = r"array_join(sort_array(collect_list(struct(split_start, line_id, line))).line, '\n')"
-    blocks = materialize(
-        running_totals(starts, ["file_id"], place, ["starts"])
+    blocks = scratch_table(
+        running_totals(marked, ["file_id"], place, ["starts"])
         .selectExpr("*", "starts_before + starts - 1 AS record_no", f"ceil(record_no / {BLOCK_RECORDS}) AS block")
         .repartition("file_id", "block")
         .groupBy("file_id", "dataset", "block", "record_no")
@@ -78,7 +96,8 @@ def _blocks_from_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(
             F.expr("min(record_no) AS first_record_no"),
             F.expr("sort_array(collect_list(struct(record_no, text))).text AS records"),
-        )
+        ),
+        "blocks",
     )
     headers = blocks.where("block = 0").selectExpr("file_id", f"{fields_of('records[0]')} AS header")
-    return blocks.where("block > 0").join(headers, "file_id").drop("block")
+    return blocks.where("block > 0").join(scratch_table(headers, "headers"), "file_id").drop("block")

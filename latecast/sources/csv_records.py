@@ -2,15 +2,16 @@
 
 Spark's CSV reader matches columns by position, knows one spelling of null and cannot say which record or
 value was at fault. These files differ in their headers and need all of that, so they are taken apart with
-built-in string and array functions. Everything stays in the JVM and works on streams too.
+built-in string and array functions. Everything stays in the JVM.
 
-A *file* is a row of ``file_id``, ``dataset`` and ``content``. A *block* is a run of a file's records with
-its ``header``, and is the unit of parallel work.
+A *file* is a row of ``file_id``, ``dataset`` and ``content``. A *block* is a run of a file's ``records`` from
+``first_record_no`` on, with the file's ``header``. Blocks are the unit of parallel work.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latecast.functions.literals import sql_text, sql_texts
 from latecast.sources.schemas import DATASETS
 
 # Field values that mean null, quoted or not.
@@ -20,11 +21,14 @@ BLOCK_RECORDS = 2000
 RECORD_KEY = {"file_id": "bigint", "record_no": "bigint"}
 REJECTED_COLUMNS = {**RECORD_KEY, "dataset": "string", "reason": "string", "column_name": "string", "text": "string"}
 
-# RFC 4180. The quantifiers are possessive, so no length of field backtracks or overflows the stack.
+_BYTE_ORDER_MARK = "\ufeff"
+
+# RFC 4180, except that a quote mark inside an unquoted field is an ordinary character. The quantifiers are
+# possessive, so no length of field backtracks or overflows the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_AT_FIELD_START = r"(?<![^,\n])"
+_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))++'
+_FIELD = f"(?:{_QUOTED})?+[^,]*+"
 
 # How a value must be written. Spark's casts alone would also take padding, "Infinity" or a bare year.
 _SPELLING = {
@@ -35,26 +39,19 @@ _SPELLING = {
 }
 
 
-def _texts(values) -> str:
-    return ", ".join(f"'{value}'" for value in values)
+def _per_dataset(part) -> str:
+    """SQL for the array that ``part`` makes of the declared columns of a row's dataset."""
+    cases = (f"WHEN {sql_text(name)} THEN array({sql_texts(part(columns))})" for name, columns in DATASETS.items())
+    return f"CASE dataset {' '.join(cases)} END"
 
 
-def _declared(part: str) -> str:
-    """SQL for the declared column names ("keys") or types ("values") of a row's dataset."""
-    schemas = (
-        f"'{dataset}', map({_texts(word for column in columns.items() for word in column)})"
-        for dataset, columns in DATASETS.items()
-    )
-    return f"map_{part}(map({', '.join(schemas)})[dataset])"
+_DECLARED_NAMES = _per_dataset(dict.keys)
+_DECLARED_TYPES = _per_dataset(dict.values)
 
 
 def fields_of(record: str) -> str:
-    """SQL for the unquoted fields of a record. Most records hold no quote and need no pattern."""
-    unquoted = """IF(
-        length(raw) > 1 AND startswith(raw, '"') AND endswith(raw, '"'),
-        replace(substr(raw, 2, length(raw) - 2), '""', '"'),
-        raw
-    )"""
+    """SQL for the unquoted fields of a record. Most records hold no quote mark and need no pattern."""
+    unquoted = """IF(raw LIKE '"%"', replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     return f"""IF(
         contains({record}, '"'),
         transform(regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1), raw -> {unquoted}),
@@ -62,87 +59,74 @@ def fields_of(record: str) -> str:
     )"""
 
 
-def _known_files(files: DataFrame) -> DataFrame:
-    return files.where(f"dataset IN ({_texts(DATASETS)})").withColumn(
-        "content", F.expr("IF(startswith(content, '\ufeff'), substr(content, 2), content)")
-    )
-
-
-def check_headers(files: DataFrame) -> DataFrame:
-    """Per file, the declared columns that it lacks and the undeclared ones that it has."""
-    return (
-        _known_files(files)
-        .selectExpr("file_id", "dataset", f"regexp_extract(content, r'{_RECORD}', 0) AS first_record")
-        .selectExpr(
-            "*",
-            f"IF(first_record = '', array(), {fields_of('first_record')}) AS header",
-            f"{_declared('keys')} AS declared",
-        )
-        .selectExpr(
-            "file_id",
-            "dataset",
-            "array_join(sort_array(array_except(declared, header)), ',') AS missing_columns",
-            "array_join(sort_array(array_except(header, declared)), ',') AS extra_columns",
-            "size(array_except(declared, header)) = 0 AS is_complete",
-        )
-    )
-
-
 def split_into_blocks(files: DataFrame) -> DataFrame:
-    """Cut files into blocks and spread them, so that one large file is typed by many tasks."""
+    """Cut the files of known datasets into blocks. A file without records gives one empty block."""
+    content = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
     blocks = f"""transform(
         sequence(1, greatest(size(lines) - 1, 1), {BLOCK_RECORDS}),
         at -> struct(bigint(at) AS first_record_no, slice(lines, at + 1, {BLOCK_RECORDS}) AS records)
     )"""
     return (
-        _known_files(files)
-        .selectExpr("file_id", "dataset", f"regexp_extract_all(content, r'{_RECORD}', 0) AS lines")
-        .selectExpr("*", f"{fields_of('get(lines, 0)')} AS header")
+        files.where(f"dataset IN ({sql_texts(DATASETS)})")
+        .selectExpr("file_id", "dataset", f"regexp_extract_all({content}, r'{_RECORD}', 0) AS lines")
+        .selectExpr("*", f"coalesce({fields_of('get(lines, 0)')}, array()) AS header")
         .selectExpr("file_id", "dataset", "header", f"inline({blocks})")
-        .repartition("file_id", "first_record_no")
     )
 
 
-def parse_blocks(blocks: DataFrame) -> DataFrame:
-    """One row per record, numbered from 1 within its file. ``reason`` is null for a sound one.
+def missing_columns() -> Column:
+    """The declared columns that a row's ``header`` lacks, sorted and joined by commas."""
+    return F.expr(f"array_join(sort_array(array_except({_DECLARED_NAMES}, header)), ',')")
 
-    'field_count' means more or fewer fields than the header has. 'bad_value' means a value that does not fit
-    its declared type, and ``column_name`` is then the leftmost such column.
-    """
 
-    def fits(kind: str) -> str:
+def check_headers(blocks: DataFrame) -> DataFrame:
+    """Per file, the declared columns that it lacks and the undeclared ones that it has."""
+    extra_columns = F.expr(f"array_join(sort_array(array_except(header, {_DECLARED_NAMES})), ',')")
+    return (
+        blocks.where("first_record_no = 1")
+        .select("file_id", "dataset", missing_columns().alias("missing_columns"), extra_columns.alias("extra_columns"))
+        .selectExpr("*", "missing_columns = '' AS is_complete")
+    )
+
+
+def _fits_its_type() -> str:
+    """SQL for whether ``value`` can be read as the type named by ``kind``; null for text and undeclared columns."""
+
+    def case(kind: str) -> str:
         typed = f"try_cast(value AS {kind})"
         in_range = f"abs({typed}) < double('inf')" if kind == "double" else f"{typed} IS NOT NULL"
         return rf"WHEN kind = '{kind}' THEN value RLIKE r'\A{_SPELLING[kind]}\z' AND {in_range}"
 
-    fit = f"zip_with(fields, kinds, (value, kind) -> CASE WHEN value IS NULL THEN true {' '.join(map(fits, _SPELLING))} END)"
-    fields = f"transform({fields_of('text')}, field -> IF(field IN ({_texts(NULL_SPELLINGS)}), NULL, field))"
-    return (
-        blocks.selectExpr("*", f"{_declared('keys')} AS names", f"{_declared('values')} AS types")
-        .selectExpr(
-            "*",
-            "transform(names, name -> int(array_position(header, name)) - 1) AS positions",
-            "transform(header, name -> get(types, int(array_position(names, name)) - 1)) AS kinds",
-        )
-        .selectExpr("*", f"posexplode(transform(records, text -> struct(text, {fields} AS fields))) AS (at, record)")
-        .selectExpr("*", "record.*")
-        .selectExpr("*", f"get(header, int(array_position({fit}, false)) - 1) AS unfit")
-        .selectExpr(
-            "file_id",
-            "first_record_no + at AS record_no",
-            "dataset",
-            "CASE WHEN size(fields) != size(header) THEN 'field_count' WHEN unfit IS NOT NULL THEN 'bad_value' END"
-            " AS reason",
-            "IF(reason = 'bad_value', unfit, NULL) AS column_name",
-            "IF(reason IS NULL, NULL, text) AS text",
-            "transform(positions, position -> get(fields, position)) AS declared_fields",
-        )
-    )
+    return f"CASE WHEN value IS NULL THEN true {' '.join(map(case, _SPELLING))} END"
+
 
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """One row per record, numbered from 1 within its file. ``reason`` is null for a sound one.
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """``parse_blocks`` over whole files. Files of other datasets are ignored."""
-    return parse_blocks(split_into_blocks(files))
+    'field_count' means more or fewer fields than the header has. 'bad_value' means a value that does not fit
+    its declared type, and ``column_name`` is then the leftmost such column.
+    """
+    layouts = blocks.selectExpr(
+        "*",
+        f"transform({_DECLARED_NAMES}, name -> int(array_position(header, name)) - 1) AS positions",
+        f"transform(header, name -> get({_DECLARED_TYPES}, int(array_position({_DECLARED_NAMES}, name)) - 1)) AS kinds",
+    )
+    # Splitting inside the generator keeps a later filter from repeating it for every use of the fields.
+    fields = f"transform({fields_of('text')}, field -> IF(field IN ({sql_texts(NULL_SPELLINGS)}), NULL, field))"
+    records = layouts.selectExpr(
+        "*", f"inline(transform(records, (text, at) -> struct(text, at, {fields} AS fields))) AS (text, at, fields)"
+    )
+    fits = f"zip_with(fields, kinds, (value, kind) -> {_fits_its_type()})"
+    reason = "CASE WHEN size(fields) != size(header) THEN 'field_count' WHEN unfit IS NOT NULL THEN 'bad_value' END"
+    return records.selectExpr("*", f"get(header, int(array_position({fits}, false)) - 1) AS unfit").selectExpr(
+        "file_id",
+        "first_record_no + at AS record_no",
+        "dataset",
+        f"{reason} AS reason",
+        "IF(reason = 'bad_value', unfit, NULL) AS column_name",
+        "IF(reason IS NULL, NULL, text) AS text",
+        "transform(positions, position -> get(fields, position)) AS declared_fields",
+    )
 
 
 def accepted_records(parsed: DataFrame, dataset: str) -> DataFrame:
@@ -151,7 +135,7 @@ def accepted_records(parsed: DataFrame, dataset: str) -> DataFrame:
         f"try_cast(get(declared_fields, {at}) AS {kind}) AS {name}"
         for at, (name, kind) in enumerate(DATASETS[dataset].items())
     )
-    return parsed.where(f"dataset = '{dataset}' AND reason IS NULL").selectExpr(*RECORD_KEY, *columns)
+    return parsed.where(f"dataset = {sql_text(dataset)} AND reason IS NULL").selectExpr(*RECORD_KEY, *columns)
 
 
 def rejected_records(parsed: DataFrame) -> DataFrame:

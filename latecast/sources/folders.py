@@ -1,6 +1,7 @@
 """Folders and small files, reached through Hadoop so that any store Spark can read will do."""
 
 import json
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     store, location = _locate(spark, path)
     return store.exists(location)
 
@@ -24,13 +26,24 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
-def make_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a folder that is removed when the application ends. An existing one is never taken over."""
-    store, location = _locate(spark, folder)
-    if store.exists(location):
-        raise FileExistsError(folder)
-    store.mkdirs(location)
-    store.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a random name inside ``parent``.
+
+    It is removed at the end of a ``with`` block, which yields its path, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._store, self._location = _locate(spark, self.path)
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._store.cancelDeleteOnExit(self._location)
+        self._store.delete(self._location, True)
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
@@ -41,6 +54,7 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
+    """Read what ``write_json`` stored."""
     store, location = _locate(spark, path)
     with closing(store.open(location)) as stream:
         return json.loads(bytes(stream.readAllBytes()))

@@ -6,7 +6,7 @@ touched again: a replayed write is skipped, a stopped one is invisible, and earl
 Folders older than the last two snapshots are no longer read and may be expired.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from latecast.functions.literals import no_rows
 from latecast.sources.folders import child_names
 from latecast.sources.schemas import ddl
+from latecast.sources.scratch import temporary_table
 from latecast.sources.tables import is_complete
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -31,36 +32,28 @@ class KeyedTable:
     columns: Mapping[str, str]
     snapshot_every: int = 16
 
-    def _parts(self, before: int | None = None) -> dict[int, str]:
-        """Paths by version of the finished writes that make up a state, newest first, down to a snapshot."""
-        parts = {}
-        for name in reversed(child_names(self.spark, self.folder)):
-            number, _, kind = name.partition("-")
-            if kind not in (_SNAPSHOT, _CHANGES) or (before is not None and int(number) >= before):
-                continue
-            if is_complete(self.spark, f"{self.folder}/{name}"):
-                parts[int(number)] = f"{self.folder}/{name}"
-                if kind == _SNAPSHOT:
-                    break
-        return parts
-
     def next_version(self) -> int:
+        """The number after that of the last finished write; 0 for a new table."""
         return max(self._parts(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before the write with that version."""
-        parts = {
-            version: self.spark.read.schema(ddl(self.columns)).parquet(path)
+        schema = ddl(self.columns)
+        parts = [
+            self.spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(version))
             for version, path in self._parts(before).items()
-        }
-        if not parts:
-            return no_rows(self.spark, ddl(self.columns))
-        snapshot = parts.pop(min(parts))
+        ]
         if not parts:
-            return snapshot
-        changes = reduce(DataFrame.unionByName, (rows.withColumn("_version", F.lit(v)) for v, rows in parts.items()))
+            return no_rows(self.spark, schema)
+        *changes, snapshot = parts
+        if not changes:
+            return snapshot.drop("_version")
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return self._overlay(snapshot, changes.withColumn("_age", age).where("_age = 1"))
+        return self._overlay(snapshot, reduce(DataFrame.unionByName, changes).withColumn("_age", age).where("_age = 1"))
+
+    def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """What ``read`` has for these keys. If they are a small stored table, the rows are not shuffled."""
+        return self.read(before).join(keys, list(self.key), "left_semi")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows`` by key, unless a write with this version has finished already."""
@@ -71,6 +64,28 @@ class KeyedTable:
         stored = self._overlay(self.read(), rows) if parts and kind == _SNAPSHOT else rows.selectExpr(*self.columns)
         stored.write.parquet(f"{self.folder}/{version:012d}-{kind}", mode="overwrite")
 
+    def accumulate(self, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> None:
+        """Upsert partial aggregates, after ``combine`` has reduced them and the stored ones to one row per key."""
+        next_version = self.next_version()
+        if next_version == 0:
+            self.upsert(fresh, version)
+        elif version >= next_version:
+            with temporary_table(fresh, "batch") as batch:
+                self.upsert(combine(self.rows_for(batch).unionByName(batch)), version)
+
+    def _parts(self, before: int | None = None) -> dict[int, str]:
+        """Paths by version of the finished writes that make up a state, newest first, down to a snapshot."""
+        parts = {}
+        for name in reversed(child_names(self.spark, self.folder)):
+            number, _, kind = name.partition("-")
+            if kind not in (_SNAPSHOT, _CHANGES) or (before is not None and int(number) >= before):
+                continue
+            if is_complete(self.spark, f"{self.folder}/{name}"):
+                parts[int(number)] = f"{self.folder}/{name}"
+                if kind == _SNAPSHOT:
+                    break
+        return parts
+
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         unchanged = older.join(newer, list(self.key), "left_anti")
         return unchanged.selectExpr(*self.columns).unionByName(newer.selectExpr(*self.columns))

@@ -4,23 +4,17 @@ They go to the shared folder named by ``spark.checkpoint.dir``. Only a local ses
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.sources.folders import make_temporary
+from latecast.sources.folders import TemporaryFolder
+from latecast.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _fresh_folder(spark: SparkSession, parent: str, label: str) -> str:
-    folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    make_temporary(spark, folder)
-    return folder
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Also makes sure that ``checkpoint()`` has a place to write."""
     context = spark.sparkContext
@@ -29,23 +23,44 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = _fresh_folder(spark, tempfile.gettempdir(), "latecast")
+        folder = TemporaryFolder(spark, tempfile.gettempdir(), "latecast").path
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
 
 
+def temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new, empty shared folder for the length of a ``with`` block."""
+    return TemporaryFolder(spark, shared_folder(spark), label)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return _fresh_folder(spark, shared_folder(spark), label)
+    return temporary_folder(spark, label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, for results that several passes read."""
+    """Compute ``rows`` once into a reliable checkpoint. Suits narrow results that several passes read whole."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table.
+
+    Unlike with ``materialize``, later passes read only the columns they need and Spark knows the true size.
+    A lookup table is thus broadcast if it turned out small, before the other side of the join is shuffled.
+    """
+    return write_table(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """A ``scratch_table`` that is removed again at the end of a ``with`` block."""
+    with temporary_folder(rows.sparkSession, label) as folder:
+        yield write_table(rows, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are recomputed from their lineage."""

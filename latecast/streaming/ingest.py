@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from latecast.plans.ingest import Staging
-from latecast.sources.csv_records import split_into_blocks
+from latecast.sources.csv_files import blocks_of_table
 from latecast.sources.schemas import DATASETS
 from latecast.streaming.runner import CATCH_UP, Trigger, start
 
@@ -16,6 +16,6 @@ def ingest_arriving_files(files: DataFrame, staging: Staging, trigger: Trigger =
     """
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        staging.write(split_into_blocks(arrived), list(DATASETS), part=f"batch={batch}")
+        staging.write(blocks_of_table(arrived), list(DATASETS), part=f"batch={batch}")
 
     return start(files, handle, staging.folder, trigger)

@@ -1,7 +1,7 @@
-"""Late rates that stay current as orders, items and reviews stream in.
+"""Late rates that stay current as orders and items stream in.
 
-Jobs that join do so inside each micro-batch, with the batch operators. Adaptive execution can split hot keys
-there, which it cannot in a stateful streaming plan.
+Jobs that join do so inside each micro-batch, with the batch operators, and keep their totals in a stored
+table. Adaptive execution can split hot keys there, which it cannot in a stateful streaming plan.
 """
 
 from pyspark.sql import DataFrame
@@ -9,55 +9,51 @@ from pyspark.sql import functions as F
 
 from latecast.functions.delivery import DELIVERED, PURCHASED, delay_days, is_delivered, is_late
 from latecast.operators.joins import delivered_items, delivered_orders
-from latecast.operators.late_rates import late_counts, late_rate_by, with_late_rate
+from latecast.operators.late_rates import add_up_rates, late_counts, late_rate_by, with_late_rate
+from latecast.operators.narrowing import narrowed_to
 from latecast.sources.keyed_table import KeyedTable
 from latecast.sources.scratch import cached
 from latecast.sources.shop import Shop
-from latecast.streaming.runner import CATCH_UP, RunningJob, Trigger, fold_into, start, stored_rows_for
+from latecast.streaming.runner import CATCH_UP, RunningJob, Trigger, start
 
-_RATES = {"total_orders": "bigint", "late_orders": "bigint", "late_rate": "double"}
-
-
-def _add_up(rates: DataFrame, key: str, *extras: str) -> DataFrame:
-    sums = ("sum(total_orders) AS total_orders", "sum(late_orders) AS late_orders", *extras)
-    return with_late_rate(rates.groupBy(key).agg(*map(F.expr, sums)))
+RATE_TYPES = {"total_orders": "bigint", "late_orders": "bigint", "late_rate": "double"}
 
 
 def track_state_rates(orders: DataFrame, shop: Shop, folder: str, trigger: Trigger = CATCH_UP) -> RunningJob:
     """Keep the late rate per customer state current from a stream of orders."""
     key = "customer_state"
-    table = KeyedTable(orders.sparkSession, f"{folder}/rates", [key], {key: "string", **_RATES})
+    table = KeyedTable(orders.sparkSession, f"{folder}/rates", [key], {key: "string", **RATE_TYPES})
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        fresh = late_rate_by(delivered_orders(shop.replacing(shop_orders=arrived)), key, weight="items")
-        fold_into(table, fresh, lambda rates: _add_up(rates, key), batch)
+        fresh = late_rate_by(delivered_orders(narrowed_to(shop, "shop_orders", arrived)), key, weight="items")
+        table.accumulate(fresh, lambda rates: add_up_rates(rates, key), batch)
 
     return RunningJob(start(orders, handle, folder, trigger), table.read)
 
 
 def track_seller_records(items: DataFrame, shop: Shop, folder: str, trigger: Trigger = CATCH_UP) -> RunningJob:
     """Keep each seller's late rate and span of purchases current from a stream of order items."""
-    columns = {"seller_id": "string", **_RATES, "first_purchase": "timestamp_ntz", "last_purchase": "timestamp_ntz"}
+    columns = {"seller_id": "string", **RATE_TYPES, "first_purchase": "timestamp_ntz", "last_purchase": "timestamp_ntz"}
     table = KeyedTable(items.sparkSession, f"{folder}/sellers", ["seller_id"], columns)
 
     def combine(records: DataFrame) -> DataFrame:
-        span = ("min(first_purchase) AS first_purchase", "max(last_purchase) AS last_purchase")
-        return _add_up(records, "seller_id", *span)
+        span = F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase")
+        return add_up_rates(records, "seller_id", *span)
 
     def handle(arrived: DataFrame, batch: int) -> None:
         fresh = (
-            delivered_items(shop.replacing(order_items=arrived))
+            delivered_items(narrowed_to(shop, "order_items", arrived))
             .where("seller_id IS NOT NULL")
             .groupBy("seller_id")
             .agg(*late_counts(), F.min(PURCHASED).alias("first_purchase"), F.max(PURCHASED).alias("last_purchase"))
         )
-        fold_into(table, with_late_rate(fresh), combine, batch)
+        table.accumulate(with_late_rate(fresh), combine, batch)
 
     return RunningJob(start(items, handle, folder, trigger), table.read)
 
 
 def track_daily_deliveries(orders: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> RunningJob:
-    """Count orders and delays per day of arrival. The state is a row per day, and changed days are upserted."""
+    """Count orders and delays per day of arrival. Spark's state is a row per day; changed days are upserted."""
     days = (
         orders.where(is_delivered())
         .groupBy(F.to_date(DELIVERED).alias("delivery_day"))
@@ -69,41 +65,11 @@ def track_daily_deliveries(orders: DataFrame, folder: str, trigger: Trigger = CA
         )
     )
     table = KeyedTable(orders.sparkSession, f"{folder}/days", ["delivery_day"], dict(days.dtypes))
-    return RunningJob(start(days, table.upsert, folder, trigger, mode="update"), table.read)
-
-
-def track_review_score_rates(
-    orders: DataFrame, reviews: DataFrame, shop: Shop, folder: str, trigger: Trigger = CATCH_UP
-) -> RunningJob:
-    """Keep the late rate per review score current when reviews come before, after or instead of each other.
-
-    A stored row per order gathers what both streams have said about it. For the orders that a batch touches,
-    what they counted for until now is withdrawn from the totals and what they count for now is added.
-    """
-    spark, score = orders.sparkSession, "review_score"
-    facts = {"order_id": "string", "items": "bigint", "is_late": "int", "src_seq": "bigint", score: "int"}
-    by_order = KeyedTable(spark, f"{folder}/orders", ["order_id"], facts)
-    totals = KeyedTable(spark, f"{folder}/rates", [score], {score: "int", "total_orders": "bigint", "late_orders": "bigint"})
-
-    def gather(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(
-            *(F.max(name).alias(name) for name in ("items", "is_late", "src_seq")),
-            F.max_by(score, "src_seq").alias(score),
-        )
 
-    def add_up(rates: DataFrame) -> DataFrame:
-        return rates.groupBy(score).agg(*(F.sum(name).alias(name) for name in ("total_orders", "late_orders")))
+    def handle(changed: DataFrame, batch: int) -> None:
+        with cached(changed):
+            # The state advances only when the batch is computed, so that must happen even if the write is skipped.
+            changed.count()
+            table.upsert(changed, batch)
 
-    def handle(arrived: DataFrame, batch: int) -> None:
-        delivered = delivered_orders(shop.replacing(shop_orders=arrived.where("src_seq IS NULL").select(orders.columns)))
-        reviewed = arrived.where("src_seq IS NOT NULL AND order_id IS NOT NULL").select("order_id", "src_seq", score)
-        news = delivered.select("order_id", "items", "is_late").unionByName(reviewed, allowMissingColumns=True)
-        with cached(gather(news)) as fresh, cached(stored_rows_for(by_order, fresh, batch)) as before:
-            after = gather(before.unionByName(fresh))
-            by_order.upsert(after, batch)
-            moves = after.unionByName(before.withColumn("items", F.expr("-items")))
-            net = moves.dropna(subset=[score, "items"]).groupBy(score).agg(*late_counts("items"))
-            fold_into(totals, net, add_up, batch)
-
-    both = orders.unionByName(reviews, allowMissingColumns=True)
-    return RunningJob(start(both, handle, folder, trigger), lambda: with_late_rate(totals.read().where("total_orders > 0")))
+    return RunningJob(start(days, handle, folder, trigger, mode="update"), table.read)

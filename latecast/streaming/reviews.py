@@ -1,11 +1,17 @@
-"""Keep a table of each order's last review current."""
+"""Streams of reviews, in which a newer review of an order replaces the older one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latecast.operators.joins import delivered_orders
+from latecast.operators.late_rates import add_up_rates, late_counts, with_late_rate
 from latecast.operators.lookups import last_review
+from latecast.operators.narrowing import narrowed_to
 from latecast.sources.keyed_table import KeyedTable
-from latecast.streaming.runner import CATCH_UP, RunningJob, Trigger, fold_into, start
+from latecast.sources.scratch import cached, temporary_table
+from latecast.sources.shop import Shop
+from latecast.streaming.rates import RATE_TYPES
+from latecast.streaming.runner import CATCH_UP, RunningJob, Trigger, start
 
 LAST_REVIEW_COLUMNS = {
     "order_id": "string",
@@ -15,6 +21,9 @@ LAST_REVIEW_COLUMNS = {
     "review_count": "bigint",
 }
 
+# What is known of an order: its items and label from one stream, its last review from the other.
+_ORDER_FACTS = {"order_id": "string", "items": "bigint", "is_late": "int", "src_seq": "bigint", "review_score": "int"}
+
 
 def track_last_reviews(reviews: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> RunningJob:
     """Upsert a review stream by order. Only a higher ``src_seq`` replaces a review, so stragglers only count."""
@@ -24,6 +33,43 @@ def track_last_reviews(reviews: DataFrame, folder: str, trigger: Trigger = CATCH
         return last_review(rows, F.expr("sum(review_count) AS review_count"))
 
     def handle(arrived: DataFrame, batch: int) -> None:
-        fold_into(table, last_review(arrived, F.expr("count(*) AS review_count")), combine, batch)
+        table.accumulate(last_review(arrived, F.expr("count(*) AS review_count")), combine, batch)
 
     return RunningJob(start(reviews, handle, folder, trigger), table.read)
+
+
+def _gather_facts(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("order_id").agg(
+        *(F.max(name).alias(name) for name in ("items", "is_late", "src_seq")),
+        F.max_by("review_score", "src_seq").alias("review_score"),
+    )
+
+
+def track_review_score_rates(
+    orders: DataFrame, reviews: DataFrame, shop: Shop, folder: str, trigger: Trigger = CATCH_UP
+) -> RunningJob:
+    """Keep the late rate per review score current, whether a review comes before or after its order.
+
+    A stored row per order gathers what both streams have said about it. For the orders that a batch touches,
+    what they counted for until now is withdrawn from the totals and what they count for now is added.
+    """
+    spark, score, order_columns = orders.sparkSession, "review_score", orders.columns
+    facts = KeyedTable(spark, f"{folder}/orders", ["order_id"], _ORDER_FACTS)
+    totals = KeyedTable(spark, f"{folder}/rates", [score], {score: "int", **RATE_TYPES})
+
+    def news_in(arrived: DataFrame) -> DataFrame:
+        new_orders = arrived.where("src_seq IS NULL").select(order_columns)
+        delivered = delivered_orders(narrowed_to(shop, "shop_orders", new_orders)).select("order_id", "items", "is_late")
+        reviewed = arrived.where("src_seq IS NOT NULL AND order_id IS NOT NULL").select("order_id", "src_seq", score)
+        return _gather_facts(delivered.unionByName(reviewed, allowMissingColumns=True))
+
+    def handle(arrived: DataFrame, batch: int) -> None:
+        with temporary_table(news_in(arrived), "batch") as news, cached(facts.rows_for(news, batch)) as before:
+            after = _gather_facts(before.unionByName(news))
+            facts.upsert(after, batch)
+            moves = after.unionByName(before.withColumn("items", -F.col("items"))).dropna(subset=[score, "items"])
+            net = with_late_rate(moves.groupBy(score).agg(*late_counts("items")))
+            totals.accumulate(net, lambda rates: add_up_rates(rates, score), batch)
+
+    query = start(orders.unionByName(reviews, allowMissingColumns=True), handle, folder, trigger)
+    return RunningJob(query, lambda: totals.read().where("total_orders > 0"))

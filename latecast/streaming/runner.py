@@ -1,4 +1,4 @@
-"""What all streaming jobs share: file sources, starting a query and merging a batch into a stored table.
+"""What all streaming jobs share: file sources and starting a query.
 
 Every job writes each micro-batch under the batch's number, so the batch that Spark replays after a restart
 changes nothing. No job uses a watermark: rows may come months out of turn and still have to count.
@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from latecast.sources.keyed_table import KeyedTable
 from latecast.sources.schemas import TABLES, ddl
 from latecast.sources.shop import table_path
 
@@ -48,13 +47,3 @@ def start(
     """Pass each micro-batch and its number to ``handle``, resuming from the progress kept in ``folder``."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
     return writer.foreachBatch(handle).trigger(**trigger).start()
-
-
-def stored_rows_for(table: KeyedTable, fresh: DataFrame, batch: int) -> DataFrame:
-    """The rows that the keys of ``fresh`` had before this batch."""
-    return table.read(before=batch).join(fresh, list(table.key), "left_semi")
-
-
-def fold_into(table: KeyedTable, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int) -> None:
-    """Combine a batch's partial aggregates with the stored rows of the same keys and upsert the outcome."""
-    table.upsert(combine(stored_rows_for(table, fresh, batch).unionByName(fresh)), batch)

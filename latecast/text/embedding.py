@@ -1,16 +1,22 @@
 """Distributed text embedding. The model is by far the largest cost, so each distinct text meets it once."""
 
+from __future__ import annotations
+
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latecast.concurrency import spread_over_cores
 from latecast.functions.matrices import to_vectors
 from latecast.sources.scratch import materialize
 from latecast.text.encoders import BATCH_SIZE, TextEncoder, embed_texts
 from latecast.text.svd import COMPONENTS, TruncatedSvd, spread_components
 
+COMMENT = "review_comment_message"
+
 
 def _with_text_key(rows: DataFrame, column: str) -> DataFrame:
     """A digest stands for the text in joins, so that long comments are not shuffled with every item."""
@@ -28,9 +34,8 @@ def embed_distinct(
             yield to_vectors(embed_texts(encoder, texts.to_pylist(), batch_size, whole_text))
 
     texts = rows.groupBy(F.expr(f"coalesce({column}, '') AS text")).agg(F.expr("count(*) AS occurrences"))
-    # Adaptive execution sizes tasks by bytes, and would leave most cores idle on this slow, small input.
-    spread = texts.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64("text"))
-    return materialize(_with_text_key(spread, "text").select("_text_key", "occurrences", embed("text").alias("embedding")))
+    keyed = spread_over_cores(_with_text_key(texts, "text"), "_text_key")
+    return materialize(keyed.select("_text_key", "occurrences", embed("text").alias("embedding")))
 
 
 def with_embedding(
@@ -42,23 +47,31 @@ def with_embedding(
     return keyed.join(vectors, "_text_key").drop("_text_key")
 
 
-def with_text_features(
-    rows: DataFrame,
-    column: str,
-    encoder: TextEncoder,
-    components: int = COMPONENTS,
-    batch_size: int = BATCH_SIZE,
-    whole_text: bool = True,
-) -> DataFrame:
-    """Add ``has_comment``, the ``encoder``'s name and the text's validated SVD components.
-
-    The SVD is that of the matrix with one vector per row. It is fitted on the distinct texts, weighted by
-    their occurrences, and only the few components, not the embeddings, are joined back.
-    """
-    vectors = embed_distinct(rows, column, encoder, batch_size, whole_text)
-    svd = TruncatedSvd.fit(vectors, "embedding", encoder.width, components, weight="occurrences")
-    reduced = spread_components(vectors.select("_text_key", svd.project("embedding").alias("reduced")), "reduced", components)
-    keyed = _with_text_key(rows, column).withColumns(
-        {"has_comment": F.expr(f"int({column} IS NOT NULL)"), "encoder": F.lit(encoder.name)}
-    )
-    return keyed.join(reduced, "_text_key").drop("_text_key")
+@dataclass(frozen=True)
+class TextFeatures:
+    """The validated SVD components of every distinct text of a table."""
+
+    encoder_name: str
+    components: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        column: str,
+        encoder: TextEncoder,
+        components: int = COMPONENTS,
+        batch_size: int = BATCH_SIZE,
+        whole_text: bool = True,
+    ) -> TextFeatures:
+        """The SVD is that of the matrix with one vector per row: distinct texts weigh as often as they occur."""
+        vectors = embed_distinct(rows, column, encoder, batch_size, whole_text)
+        svd = TruncatedSvd.fit(vectors, "embedding", encoder.width, components, weight="occurrences")
+        reduced = vectors.select("_text_key", svd.project("embedding").alias("reduced"))
+        return cls(encoder.name, spread_components(reduced, "reduced", components))
+
+    def apply(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``has_comment``, the ``encoder``'s name and the components to rows of the fitted table."""
+        flags = {"has_comment": F.expr(f"int({column} IS NOT NULL)"), "encoder": F.lit(self.encoder_name)}
+        keyed = _with_text_key(rows, column).withColumns(flags)
+        return keyed.join(self.components, "_text_key", "left").drop("_text_key")

@@ -5,6 +5,7 @@ import pytest
 from latecast.queries import (
     evaluation,
     evaluation_sql,
+    leakage,
     preparation,
     preparation_sql,
     profiles,
@@ -72,7 +73,7 @@ STATEMENTS = {
     evaluation.score_histogram: evaluation_sql.SCORE_HISTOGRAM,
     evaluation.model_comparison: evaluation_sql.MODEL_COMPARISON,
     evaluation.risk_by_state_and_month: evaluation_sql.RISK_BY_STATE_AND_MONTH,
-    evaluation.seller_history_leak_audit: evaluation_sql.SELLER_HISTORY_LEAK_AUDIT,
+    leakage.seller_history_leak_audit: evaluation_sql.SELLER_HISTORY_LEAK_AUDIT,
     streams.stream_late_by_state: streams_sql.STATE_RATES,
     streams.stream_daily_deliveries: streams_sql.DAILY_DELIVERIES,
     streams.stream_last_review_upsert: streams_sql.LAST_REVIEWS_WITH_COUNTS,
