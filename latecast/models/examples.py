@@ -56,6 +56,9 @@ FINAL_NUMERIC = (
 )
 FINAL_INDICATORS = ("customer_state", "product_category_name", "payment_type_main")
 
+# The fold of the train rows that choices are made on where the test rows must stay unseen.
+VALIDATION_FOLD = 0
+
 # Starting a task costs about as much as passing over this many rows.
 _ROWS_PER_TASK_START = 3000
 _MAX_PARTITION_ROWS = 500_000
@@ -96,6 +99,10 @@ class Examples:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
+    @property
+    def validation(self) -> DataFrame:
+        return self.rows.where(f"fold = {VALIDATION_FOLD}")
+
     def without(self, columns: Collection[str]) -> Examples:
         """The same rows and split with fewer numeric features."""
         return replace(self, space=self.space.without(columns))

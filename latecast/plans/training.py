@@ -3,6 +3,8 @@
 ``max_trees`` shortens every boosted model for a quick run; None fits them at their full length.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from latecast.concurrency import run_named
@@ -10,7 +12,7 @@ from latecast.models import boosting, tuning
 from latecast.models.assessment import assess, best_thresholds, rank_models, scorecards
 from latecast.models.boosting import BoostedTrees
 from latecast.models.classifiers import LogisticModel, RandomBaseline
-from latecast.models.examples import exploratory_examples, final_examples
+from latecast.models.examples import VALIDATION_FOLD, exploratory_examples, final_examples
 from latecast.operators.evaluation import STRICT_THRESHOLD
 
 
@@ -48,3 +50,17 @@ def compare_final_models(processed: DataFrame, max_trees: int | None = None) ->
     models["final_best_f1"] = models["final"]
     ranked = rank_models(examples.test, models)
     return scorecards(ranked, models, best_thresholds(ranked.where("model_name = 'final_best_f1'")))
+
+
+def tune_final_model(
+    processed: DataFrame, max_trees: int | None = None, trials: int = tuning.HOLDOUT_TRIALS
+) -> tuning.Search:
+    """Search settings against one fold of the train rows, then refit the best on all of them.
+
+    The test rows play no part, so they still give honest figures for the winner.
+    """
+    examples = final_examples(processed)
+    training = examples.training_set()
+    candidates = tuning.NARROW_SPACE.draw(trials, max_trees)
+    search = tuning.search_holdout(training.without_fold(VALIDATION_FOLD), examples.validation, candidates)
+    return replace(search, winner=BoostedTrees.fit(training, search.winner.settings))

@@ -42,7 +42,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint. Suits narrow results that several passes read whole."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps its source's column ids, which breaks later semi-joins with that source. Aliases renew them.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:

@@ -1,9 +1,12 @@
+import logging
 import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from latecast.plans.processing import Processed, store_processed
+from latecast.queries.stages import stored_consolidated
 from latecast.session import build_session
 from tests.awkward_shop import write_awkward_shop
 from tests.support import write_tables
@@ -14,6 +17,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # A zone with daylight saving exposes any calendar arithmetic that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
@@ -42,3 +47,19 @@ def awkward(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def consolidated(spark, medium) -> DataFrame:
+    return stored_consolidated(spark, medium)
+
+
+@pytest.fixture(scope="session")
+def processed(consolidated, tmp_path_factory) -> Processed:
+    return store_processed(consolidated, str(tmp_path_factory.mktemp("stages") / "processed"))
+
+
+@pytest.fixture
+def job_log(caplog) -> pytest.LogCaptureFixture:
+    caplog.set_level(logging.INFO, logger="latecast")
+    return caplog

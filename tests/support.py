@@ -48,6 +48,17 @@ def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
 
 
+def file_states(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def interrupt_write(table: Path) -> None:
+    """Leave a table as a stopped job would: without its marker, and with a made-up broken file in it."""
+    (table / "_SUCCESS").unlink()
+    (table / "part-99999-unfinished").write_bytes(b"half a file")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}
