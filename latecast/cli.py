@@ -13,6 +13,7 @@ from latecast.operators.evaluation import DEFAULT_THRESHOLD
 from latecast.plans.end_to_end import run_all_stages, summarize_stages
 from latecast.plans.etl import run_etl, store_consolidated
 from latecast.plans.exploration import run_exploration
+from latecast.plans.ingest import Staging
 from latecast.plans.model_report import write_model_report
 from latecast.plans.processing import Processed, store_processed
 from latecast.plans.refresh import ConsolidatedStore
@@ -24,13 +25,20 @@ from latecast.sources.shop import Shop
 from latecast.sources.tables import read_table, write_table
 
 
+def ingest(spark: SparkSession, delivery: str, output: str) -> DataFrame:
+    """Load a delivery of CSV files into source tables, skipping the datasets that are loaded already."""
+    staging = Staging(spark, output)
+    staging.ingest(delivery)
+    return staging.column_summary()
+
+
 def etl(spark: SparkSession, delivery: str, output: str, staging: str | None = None) -> None:
     """Load a delivery of CSV files and store the consolidated table."""
     run_etl(spark, delivery, output, staging)
 
 
 def consolidate(spark: SparkSession, tables: str, output: str) -> None:
-    """Store the consolidated table of sources that are Parquet tables already."""
+    """Join the source tables and store the consolidated table."""
     store_consolidated(Shop.from_folder(spark, tables), output)
 
 
@@ -110,6 +118,7 @@ def query(spark: SparkSession, name: str, tables: str, output: str | None = None
 
 
 COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
+    ingest,
     etl,
     consolidate,
     explore,
@@ -136,7 +145,7 @@ _ARGUMENTS = {
     "processed": {"help": "path of a processed table"},
     "model": {"help": "folder of a stored model"},
     "output": {"help": "where to write"},
-    "name": {"help": "one of %(choices)s", "choices": sorted(all_queries()), "metavar": "name"},
+    "name": {"help": "one of the queries listed below", "choices": sorted(all_queries()), "metavar": "name"},
     "trees": {"help": "fit no more trees than this, for a quick run", "type": int},
     "trials": {"help": "number of settings to try (default: %(default)s)", "type": int},
     "threshold": {"help": "probability from which an item is called late (default: %(default)s)", "type": float},
@@ -144,6 +153,10 @@ _ARGUMENTS = {
 _SHOWN_ROWS = 50
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per function of ``COMMANDS``, with that function's parameters and description."""
     parser = argparse.ArgumentParser(prog="latecast", description=__doc__)
@@ -152,7 +165,13 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         name = command.__name__.replace("_", "-")
-        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser = subparsers.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=_query_list() if command is query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             if parameter.default is parameter.empty:

@@ -9,9 +9,11 @@ send_with_tasks(__name__)
 
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """One row of doubles per list."""
     return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(-1, width)
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """One list per row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())

@@ -3,14 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Division cuts towards zero. Adding this many days first makes any duration positive, so that it rounds down.
+_SHIFT_DAYS = 50_000_000
 
-def elapsed_days(start: str, end: str) -> Column:
-    """Whole 24-hour days from ``start`` to ``end``, rounded down: 38 hours give 1, minus one hour gives -1.
 
-    That is the number of midnights passed, less one if ``end`` is earlier in its day than ``start``.
-    """
-    midnights = f"datediff(date({end}), date({start}))"
-    return F.expr(f"{midnights} - int({end} - {start} < INTERVAL 1 DAY * {midnights})")
+def elapsed_days(start: str, end: str) -> Column:
+    """Whole 24-hour days from ``start`` to ``end``, rounded down: 38 hours give 1, minus one hour gives -1."""
+    return F.expr(f"int(({end} - {start} + INTERVAL {_SHIFT_DAYS} DAYS) DIV INTERVAL 1 DAY) - {_SHIFT_DAYS}")
 
 
 def weekday(moment: str) -> Column:

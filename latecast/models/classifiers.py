@@ -73,6 +73,7 @@ class LogisticModel:
             regParam=penalty / sum(training.class_sizes.values()),
             standardization=False,
             maxIter=max_iterations,
+            tol=1e-5,
         )
         fitted = learner.fit(training.weighted("balanced"))
         return cls(space, fitted.intercept, fitted.coefficients.toArray().tolist())

@@ -60,7 +60,7 @@ FINAL_INDICATORS = ("customer_state", "product_category_name", "payment_type_mai
 VALIDATION_FOLD = 0
 
 # Starting a task costs about as much as passing over this many rows.
-_ROWS_PER_TASK_START = 3000
+_ROWS_PER_TASK_START = 7000
 _MAX_PARTITION_ROWS = 500_000
 
 

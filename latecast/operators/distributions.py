@@ -137,7 +137,7 @@ def histogram(values: DataFrame, group: Sequence[str], bins: int, count_name: st
     ranges = values.groupBy(*group).agg(
         F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
     )
-    bin_of_value = f"int(least(floor({bins} * (value - low) / (high - low) + {EDGE_NUDGE}), {bins - 1}))"
+    bin_of_value = f"int(least(floor(try_divide({bins} * (value - low), high - low) + {EDGE_NUDGE}), {bins - 1}))"
     return (
         values.join(scratch_table(ranges, "ranges"), list(group))
         .groupBy(*group, "low", "high", F.expr(f"{bin_of_value} AS bin_idx"))

@@ -1,18 +1,24 @@
 """Shortest surface distance on the WGS-84 ellipsoid, in generated JVM code.
 
 The method is the closed form of second order in the flattening from P. D. Thomas, "Spheroidal Geodesics"
-(1970). It is within one part in a million up to 15,000 km and within 0.2% between opposite sides of the
-globe. Places are first turned into unit vectors, once each, so that a pair costs a single arc tangent.
+(1970), whose letters the steps keep. It is within one part in a million up to 15,000 km and within 0.2%
+between opposite sides of the globe. Places are first turned into unit vectors, once each, so that a pair
+costs a single arc tangent.
 """
 
 from pyspark.sql import DataFrame
 
+from latecast.functions.literals import sql_double
+
 EQUATORIAL_RADIUS_KM = 6378.137
 FLATTENING = 1 / 298.257223563
 
 # Towards the antipode the second-order term diverges, so beyond this arc, in radians, it is left out.
 _SECOND_ORDER_BELOW = 3.0
 
+# A squared chord of less than 0.1 mm is rounding noise, such as that between two sums of the same points.
+_SAME_PLACE_BELOW = 1e-22
+
 
 def with_unit_vector(places: DataFrame, latitude: str, longitude: str, name: str) -> DataFrame:
     """Add ``<name>_x``, ``_y`` and ``_z``: the place on the unit sphere of reduced latitudes.
@@ -22,7 +28,7 @@ def with_unit_vector(places: DataFrame, latitude: str, longitude: str, name: str
     valid = f"abs({latitude}) <= 90 AND abs({longitude}) < double('inf')"
     angles = places.selectExpr(
         "*",
-        f"IF({valid}, atan({1 - FLATTENING!r}D * tan(radians({latitude}))), NULL) AS _north",
+        f"IF({valid}, atan({sql_double(1 - FLATTENING)} * tan(radians({latitude}))), NULL) AS _north",
         f"radians({longitude} % 360) AS _east",
     )
     return angles.selectExpr(
@@ -39,16 +45,6 @@ def with_distance_km(pairs: DataFrame, start: str, end: str, name: str) -> DataF
     def squared_length(sign: str) -> str:
         return " + ".join(f"pow({start}_{axis} {sign} {end}_{axis}, 2)" for axis in "xyz")
 
-    first_order = "(_t * _x - _y) / 4"
-    second_order = """(
-        _x * (8 * _t * _t * _cos + _x * (_t - _cos * (4 * _t * _t - 1)))
-        - _y * (8 * _t * _t + 2 * _cos * _y)
-        + 4 * _t * _t * _x * _y
-    ) / 64"""
-    correction = (
-        f"{FLATTENING!r}D * {first_order}"
-        f" - IF(_arc < {_SECOND_ORDER_BELOW}D, {FLATTENING**2!r}D * {second_order}, 0)"
-    )
     steps = {
         "_apart": squared_length("-"),
         "_together": squared_length("+"),
@@ -61,8 +57,16 @@ def with_distance_km(pairs: DataFrame, start: str, end: str, name: str) -> DataF
         "_x": "least(_u + _v, 2)",
         "_y": "_u - _v",
     }
+    first_order = f"{sql_double(FLATTENING / 4)} * (_t * _x - _y)"
+    second_order = f"""{sql_double(FLATTENING**2 / 64)} * (
+        _x * (8 * _t * _t * _cos + _x * (_t - _cos * (4 * _t * _t - 1)))
+        - _y * (8 * _t * _t + 2 * _cos * _y)
+        + 4 * _t * _t * _x * _y
+    )"""
+    correction = f"{first_order} - IF(_arc < {sql_double(_SECOND_ORDER_BELOW)}, {second_order}, 0)"
+    distance = f"{sql_double(EQUATORIAL_RADIUS_KM)} * (_arc - _sin * ({correction}))"
     return pairs.selectExpr(
         "*",
         *(f"{formula} AS {step}" for step, formula in steps.items()),
-        f"{EQUATORIAL_RADIUS_KM}D * (_arc - _sin * ({correction})) AS {name}",
+        f"IF(_apart < {sql_double(_SAME_PLACE_BELOW)}, 0, {distance}) AS {name}",
     ).drop(*steps)

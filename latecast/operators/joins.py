@@ -17,6 +17,7 @@ from latecast.operators import lookups
 from latecast.operators.counting import Counter, uncounted
 from latecast.operators.geodesy import with_distance_km, with_unit_vector
 from latecast.sources.schemas import CONSOLIDATED_COLUMNS, MASTER_COLUMNS
+from latecast.sources.scratch import scratch_table
 from latecast.sources.shop import Shop
 
 
@@ -34,6 +35,12 @@ class Lookup(Flag):
     ALL = KNOWN_AT_PURCHASE | REVIEW
 
 
+def with_stored_centroids(shop: Shop) -> Shop:
+    """The shop with one stored centroid in place of each prefix's points, for jobs that look up places often."""
+    centroids = lookups.zip_centroids(shop["geolocation"]).selectExpr("0L AS src_seq", "*")
+    return shop.replacing(geolocation=scratch_table(centroids, "centroids"))
+
+
 def _places(points: DataFrame) -> DataFrame:
     centroids = lookups.zip_centroids(points)
     return lookups.as_lookup(with_unit_vector(centroids, "geolocation_lat", "geolocation_lng", "geolocation"))

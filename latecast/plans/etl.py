@@ -45,4 +45,4 @@ def run_etl(spark: SparkSession, input_folder: str, output_path: str, staging_fo
     """
     staging = Staging(spark, staging_folder or f"{output_path.rstrip('/')}_staging")
     staging.ingest(input_folder)
-    return store_consolidated(staging.shop(), output_path)
+    return store_consolidated(Shop.from_folder(spark, staging.folder), output_path)

@@ -12,18 +12,18 @@ from latecast.concurrency import run_together
 from latecast.operators.counting import observed
 from latecast.sources import csv_records
 from latecast.sources.csv_files import read_delivery
-from latecast.sources.csv_records import RECORD_KEY, REJECTED_COLUMNS
-from latecast.sources.schemas import DATASETS, ORDERED_DATASETS, ddl
+from latecast.sources.csv_records import REJECTED_COLUMNS
+from latecast.sources.schemas import DATASETS, RECORD_KEY, ddl
 from latecast.sources.scratch import cached
-from latecast.sources.shop import Shop
-from latecast.sources.tables import is_complete
+from latecast.sources.shop import quarantine_path, table_path
+from latecast.sources.tables import is_complete, write_table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Staging:
-    """A folder of typed tables, with the rejected records in its ``quarantine``."""
+    """A folder of typed tables and their quarantine. Every other job takes it as its folder of source tables."""
 
     spark: SparkSession
     folder: str
@@ -33,7 +33,7 @@ class Staging:
 
         A half-written table is replaced, so a stopped run can simply be started again.
         """
-        pending = [name for name in DATASETS if not is_complete(self.spark, f"{self.folder}/{name}")]
+        pending = [name for name in DATASETS if not is_complete(self.spark, table_path(self.folder, name))]
         log.info("Loading %s; %d datasets are loaded already", pending, len(DATASETS) - len(pending))
         if pending:
             self.write(read_delivery(self.spark, delivery_folder), pending)
@@ -51,11 +51,10 @@ class Staging:
         # Sorted by dataset, most of the cache can be skipped by each writer.
         with cached(csv_records.parse_blocks(wanted.sortWithinPartitions("dataset"))) as parsed:
             quarantine = csv_records.rejected_records(parsed).write.option("partitionOverwriteMode", "dynamic")
-            quarantine.parquet(f"{self.folder}/quarantine/{part}", mode="overwrite", partitionBy="dataset")
+            quarantine.parquet(f"{quarantine_path(self.folder)}/{part}", mode="overwrite", partitionBy="dataset")
 
             def write_dataset(name: str) -> None:
-                accepted = csv_records.accepted_records(parsed, name)
-                accepted.write.parquet(f"{self.folder}/{name}/{part}", mode="overwrite")
+                write_table(csv_records.accepted_records(parsed, name), f"{table_path(self.folder, name)}/{part}")
 
             run_together(parsed.sparkSession, write_dataset, datasets)
         for gap in sorted(observed(headers).get("gaps", [])):
@@ -63,23 +62,14 @@ class Staging:
 
     def records(self, dataset: str) -> DataFrame:
         """A typed table, with each record's ``file_id`` and ``record_no``."""
-        return self._read(dataset, {**RECORD_KEY, **DATASETS[dataset]})
+        return self._read(table_path(self.folder, dataset), RECORD_KEY | DATASETS[dataset])
 
     def rejected(self) -> DataFrame:
         """The records that could not be typed, with their place, the reason and their text."""
-        return self._read("quarantine", REJECTED_COLUMNS)
+        return self._read(quarantine_path(self.folder), REJECTED_COLUMNS)
 
-    def _read(self, name: str, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{name}").selectExpr(*columns)
-
-    def shop(self) -> Shop:
-        """The tables as sources for the other jobs. File, then position in the file, serves as ``src_seq``."""
-
-        def open_table(name: str) -> DataFrame:
-            order = ["struct(file_id, record_no) AS src_seq"] if name in ORDERED_DATASETS else []
-            return self.records(name).selectExpr(*order, *DATASETS[name])
-
-        return Shop(open_table)
+    def _read(self, path: str, columns: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
     def column_summary(self) -> DataFrame:
         """Per dataset and column: the rows loaded and rejected, the nulls and the different values."""

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.functions.delivery import PURCHASED
 from latecast.functions.times import month_start
 from latecast.operators import late_rates
-from latecast.operators.joins import Lookup, delivered_items, delivered_orders
+from latecast.operators.joins import (
+    Lookup,
+    consolidate,
+    delivered_items,
+    delivered_orders,
+    master_items,
+    with_stored_centroids,
+)
 from latecast.operators.late_rates import RATE_COLUMNS, late_rate_by, rank_by_rate
 from latecast.operators.lookups import with_english_category
 from latecast.plans.exploration import run_exploration
@@ -78,7 +85,9 @@ def late_by_price_decile(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_by_route_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Late rate, distance and delay per route between states, with subtotals for a dashboard."""
-    return late_rates.late_rate_by_route(consolidated_rows(spark, folder, Lookup.ROUTE))
+    # The two ends of a route need different columns of the places, so Spark would average the points twice.
+    shop = with_stored_centroids(Shop.from_folder(spark, folder))
+    return late_rates.late_rate_by_route(consolidate(master_items(shop, Lookup.ROUTE)))
 
 
 def exploration_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

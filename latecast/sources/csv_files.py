@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.operators.running import running_totals
-from latecast.sources.csv_records import BLOCK_RECORDS, fields_of, split_into_blocks
+from latecast.sources.csv_records import BLOCK_RECORDS, fields_of, is_strictly_quoted, split_into_blocks
 from latecast.sources.folders import exists
 from latecast.sources.schemas import DATASETS
 from latecast.sources.scratch import scratch_table
@@ -19,6 +19,8 @@ from latecast.sources.shop import Shop, table_path
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_LINE_ORDER = ("split_start", "line_id")
+_LINE_COLUMNS = ("file_id", "dataset", *_LINE_ORDER, "line")
 
 
 def read_delivery(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -38,9 +40,12 @@ def read_delivery(spark: SparkSession, folder: str, whole_file_bytes: int = WHOL
     blocks = split_into_blocks(small.selectExpr("file_id", "dataset", "make_valid_utf8(string(content)) AS content"))
     if largest <= whole_file_bytes:
         return blocks
-    lines = spark.read.options(**_CSV_FILES).text(folder, lineSep="\n")
-    large = _with_origin(lines).where(f"file_bytes > {whole_file_bytes}")
-    return blocks.unionByName(_blocks_from_lines(large, file_ids))
+    lines = (
+        _with_origin(spark.read.options(**_CSV_FILES).text(folder, lineSep="\n"))
+        .where(f"file_bytes > {whole_file_bytes}")
+        .selectExpr("*", "monotonically_increasing_id() AS line_id", "make_valid_utf8(value) AS line")
+    )
+    return blocks.unionByName(_blocks_from_lines(lines.join(file_ids, "path")))
 
 
 def blocks_of_table(files: DataFrame) -> DataFrame:
@@ -68,26 +73,36 @@ def _dataset_of(path: Column) -> Column:
     return F.when(last_mention == "orders", "shop_orders").when(last_mention != "", last_mention)
 
 
-def _blocks_from_lines(lines: DataFrame, file_ids: DataFrame) -> DataFrame:
-    """Rejoin lines into records without reading any file from its start.
+def _mark_record_starts(lines: DataFrame) -> DataFrame:
+    """Say of each line whether it ``starts`` a record, and drop the empty ones between records.
 
-    A line begins a record if an even number of quote marks precedes it in its file, which is a running
-    total. This relies on RFC 4180 quoting: a quote mark may stand only in a quoted field.
+    A line starts a record if an even number of quote marks precedes it in its file, which is a running total.
+    One stray quote mark would glue the rest of a file together, so in such a file every line starts a record.
     """
-    place = ["split_start", "line_id"]
-    kept = ["file_id", "dataset", *place, "line"]
-    located = lines.selectExpr("*", "monotonically_increasing_id() AS line_id", "make_valid_utf8(value) AS line")
     quotes = """length(line) - length(replace(line, '"')) AS quotes"""
-    counted = scratch_table(located.join(file_ids, "path").selectExpr(*kept, quotes), "lines")
-    marked = scratch_table(
-        running_totals(counted, ["file_id"], place, ["quotes"])
-        .selectExpr(*kept, "int(quotes_before % 2 = 0) AS starts")
-        .where(r"starts = 0 OR line NOT IN ('', '\r')"),
-        "record-starts",
+    counted = scratch_table(lines.selectExpr(*_LINE_COLUMNS, quotes), "lines")
+    completed = """IF(continues, concat('"', line), concat(line, '"'))"""
+    traced = scratch_table(
+        running_totals(counted, ["file_id"], _LINE_ORDER, ["quotes"]).selectExpr(
+            *_LINE_COLUMNS,
+            "quotes_before % 2 = 1 AS continues",
+            f"quotes_total % 2 = 1 OR (quotes % 2 = 1 AND NOT {is_strictly_quoted(completed)}) AS stray",
+        ),
+        "traced-lines",
+    )
+    broken = scratch_table(traced.where("stray").selectExpr("file_id", "true AS broken").distinct(), "broken-files")
+    return (
+        traced.join(broken, "file_id", "left")
+        .selectExpr(*_LINE_COLUMNS, "IF(broken OR NOT continues, 1, 0) AS starts")
+        .where(r"starts = 0 OR line NOT IN ('', '\r')")
     )
+
+
+def _blocks_from_lines(lines: DataFrame) -> DataFrame:
+    """Rejoin lines into records without reading any file from its start. Block 0 of a file is its header."""
     text = r"array_join(sort_array(collect_list(struct(split_start, line_id, line))).line, '\n')"
     blocks = scratch_table(
-        running_totals(marked, ["file_id"], place, ["starts"])
+        running_totals(_mark_record_starts(lines), ["file_id"], _LINE_ORDER, ["starts"])
         .selectExpr("*", "starts_before + starts - 1 AS record_no", f"ceil(record_no / {BLOCK_RECORDS}) AS block")
         .repartition("file_id", "block")
         .groupBy("file_id", "dataset", "block", "record_no")

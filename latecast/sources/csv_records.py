@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.functions.literals import sql_text, sql_texts
-from latecast.sources.schemas import DATASETS
+from latecast.sources.schemas import DATASETS, RECORD_KEY
 
 # Field values that mean null, quoted or not.
 NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 BLOCK_RECORDS = 2000
-RECORD_KEY = {"file_id": "bigint", "record_no": "bigint"}
 REJECTED_COLUMNS = {**RECORD_KEY, "dataset": "string", "reason": "string", "column_name": "string", "text": "string"}
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -59,6 +58,12 @@ def fields_of(record: str) -> str:
     )"""
 
 
+def is_strictly_quoted(record: str) -> str:
+    """SQL for whether every quote mark of a record encloses a whole field or is doubled inside one."""
+    field = f'(?:{_QUOTED}|[^",]*+)'
+    return rf"{record} RLIKE r'\A{field}(?:,{field})*+\r?\z'"
+
+
 def split_into_blocks(files: DataFrame) -> DataFrame:
     """Cut the files of known datasets into blocks. A file without records gives one empty block."""
     content = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"

@@ -17,7 +17,7 @@ from latecast.functions.literals import no_rows
 from latecast.sources.folders import child_names
 from latecast.sources.schemas import ddl
 from latecast.sources.scratch import temporary_table
-from latecast.sources.tables import is_complete
+from latecast.sources.tables import is_complete, write_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
@@ -62,7 +62,7 @@ class KeyedTable:
             return
         kind = _CHANGES if 0 < len(parts) < self.snapshot_every else _SNAPSHOT
         stored = self._overlay(self.read(), rows) if parts and kind == _SNAPSHOT else rows.selectExpr(*self.columns)
-        stored.write.parquet(f"{self.folder}/{version:012d}-{kind}", mode="overwrite")
+        write_table(stored, f"{self.folder}/{version:012d}-{kind}")
 
     def accumulate(self, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> None:
         """Upsert partial aggregates, after ``combine`` has reduced them and the stored ones to one row per key."""

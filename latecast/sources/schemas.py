@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 ITEM_KEY = ("order_id", "order_item_id")
 
+# Where a record stood in the CSV files that it was loaded from.
+RECORD_KEY = {"file_id": "bigint", "record_no": "bigint"}
+
 # The eight tables that a shop exports.
 DATASETS = {
     "shop_orders": {

@@ -7,7 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.sources.schemas import TABLES, ddl
+from latecast.sources.folders import exists
+from latecast.sources.schemas import DATASETS, ORDERED_DATASETS, RECORD_KEY, TABLES, ddl
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,6 +16,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def quarantine_path(folder: str) -> str:
+    """Where a folder of tables that were loaded from CSV files keeps the rejected records."""
+    return f"{folder}/quarantine"
+
+
 class Shop:
     """Tables by name, as in ``shop["order_items"]``. A table is opened only when a job asks for it."""
 
@@ -23,8 +29,20 @@ class Shop:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Shop:
-        """The Parquet tables in ``folder``, read against their declared schemas."""
-        return cls(lambda name: spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name)))
+        """The Parquet tables in ``folder``, read against their declared schemas.
+
+        In tables that were loaded from CSV files, the file and then the position in it serve as ``src_seq``.
+        """
+        loaded_from_files = exists(spark, quarantine_path(folder))
+
+        def open_table(name: str) -> DataFrame:
+            if not (loaded_from_files and name in DATASETS):
+                return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
+            records = spark.read.schema(ddl(RECORD_KEY | DATASETS[name])).parquet(table_path(folder, name))
+            order = ["struct(file_id, record_no) AS src_seq"] if name in ORDERED_DATASETS else []
+            return records.selectExpr(*order, *DATASETS[name])
+
+        return cls(open_table)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)

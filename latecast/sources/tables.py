@@ -18,6 +18,9 @@ _CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Whatever the cluster's defaults, a write replaces the whole table and leaves a marker when it is done.
+_REPLACE_AND_MARK = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end. Spark leaves the marker only after committing all files."""
@@ -26,7 +29,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.options(**_REPLACE_AND_MARK).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
@@ -40,7 +43,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def write_export(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV export at ``path`` and return it as stored. Null is an empty field, empty text ``""``."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    rows.write.mode("overwrite").options(**_CSV_DIALECT, **_REPLACE_AND_MARK).csv(path)
     return read_export(rows.sparkSession, path, rows.schema)
 
 

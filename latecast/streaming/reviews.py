@@ -58,8 +58,8 @@ def track_review_score_rates(
     totals = KeyedTable(spark, f"{folder}/rates", [score], {score: "int", **RATE_TYPES})
 
     def news_in(arrived: DataFrame) -> DataFrame:
-        new_orders = arrived.where("src_seq IS NULL").select(order_columns)
-        delivered = delivered_orders(narrowed_to(shop, "shop_orders", new_orders)).select("order_id", "items", "is_late")
+        of_new_orders = narrowed_to(shop, "shop_orders", arrived.where("src_seq IS NULL").select(order_columns))
+        delivered = delivered_orders(of_new_orders).select("order_id", "items", "is_late")
         reviewed = arrived.where("src_seq IS NOT NULL AND order_id IS NOT NULL").select("order_id", "src_seq", score)
         return _gather_facts(delivered.unionByName(reviewed, allowMissingColumns=True))
 

@@ -20,6 +20,7 @@ COMPONENTS = 50
 
 
 def component_names(count: int = COMPONENTS) -> list[str]:
+    """The names of the component columns, strongest first."""
     return [f"svd_{index}" for index in range(count)]
 
 
@@ -69,7 +70,9 @@ class TruncatedSvd:
     basis: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, column: str, width: int, components: int = COMPONENTS, weight: str = "1") -> TruncatedSvd:
+    def fit(
+        cls, rows: DataFrame, column: str, width: int, components: int = COMPONENTS, weight: str = "1"
+    ) -> TruncatedSvd:
         """Each singular vector is signed so that its entry of largest magnitude is positive."""
         energies, directions = np.linalg.eigh(gram_matrix(rows, column, width, weight))
         rank = np.count_nonzero(energies > energies[-1] * width * np.finfo(float).eps)
@@ -95,7 +98,7 @@ def spread_components(rows: DataFrame, column: str, count: int = COMPONENTS) ->
 
     The job fails, in the same pass, unless every row has all ``count`` components and they are all finite.
     """
-    complaint = f"Expected {count} finite components in {column}"
-    checked = rows.withColumn(column, F.when(is_usable_vector(column, count), F.col(column)).otherwise(F.raise_error(complaint)))
+    failure = F.raise_error(f"Expected {count} finite components in {column}")
+    checked = rows.withColumn(column, F.when(is_usable_vector(column, count), F.col(column)).otherwise(failure))
     names = component_names(count)
     return checked.selectExpr(f"* EXCEPT ({column})", *(f"{column}[{at}] AS {name}" for at, name in enumerate(names)))

@@ -36,7 +36,8 @@ def write_awkward_shop(folder: Path, seed: int = 7) -> str:
 
     orders = []
     for order_id in ids["o"]:
-        purchased = start + timedelta(days=draw.choice([0, 1, 2, 9, 12, 30, 238, 365, 470]), hours=draw.choice([0, 0, 21.5]))
+        days = draw.choice([0, 1, 2, 9, 12, 30, 238, 365, 470])
+        purchased = start + timedelta(days=days, hours=draw.choice([0, 0, 21.5]))
         promised = purchased.replace(hour=0, minute=0) + timedelta(days=draw.choice([-1, 0, 1, 3, 10, 10, 21, 21]))
         delivered = draw.choice([promised, promised, purchased]) + timedelta(
             days=draw.choice([-2, -1, -1, 0, 0, 1, 7]), microseconds=draw.choice([0, 0, -1, 1])

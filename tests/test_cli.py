@@ -6,7 +6,7 @@ from latecast.cli import COMMANDS, main
 from latecast.queries import reports_sql, streams_sql
 from latecast.queries.catalog import all_queries
 from latecast.sources.tables import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def test_from_source_tables_to_forecasts(spark, small, tmp_path, capsys):
@@ -29,6 +29,15 @@ def test_from_source_tables_to_forecasts(spark, small, tmp_path, capsys):
     assert report["scorecard"].first().row_count == report["attributions"].count()
 
 
+def test_ingested_files_serve_as_source_tables(spark, medium, tmp_path):
+    tables, direct, stepwise = (str(tmp_path / name) for name in ("tables", "direct", "stepwise"))
+    main(["ingest", medium, tables])
+    main(["consolidate", tables, stepwise])
+    main(["etl", "a folder that need not be read again", direct, "--staging", tables])
+    assert not read_table(spark, direct).isEmpty()
+    assert_same_rows(read_table(spark, stepwise), read_table(spark, direct))
+
+
 @pytest.mark.parametrize(
     "name, statement",
     {"late_by_month": reports_sql.LATE_BY_MONTH, "stream_late_by_state": streams_sql.STATE_RATES}.items(),

@@ -93,7 +93,12 @@ def test_rejected_records_are_quarantined_with_their_text(spark, odd, tmp_path):
 
 def test_broken_quoting_and_repeated_names_stay_within_their_file(spark, tmp_path):
     # Made up for the test: the first three files are deliberately malformed.
-    contents = ['seller_id\n"never closed\nb\n', 'seller_id\n"a"b"\n', "seller_id,seller_id\na,b", 'seller_id\n5" disk\nz']
+    contents = [
+        'seller_id\n"never closed\nb\n',
+        'seller_id\n"a"b"\n',
+        "seller_id,seller_id\na,b",
+        'seller_id\n5" disk\nz',
+    ]
     files = [{"file_id": number, "dataset": "sellers", "content": text} for number, text in enumerate(contents)]
     parsed = csv_records.parse_blocks(read_delivery(spark, write_tables(tmp_path, source_files=files)))
     sellers = csv_records.accepted_records(parsed, "sellers").collect()
@@ -110,6 +115,17 @@ def test_a_folder_of_csv_files_reads_the_same_whole_or_in_splits(spark, tmp_path
         assert_read_like_plain_python(read_delivery(spark, str(folder), whole_file_bytes), ODD_FILES)
 
 
+@pytest.mark.parametrize("strays", [['"never closed'], ['5" disk', '3" disk']])
+def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(spark, tmp_path, strays):
+    # Made up for the test: the stray lines are deliberately malformed.
+    names = [f"s{number}" for number in range(50)]
+    lines = [strays[0], *names, *strays[1:], "last"]
+    (tmp_path / "sellers.csv").write_text("\n".join(["seller_id", *lines]))
+    parsed = csv_records.parse_blocks(read_delivery(spark, str(tmp_path), whole_file_bytes=10))
+    sellers = csv_records.accepted_records(parsed, "sellers").select("record_no", "seller_id")
+    assert_same_rows(sellers, enumerate(lines, start=1))
+
+
 def test_files_belong_to_the_dataset_that_their_name_or_folder_mentions(spark, tmp_path):
     datasets = {
         "a/customers/part-7.csv": "customers",

@@ -99,7 +99,8 @@ def test_the_summary_averages_sizes_and_correlates_known_values(examples, model,
 
 
 def test_split_counts_are_those_of_the_printed_trees(spark, model):
-    splits = Counter(model.space.names[int(at)] for at in re.findall(r"If \(feature (\d+)", model.ensemble.toDebugString))
+    tested = re.findall(r"If \(feature (\d+)", model.ensemble.toDebugString)
+    splits = Counter(model.space.names[int(position)] for position in tested)
     usage = explain.feature_usage(spark, model).orderBy("importance_rank").collect()
     assert [row.feature for row in usage] == sorted(model.space.names, key=lambda name: (-splits[name], name))
     assert all((row.split_count, row.total_splits) == (splits[row.feature], splits.total()) for row in usage)

@@ -64,9 +64,9 @@ def test_accuracy_from_metres_to_the_far_side_of_the_globe(spark):
 
 
 def test_exact_cases(spark):
-    same, there, back, wrapped, poles, equator = distances(
-        spark, [(-23, -46, -23, -46), (-23, -46, 3, 60), (3, 60, -23, -46), (-23, 314, 3, 60), (90, 0, -90, 0), (0, 0, 0, 1)]
-    )
+    home, away = (-23, -46), (3, 60)
+    pairs = [home + home, home + away, away + home, (-23, 314, *away), (90, 0, -90, 0), (0, 0, 0, 1)]
+    same, there, back, wrapped, poles, equator = distances(spark, pairs)
     assert same == 0
     assert there == back == pytest.approx(wrapped)
     assert poles == pytest.approx(HALF_MERIDIAN_KM, rel=1e-5)

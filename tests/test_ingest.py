@@ -40,9 +40,10 @@ def test_a_rerun_loads_only_what_is_unfinished(spark, medium, tmp_path):
     assert staging.ingest(medium) == []
     assert file_states(tmp_path) == untouched
 
-    interrupt_write(tmp_path / "order_items")
+    interrupt_write(tmp_path / "order_items.parquet")
     assert staging.ingest(medium) == ["order_items"]
-    assert file_states(tmp_path / "customers").items() <= untouched.items()
+    finished = file_states(tmp_path / "customers.parquet")
+    assert finished and finished.items() <= untouched.items()
     assert_same_rows(staging.column_summary(), summary)
 
 

@@ -30,7 +30,7 @@ TWO_TREES = FINAL_BOOSTING.at_most(2)
 
 
 def test_any_value_survives_the_export(spark, tmp_path):
-    texts = [*TEXTS, None, " ", '"', '""', '\\"', "\r", "a\r\nb", "#note", "null", "\t", "﻿", ",", "\\N"]
+    texts = [*TEXTS, None, " ", '"', '""', '\\"', "\r", "a\r\nb", "#note", "null", "\t", "\ufeff", ",", "\\N"]
     numbers = [None, 0.1 + 0.2, 1e-320, float("inf"), float("nan")]
     moments = [None, datetime(2021, 3, 14, 2, 30, 0, 1), datetime(1582, 10, 10), datetime(9999, 12, 31)]
     rows = [(text, at, numbers[at % 5], moments[at % 4], text) for at, text in enumerate(texts)]
@@ -95,7 +95,8 @@ def test_a_stored_forecaster_scores_an_order_the_same_in_any_company(spark, awkw
 def test_the_whole_run_keeps_its_rows_and_ranks_delays(spark, medium, tmp_path):
     summary = {row.stage: row for row in modelling.end_to_end_run(spark, medium, output=str(tmp_path)).collect()}
     counts = "count(*), count(DISTINCT order_id), count(DISTINCT seller_id), sum(is_late)"
-    for stage, statement in ("consolidated", tables_sql.CONSOLIDATED_BASE), ("processed", tables_sql.PROCESSED_FEATURES):
+    statements = {"consolidated": tables_sql.CONSOLIDATED_BASE, "processed": tables_sql.PROCESSED_FEATURES}
+    for stage, statement in statements.items():
         assert [summary[stage][1:]] == run_sql(medium, f"SELECT {counts}, NULL FROM ({statement})")[1]
     assert summary["scored"][1:5] == summary["processed"][1:5]
     export = spark.read.csv(str(tmp_path / "scored"), header=True, inferSchema=True).toPandas()
