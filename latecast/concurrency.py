@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -36,10 +36,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_over_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """Repartition rows that take far longer to process than their size suggests.
+def spread_over_cores(rows: DataFrame, tasks: int, *key: str) -> DataFrame:
+    """Repartition into this many tasks, but at least one per core.
 
-    Spark sizes tasks by bytes, and would leave most cores idle on such input.
+    Spark sizes tasks by bytes, and would leave most cores idle on rows that are small but slow to process.
     """
-    spark = rows.sparkSession
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *key)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)

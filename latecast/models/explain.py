@@ -19,6 +19,9 @@ from latecast.operators.ranking import with_rank
 from latecast.sources.schemas import ITEM_KEY
 from latecast.sources.scratch import scratch_folder
 
+# With a model of a thousand trees, explaining this many rows takes a task a few minutes.
+_ROWS_PER_TASK = 100_000
+
 
 def tree_nodes(spark: SparkSession, model: BoostedTrees) -> DataFrame:
     """Every node of a boosted model, as MLlib stores it. A leaf has ``position`` -1."""
@@ -98,8 +101,9 @@ def with_attributions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
         for vectors in batches:
             yield to_vectors(shapley_values(ensemble, to_matrix(vectors, width)))
 
+    spread = spread_over_cores(rows, rows.count() // _ROWS_PER_TASK, *ITEM_KEY)
     return (
-        model.score_vectors(model.space.vectorize(spread_over_cores(rows, *ITEM_KEY)))
+        model.score_vectors(model.space.vectorize(spread))
         .withColumns({"base_value": F.lit(expected_value(leaves)), "feature_values": vector_to_array("features")})
         .withColumn("attributions", attribute("feature_values"))
         .drop("features")

@@ -36,19 +36,29 @@ def shapley_values(leaves: Sequence[Leaf], rows: np.ndarray) -> np.ndarray:
     """One value per row and feature. With ``expected_value`` they add up to the ensemble's output."""
     columns = np.ascontiguousarray(rows.T)
     values = np.zeros_like(columns)
-    nodes, weights = np.polynomial.legendre.leggauss(max(len(leaf.features) for leaf in leaves) // 2 + 1)
+    quadrature = np.polynomial.legendre.leggauss(max(len(leaf.features) for leaf in leaves) // 2 + 1)
     for leaf in leaves:
-        if not len(leaf.features):
-            continue
-        tested = columns[leaf.features]
-        passes = (tested > leaf.above[:, None]) & (tested <= leaf.up_to[:, None])
-        # Rows that pass the same tests get the same values, so each pattern is worked out once.
-        bits = 1 << np.arange(len(leaf.features))
-        patterns, pattern_of_row = np.unique(bits @ passes, return_inverse=True)
-        gains = ((patterns & bits[:, None]) > 0) - leaf.shares[:, None]
-        integral = np.zeros_like(gains)
-        for presence, weight in zip((nodes + 1) / 2, weights / 2):
-            factors = leaf.shares[:, None] + presence * gains
-            integral += weight * factors.prod(axis=0) / factors
-        values[leaf.features] += (leaf.value * gains * integral).take(pattern_of_row, axis=1)
+        patterns, pattern_of_row = _passed_tests(leaf, columns)
+        for feature, by_pattern in zip(leaf.features, _leaf_values(leaf, patterns, *quadrature)):
+            values[feature] += by_pattern.take(pattern_of_row)
     return values.T
+
+
+def _passed_tests(leaf: Leaf, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns with one bit per test that is passed, and which one each row has. Rows far outnumber patterns."""
+    passed = np.zeros(columns.shape[1], dtype=np.intp)
+    for bit, (feature, above, up_to) in enumerate(zip(leaf.features, leaf.above, leaf.up_to)):
+        passed += ((columns[feature] > above) & (columns[feature] <= up_to)) * (1 << bit)
+    possible = 1 << len(leaf.features)
+    return (np.arange(possible), passed) if possible <= len(passed) else np.unique(passed, return_inverse=True)
+
+
+def _leaf_values(leaf: Leaf, patterns: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The Shapley value of each of the leaf's features under each pattern."""
+    shares = leaf.shares[:, None]
+    gains = ((patterns >> np.arange(len(shares))[:, None]) & 1) - shares
+    integral = np.zeros_like(gains)
+    for presence, weight in zip((nodes + 1) / 2, weights / 2):
+        factors = shares + presence * gains
+        integral += weight * factors.prod(axis=0) / factors
+    return leaf.value * gains * integral

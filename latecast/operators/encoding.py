@@ -117,9 +117,10 @@ class Indicators:
     def with_hot_features(self, rows: DataFrame, first: int = 0) -> DataFrame:
         """Add the sparse form: ``hot_positions`` and ``hot_names`` of the indicators that are 1."""
         names = constant_array(self.names, "string")
-        return rows.withColumn("hot_positions", F.array_compact(F.array(*self.positions(first)))).withColumn(
-            "hot_names", F.transform("hot_positions", lambda at: F.get(names, at - first))
-        )
+        # Unlike array_compact, array_remove keeps the search for the positions in generated code.
+        hot = F.array_remove(F.array(*(F.coalesce(at, F.lit(-1)) for at in self.positions(first))), -1)
+        hot_names = F.transform("hot_positions", lambda at: F.get(names, at - first))
+        return rows.withColumn("hot_positions", hot).withColumn("hot_names", hot_names)
 
 
 def with_out_of_fold_rates(rows: DataFrame, columns: Sequence[str], fold: str) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from latecast.concurrency import shuffle_partitions
+from latecast.functions.literals import sql_name
 
 MIN_SLICE_ROWS_SETTING = "spark.latecast.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 
-# A table that would give fewer slices than this is left whole.
+# Slicing has a fixed cost, so a group with the rows of fewer smallest slices than this is left whole.
 _MIN_SLICES = 8
 _MAX_SLICES = 20_000
 _SLICES_PER_PARTITION = 8
@@ -78,20 +79,22 @@ def _window_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str],
 
 
 def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], row_count: int) -> list[Row]:
-    """Ascending sort keys, as JSON, that lie about one slice apart within the groups larger than a slice."""
+    """Ascending sort keys, as JSON, that lie about one slice apart within the large groups."""
     spark = rows.sparkSession
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    if row_count < _MIN_SLICES * min_slice_rows:
+    large_group_rows = _MIN_SLICES * min_slice_rows
+    if row_count < large_group_rows:
         return []
 
     slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(spark))
     slice_rows = max(min_slice_rows, row_count // slices)
     step = min(_SAMPLES_PER_SLICE, slice_rows)
+    per_group = Window.partitionBy(*group)
     return (
         rows.select(*group, *order)
         .sample(fraction=step / slice_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-        .where(f"_rank % {step} = 0")
+        .withColumns({"_rank": F.row_number().over(per_group.orderBy(*order)), "_size": F.count("*").over(per_group)})
+        .where(f"_rank % {step} = 0 AND _size >= {large_group_rows * step // slice_rows}")
         .orderBy(*group, *order)
         .limit(2 * _MAX_SLICES)
         .select(
@@ -105,15 +108,18 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str], row_
 def _with_slice(rows: DataFrame, is_cut: Column, key: Sequence[str], cuts: Sequence[str]) -> DataFrame:
     """Add ``_slice``: how many cuts lie below the row's key. A group without cuts gets any one number.
 
-    This is a binary search with one projection per step, which keeps it in generated code. ``_slice`` holds
-    the turns taken so far, and so the position of the next cut to compare with among those of that step.
+    This is a binary search with one projection per step, which keeps it in generated code. The turns taken so
+    far, read as a number, pick the next cut to compare with from the pivots of that step.
     """
     cut_type = ArrayType(rows.select(*key).schema)
-    searched = rows.withColumns({"_key": F.struct(*key), "_slice": F.when(is_cut, 0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        stride = 1 << bit
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"), cut_type, _JSON_OPTIONS)
-        is_above = F.get(pivots, F.col("_slice")) < F.col("_key")
-        searched = searched.withColumn("_slice", 2 * F.col("_slice") + F.when(is_above, 1).otherwise(0))
+    steps = len(cuts).bit_length()
+    start = {"_key": F.struct(*key), "_turns0": F.when(is_cut, 0)}
+    turns = []
+    for step in range(steps):
+        stride = 1 << (steps - 1 - step)
+        pivots = f"[{','.join(cuts[stride - 1 :: 2 * stride])}]"
+        start[f"_pivots{step}"] = F.from_json(F.lit(pivots), cut_type, _JSON_OPTIONS)
+        turns.append(f"2 * _turns{step} + IF(get(_pivots{step}, _turns{step}) < _key, 1, 0) AS _turns{step + 1}")
     # Spark sorts fastest when the first sort column is a number that tells most rows apart.
-    return searched.withColumn("_slice", F.coalesce("_slice", F.hash(key[0]))).drop("_key")
+    slice_number = f"coalesce(_turns{steps}, hash({key[0]})) AS _slice"
+    return rows.withColumns(start).selectExpr("*", *turns).selectExpr(*map(sql_name, rows.columns), slice_number)

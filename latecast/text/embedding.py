@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.concurrency import spread_over_cores
+from latecast.concurrency import shuffle_partitions, spread_over_cores
 from latecast.functions.matrices import to_vectors
 from latecast.sources.scratch import materialize
 from latecast.text.encoders import BATCH_SIZE, TextEncoder, embed_texts
@@ -34,7 +34,7 @@ def embed_distinct(
             yield to_vectors(embed_texts(encoder, texts.to_pylist(), batch_size, whole_text))
 
     texts = rows.groupBy(F.expr(f"coalesce({column}, '') AS text")).agg(F.expr("count(*) AS occurrences"))
-    keyed = spread_over_cores(_with_text_key(texts, "text"), "_text_key")
+    keyed = spread_over_cores(_with_text_key(texts, "text"), shuffle_partitions(rows.sparkSession), "_text_key")
     return materialize(keyed.select("_text_key", "occurrences", embed("text").alias("embedding")))
 
 
