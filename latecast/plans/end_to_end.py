@@ -1,17 +1,18 @@
 """Run every stage from the source tables to the scored export, and resume where an earlier run stopped."""
 
 import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from latecast.models.boosting import FINAL_BOOSTING, Boosting
 from latecast.operators.evaluation import roc_auc
 from latecast.plans.etl import store_consolidated
 from latecast.plans.processing import store_processed
 from latecast.plans.scoring import export_scores, fit_final_model
+from latecast.sources.schemas import CONSOLIDATED_COLUMNS, PROCESSED_COLUMNS, SCORED_COLUMNS, ddl
 from latecast.sources.shop import Shop
 from latecast.sources.tables import is_complete, read_export, read_table
 
@@ -26,25 +27,28 @@ def run_all_stages(
     Each stage reads what the one before stored. A stage whose output is complete is left untouched, and any
     other is done again from its start. For new input, use a new output folder.
     """
+    paths = {stage: f"{output_folder}/{stage}" for stage in ("consolidated", "processed", "scored")}
 
-    def stage(name: str, build, reopen=lambda path: read_table(spark, path)) -> DataFrame:
-        path = f"{output_folder}/{name}"
-        finished = is_complete(spark, path)
-        log.info("Stage %s: %s", name, "already finished" if finished else "running")
-        return reopen(path) if finished else build(path)
-
-    consolidated = stage("consolidated", lambda path: store_consolidated(Shop.from_folder(spark, input_folder), path))
-    processed = stage("processed", lambda path: store_processed(consolidated, path).rows)
-    scored_schema = StructType(list(processed.schema)).add("delay_probability", "double")
-    scored = stage(
-        "scored",
-        lambda path: export_scores(processed, fit_final_model(processed, settings), path),
-        lambda path: read_export(spark, path, scored_schema),
-    )
+    def is_due(stage: str) -> bool:
+        finished = is_complete(spark, paths[stage])
+        log.info("Stage %s: %s", stage, "already finished" if finished else "running")
+        return not finished
+
+    if is_due("consolidated"):
+        store_consolidated(Shop.from_folder(spark, input_folder), paths["consolidated"])
+    consolidated = read_table(spark, paths["consolidated"], CONSOLIDATED_COLUMNS)
+
+    if is_due("processed"):
+        store_processed(consolidated, paths["processed"])
+    processed = read_table(spark, paths["processed"], PROCESSED_COLUMNS)
+
+    if is_due("scored"):
+        export_scores(processed, fit_final_model(processed, settings), paths["scored"])
+    scored = read_export(spark, paths["scored"], ddl(SCORED_COLUMNS))
     return {"consolidated": consolidated, "processed": processed, "scored": scored}
 
 
-def summarize_stages(stages: dict[str, DataFrame]) -> DataFrame:
+def summarize_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, orders, sellers and late rows of each stage's output, and the ROC area of the scores."""
     keys = (rows.selectExpr(f"'{name}' AS stage", "order_id", "seller_id", "is_late") for name, rows in stages.items())
     counts = (

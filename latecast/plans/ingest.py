@@ -1,7 +1,7 @@
 """Load a delivery of CSV files into one typed Parquet table per dataset."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.concurrency import run_together
+from latecast.functions.literals import sql_texts
 from latecast.operators.counting import observed
 from latecast.sources import csv_records
 from latecast.sources.csv_files import read_delivery
 from latecast.sources.csv_records import REJECTED_COLUMNS
-from latecast.sources.schemas import DATASETS, RECORD_KEY, ddl
+from latecast.sources.schemas import DATASETS, RECORD_KEY
 from latecast.sources.scratch import cached
 from latecast.sources.shop import quarantine_path, table_path
-from latecast.sources.tables import is_complete, write_table
+from latecast.sources.tables import is_complete, read_parts, write_table
 
 log = logging.getLogger(__name__)
 
+_DECLARED = [(dataset, name) for dataset, columns in DATASETS.items() for name in columns]
+_SLOTS = {kind: f"as_{kind}" for columns in DATASETS.values() for kind in columns.values()}
+
 
 @dataclass(frozen=True)
 class Staging:
@@ -62,47 +66,32 @@ class Staging:
 
     def records(self, dataset: str) -> DataFrame:
         """A typed table, with each record's ``file_id`` and ``record_no``."""
-        return self._read(table_path(self.folder, dataset), RECORD_KEY | DATASETS[dataset])
+        return read_parts(self.spark, table_path(self.folder, dataset), RECORD_KEY | DATASETS[dataset])
 
     def rejected(self) -> DataFrame:
         """The records that could not be typed, with their place, the reason and their text."""
-        return self._read(quarantine_path(self.folder), REJECTED_COLUMNS)
-
-    def _read(self, path: str, columns: Mapping[str, str]) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
+        return read_parts(self.spark, quarantine_path(self.folder), REJECTED_COLUMNS)
 
     def column_summary(self) -> DataFrame:
         """Per dataset and column: the rows loaded and rejected, the nulls and the different values."""
-        kinds = sorted({kind for columns in DATASETS.values() for kind in columns.values()})
-        slots = [f"as_{kind}" for kind in kinds]
-
-        def cells(dataset: str) -> DataFrame:
-            """One row per value, in the slot of its type, so that all tables share one aggregate."""
-            columns = DATASETS[dataset]
-            rows = ", ".join(
-                f"'{name}', {name} IS NULL, " + ", ".join(name if k == kind else f"CAST(NULL AS {k})" for k in kinds)
-                for name, kind in columns.items()
-            )
-            stacked = f"stack({len(columns)}, {rows}) AS (column_name, is_null, {', '.join(slots)})"
-            return self.records(dataset).selectExpr(f"'{dataset}' AS dataset", stacked)
-
+        is_null = " AND ".join(f"{slot} IS NULL" for slot in _SLOTS.values())
         loaded = (
-            reduce(DataFrame.unionByName, map(cells, DATASETS))
-            .groupBy("dataset", "column_name", "is_null", *slots)
+            reduce(DataFrame.unionByName, (_stack_cells(self.records(name), name) for name in DATASETS))
+            .groupBy("column_no", *_SLOTS.values())
             .agg(F.expr("count(*) AS n"))
-            .groupBy("dataset", "column_name")
+            .groupBy("column_no")
             .agg(
                 F.expr("sum(n) AS rows_loaded"),
-                F.expr("sum(IF(is_null, n, 0)) AS null_count"),
-                F.expr("count_if(NOT is_null) AS distinct_count"),
+                F.expr(f"sum(IF({is_null}, n, 0)) AS null_count"),
+                F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
             )
         )
         rejected = self.rejected().groupBy("dataset").agg(F.expr("count(*) AS rows_rejected"))
-        declared = ", ".join(f"('{dataset}', '{name}')" for dataset in DATASETS for name in DATASETS[dataset])
+        declared = ", ".join(f"({number}, {sql_texts(column)})" for number, column in enumerate(_DECLARED))
         # Both aggregates have at most one row per declared column.
         return (
-            self.spark.sql(f"VALUES {declared} AS declared(dataset, column_name)")
-            .join(F.broadcast(loaded), ["dataset", "column_name"], "left")
+            self.spark.sql(f"VALUES {declared} AS declared(column_no, dataset, column_name)")
+            .join(F.broadcast(loaded), "column_no", "left")
             .join(F.broadcast(rejected), "dataset", "left")
             .select("dataset", "column_name", "rows_loaded", "rows_rejected", "null_count", "distinct_count")
             .fillna(0)
@@ -118,3 +107,12 @@ class Staging:
         )
         known = files.where(F.col("dataset").isin(*DATASETS)).select("file_id", "dataset")
         return known.join(counts, "file_id", "left").fillna(0)
+
+
+def _stack_cells(records: DataFrame, dataset: str) -> DataFrame:
+    """One row per value, in the slot of its type, so that all columns of all tables share one aggregate."""
+    cells = []
+    for name, kind in DATASETS[dataset].items():
+        slots = (name if slot_kind == kind else f"CAST(NULL AS {slot_kind})" for slot_kind in _SLOTS)
+        cells.append(f"{_DECLARED.index((dataset, name))}, {', '.join(slots)}")
+    return records.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, {', '.join(_SLOTS.values())})")

@@ -9,15 +9,16 @@ from latecast.operators.joins import Lookup, master_items
 from latecast.sources.schemas import ITEM_KEY
 from latecast.sources.scratch import materialize
 from latecast.sources.shop import Shop
-from latecast.text.embedding import COMMENT, TextFeatures, with_embedding
+from latecast.text.embedding import COMMENT, EmbeddedTexts
 from latecast.text.encoders import HashedWordsEncoder, TextEncoder
 from latecast.text.svd import TruncatedSvd, is_usable_vector, spread_components
 
 
 def comment_embeddings(spark: SparkSession, folder: str, encoder: TextEncoder | None = None) -> DataFrame:
     """One vector per review, a missing comment counting as empty text."""
-    reviews = with_embedding(Shop.from_folder(spark, folder)["order_reviews"], COMMENT, encoder or HashedWordsEncoder())
-    return reviews.select("src_seq", "order_id", "encoder", "embedding")
+    reviews = Shop.from_folder(spark, folder)["order_reviews"]
+    texts = EmbeddedTexts.of(reviews, COMMENT, encoder or HashedWordsEncoder())
+    return texts.with_embedding(reviews).select("src_seq", "order_id", "encoder", "embedding")
 
 
 def truncated_svd(spark: SparkSession, folder: str, width: int = 64) -> DataFrame:
@@ -30,4 +31,4 @@ def truncated_svd(spark: SparkSession, folder: str, width: int = 64) -> DataFram
 def review_text_features(spark: SparkSession, folder: str, encoder: TextEncoder | None = None) -> DataFrame:
     """Every item with a comment flag and 50 components of its order's last review comment."""
     items = materialize(master_items(Shop.from_folder(spark, folder), Lookup.REVIEW).select(*ITEM_KEY, COMMENT))
-    return TextFeatures.fit(items, COMMENT, encoder or HashedWordsEncoder()).apply(items, COMMENT).drop(COMMENT)
+    return EmbeddedTexts.of(items, COMMENT, encoder or HashedWordsEncoder()).with_components(items).drop(COMMENT)

@@ -8,6 +8,8 @@ A *file* is a row of ``file_id``, ``dataset`` and ``content``. A *block* is a ru
 ``first_record_no`` on, with the file's ``header``. Blocks are the unit of parallel work.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ _SPELLING = {
 }
 
 
-def _per_dataset(part) -> str:
+def _per_dataset(part: Callable[[dict[str, str]], Iterable[str]]) -> str:
     """SQL for the array that ``part`` makes of the declared columns of a row's dataset."""
     cases = (f"WHEN {sql_text(name)} THEN array({sql_texts(part(columns))})" for name, columns in DATASETS.items())
     return f"CASE dataset {' '.join(cases)} END"

@@ -117,6 +117,20 @@ MASTER_COLUMNS = {
 }
 CONSOLIDATED_COLUMNS = {**_ITEM_COLUMNS, "estimated_delivery_dow": "int", "delay_days": "int"}
 
+# The processed table has the delivered items that are plausible, and the scored export the same rows.
+PROCESSED_COLUMNS = {
+    **CONSOLIDATED_COLUMNS,
+    "purchase_month": "int",
+    "purchase_dayofweek": "int",
+    "purchase_hour": "int",
+    "purchase_is_weekend": "int",
+    "estimated_delivery_days": "int",
+    "seller_dispatch_window": "double",
+    "km_per_estimated_day": "double",
+    "seller_late_rate": "double",
+}
+SCORED_COLUMNS = {**PROCESSED_COLUMNS, "delay_probability": "double"}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema string for a mapping of column names to types."""

@@ -1,12 +1,14 @@
 """Stage outputs: Parquet tables for the next job and CSV exports for dashboards."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from latecast.functions.literals import no_rows
 from latecast.sources.folders import exists
+from latecast.sources.schemas import ddl
 
 # RFC 4180 quoting, untrimmed text and full timestamps, so that an export reads back unchanged.
 _CSV_DIALECT = {
@@ -34,11 +36,18 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Open a table that an earlier job stored, refusing one that is half written."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"No completely written table at {path}")
-    return spark.read.parquet(path)
+    return (spark.read.schema(ddl(columns)) if columns else spark.read).parquet(path)
+
+
+def read_parts(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Open a table that may grow by subfolders, such as one per batch. Before the first write it is empty."""
+    if not exists(spark, path):
+        return no_rows(spark, ddl(columns))
+    return spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
 
 
 def write_export(rows: DataFrame, path: str) -> DataFrame:

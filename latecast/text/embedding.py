@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.concurrency import shuffle_partitions, spread_over_cores
+from latecast.concurrency import spread_over_cores
 from latecast.functions.matrices import to_vectors
 from latecast.sources.scratch import materialize
 from latecast.text.encoders import BATCH_SIZE, TextEncoder, embed_texts
@@ -17,61 +17,61 @@ from latecast.text.svd import COMPONENTS, TruncatedSvd, spread_components
 
 COMMENT = "review_comment_message"
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
-def _with_text_key(rows: DataFrame, column: str) -> DataFrame:
-    """A digest stands for the text in joins, so that long comments are not shuffled with every item."""
-    return rows.selectExpr("*", f"unhex(sha2(coalesce({column}, ''), 256)) AS _text_key")
-
-
-def embed_distinct(
-    rows: DataFrame, column: str, encoder: TextEncoder, batch_size: int = BATCH_SIZE, whole_text: bool = True
-) -> DataFrame:
-    """Per distinct text, null counting as empty: its key, its ``occurrences`` and its ``embedding``."""
+# A language model on one core needs some minutes for this many comments.
+_TEXTS_PER_TASK = 20_000
+_KEY_BYTES = 32
 
-    @F.arrow_udf("array<float>")
-    def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield to_vectors(embed_texts(encoder, texts.to_pylist(), batch_size, whole_text))
 
-    texts = rows.groupBy(F.expr(f"coalesce({column}, '') AS text")).agg(F.expr("count(*) AS occurrences"))
-    keyed = spread_over_cores(_with_text_key(texts, "text"), shuffle_partitions(rows.sparkSession), "_text_key")
-    return materialize(keyed.select("_text_key", "occurrences", embed("text").alias("embedding")))
-
-
-def with_embedding(
-    rows: DataFrame, column: str, encoder: TextEncoder, batch_size: int = BATCH_SIZE, whole_text: bool = True
-) -> DataFrame:
-    """Add the ``encoder``'s name and the ``embedding`` of the text in ``column``."""
-    vectors = embed_distinct(rows, column, encoder, batch_size, whole_text).drop("occurrences")
-    keyed = _with_text_key(rows, column).withColumn("encoder", F.lit(encoder.name))
-    return keyed.join(vectors, "_text_key").drop("_text_key")
+def _with_text_key(rows: DataFrame, column: str) -> DataFrame:
+    """A digest stands for the text in joins, so that long comments are not shuffled with every item."""
+    return rows.selectExpr("*", f"unhex(sha2(coalesce({column}, ''), {8 * _KEY_BYTES})) AS _text_key")
 
 
 @dataclass(frozen=True)
-class TextFeatures:
-    """The validated SVD components of every distinct text of a table."""
+class EmbeddedTexts:
+    """The ``vectors`` of the distinct texts in one column of a table, null counting as empty text."""
 
-    encoder_name: str
-    components: DataFrame
+    column: str
+    encoder: TextEncoder
+    vectors: DataFrame
+    count: int
 
     @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        column: str,
-        encoder: TextEncoder,
-        components: int = COMPONENTS,
-        batch_size: int = BATCH_SIZE,
-        whole_text: bool = True,
-    ) -> TextFeatures:
-        """The SVD is that of the matrix with one vector per row: distinct texts weigh as often as they occur."""
-        vectors = embed_distinct(rows, column, encoder, batch_size, whole_text)
-        svd = TruncatedSvd.fit(vectors, "embedding", encoder.width, components, weight="occurrences")
-        reduced = vectors.select("_text_key", svd.project("embedding").alias("reduced"))
-        return cls(encoder.name, spread_components(reduced, "reduced", components))
-
-    def apply(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add ``has_comment``, the ``encoder``'s name and the components to rows of the fitted table."""
-        flags = {"has_comment": F.expr(f"int({column} IS NOT NULL)"), "encoder": F.lit(self.encoder_name)}
-        keyed = _with_text_key(rows, column).withColumns(flags)
-        return keyed.join(self.components, "_text_key", "left").drop("_text_key")
+    def of(
+        cls, rows: DataFrame, column: str, encoder: TextEncoder, batch_size: int = BATCH_SIZE, whole_text: bool = True
+    ) -> EmbeddedTexts:
+        """Run the encoder and materialize its output, with how often each text occurs."""
+
+        @F.arrow_udf("array<float>")
+        def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield to_vectors(embed_texts(encoder, texts.to_pylist(), batch_size, whole_text))
+
+        distinct = rows.groupBy(F.expr(f"coalesce({column}, '') AS text")).agg(F.expr("count(*) AS occurrences"))
+        texts = materialize(_with_text_key(distinct, "text"))
+        count = texts.count()
+        spread = spread_over_cores(texts, count // _TEXTS_PER_TASK, "_text_key")
+        vectors = materialize(spread.select("_text_key", "occurrences", embed("text").alias("embedding")))
+        return cls(column, encoder, vectors, count)
+
+    def with_embedding(self, rows: DataFrame) -> DataFrame:
+        """Add the ``encoder``'s name and the ``embedding`` to rows of the embedded table."""
+        return self._join(rows, self.vectors.drop("occurrences"), bytes_per_text=4 * self.encoder.width)
+
+    def with_components(self, rows: DataFrame, components: int = COMPONENTS) -> DataFrame:
+        """Add ``has_comment``, the ``encoder``'s name and validated SVD components to rows of the embedded table.
+
+        The SVD is that of the matrix with one vector per row of that table: texts weigh as often as they occur.
+        """
+        svd = TruncatedSvd.fit(self.vectors, "embedding", self.encoder.width, components, weight="occurrences")
+        reduced = self.vectors.select("_text_key", svd.project("embedding").alias("reduced"))
+        flagged = rows.selectExpr("*", f"int({self.column} IS NOT NULL) AS has_comment")
+        return self._join(flagged, spread_components(reduced, "reduced", components), bytes_per_text=8 * components)
+
+    def _join(self, rows: DataFrame, per_text: DataFrame, bytes_per_text: int) -> DataFrame:
+        """Spark takes an array of any length for one element, so its own size check would broadcast gigabytes."""
+        is_small = self.count * (_KEY_BYTES + bytes_per_text) <= MAX_BROADCAST_BYTES
+        keyed = _with_text_key(rows, self.column).withColumn("encoder", F.lit(self.encoder.name))
+        return keyed.join(per_text.hint("broadcast" if is_small else "merge"), "_text_key", "left").drop("_text_key")

@@ -115,7 +115,8 @@ def test_nulls_take_the_medians_of_the_train_rows(spark, folder, matrix, tmp_pat
 
 def test_train_profiles_count_the_train_rows_only(spark, folder, matrix):
     nulls = preparation.train_null_profile(spark, folder).select("column_name", "null_count")
-    assert_same_rows(nulls, ((name, train_values(matrix, name).count(None)) for name in FINAL_NUMERIC + FINAL_INDICATORS))
+    features = FINAL_NUMERIC + FINAL_INDICATORS
+    assert_same_rows(nulls, ((name, train_values(matrix, name).count(None)) for name in features))
     levels = preparation.train_level_counts(spark, folder).select("column_name", "distinct_count")
     assert_same_rows(levels, ((name, len(set(train_values(matrix, name)) - {None})) for name in FINAL_INDICATORS))
 

@@ -6,7 +6,7 @@ import pytest
 
 from latecast.operators.joins import Lookup, delivered_orders, master_items
 from latecast.operators.narrowing import narrowed_to
-from latecast.queries import profiles, reports, tables
+from latecast.queries import evaluation, profiles, reports, tables
 from latecast.sources import scratch
 from latecast.sources.schemas import DATASETS
 from latecast.sources.shop import Shop
@@ -81,6 +81,16 @@ def test_narrowing_changes_no_joined_row(spark, awkward, table):
     assert_same_rows(narrowed, master_items(shop.replacing(**{table: batch}), Lookup.ALL))
 
 
+@pytest.mark.parametrize("query", [tables.seller_history_point_in_time, evaluation.roc_curve])
+def test_sliced_groups_come_out_the_same_after_all_shuffle_output_is_lost(spark, awkward, query):
+    with settings(spark, AS_IF_LARGE):
+        result = query(spark, awkward)
+        before = result.collect()
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(result, before)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
     assert shared in scratch.scratch_table(spark.range(1), "test").inputFiles()[0]

@@ -13,6 +13,7 @@ from latecast.plans.scoring import Forecaster
 from latecast.queries import reports_sql, streams, streams_sql
 from latecast.sources.keyed_table import KeyedTable
 from latecast.sources.shop import Shop
+from latecast.streaming.reviews import track_last_reviews
 from latecast.streaming.runner import CATCH_UP, read_stream, start
 from tests.plain_csv import read_files
 from tests.support import assert_matches_sql, assert_same_rows, read_rows, write_tables
@@ -29,8 +30,11 @@ class Inbox:
     def receive(self, part: int) -> None:
         for name, table in self._tables.items():
             rows = np.random.default_rng(0).permutation(len(table))[part::3]
-            Path(self.folder, f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(table.take(rows), f"{self.folder}/{name}.parquet/part-{part}.parquet")
+            # A file must appear all at once, so it is written under a name that Spark ignores.
+            unfinished = Path(self.folder, f"{name}.parquet", "_unfinished")
+            unfinished.parent.mkdir(exist_ok=True)
+            pq.write_table(table.take(rows), unfinished)
+            unfinished.rename(unfinished.with_name(f"part-{part}.parquet"))
 
 
 def stop_after_each_batch(monkeypatch: pytest.MonkeyPatch) -> None:
@@ -73,6 +77,22 @@ def test_stored_totals_survive_batching_and_a_replay(spark, awkward, tmp_path, q
     assert_matches_sql(run_in_parts_with_a_stop(spark, query, Inbox(awkward, tmp_path, streamed)), awkward, statement)
 
 
+def test_a_job_that_stays_up_keeps_its_table_current(spark, awkward, tmp_path):
+    inbox = Inbox(awkward, tmp_path, ["order_reviews"])
+    inbox.receive(0)
+    reviews = read_stream(spark, inbox.folder, "order_reviews", files_per_batch=1)
+    job = track_last_reviews(reviews, inbox.output, {"processingTime": "100 milliseconds"})
+    try:
+        job.query.processAllAvailable()
+        assert not job.result().isEmpty()
+        inbox.receive(1)
+        inbox.receive(2)
+        job.query.processAllAvailable()
+        assert_matches_sql(job.result(), awkward, streams_sql.LAST_REVIEWS_WITH_COUNTS)
+    finally:
+        job.query.stop()
+
+
 def test_a_stop_between_the_two_writes_of_a_batch_loses_nothing(spark, awkward, tmp_path):
     def stop_before_the_totals(monkeypatch):
         def fail(*arguments):

@@ -5,10 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from latecast.queries import tables_sql, text
-from latecast.text.embedding import with_embedding
+from latecast.text import embedding
 from latecast.text.encoders import HashedWordsEncoder, OnnxEncoder, embed_texts
 from latecast.text.svd import spread_components
-from tests.support import AS_IF_LARGE, frame, read_rows, run_sql, settings
+from tests.support import final_plan, frame, read_rows, run_sql
 from tests.tiny_encoder import VOCABULARY, WORD_VECTORS, write_tiny_encoder
 
 
@@ -34,10 +34,13 @@ def test_incomplete_components_fail_the_job(spark, components):
         spread_components(spark.range(1).selectExpr(f"{components} AS reduced"), "reduced", 2).collect()
 
 
-def test_every_review_gets_the_vector_of_its_comment(spark, awkward):
+@pytest.mark.parametrize("limit, join", [(10**9, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
+def test_every_review_gets_the_vector_of_its_comment(spark, awkward, monkeypatch, limit, join):
     comments = {row["src_seq"]: row["review_comment_message"] or "" for row in read_rows(awkward, "order_reviews")}
-    with settings(spark, AS_IF_LARGE):
-        rows = text.comment_embeddings(spark, awkward).collect()
+    monkeypatch.setattr(embedding, "MAX_BROADCAST_BYTES", limit)
+    reviews = text.comment_embeddings(spark, awkward)
+    assert join in final_plan(reviews)
+    rows = reviews.collect()
     assert sorted(row.src_seq for row in rows) == sorted(comments)
     expected = embed_texts(HashedWordsEncoder(), [comments[row.src_seq] for row in rows], batch_size=1)
     assert expected.shape[1] == 768
@@ -82,7 +85,8 @@ def test_an_onnx_model_gives_its_first_token_vector_on_the_executors(spark, tmp_
     }
     encoder = OnnxEncoder(*write_tiny_encoder(tmp_path), width=3, max_tokens=5)
     np.testing.assert_allclose(embed_texts(encoder, [words or "" for words in expected]), list(expected.values()))
-    for row in with_embedding(frame(spark, "words string", zip(expected)), "words", encoder).collect():
+    rows = frame(spark, "words string", zip(expected))
+    for row in embedding.EmbeddedTexts.of(rows, "words", encoder).with_embedding(rows).collect():
         np.testing.assert_allclose(row.embedding, expected[row.words])
 
 
