@@ -66,6 +66,7 @@ def compare_final(spark: SparkSession, processed: str, trees: int | None = None)
 
 def train(spark: SparkSession, processed: str, model: str, trees: int | None = None) -> None:
     """Fit the final model with its tuned settings and store it."""
+    Forecaster.require_vacant(spark, model)
     Forecaster.fit(Processed.read(spark, processed), FINAL_BOOSTING.at_most(trees)).save(spark, model)
 
 
@@ -73,6 +74,7 @@ def tune(
     spark: SparkSession, processed: str, model: str, trees: int | None = None, trials: int = tuning.HOLDOUT_TRIALS
 ) -> DataFrame:
     """Search settings for the final model and store the winner."""
+    Forecaster.require_vacant(spark, model)
     stored = Processed.read(spark, processed)
     search = tune_final_model(stored.rows, trees, trials)
     Forecaster.around(search.winner, stored).save(spark, model)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import uuid
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -82,14 +83,16 @@ class BoostedTrees:
         return cls(training.space, settings, learner.fit(training.weighted(settings.weighting)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model in a folder. The encoding goes last, so an unfinished first copy cannot be loaded."""
-        self.ensemble.write().session(spark).overwrite().save(f"{folder}/trees")
-        write_json(spark, f"{folder}/model.json", {"settings": asdict(self.settings), "space": asdict(self.space)})
+        """Store the trees under a new name, and only then the description that points to them."""
+        trees = f"trees-{uuid.uuid4().hex}"
+        self.ensemble.write().session(spark).save(f"{folder}/{trees}")
+        description = {"trees": trees, "settings": asdict(self.settings), "space": asdict(self.space)}
+        write_json(spark, f"{folder}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
         stored = read_json(spark, f"{folder}/model.json")
-        ensemble = GBTClassificationModel.read().session(spark).load(f"{folder}/trees")
+        ensemble = GBTClassificationModel.read().session(spark).load(f"{folder}/{stored['trees']}")
         return cls(FeatureSpace.from_dict(stored["space"]), Boosting(**stored["settings"]), ensemble)
 
     @property

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from latecast.functions.literals import no_rows
-from latecast.sources.folders import exists
+from latecast.sources.folders import child_names, exists
 from latecast.sources.schemas import ddl
 
 # RFC 4180 quoting, untrimmed text and full timestamps, so that an export reads back unchanged.
@@ -29,8 +29,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Spark's overwrite empties the path, so it must hold nothing but an earlier or unfinished write."""
+    if is_complete(spark, path):
+        return
+    written_by_spark = ("part-", "_", ".part-", "._SUCCESS", ".spark-staging-", *(f"{name}=" for name in partition_by))
+    foreign = [name for name in child_names(spark, path) if not name.startswith(written_by_spark)]
+    if foreign:
+        raise FileExistsError(f"Not replacing {path}: it holds {foreign[0]}, which is no part of a stored table")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
+    _require_replaceable(rows.sparkSession, path, partition_by)
     rows.write.options(**_REPLACE_AND_MARK).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
@@ -52,6 +63,7 @@ def read_parts(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
 
 def write_export(rows: DataFrame, path: str) -> DataFrame:
     """Replace the CSV export at ``path`` and return it as stored. Null is an empty field, empty text ``""``."""
+    _require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**_CSV_DIALECT, **_REPLACE_AND_MARK).csv(path)
     return read_export(rows.sparkSession, path, rows.schema)
 

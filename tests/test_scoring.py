@@ -12,7 +12,7 @@ from latecast.plans.processing import Processed
 from latecast.plans.scoring import Forecaster
 from latecast.queries import modelling, stages, tables_sql
 from latecast.sources.shop import Shop
-from latecast.sources.tables import read_table, write_export
+from latecast.sources.tables import read_table, write_export, write_table
 from tests.awkward_shop import TEXTS
 from tests.support import (
     AS_IF_LARGE,
@@ -38,6 +38,15 @@ def test_any_value_survives_the_export(spark, tmp_path):
     assert_same_rows(write_export(table, str(tmp_path / "export")), rows)
 
 
+@pytest.mark.parametrize("write", [write_table, write_export])
+def test_an_output_path_that_holds_anything_else_is_left_alone(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_the_export_has_every_processed_row_unchanged(spark, awkward):
     exported = modelling.score_and_export(spark, awkward, trees=2)
     assert_matches_sql(exported.drop("delay_probability"), awkward, tables_sql.PROCESSED_FEATURES)
