@@ -49,11 +49,11 @@ class Staging:
         Rejected records go first, so that a complete table vouches for its quarantine too.
         """
         headers = Observation()
-        gaps = F.collect_set(F.concat("dataset", F.lit(": "), F.nullif(csv_records.missing_columns(), F.lit(""))))
+        missing = F.when(F.col("first_record_no") == 1, F.nullif(csv_records.missing_columns(), F.lit("")))
+        gaps = F.collect_set(F.concat("dataset", F.lit(": "), missing))
         wanted = blocks.where(F.col("dataset").isin(*datasets)).observe(headers, gaps.alias("gaps"))
 
-        # Sorted by dataset, most of the cache can be skipped by each writer.
-        with cached(csv_records.parse_blocks(wanted.sortWithinPartitions("dataset"))) as parsed:
+        with cached(csv_records.parse_blocks(wanted)) as parsed:
             quarantine = csv_records.rejected_records(parsed).write.option("partitionOverwriteMode", "dynamic")
             quarantine.parquet(f"{quarantine_path(self.folder)}/{part}", mode="overwrite", partitionBy="dataset")
 

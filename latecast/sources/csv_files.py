@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.operators.running import running_totals
-from latecast.sources.csv_records import BLOCK_RECORDS, fields_of, is_strictly_quoted, split_into_blocks
+from latecast.sources.csv_records import split_into_blocks
+from latecast.sources.csv_splits import blocks_of_lines
 from latecast.sources.folders import exists
 from latecast.sources.schemas import DATASETS
 from latecast.sources.scratch import scratch_table
@@ -19,8 +20,6 @@ from latecast.sources.shop import Shop, table_path
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-_LINE_ORDER = ("split_start", "line_id")
-_LINE_COLUMNS = ("file_id", "dataset", *_LINE_ORDER, "line")
 
 
 def read_delivery(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -28,91 +27,36 @@ def read_delivery(spark: SparkSession, folder: str, whole_file_bytes: int = WHOL
     if exists(spark, table_path(folder, "source_files")):
         return blocks_of_table(Shop.from_folder(spark, folder)["source_files"])
 
-    files = _with_origin(spark.read.format("binaryFile").options(**_CSV_FILES).load(folder))
-    listing = scratch_table(files.selectExpr("path", "file_bytes", "0 AS delivery", "1 AS n"), "listing")
-    file_count, largest = listing.selectExpr("count(*)", "max(file_bytes)").first()
+    path = F.col("_metadata.file_path")
+    found = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
+    files = found.withColumns({"path": path, "dataset": _dataset_of(path)}).where("dataset IS NOT NULL")
+    listing = scratch_table(files.selectExpr("path", "dataset", "length", "0 AS delivery", "1 AS n"), "listing")
+    file_count, largest = listing.selectExpr("count(*)", "max(length)").first()
     if not file_count:
         raise FileNotFoundError(f"{folder} holds no CSV file that is named after one of {list(DATASETS)}")
     numbered = running_totals(listing, ["delivery"], ["path"], ["n"], file_count)
-    file_ids = scratch_table(numbered.selectExpr("path", "n_before + 1 AS file_id"), "file-ids")
+    catalog = scratch_table(numbered.selectExpr("path", "dataset", "n_before + 1 AS file_id"), "catalog")
 
-    small = files.where(f"file_bytes <= {whole_file_bytes}").join(file_ids, "path")
+    small = files.where(f"length <= {whole_file_bytes}").join(catalog, ["path", "dataset"])
     blocks = split_into_blocks(small.selectExpr("file_id", "dataset", "make_valid_utf8(string(content)) AS content"))
     if largest <= whole_file_bytes:
         return blocks
-    lines = (
-        _with_origin(spark.read.options(**_CSV_FILES).text(folder, lineSep="\n"))
-        .where(f"file_bytes > {whole_file_bytes}")
-        .selectExpr("*", "monotonically_increasing_id() AS line_id", "make_valid_utf8(value) AS line")
-    )
-    return blocks.unionByName(_blocks_from_lines(lines.join(file_ids, "path")))
+    lines = spark.read.options(**_CSV_FILES).text(folder, lineSep="\n")
+    return blocks.unionByName(blocks_of_lines(lines.where(f"_metadata.file_size > {whole_file_bytes}"), catalog))
 
 
 def blocks_of_table(files: DataFrame) -> DataFrame:
-    """The blocks of a scanned table of files. They are shuffled only if the scan would leave cores idle."""
-    blocks = split_into_blocks(files)
-    if files.rdd.getNumPartitions() > files.sparkSession.sparkContext.defaultParallelism:
-        return blocks
-    return blocks.repartition("file_id", "first_record_no")
-
+    """The blocks of a scanned table of files. They are shuffled only if the scan would leave cores idle.
 
-def _with_origin(scanned: DataFrame) -> DataFrame:
-    """Add where each row was read, and skip the files of unknown datasets without opening them."""
-    origin = {
-        "path": F.col("_metadata.file_path"),
-        "dataset": _dataset_of(F.col("_metadata.file_path")),
-        "file_bytes": F.col("_metadata.file_size"),
-        "split_start": F.col("_metadata.file_block_start"),
-    }
-    return scanned.withColumns(origin).where("dataset IS NOT NULL")
+    Each task keeps the blocks of a dataset together, so that a reader of one can skip the rest of a cache.
+    """
+    blocks = split_into_blocks(files)
+    if files.rdd.getNumPartitions() <= files.sparkSession.sparkContext.defaultParallelism:
+        blocks = blocks.repartition("file_id", "first_record_no")
+    return blocks.sortWithinPartitions("dataset")
 
 
 def _dataset_of(path: Column) -> Column:
     names = "|".join([*DATASETS, "orders"])
     last_mention = F.regexp_extract(F.lower(F.substring_index(path, "/", -2)), rf".*(?<![a-z])({names})(?![a-z])", 1)
     return F.when(last_mention == "orders", "shop_orders").when(last_mention != "", last_mention)
-
-
-def _mark_record_starts(lines: DataFrame) -> DataFrame:
-    """Say of each line whether it ``starts`` a record, and drop the empty ones between records.
-
-    A line starts a record if an even number of quote marks precedes it in its file, which is a running total.
-    One stray quote mark would glue the rest of a file together, so in such a file every line starts a record.
-    """
-    quotes = """length(line) - length(replace(line, '"')) AS quotes"""
-    counted = scratch_table(lines.selectExpr(*_LINE_COLUMNS, quotes), "lines")
-    completed = """IF(continues, concat('"', line), concat(line, '"'))"""
-    traced = scratch_table(
-        running_totals(counted, ["file_id"], _LINE_ORDER, ["quotes"]).selectExpr(
-            *_LINE_COLUMNS,
-            "quotes_before % 2 = 1 AS continues",
-            f"quotes_total % 2 = 1 OR (quotes % 2 = 1 AND NOT {is_strictly_quoted(completed)}) AS stray",
-        ),
-        "traced-lines",
-    )
-    broken = scratch_table(traced.where("stray").selectExpr("file_id", "true AS broken").distinct(), "broken-files")
-    return (
-        traced.join(broken, "file_id", "left")
-        .selectExpr(*_LINE_COLUMNS, "IF(broken OR NOT continues, 1, 0) AS starts")
-        .where(r"starts = 0 OR line NOT IN ('', '\r')")
-    )
-
-
-def _blocks_from_lines(lines: DataFrame) -> DataFrame:
-    """Rejoin lines into records without reading any file from its start. Block 0 of a file is its header."""
-    text = r"array_join(sort_array(collect_list(struct(split_start, line_id, line))).line, '\n')"
-    blocks = scratch_table(
-        running_totals(_mark_record_starts(lines), ["file_id"], _LINE_ORDER, ["starts"])
-        .selectExpr("*", "starts_before + starts - 1 AS record_no", f"ceil(record_no / {BLOCK_RECORDS}) AS block")
-        .repartition("file_id", "block")
-        .groupBy("file_id", "dataset", "block", "record_no")
-        .agg(F.expr(rf"regexp_replace({text}, r'\r\z', '') AS text"))
-        .groupBy("file_id", "dataset", "block")
-        .agg(
-            F.expr("min(record_no) AS first_record_no"),
-            F.expr("sort_array(collect_list(struct(record_no, text))).text AS records"),
-        ),
-        "blocks",
-    )
-    headers = blocks.where("block = 0").selectExpr("file_id", f"{fields_of('records[0]')} AS header")
-    return blocks.where("block > 0").join(scratch_table(headers, "headers"), "file_id").drop("block")

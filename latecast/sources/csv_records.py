@@ -5,10 +5,10 @@ value was at fault. These files differ in their headers and need all of that, so
 built-in string and array functions. Everything stays in the JVM.
 
 A *file* is a row of ``file_id``, ``dataset`` and ``content``. A *block* is a run of a file's ``records`` from
-``first_record_no`` on, with the file's ``header``. Blocks are the unit of parallel work.
+``first_record_no`` on, beside the columns of ``with_header``. Blocks are the unit of parallel work.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,17 +40,22 @@ _SPELLING = {
 }
 
 
-def _per_dataset(part: Callable[[dict[str, str]], Iterable[str]]) -> str:
-    """SQL for the array that ``part`` makes of the declared columns of a row's dataset."""
-    cases = (f"WHEN {sql_text(name)} THEN array({sql_texts(part(columns))})" for name, columns in DATASETS.items())
+def _per_dataset(entry: Callable[[str, str], str]) -> str:
+    """SQL for an array with an ``entry`` for the name and type of each declared column of a row's dataset."""
+    cases = (
+        f"WHEN {sql_text(dataset)} THEN array({', '.join(entry(name, kind) for name, kind in columns.items())})"
+        for dataset, columns in DATASETS.items()
+    )
     return f"CASE dataset {' '.join(cases)} END"
 
 
-_DECLARED_NAMES = _per_dataset(dict.keys)
-_DECLARED_TYPES = _per_dataset(dict.values)
+_DECLARED_NAMES = _per_dataset(lambda name, kind: sql_text(name))
+
+# A column's check is the position of its type in _SPELLING. Text needs none.
+_DECLARED_CHECKS = _per_dataset(lambda name, kind: str(list(_SPELLING).index(kind)) if kind in _SPELLING else "NULL")
 
 
-def fields_of(record: str) -> str:
+def _fields_of(record: str) -> str:
     """SQL for the unquoted fields of a record. Most records hold no quote mark and need no pattern."""
     unquoted = """IF(raw LIKE '"%"', replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     return f"""IF(
@@ -66,6 +71,15 @@ def is_strictly_quoted(record: str) -> str:
     return rf"{record} RLIKE r'\A{field}(?:,{field})*+\r?\z'"
 
 
+def with_header(files: DataFrame, first_record: str) -> DataFrame:
+    """Add a file's ``header``, the ``positions`` of the declared columns in it and the ``checks`` of its columns."""
+    return files.selectExpr("*", f"coalesce({_fields_of(first_record)}, array()) AS header").selectExpr(
+        "*",
+        f"transform({_DECLARED_NAMES}, name -> int(array_position(header, name)) - 1) AS positions",
+        f"transform(header, name -> map_from_arrays({_DECLARED_NAMES}, {_DECLARED_CHECKS})[name]) AS checks",
+    )
+
+
 def split_into_blocks(files: DataFrame) -> DataFrame:
     """Cut the files of known datasets into blocks. A file without records gives one empty block."""
     content = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
@@ -73,12 +87,9 @@ def split_into_blocks(files: DataFrame) -> DataFrame:
         sequence(1, greatest(size(lines) - 1, 1), {BLOCK_RECORDS}),
         at -> struct(bigint(at) AS first_record_no, slice(lines, at + 1, {BLOCK_RECORDS}) AS records)
     )"""
-    return (
-        files.where(f"dataset IN ({sql_texts(DATASETS)})")
-        .selectExpr("file_id", "dataset", f"regexp_extract_all({content}, r'{_RECORD}', 0) AS lines")
-        .selectExpr("*", f"coalesce({fields_of('get(lines, 0)')}, array()) AS header")
-        .selectExpr("file_id", "dataset", "header", f"inline({blocks})")
-    )
+    known = files.where(f"dataset IN ({sql_texts(DATASETS)})")
+    lines = known.selectExpr("file_id", "dataset", f"regexp_extract_all({content}, r'{_RECORD}', 0) AS lines")
+    return with_header(lines, "get(lines, 0)").selectExpr("* EXCEPT (lines)", f"inline({blocks})")
 
 
 def missing_columns() -> Column:
@@ -97,14 +108,17 @@ def check_headers(blocks: DataFrame) -> DataFrame:
 
 
 def _fits_its_type() -> str:
-    """SQL for whether ``value`` can be read as the type named by ``kind``; null for text and undeclared columns."""
-
-    def case(kind: str) -> str:
+    """SQL for whether the field ``value`` passes the ``check`` of its column."""
+    cases = []
+    for check, (kind, spelling) in enumerate(_SPELLING.items()):
         typed = f"try_cast(value AS {kind})"
         in_range = f"abs({typed}) < double('inf')" if kind == "double" else f"{typed} IS NOT NULL"
-        return rf"WHEN kind = '{kind}' THEN value RLIKE r'\A{_SPELLING[kind]}\z' AND {in_range}"
+        cases.append(rf"WHEN {check} THEN value RLIKE r'\A{spelling}\z' AND {in_range}")
+    return f"check IS NULL OR CASE check {' '.join(cases)} END OR {_means_null('value')}"
 
-    return f"CASE WHEN value IS NULL THEN true {' '.join(map(case, _SPELLING))} END"
+
+def _means_null(field: str) -> str:
+    return f"{field} IN ({sql_texts(NULL_SPELLINGS)})"
 
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
@@ -113,17 +127,10 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
     'field_count' means more or fewer fields than the header has. 'bad_value' means a value that does not fit
     its declared type, and ``column_name`` is then the leftmost such column.
     """
-    layouts = blocks.selectExpr(
-        "*",
-        f"transform({_DECLARED_NAMES}, name -> int(array_position(header, name)) - 1) AS positions",
-        f"transform(header, name -> get({_DECLARED_TYPES}, int(array_position({_DECLARED_NAMES}, name)) - 1)) AS kinds",
-    )
     # Splitting inside the generator keeps a later filter from repeating it for every use of the fields.
-    fields = f"transform({fields_of('text')}, field -> IF(field IN ({sql_texts(NULL_SPELLINGS)}), NULL, field))"
-    records = layouts.selectExpr(
-        "*", f"inline(transform(records, (text, at) -> struct(text, at, {fields} AS fields))) AS (text, at, fields)"
-    )
-    fits = f"zip_with(fields, kinds, (value, kind) -> {_fits_its_type()})"
+    split = f"transform(records, (text, at) -> struct(text, at, {_fields_of('text')}))"
+    records = blocks.selectExpr("*", f"inline({split}) AS (text, at, fields)")
+    fits = f"zip_with(fields, checks, (value, check) -> {_fits_its_type()})"
     reason = "CASE WHEN size(fields) != size(header) THEN 'field_count' WHEN unfit IS NOT NULL THEN 'bad_value' END"
     return records.selectExpr("*", f"get(header, int(array_position({fits}, false)) - 1) AS unfit").selectExpr(
         "file_id",
@@ -138,10 +145,10 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 
 def accepted_records(parsed: DataFrame, dataset: str) -> DataFrame:
     """The sound records of one dataset in its declared columns. Those that a file lacks are null."""
-    columns = (
-        f"try_cast(get(declared_fields, {at}) AS {kind}) AS {name}"
-        for at, (name, kind) in enumerate(DATASETS[dataset].items())
-    )
+    columns = []
+    for at, (name, kind) in enumerate(DATASETS[dataset].items()):
+        field = f"get(declared_fields, {at})"
+        columns.append(f"IF({_means_null(field)}, NULL, try_cast({field} AS {kind})) AS {name}")
     return parsed.where(f"dataset = {sql_text(dataset)} AND reason IS NULL").selectExpr(*RECORD_KEY, *columns)
 
 

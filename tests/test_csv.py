@@ -1,5 +1,7 @@
 """Reading CSV files: quoting, null spellings, types, headers, and files of any size."""
 
+import random
+
 import pytest
 
 from latecast.queries import ingestion
@@ -111,10 +113,24 @@ def test_a_folder_of_csv_files_reads_the_same_whole_or_in_splits(spark, tmp_path
     folder.mkdir()
     for file in ODD_FILES:
         (folder / f"{file['file_id']:02d}_{file['dataset']}.csv").write_bytes(file["content"].encode())
-    with settings(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "30000"}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with settings(spark, AS_IF_LARGE | small_pieces | {"spark.sql.files.openCostInBytes": "0"}):
         assert_read_like_plain_python(read_delivery(spark, str(folder), whole_file_bytes), ODD_FILES)
 
 
+def test_splits_may_begin_anywhere_in_a_record(spark, tmp_path):
+    draw, files = random.Random(11), []
+    for file_id, line_end in enumerate(["\n", "\r\n", "\n\n"], start=1):
+        comments = ("".join(draw.choices(['""', "\n", "\r\n", ",", "é"], k=draw.randrange(90))) for _ in range(40))
+        records = [f'o{number},1,"{comment}",' for number, comment in enumerate(comments)]
+        files.append({"file_id": file_id, "dataset": "order_reviews", "content": line_end.join([REVIEWS, *records])})
+        (tmp_path / f"order_reviews_{file_id}.csv").write_bytes(files[-1]["content"].encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+        blocks = read_delivery(spark, str(tmp_path), whole_file_bytes=0)
+    assert_read_like_plain_python(blocks, files)
+    assert_read_like_plain_python(read_delivery(spark, str(tmp_path)), files)
+
+
 @pytest.mark.parametrize("strays", [['"never closed'], ['5" disk', '3" disk']])
 def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(spark, tmp_path, strays):
     # Made up for the test: the stray lines are deliberately malformed.
