@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import random
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from statistics import fmean
 
@@ -45,8 +45,15 @@ class SearchSpace:
     row_fraction: tuple[float, float] = (0.5, 1.0)
     feature_fraction: tuple[float, float] = (0.5, 1.0)
 
-    def draw(self, trials: int, max_trees: int | None = None, seed: int = DEFAULT_SEED) -> list[Boosting]:
-        """Settings for each trial. ``max_trees`` shortens them all for a quick search."""
+    def at_most(self, trees: int | None) -> SearchSpace:
+        """The same space for a quick search. The range of trees shrinks in proportion, so it is still searched."""
+        fewest, most = self.trees
+        if trees is None or trees >= most:
+            return self
+        return replace(self, trees=(max(fewest * trees // most, 1), trees))
+
+    def draw(self, trials: int, seed: int = DEFAULT_SEED) -> list[Boosting]:
+        """The settings of each trial."""
         generator = random.Random(seed)
 
         def spread(name: str, low: float, high: float) -> list[float]:
@@ -58,7 +65,7 @@ class SearchSpace:
             return [low + share * (high - low) for share in shares]
 
         values = {name: spread(name, *bounds) for name, bounds in vars(self).items()}
-        return [Boosting(**dict(zip(values, drawn)), seed=seed).at_most(max_trees) for drawn in zip(*values.values())]
+        return [Boosting(**dict(zip(values, drawn)), seed=seed) for drawn in zip(*values.values())]
 
 
 WIDE_SPACE = SearchSpace(learning_rate=(0.001, 0.3), leaves=(20, 300))

@@ -73,7 +73,7 @@ def row_counts(shop: Shop) -> DataFrame:
     """
 
     def matches(rows: DataFrame, key: str, name: str, above: int = 0) -> DataFrame:
-        return as_lookup(rows.groupBy(key).agg(F.expr(f"count(*) AS {name}")).where(f"{name} > {above}"))
+        return as_lookup(rows.groupBy(key).agg(F.expr(f"count(*) AS {name}")).where(f"{name} > {above}"), key)
 
     orders = shop["shop_orders"].join(matches(shop["customers"], "customer_id", "customers"), "customer_id", "left")
     items = (

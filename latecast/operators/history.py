@@ -59,12 +59,13 @@ def point_in_time_rates(master: DataFrame, prior: float = DEFAULT_PRIOR) -> Data
     record = _totals_at_purchase(_timeline(items.drop(DELIVERED, "is_late"), arrivals))
 
     # An order recorded as delivered before its own purchase has just counted itself.
+    pair = ["order_id", "seller_id"]
     own = (
         items.where(f"{DELIVERED} < {PURCHASED}")
-        .groupBy("order_id", "seller_id")
+        .groupBy(*pair)
         .agg(F.expr("count(*) AS own_items"), F.expr("sum(is_late) AS own_late"))
     )
-    others = record.join(as_lookup(own), ["order_id", "seller_id"], "left").selectExpr(
+    others = record.join(as_lookup(own, *pair), pair, "left").selectExpr(
         *ITEM_KEY,
         "seller_id",
         "items_before - coalesce(own_items, 0) AS known_items",
@@ -107,7 +108,7 @@ class SellerHistory:
         items = materialize(items)
         earliest = items.selectExpr(f"string(min({PURCHASED}))").first()[0]
         recent = self.outcomes.where(F.col("moment") >= F.lit(earliest).cast("timestamp_ntz"))
-        with_totals = items.join(as_lookup(self.totals), "seller_id", "left")
+        with_totals = items.join(as_lookup(self.totals, "seller_id"), "seller_id", "left")
         record = _totals_at_purchase(materialize(_timeline(with_totals, recent))).selectExpr(
             *items.columns,
             "IF(moment IS NULL, 0, all_items - coalesce(items_total, 0) + items_before) AS known_items",

@@ -42,8 +42,8 @@ def with_stored_centroids(shop: Shop) -> Shop:
 
 
 def _places(points: DataFrame) -> DataFrame:
-    centroids = lookups.zip_centroids(points)
-    return lookups.as_lookup(with_unit_vector(centroids, "geolocation_lat", "geolocation_lng", "geolocation"))
+    centroids = lookups.as_lookup(lookups.zip_centroids(points), "geolocation_zip_code_prefix")
+    return with_unit_vector(centroids, "geolocation_lat", "geolocation_lng", "geolocation")
 
 
 def _with_place(parties: DataFrame, role: str, places: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ HEAVY_ABOVE_G = 10_000
 BULKY_ABOVE_CM3 = 50_000
 
 
-def as_lookup(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join with rows whose keys may be skewed.
+def as_lookup(aggregate: DataFrame, *key: str) -> DataFrame:
+    """Prepare an aggregate by ``key`` for a join with rows in which that key may be hot.
 
-    Left alone, Spark finishes the aggregate inside the join's own stage. It then neither learns how small
-    the result is nor may split a hot key. Behind a shuffle of its own the result is measured first:
-    adaptive execution broadcasts it if it is small and otherwise splits the skewed partitions.
+    Left alone, Spark finishes the aggregate inside the join's own stage, where it neither learns how small the
+    result is nor may split a hot key. Behind a shuffle that the join cannot reuse, the result is measured
+    first: adaptive execution broadcasts it if it is small and otherwise splits the skewed partitions.
     """
-    return aggregate.hint("rebalance")
+    return aggregate.repartition(F.xxhash64(*key))
 
 
 def dominant_payment(payments: DataFrame) -> DataFrame:

@@ -20,8 +20,9 @@ from latecast.functions.literals import sql_name
 MIN_SLICE_ROWS_SETTING = "spark.latecast.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 25_000
 
-# Slicing has a fixed cost, so a group with the rows of fewer smallest slices than this is left whole.
+# Slicing has a fixed cost, so a group is left whole unless it would fill this many slices of the smallest size.
 _MIN_SLICES = 8
+
 _MAX_SLICES = 20_000
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 25

@@ -22,10 +22,11 @@ def compare_exploratory_models(
     """On the stored consolidated table: the random baseline against plain, tuned and cost-weighted boosting."""
     examples = exploratory_examples(consolidated)
     training = examples.training_set()
+    candidates = tuning.WIDE_SPACE.at_most(max_trees).draw(trials)
     fits = {
         "dummy": lambda: RandomBaseline.fit(examples.split.train_sizes),
         "boosted": lambda: BoostedTrees.fit(training, boosting.EXPLORATORY_BOOSTING.at_most(max_trees)),
-        "tuned": lambda: tuning.search_cross_validated(training, tuning.WIDE_SPACE.draw(trials, max_trees)).winner,
+        "tuned": lambda: tuning.search_cross_validated(training, candidates).winner,
         "cost_weighted": lambda: BoostedTrees.fit(training, boosting.COST_WEIGHTED_BOOSTING.at_most(max_trees)),
     }
     return assess(examples.test, run_named(consolidated.sparkSession, fits), {"cost_weighted": STRICT_THRESHOLD})
@@ -61,6 +62,6 @@ def tune_final_model(
     """
     examples = final_examples(processed)
     training = examples.training_set()
-    candidates = tuning.NARROW_SPACE.draw(trials, max_trees)
+    candidates = tuning.NARROW_SPACE.at_most(max_trees).draw(trials)
     search = tuning.search_holdout(training.without_fold(VALIDATION_FOLD), examples.validation, candidates)
     return replace(search, winner=BoostedTrees.fit(training, search.winner.settings))

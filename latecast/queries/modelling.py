@@ -85,7 +85,7 @@ def tune_cross_validated(
 ) -> DataFrame:
     """Boosting settings compared by five-fold ROC area. Only the refitted winner meets the test rows."""
     examples = exploratory_examples(stages.stored_consolidated(spark, folder))
-    search = tuning.search_cross_validated(examples.training_set(), tuning.WIDE_SPACE.draw(trials, trees))
+    search = tuning.search_cross_validated(examples.training_set(), tuning.WIDE_SPACE.at_most(trees).draw(trials))
     test_auc = assess(examples.test, {"tuned": search.winner}).agg(F.max("auc")).scalar()
     table = search.table(spark).withColumn("test_auc", F.when(F.col("is_best"), test_auc))
     return table.selectExpr("* EXCEPT (is_best)", "is_best")
@@ -100,7 +100,8 @@ def tune_holdout(
 ) -> DataFrame:
     """Boosting settings for the final features, compared on the held-out rows. The winning model is stored."""
     examples = stages.stored_final_examples(spark, folder)
-    search = tuning.search_holdout(examples.training_set(), examples.test, tuning.NARROW_SPACE.draw(trials, trees))
+    candidates = tuning.NARROW_SPACE.at_most(trees).draw(trials)
+    search = tuning.search_holdout(examples.training_set(), examples.test, candidates)
     search.winner.save(spark, f"{stages.work_folder(spark, output)}/model")
     return search.table(spark).selectExpr(
         "* EXCEPT (fold_aucs, mean_auc, is_best)",

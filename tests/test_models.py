@@ -21,6 +21,11 @@ def examples(processed) -> Examples:
     return final_examples(processed.rows)
 
 
+@pytest.fixture(scope="module")
+def trials(spark, medium) -> list:
+    return modelling.tune_cross_validated(spark, medium).collect()
+
+
 def held_out_auc(predictions) -> float:
     held_out = [row for row in predictions if row.split == "test"]
     return pairwise_auc([row.is_late for row in held_out], [row.delay_probability for row in held_out])
@@ -133,7 +138,7 @@ def test_fitting_without_delivered_items_says_so(spark, empty):
         modelling.train_boosted_trees(spark, empty)
 
 
-def test_exploratory_candidates_beat_the_baseline(spark, medium):
+def test_exploratory_candidates_beat_the_baseline(spark, medium, trials):
     cards = {card.model_name: card for card in modelling.exploratory_training(spark, medium).collect()}
     thresholds = {name: card.threshold for name, card in cards.items()}
     assert thresholds == {"dummy": 0.5, "boosted": 0.5, "tuned": 0.5, "cost_weighted": 0.65}
@@ -141,7 +146,10 @@ def test_exploratory_candidates_beat_the_baseline(spark, medium):
     assert 0.44 < dummy.auc < 0.56 and dummy.trees is None
     for card in cards.values():
         assert_consistent(card)
-        assert card.auc > 0.75 and card.trees == modelling.QUICK_TREES
+        assert card.auc > 0.75
+    [best] = (trial for trial in trials if trial.is_best)
+    assert (cards["tuned"].trees, cards["tuned"].auc) == (best.trees, pytest.approx(best.test_auc))
+    assert cards["boosted"].trees == cards["cost_weighted"].trees == modelling.QUICK_TREES
 
 
 def test_final_candidates_beat_the_baseline(spark, medium):
@@ -172,8 +180,12 @@ def test_trials_cover_each_range_evenly_and_repeatably(space):
     assert sorted(int(25 * math.log(trial.learning_rate / low, high / low)) for trial in trials) == list(range(25))
 
 
-def test_cross_validation_refits_the_best_trial(spark, medium):
-    trials = modelling.tune_cross_validated(spark, medium).collect()
+def test_a_quick_search_still_varies_the_number_of_trees():
+    assert sorted(trial.trees for trial in tuning.WIDE_SPACE.at_most(10).draw(9)) == list(range(2, 11))
+    assert tuning.WIDE_SPACE.at_most(None) == tuning.WIDE_SPACE.at_most(5000) == tuning.WIDE_SPACE
+
+
+def test_cross_validation_refits_the_best_trial(trials):
     assert [trial.trial for trial in trials] == [0, 1, 2]
     assert all(len(set(trial.fold_aucs)) == 5 and trial.mean_auc == fmean(trial.fold_aucs) for trial in trials)
     best = max(trials, key=lambda trial: trial.mean_auc)

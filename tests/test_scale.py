@@ -47,6 +47,12 @@ def test_every_join_that_can_meet_a_hot_key_splits_it(spark, medium, tmp_path):
         assert f"Join(skew=true) [{key}#" in plan
 
 
+def test_both_ends_of_a_route_share_one_scan_of_the_points(spark, small):
+    with settings(spark, AS_IF_LARGE):
+        plan = final_plan(tables.seller_customer_distance(spark, small))
+    assert plan.count("FileScan") == 5
+
+
 def test_a_report_reads_only_its_own_columns_and_delivered_orders(spark, small):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(reports.late_by_customer_state(spark, small))
