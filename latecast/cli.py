@@ -64,18 +64,25 @@ def compare_final(spark: SparkSession, processed: str, trees: int | None = None)
     return compare_final_models(read_table(spark, processed), trees)
 
 
+def _ready_to_train(spark: SparkSession, processed: str, model: str) -> Processed:
+    """Open the processed table, and fail now on anything that would make a long fit worthless."""
+    Forecaster.require_vacant(spark, model)
+    stored = Processed.read(spark, processed)
+    if stored.rows.isEmpty():
+        raise ValueError(f"There are no delivered items to train on in {processed}")
+    return stored
+
+
 def train(spark: SparkSession, processed: str, model: str, trees: int | None = None) -> None:
     """Fit the final model with its tuned settings and store it."""
-    Forecaster.require_vacant(spark, model)
-    Forecaster.fit(Processed.read(spark, processed), FINAL_BOOSTING.at_most(trees)).save(spark, model)
+    Forecaster.fit(_ready_to_train(spark, processed, model), FINAL_BOOSTING.at_most(trees)).save(spark, model)
 
 
 def tune(
     spark: SparkSession, processed: str, model: str, trees: int | None = None, trials: int = tuning.HOLDOUT_TRIALS
 ) -> DataFrame:
     """Search settings for the final model and store the winner."""
-    Forecaster.require_vacant(spark, model)
-    stored = Processed.read(spark, processed)
+    stored = _ready_to_train(spark, processed, model)
     search = tune_final_model(stored.rows, trees, trials)
     Forecaster.around(search.winner, stored).save(spark, model)
     return search.table(spark)
@@ -142,7 +149,7 @@ _ARGUMENTS = {
     "delivery": {"help": "folder of CSV files, or one with a source_files table"},
     "staging": {"help": "folder for the typed tables and the quarantine (default: beside the output)"},
     "tables": {"help": "folder of the source tables"},
-    "changes": {"help": "folder with the new rows of shop_orders and order_reviews"},
+    "changes": {"help": "folder with new rows of shop_orders and order_reviews; earlier ones must be in tables"},
     "consolidated": {"help": "path of a consolidated table"},
     "processed": {"help": "path of a processed table"},
     "model": {"help": "folder of a stored model"},

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from latecast.functions.literals import sql_double, sql_text
 from latecast.models.classifiers import Classifier
 from latecast.operators import evaluation
+from latecast.operators.distributions import with_every_label
 from latecast.operators.evaluation import CONFUSION_COLUMNS, DEFAULT_THRESHOLD, LATE_CLASS_COLUMNS
 from latecast.sources.scratch import materialize
 
@@ -44,7 +45,8 @@ def scorecards(ranked: DataFrame, models: Models, thresholds: Thresholds | None
 
     The per-class figures of each model go to the log.
     """
-    cards = materialize(evaluation.scorecard(ranked, per_model(thresholds or {}, DEFAULT_THRESHOLD)))
+    threshold = per_model(thresholds or {}, DEFAULT_THRESHOLD)
+    cards = materialize(evaluation.scorecard(ranked, threshold))
     for line in evaluation.classification_report(cards, ["model_name", "threshold", "auc"]).collect():
         log.info(
             "%(model_name)s at %(threshold).4f, %(line)s: precision %(class_precision).3f, recall "
@@ -52,16 +54,18 @@ def scorecards(ranked: DataFrame, models: Models, thresholds: Thresholds | None
             line.asDict(),
         )
     trees = per_model({name: model.trees for name, model in models.items()}).cast("int")
-    return cards.selectExpr(
+    figures = ["row_count", *CONFUSION_COLUMNS, *LATE_CLASS_COLUMNS, "accuracy"]
+    return with_every_label(cards, "model_name", list(models), zeros=figures).select(
         "model_name",
-        "row_count AS test_rows",
-        "tp + fn AS test_late",
+        F.expr("row_count AS test_rows"),
+        F.expr("tp + fn AS test_late"),
         *CONFUSION_COLUMNS,
-        "threshold",
+        threshold.alias("threshold"),
         *LATE_CLASS_COLUMNS,
         "accuracy",
         "auc",
-    ).withColumn("trees", trees)
+        trees.alias("trees"),
+    )
 
 
 def assess(held_out: DataFrame, models: Models, thresholds: Thresholds | None = None) -> DataFrame:

@@ -18,6 +18,8 @@ from latecast.sources.schemas import ITEM_KEY
 
 
 class Classifier(Protocol):
+    """A fitted model that gives items a probability of arriving late."""
+
     @property
     def trees(self) -> int | None:
         """The number of trees; None for a model without any."""
@@ -41,6 +43,7 @@ class RandomBaseline:
 
     @classmethod
     def fit(cls, train_sizes: dict[int, int]) -> RandomBaseline:
+        """The baseline for these numbers of train rows per label."""
         return cls(train_sizes.get(1, 0) / max(sum(train_sizes.values()), 1))
 
     def score(self, rows: DataFrame) -> DataFrame:

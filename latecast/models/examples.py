@@ -12,7 +12,9 @@ import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from latecast.concurrency import run_named
 from latecast.functions.literals import sql_double
@@ -61,7 +63,10 @@ VALIDATION_FOLD = 0
 
 # Starting a task costs about as much as passing over this many rows.
 _ROWS_PER_TASK_START = 7000
-_MAX_PARTITION_ROWS = 500_000
+_PARTITION_ROWS = 500_000
+
+# Every tree level shuffles between as many mappers and reducers as there are partitions.
+_MAX_PARTITIONS = 32_768
 
 
 @dataclass(frozen=True)
@@ -72,8 +77,18 @@ class TrainingSet:
     space: FeatureSpace
     class_sizes: dict[int, int]
 
+    @classmethod
+    def uninformative(cls, spark: SparkSession, space: FeatureSpace) -> TrainingSet:
+        """One blank row per class, in no fold. MLlib cannot fit nothing, and from this it learns one half."""
+        blank = array_to_vector(F.array_repeat(F.lit(0.0), len(space.names))).alias("features")
+        classes = spark.range(2, numPartitions=1).select(blank, F.expr("int(id) AS is_late"), F.expr("-1 AS fold"))
+        return cls(materialize(classes), space, {0: 1, 1: 1})
+
     def without_fold(self, fold: int) -> TrainingSet:
         """The other folds. They have the same class shares, and so the same class weights."""
+        if max(self.class_sizes.values()) == 1:
+            # The only rows share one fold, so none might be left.
+            return self.uninformative(self.vectors.sparkSession, self.space)
         return replace(self, vectors=self.vectors.where(f"fold != {fold}"))
 
     def weighted(self, scheme: str) -> DataFrame:
@@ -101,6 +116,7 @@ class Examples:
 
     @property
     def validation(self) -> DataFrame:
+        """The train rows of ``VALIDATION_FOLD``."""
         return self.rows.where(f"fold = {VALIDATION_FOLD}")
 
     def without(self, columns: Collection[str]) -> Examples:
@@ -114,7 +130,8 @@ class Examples:
         """
         size = sum(self.split.train_sizes.values())
         if not size:
-            raise ValueError("There are no delivered items to train on")
+            log.warning("There are no delivered items to train on, so every delay probability will be one half")
+            return TrainingSet.uninformative(self.rows.sparkSession, self.space)
         laid_out = self.train.repartition(_partitions_for(size), *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
         vectors = self.space.vectorize(laid_out).select("features", "is_late", "fold")
         return TrainingSet(materialize(vectors), self.space, self.split.train_sizes)
@@ -126,7 +143,7 @@ def _partitions_for(rows: int) -> int:
     The square root balances the two costs. The cluster's size plays no part, so it does not change the model.
     """
     balanced = math.sqrt(max(rows / _ROWS_PER_TASK_START, 1))
-    return max(2 ** int(math.log2(balanced)), math.ceil(rows / _MAX_PARTITION_ROWS))
+    return min(max(2 ** int(math.log2(balanced)), math.ceil(rows / _PARTITION_ROWS)), _MAX_PARTITIONS)
 
 
 def _fit_split(labelled: DataFrame) -> StratifiedSplit:

@@ -19,6 +19,8 @@ def observed(observation: Observation) -> dict:
 
 
 class Counter(Protocol):
+    """What a job calls at each point of its plan where rows may be counted."""
+
     def __call__(self, rows: DataFrame, name: str, **conditions: str) -> DataFrame:
         """Pass ``rows`` on, counting them under ``name`` and those that meet each condition under its keyword."""
 

@@ -87,6 +87,7 @@ class SellerHistory:
 
     @classmethod
     def of(cls, delivered: DataFrame) -> SellerHistory:
+        """The history of those items that have a seller and a purchase time."""
         dated = delivered.where(f"seller_id IS NOT NULL AND {PURCHASED} IS NOT NULL")
         outcomes = dated.selectExpr("seller_id", f"{PURCHASED} AS moment", "is_late")
         return cls(

@@ -28,6 +28,7 @@ class Buckets:
     top: int | None = None
 
     def index(self) -> Column:
+        """The position of a row's bucket, or null if it is in none."""
         return bucket_index(self.column, self.lower_edges, self.top)
 
 

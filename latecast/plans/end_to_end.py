@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.models.boosting import FINAL_BOOSTING, Boosting
+from latecast.operators.distributions import with_every_label
 from latecast.operators.evaluation import roc_auc
 from latecast.plans.etl import store_consolidated
 from latecast.plans.processing import store_processed
@@ -61,5 +62,6 @@ def summarize_stages(stages: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("sum(is_late) AS late_rows"),
         )
     )
+    counts = with_every_label(counts, "stage", list(stages), zeros=counts.columns[1:])
     scores = stages["scored"].selectExpr("'scored' AS stage", "is_late", "delay_probability AS probability")
     return counts.join(roc_auc(scores, ["stage"]).select("stage", "auc"), "stage", "left")

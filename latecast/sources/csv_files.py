@@ -37,8 +37,9 @@ def read_delivery(spark: SparkSession, folder: str, whole_file_bytes: int = WHOL
     numbered = running_totals(listing, ["delivery"], ["path"], ["n"], file_count)
     catalog = scratch_table(numbered.selectExpr("path", "dataset", "n_before + 1 AS file_id"), "catalog")
 
-    small = files.where(f"length <= {whole_file_bytes}").join(catalog, ["path", "dataset"])
-    blocks = split_into_blocks(small.selectExpr("file_id", "dataset", "make_valid_utf8(string(content)) AS content"))
+    small = files.where(f"length <= {whole_file_bytes}")
+    texts = small.withColumn("content", F.expr("make_valid_utf8(string(content))")).join(catalog, ["path", "dataset"])
+    blocks = _spread(split_into_blocks(texts), scan=small)
     if largest <= whole_file_bytes:
         return blocks
     lines = spark.read.options(**_CSV_FILES).text(folder, lineSep="\n")
@@ -46,13 +47,18 @@ def read_delivery(spark: SparkSession, folder: str, whole_file_bytes: int = WHOL
 
 
 def blocks_of_table(files: DataFrame) -> DataFrame:
-    """The blocks of a scanned table of files. They are shuffled only if the scan would leave cores idle.
+    """The blocks of a scanned table that holds one file per row."""
+    return _spread(split_into_blocks(files), scan=files)
+
+
+def _spread(blocks: DataFrame, scan: DataFrame) -> DataFrame:
+    """Shuffle blocks only if the scan that they come from would leave cores idle.
 
     Each task keeps the blocks of a dataset together, so that a reader of one can skip the rest of a cache.
     """
-    blocks = split_into_blocks(files)
-    if files.rdd.getNumPartitions() <= files.sparkSession.sparkContext.defaultParallelism:
-        blocks = blocks.repartition("file_id", "first_record_no")
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() <= cores:
+        blocks = blocks.repartition(cores, "file_id", "first_record_no")
     return blocks.sortWithinPartitions("dataset")
 
 

@@ -20,6 +20,8 @@ BATCH_SIZE = 64
 
 
 class TextEncoder(Protocol):
+    """What the text jobs need of a language model. It must be picklable."""
+
     name: str
     width: int
     window: int

@@ -3,7 +3,8 @@
 import pytest
 
 from latecast.cli import COMMANDS, main
-from latecast.queries import reports_sql, streams_sql
+from latecast.plans.refresh import ConsolidatedStore
+from latecast.queries import reports_sql, streams_sql, tables_sql
 from latecast.queries.catalog import all_queries
 from latecast.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows
@@ -29,6 +30,28 @@ def test_from_source_tables_to_forecasts(spark, small, tmp_path, capsys):
     assert report["scorecard"].first().row_count == report["attributions"].count()
 
 
+def test_candidates_are_compared_on_the_stages_of_a_run(spark, small, tmp_path, capsys):
+    main(["run", small, str(tmp_path), "--trees", "1"])
+    main(["compare-exploratory", str(tmp_path / "consolidated"), "--trees", "1", "--trials", "1"])
+    main(["compare-final", str(tmp_path / "processed"), "--trees", "1"])
+    printed = capsys.readouterr().out
+    assert all(row in printed for row in ("scored|", "cost_weighted|", "final_best_f1|"))
+
+
+@pytest.mark.parametrize("command", ["train", "tune"])
+def test_no_model_is_stored_without_delivered_items(spark, empty, tmp_path, command):
+    main(["query", "processed_features", empty, "--output", str(tmp_path)])
+    with pytest.raises(ValueError, match="no delivered items"):
+        main([command, str(tmp_path / "processed"), str(tmp_path / "model")])
+    assert not (tmp_path / "model").exists()
+
+
+def test_a_refresh_without_news_keeps_every_row(spark, small, empty, tmp_path):
+    main(["refresh", small, empty, str(tmp_path)])
+    statement = f"SELECT *, 'kept' AS change_kind FROM ({tables_sql.CONSOLIDATED_BASE})"
+    assert_matches_sql(ConsolidatedStore(spark, str(tmp_path)).read(), small, statement)
+
+
 def test_ingested_files_serve_as_source_tables(spark, medium, tmp_path):
     tables, direct, stepwise = (str(tmp_path / name) for name in ("tables", "direct", "stepwise"))
     main(["ingest", medium, tables])

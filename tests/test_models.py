@@ -133,9 +133,11 @@ def test_a_single_class_is_predicted_and_has_no_roc_area(processed, label):
     assert [(card.accuracy, card.auc) for card in assess(examples.test, models).collect()] == [(1.0, None)] * 2
 
 
-def test_fitting_without_delivered_items_says_so(spark, empty):
-    with pytest.raises(ValueError, match="no delivered items"):
-        modelling.train_boosted_trees(spark, empty)
+def test_fitting_without_delivered_items_says_so(spark, empty, job_log):
+    assert modelling.train_boosted_trees(spark, empty, trees=2).collect() == []
+    assert any(record.levelname == "WARNING" and "no delivered items" in record.message for record in job_log.records)
+    cards = modelling.final_training(spark, empty, trees=2).collect()
+    assert [(card.test_rows, card.late_f1, card.threshold, card.auc) for card in cards] == [(0, 0.0, 0.5, None)] * 6
 
 
 def test_exploratory_candidates_beat_the_baseline(spark, medium, trials):
@@ -193,6 +195,13 @@ def test_cross_validation_refits_the_best_trial(trials):
     assert best.test_auc > 0.75
 
 
+def test_cross_validation_copes_with_a_single_item(processed):
+    first = processed.rows.first()
+    only = processed.rows.where(f"order_id = '{first.order_id}' AND order_item_id = {first.order_item_id}")
+    search = tuning.search_cross_validated(final_examples(only).training_set(), tuning.WIDE_SPACE.at_most(1).draw(1))
+    assert search.trials[0].aucs == [None] * 5
+
+
 def test_the_holdout_search_keeps_its_winner(spark, medium, examples, tmp_path):
     trials = modelling.tune_holdout(spark, medium, output=str(tmp_path)).collect()
     best = max(trials, key=lambda trial: trial.holdout_auc)
