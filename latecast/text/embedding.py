@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.concurrency import spread_over_cores
+from latecast.concurrency import shuffle_partitions, spread_over_cores
 from latecast.functions.matrices import to_vectors
 from latecast.sources.scratch import materialize
 from latecast.text.encoders import BATCH_SIZE, TextEncoder, embed_texts
@@ -22,11 +22,16 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A language model on one core needs some minutes for this many comments.
 _TEXTS_PER_TASK = 20_000
 _KEY_BYTES = 32
+_SALTS_PER_PARTITION = 8
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 8 * _KEY_BYTES))
 
 
 def _with_text_key(rows: DataFrame, column: str) -> DataFrame:
     """A digest stands for the text in joins, so that long comments are not shuffled with every item."""
-    return rows.selectExpr("*", f"unhex(sha2(coalesce({column}, ''), {8 * _KEY_BYTES})) AS _text_key")
+    return rows.withColumn("_text_key", _digest(F.coalesce(column, F.lit(""))))
 
 
 @dataclass(frozen=True)
@@ -72,6 +77,15 @@ class EmbeddedTexts:
 
     def _join(self, rows: DataFrame, per_text: DataFrame, bytes_per_text: int) -> DataFrame:
         """Spark takes an array of any length for one element, so its own size check would broadcast gigabytes."""
-        is_small = self.count * (_KEY_BYTES + bytes_per_text) <= MAX_BROADCAST_BYTES
         keyed = _with_text_key(rows, self.column).withColumn("encoder", F.lit(self.encoder.name))
-        return keyed.join(per_text.hint("broadcast" if is_small else "merge"), "_text_key", "left").drop("_text_key")
+        if self.count * (_KEY_BYTES + bytes_per_text) <= MAX_BROADCAST_BYTES:
+            return keyed.join(F.broadcast(per_text), "_text_key", "left").drop("_text_key")
+
+        # Most rows have no text, so that one key is salted. Adaptive execution splits any other hot one.
+        is_empty = F.col("_text_key") == _digest(F.lit(""))
+        salts = F.when(is_empty, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+        salted = keyed.withColumn("_salt", F.pmod(F.expr("hash(*)"), salts))
+        copies = per_text.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        # The join sorts, and does so fastest by a number that tells most keys apart.
+        salted, copies = (side.withColumn("_salt", F.expr("_salt ^ hash(_text_key)")) for side in (salted, copies))
+        return salted.join(copies.hint("merge"), ["_salt", "_text_key"], "left").drop("_salt", "_text_key")

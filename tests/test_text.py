@@ -47,9 +47,11 @@ def test_every_review_gets_the_vector_of_its_comment(spark, awkward, monkeypatch
     np.testing.assert_array_equal([row.embedding for row in rows], expected)
 
 
+@pytest.mark.parametrize("limit", [10**9, 0], ids=["broadcast", "salted"])
 @pytest.mark.parametrize("tables", ["small", "awkward"])
-def test_text_features_are_the_svd_of_one_vector_per_item(spark, request, tables):
+def test_text_features_are_the_svd_of_one_vector_per_item(spark, request, monkeypatch, tables, limit):
     folder = request.getfixturevalue(tables)
+    monkeypatch.setattr(embedding, "MAX_BROADCAST_BYTES", limit)
     statement = f"SELECT order_id, order_item_id, review_comment_message FROM ({tables_sql.MASTER_BASE}) ORDER BY 1, 2"
     items = run_sql(folder, statement)[1]
     rows = sorted(text.review_text_features(spark, folder).collect())
