@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.functions.hashing import DEFAULT_SEED
 from latecast.models.examples import TrainingSet
 from latecast.models.space import FeatureSpace
+from latecast.models.trees import LOG_ODDS_PER_MARGIN
 from latecast.sources.folders import read_json, write_json
 
 log = logging.getLogger(__name__)
 
-# MLlib's boosted margin is half the log-odds.
-LOG_ODDS_PER_MARGIN = 2.0
-
 
 @dataclass(frozen=True)
 class Boosting:

@@ -12,34 +12,17 @@ from pyspark.sql import functions as F
 from latecast.concurrency import spread_over_cores
 from latecast.functions.literals import constant_array, constant_rows, sql_double
 from latecast.functions.matrices import to_matrix, to_vectors
-from latecast.models.boosting import LOG_ODDS_PER_MARGIN, BoostedTrees
+from latecast.models.boosting import BoostedTrees
 from latecast.models.shapley import Leaf, expected_value, shapley_values
 from latecast.models.space import MISSING
+from latecast.models.trees import LOG_ODDS_PER_MARGIN, tree_nodes
 from latecast.operators.ranking import with_rank
 from latecast.sources.schemas import ITEM_KEY
-from latecast.sources.scratch import scratch_folder
 
 # With a model of a thousand trees, explaining this many rows takes a task a few minutes.
 _ROWS_PER_TASK = 100_000
 
 
-def tree_nodes(spark: SparkSession, model: BoostedTrees) -> DataFrame:
-    """Every node of a boosted model, as MLlib stores it. A leaf has ``position`` -1."""
-    path = f"{scratch_folder(spark, 'nodes')}/trees"
-    model.ensemble.write().session(spark).save(path)
-    return spark.read.parquet(f"{path}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id AS node",
-        "nodeData.prediction",
-        "nodeData.rawCount AS train_rows",
-        "nodeData.gain * nodeData.impurityStats[0] AS gain",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS position",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-    )
-
-
 def feature_usage(spark: SparkSession, model: BoostedTrees) -> DataFrame:
     """Every feature, unused ones included, with the inner nodes that test it and their share of all gain.
 
@@ -47,7 +30,7 @@ def feature_usage(spark: SparkSession, model: BoostedTrees) -> DataFrame:
     """
     names = [{"position": position, "feature": name} for position, name in enumerate(model.space.names)]
     uses = (
-        tree_nodes(spark, model)
+        tree_nodes(spark, model.ensemble)
         .groupBy("position")
         .agg(F.expr("count(*) AS split_count"), F.expr("sum(gain) AS gain"))
         .join(constant_rows(spark, names, "position int, feature string"), "position", "right")
@@ -65,7 +48,7 @@ def feature_usage(spark: SparkSession, model: BoostedTrees) -> DataFrame:
 
 def leaves_of(spark: SparkSession, model: BoostedTrees) -> list[Leaf]:
     """The ensemble as a list of leaves with values in log-odds. It is as large as the model, not the data."""
-    nodes = {(node.tree, node.node): node for node in tree_nodes(spark, model).collect()}
+    nodes = {(node.tree, node.node): node for node in tree_nodes(spark, model.ensemble).collect()}
     tree_weights = model.ensemble.treeWeights
 
     def descend(node: Row, tests: dict[int, tuple[float, float, float]]) -> Iterator[Leaf]:
