@@ -12,6 +12,7 @@ from latecast.models import explain
 from latecast.models.boosting import BoostedTrees, Boosting
 from latecast.models.examples import Examples
 from latecast.models.space import MISSING, FeatureSpace
+from latecast.models.trees import tree_nodes
 from latecast.operators.encoding import Indicators
 from latecast.operators.splits import StratifiedSplit
 from latecast.queries import modelling
@@ -43,7 +44,7 @@ def explained(examples, model) -> list:
 
 
 def test_attributions_are_the_shapley_values(spark, model, explained):
-    nodes = {(node.tree, node.node): node for node in explain.tree_nodes(spark, model).collect()}
+    nodes = {(node.tree, node.node): node for node in tree_nodes(spark, model.ensemble).collect()}
     tree_weights = model.ensemble.treeWeights
 
     def expected(node, values, present) -> float:
