@@ -73,7 +73,7 @@ class LatticeTables:
     """Finds the arcs of the piece lattice that end at each position of a text.
 
     Those arcs are the longest piece that ends there and the pieces that are its suffixes, so one id names them all.
-    Column ``id`` of ``ids``, ``lengths`` and ``weights`` lists them, padded with arcs of weight minus infinity.
+    Column ``id`` of ``ids``, ``lengths`` and ``log_weights`` lists those ``counts[id]`` arcs, then ones of weight zero.
     """
 
     def __init__(self, vocabulary: Vocabulary, alpha: float):
@@ -83,10 +83,11 @@ class LatticeTables:
         id_of.pop(b"", None)
 
         suffixes = [[id_of[piece[at:]] for at in range(len(piece)) if piece[at:] in id_of] for piece in vocabulary.pieces]
-        width = max(map(len, suffixes))
+        self.counts = np.array([len(own) for own in suffixes])
+        width = self.counts.max()
         self.ids = np.array([own + [-1] * (width - len(own)) for own in suffixes], np.int32).T.copy()
         self.lengths = np.where(self.ids < 0, 1, np.array([len(piece) for piece in vocabulary.pieces])[self.ids])
-        self.weights = np.where(self.ids < 0, -np.inf, log_weights[self.ids])
+        self.log_weights = np.where(self.ids < 0, -np.inf, log_weights[self.ids])
 
         self.inner_pairs = np.zeros(1 << 16, bool)
         self.inner_pairs[[first | second << 8 for piece in id_of for first, second in zip(piece, piece[1:])]] = True

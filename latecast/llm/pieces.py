@@ -124,12 +124,14 @@ def _filter_forward(stretches: pa.Array, tables: LatticeTables) -> tuple[np.ndar
     longest[starts] = -1
 
     log_totals = np.zeros(len(longest))
-    shares = np.empty((len(longest), len(tables.ids)), np.float32)
+    width = tables.counts[longest].max()
+    arc_lengths, log_weights = tables.lengths[:width], tables.log_weights[:width]
+    shares = np.empty((len(longest), width), np.float32)
     nodes, left = starts, lengths
     while len(nodes):
         nodes, left = nodes + 1, left - 1
         pieces = longest[nodes]
-        arcs = log_totals[nodes - tables.lengths.take(pieces, axis=1)] + tables.weights.take(pieces, axis=1)
+        arcs = log_totals[nodes - arc_lengths.take(pieces, axis=1)] + log_weights.take(pieces, axis=1)
         best = arcs.max(axis=0)
         arcs = np.exp((arcs - best).astype(np.float32))
         for arc in range(1, len(arcs)):

@@ -1,8 +1,38 @@
 import pyarrow.parquet as pq
 import pytest
 
+from latecast.llm.piece_vocabulary import Vocabulary
+from latecast.llm.pii import MAX_EXAMPLES, PiiModel
+from latecast.llm.pii_examples import made_up_examples
+from latecast.llm.secret_examples import labelled_strings
+from latecast.llm.secret_scan import SecretModel
+from latecast.llm.toxicity import ToxicityModel
+from tests.llm.support import corpus
+
 
 @pytest.fixture(scope="session")
 def documents(medium) -> list[dict]:
     """The sample corpus by ascending id."""
     return pq.read_table(f"{medium}/documents.parquet").sort_by("doc_id").to_pylist()
+
+
+@pytest.fixture(scope="session")
+def pii_model(spark) -> PiiModel:
+    return PiiModel.fit(made_up_examples(spark, MAX_EXAMPLES))
+
+
+@pytest.fixture(scope="session")
+def secret_model(spark) -> SecretModel:
+    return SecretModel.fit(labelled_strings(corpus(spark, [])))
+
+
+@pytest.fixture(scope="session")
+def grammar(spark) -> ToxicityModel:
+    """The toxicity model as it stands without labels."""
+    nothing = corpus(spark, [])
+    return ToxicityModel.fit(nothing, nothing.selectExpr("doc_id", "1 AS toxic"))
+
+
+@pytest.fixture(scope="session")
+def vocabulary() -> Vocabulary:
+    return Vocabulary.load()

@@ -10,10 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from latecast.llm import queries
 from latecast.llm.piece_vocabulary import default_model_path
 from tests.llm import plain
-
-
-def by_id(result) -> list:
-    return sorted(result.collect(), key=lambda row: row[0])
+from tests.llm.support import by_id
 
 
 @pytest.mark.parametrize(
