@@ -22,7 +22,10 @@ from latecast.llm.spans import Span, decoded, with_redactions
 
 KINDS = ("assign", "access", "hex", "random")
 MIN_TOKEN_LENGTH = 16
-MIN_LOG_RATIO = 15.0
+MIN_LOG_RATIO = 12.0
+
+# However often a context was seen, the shorter one keeps this much weight beside it: no sample holds every real word.
+_DOUBT = 0.3
 
 # Symbol 0 stands for every character outside the alphabet, and for what precedes a token.
 _ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -142,6 +145,7 @@ def _log_probabilities(triples: np.ndarray) -> np.ndarray:
     """Witten-Bell smoothing: a context leans on the shorter one as far as it keeps meeting new characters."""
     probabilities = np.full(_SIZE, 1 / _SIZE)
     for counts in (triples.sum(axis=(0, 1)), triples.sum(axis=0), triples):
-        novelty = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1)
-        probabilities = (counts + novelty * probabilities) / (counts.sum(axis=-1, keepdims=True) + novelty)
+        totals = counts.sum(axis=-1, keepdims=True)
+        novelty = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1) + _DOUBT * totals
+        probabilities = (counts + novelty * probabilities) / (totals + novelty)
     return np.log(probabilities)

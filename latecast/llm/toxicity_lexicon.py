@@ -97,8 +97,9 @@ def _choose(terms: list[str], strengths: dict[str, float], uses: pa.Table, min_g
     open_strengths = np.array([strengths[term] for term in terms])
 
     def take(number: int) -> None:
+        """Longer and shorter forms of a term match the same words, so they leave the race with it."""
         worth[users[used_terms == number]] *= _EXPLAINED
-        open_strengths[number] = 0
+        open_strengths[[term.startswith(terms[number]) or terms[number].startswith(term) for term in terms]] = 0
 
     for word in numbers.keys() & set(INSULTS):
         take(numbers[word])
