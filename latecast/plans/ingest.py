@@ -40,7 +40,7 @@ class Staging:
         pending = [name for name in DATASETS if not is_complete(self.spark, table_path(self.folder, name))]
         log.info("Loading %s; %d datasets are loaded already", pending, len(DATASETS) - len(pending))
         if pending:
-            self.write(read_delivery(self.spark, delivery_folder), pending)
+            self.write(read_delivery(self.spark, delivery_folder, datasets=pending), pending)
         return pending
 
     def write(self, blocks: DataFrame, datasets: Sequence[str], part: str = "") -> None:

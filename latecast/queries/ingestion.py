@@ -6,7 +6,7 @@ from latecast.plans.etl import run_etl
 from latecast.plans.ingest import Staging
 from latecast.queries.stages import work_folder
 from latecast.sources import csv_records
-from latecast.sources.csv_files import read_delivery
+from latecast.sources.csv_files import read_delivery, read_headers
 from latecast.sources.tables import write_table
 
 
@@ -24,7 +24,8 @@ def etl_files_to_consolidated(spark: SparkSession, folder: str, output: str | No
 
 def csv_scan_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Typed reviews with their place in their file. Comments keep line breaks, quotes and outer spaces."""
-    return csv_records.accepted_records(csv_records.parse_blocks(read_delivery(spark, folder)), "order_reviews")
+    blocks = read_delivery(spark, folder, datasets=["order_reviews"])
+    return csv_records.accepted_records(csv_records.parse_blocks(blocks), "order_reviews")
 
 
 def csv_rejected_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -35,4 +36,4 @@ def csv_rejected_records(spark: SparkSession, folder: str, output: str | None =
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """The expected columns that each file lacks and the unknown ones that it has."""
-    return csv_records.check_headers(read_delivery(spark, folder))
+    return csv_records.check_headers(read_headers(spark, folder))

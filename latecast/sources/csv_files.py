@@ -5,60 +5,99 @@ row. A CSV file belongs to the dataset that its name, or else its parent folder'
 ``order_items.csv``, ``export_order_items_2022.csv`` and ``order_items/part-7.csv`` are all order items.
 """
 
+from collections.abc import Collection
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.operators.running import running_totals
-from latecast.sources.csv_records import split_into_blocks
-from latecast.sources.csv_splits import blocks_of_lines
+from latecast.sources.csv_records import headers_of, split_into_blocks
+from latecast.sources.csv_splits import read_lines
 from latecast.sources.folders import exists
 from latecast.sources.schemas import DATASETS
 from latecast.sources.scratch import scratch_table
 from latecast.sources.shop import Shop, table_path
 
-# Larger files are not read by one task but line by line, in splits.
+# Larger files are not read by one task but line by line, in splits. The records are the same either way.
 WHOLE_FILE_BYTES = 64 * 1024 * 1024
 
+# The blocks of a larger file are typed by many tasks, not by the one that read it.
+SPREAD_FILE_BYTES = 16 * 1024 * 1024
+
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_HEADER_COLUMNS = ("file_id", "dataset", "header")
+
+
+def read_delivery(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES, datasets: Collection[str] = DATASETS
+) -> DataFrame:
+    """The blocks of a delivery's files of these datasets. CSV files get their ``file_id`` in the order of all paths."""
+    if exists(spark, table_path(folder, "source_files")):
+        return blocks_of_table(Shop.from_folder(spark, folder)["source_files"].where(F.col("dataset").isin(*datasets)))
+    files = _CsvFiles.find(spark, folder, whole_file_bytes, datasets)
+    blocks = _spread_blocks(files.small, "length", files.small_scan)
+    return blocks if files.large is None else blocks.unionByName(read_lines(files.large_scan, files.large)[1])
 
 
-def read_delivery(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The blocks of all files of a delivery. CSV files get their ``file_id`` in the order of their paths."""
+def read_headers(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The ``header`` of every file of a delivery. Of a large file, only the first split is looked at."""
     if exists(spark, table_path(folder, "source_files")):
-        return blocks_of_table(Shop.from_folder(spark, folder)["source_files"])
-
-    path = F.col("_metadata.file_path")
-    found = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
-    files = found.withColumns({"path": path, "dataset": _dataset_of(path)}).where("dataset IS NOT NULL")
-    listing = scratch_table(files.selectExpr("path", "dataset", "length", "0 AS delivery", "1 AS n"), "listing")
-    file_count, largest = listing.selectExpr("count(*)", "max(length)").first()
-    if not file_count:
-        raise FileNotFoundError(f"{folder} holds no CSV file that is named after one of {list(DATASETS)}")
-    numbered = running_totals(listing, ["delivery"], ["path"], ["n"], file_count)
-    catalog = scratch_table(numbered.selectExpr("path", "dataset", "n_before + 1 AS file_id"), "catalog")
-
-    small = files.where(f"length <= {whole_file_bytes}")
-    texts = small.withColumn("content", F.expr("make_valid_utf8(string(content))")).join(catalog, ["path", "dataset"])
-    blocks = _spread(split_into_blocks(texts), scan=small)
-    if largest <= whole_file_bytes:
-        return blocks
-    lines = spark.read.options(**_CSV_FILES).text(folder, lineSep="\n")
-    return blocks.unionByName(blocks_of_lines(lines.where(f"_metadata.file_size > {whole_file_bytes}"), catalog))
+        return headers_of(Shop.from_folder(spark, folder)["source_files"]).select(*_HEADER_COLUMNS)
+    files = _CsvFiles.find(spark, folder, whole_file_bytes, DATASETS)
+    headers = headers_of(files.small).select(*_HEADER_COLUMNS)
+    if files.large is None:
+        return headers
+    first_splits = files.large_scan.where("_metadata.file_block_start = 0")
+    return headers.unionByName(read_lines(first_splits, files.large)[0].select(*_HEADER_COLUMNS))
 
 
 def blocks_of_table(files: DataFrame) -> DataFrame:
     """The blocks of a scanned table that holds one file per row."""
-    return _spread(split_into_blocks(files), scan=files)
+    return _spread_blocks(files, "coalesce(octet_length(content), 0)", scan=files)
+
+
+@dataclass(frozen=True)
+class _CsvFiles:
+    """The ``small`` files with their content, the ``large`` ones, if any, without it, and the scans of both."""
+
+    small: DataFrame
+    small_scan: DataFrame
+    large: DataFrame | None
+    large_scan: DataFrame
+
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str, whole_file_bytes: int, datasets: Collection[str]) -> "_CsvFiles":
+        path, is_small = F.col("_metadata.file_path"), F.col("_metadata.file_size") <= whole_file_bytes
+        is_wanted = _dataset_of(path).isin(*datasets)
+        found = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
+        listing = found.select(path.alias("path"), _dataset_of(path).alias("dataset"), is_small.alias("is_small"))
+        listing = scratch_table(listing.where("dataset IS NOT NULL").selectExpr("*", "0 AS delivery", "1 AS n"), "listing")
+        file_count, all_small = listing.selectExpr("count(*)", "every(is_small)").first()
+        if not file_count:
+            raise FileNotFoundError(f"{folder} holds no CSV file that is named after one of {list(DATASETS)}")
+        numbered = running_totals(listing, ["delivery"], ["path"], ["n"], file_count)
+        catalog = scratch_table(numbered.selectExpr("path", "dataset", "is_small", "n_before + 1 AS file_id"), "catalog")
+
+        small_scan = found.where(is_small & is_wanted)
+        texts = small_scan.select(path.alias("path"), "length", F.expr("make_valid_utf8(string(content)) AS content"))
+        large = None if all_small else catalog.where("NOT is_small").drop("is_small")
+        large_scan = spark.read.options(**_CSV_FILES).text(folder, lineSep="\n").where(~is_small & is_wanted)
+        return cls(texts.join(catalog, "path"), small_scan, large, large_scan)
 
 
-def _spread(blocks: DataFrame, scan: DataFrame) -> DataFrame:
-    """Shuffle blocks only if the scan that they come from would leave cores idle.
+def _spread_blocks(files: DataFrame, size: str, scan: DataFrame) -> DataFrame:
+    """Cut files into blocks. Those of large files are shuffled, and all if the scan would leave cores idle.
 
     Each task keeps the blocks of a dataset together, so that a reader of one can skip the rest of a cache.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores, block = scan.sparkSession.sparkContext.defaultParallelism, ("file_id", "first_record_no")
     if scan.rdd.getNumPartitions() <= cores:
-        blocks = blocks.repartition(cores, "file_id", "first_record_no")
+        blocks = split_into_blocks(files).repartition(cores, *block)
+    else:
+        is_large = F.expr(f"{size} > {SPREAD_FILE_BYTES}")
+        spread = split_into_blocks(files.where(is_large)).repartition(*block)
+        blocks = split_into_blocks(files.where(~is_large)).unionByName(spread)
     return blocks.sortWithinPartitions("dataset")
 
 

@@ -22,13 +22,15 @@ NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "NULL", "null")
 BLOCK_RECORDS = 2000
 REJECTED_COLUMNS = {**RECORD_KEY, "dataset": "string", "reason": "string", "column_name": "string", "text": "string"}
 
-_BYTE_ORDER_MARK = "\ufeff"
+# A file's text without its byte-order mark.
+_CONTENT = "IF(startswith(content, '\ufeff'), substr(content, 2), content)"
+_IS_KNOWN = f"dataset IN ({sql_texts(DATASETS)})"
 
 # RFC 4180, except that a quote mark inside an unquoted field is an ordinary character. The quantifiers are
 # possessive, so no length of field backtracks or overflows the stack.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _AT_FIELD_START = r"(?<![^,\n])"
-_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}{_QUOTED}|"|\r(?!\n|\z))++'
 _FIELD = f"(?:{_QUOTED})?+[^,]*+"
 
 # How a value must be written. Spark's casts alone would also take padding, "Infinity" or a bare year.
@@ -65,10 +67,9 @@ def _fields_of(record: str) -> str:
     )"""
 
 
-def is_strictly_quoted(record: str) -> str:
-    """SQL for whether every quote mark of a record encloses a whole field or is doubled inside one."""
-    field = f'(?:{_QUOTED}|[^",]*+)'
-    return rf"{record} RLIKE r'\A{field}(?:,{field})*+\r?\z'"
+def ends_inside_quotes(text: str) -> str:
+    """SQL for whether a text that begins a record stops in the middle of a quoted field."""
+    return rf"""{text} RLIKE r'\A(?:[^"]++|{_AT_FIELD_START}{_QUOTED}|(?!{_AT_FIELD_START})")*+"'"""
 
 
 def with_header(files: DataFrame, first_record: str) -> DataFrame:
@@ -82,29 +83,32 @@ def with_header(files: DataFrame, first_record: str) -> DataFrame:
 
 def split_into_blocks(files: DataFrame) -> DataFrame:
     """Cut the files of known datasets into blocks. A file without records gives one empty block."""
-    content = f"IF(startswith(content, '{_BYTE_ORDER_MARK}'), substr(content, 2), content)"
     blocks = f"""transform(
         sequence(1, greatest(size(lines) - 1, 1), {BLOCK_RECORDS}),
         at -> struct(bigint(at) AS first_record_no, slice(lines, at + 1, {BLOCK_RECORDS}) AS records)
     )"""
-    known = files.where(f"dataset IN ({sql_texts(DATASETS)})")
-    lines = known.selectExpr("file_id", "dataset", f"regexp_extract_all({content}, r'{_RECORD}', 0) AS lines")
+    known = files.where(_IS_KNOWN)
+    lines = known.selectExpr("file_id", "dataset", f"regexp_extract_all({_CONTENT}, r'{_RECORD}', 0) AS lines")
     return with_header(lines, "get(lines, 0)").selectExpr("* EXCEPT (lines)", f"inline({blocks})")
 
 
+def headers_of(files: DataFrame) -> DataFrame:
+    """The ``header`` of each file of a known dataset. Nothing past its first record is taken apart."""
+    first_record = f"nullif(regexp_extract({_CONTENT}, r'{_RECORD}', 0), '') AS first_record"
+    return with_header(files.where(_IS_KNOWN).selectExpr("file_id", "dataset", first_record), "first_record")
+
+
 def missing_columns() -> Column:
     """The declared columns that a row's ``header`` lacks, sorted and joined by commas."""
     return F.expr(f"array_join(sort_array(array_except({_DECLARED_NAMES}, header)), ',')")
 
 
-def check_headers(blocks: DataFrame) -> DataFrame:
-    """Per file, the declared columns that it lacks and the undeclared ones that it has."""
+def check_headers(headers: DataFrame) -> DataFrame:
+    """Per file, the declared columns that its ``header`` lacks and the undeclared ones that it has."""
     extra_columns = F.expr(f"array_join(sort_array(array_except(header, {_DECLARED_NAMES})), ',')")
-    return (
-        blocks.where("first_record_no = 1")
-        .select("file_id", "dataset", missing_columns().alias("missing_columns"), extra_columns.alias("extra_columns"))
-        .selectExpr("*", "missing_columns = '' AS is_complete")
-    )
+    return headers.select(
+        "file_id", "dataset", missing_columns().alias("missing_columns"), extra_columns.alias("extra_columns")
+    ).selectExpr("*", "missing_columns = '' AS is_complete")
 
 
 def _fits_its_type() -> str:

@@ -1,11 +1,11 @@
-"""Read CSV files that are too large for one task in splits, line breaks inside quotes included.
+"""Read CSV files that are too large for one task in splits, with the same records as if they were read whole.
 
-A line starts a record if an even number of quote marks precedes it in its file. A task sees only its own split,
-so it numbers its lines for both cases: that the split begins outside quotes, and that it begins inside. One row
-of totals per split then settles which case holds and how many records came before. Only the lines of records
-that span several are ever shuffled.
+A line starts a record unless a quoted field is still open. A task sees only its own split, so it numbers its lines
+for both cases: that the split begins outside quotes, and that it begins inside. One row of totals per split then
+settles which case holds and how many records came before. Only the lines of records that span several are shuffled.
 
-One stray quote mark would glue the rest of a file together. In such a *broken* file every line is a record.
+A quote that is never closed is an ordinary character, so after a file's last line that could close one, every line
+is a record.
 """
 
 from collections.abc import Iterator
@@ -17,96 +17,113 @@ from pyspark.sql import functions as F
 
 from latecast.functions.matrices import to_vectors
 from latecast.shipping import send_with_tasks
-from latecast.sources.csv_records import is_strictly_quoted, with_header
+from latecast.sources.csv_records import ends_inside_quotes, with_header
 from latecast.sources.scratch import scratch_table
 
 send_with_tasks(__name__)
 
 _SPLIT = ["path", "split_start"]
 _IS_FILLED = r"line NOT IN ('', '\r')"
-_STARTS = "IF(broken OR NOT inside, starts_if_outside, 0) + IF(broken OR inside, starts_if_inside, 0)"
 
 
-def blocks_of_lines(scanned: DataFrame, files: DataFrame) -> DataFrame:
-    """One block per record of a text scan, for the ``files`` listed by ``path``, ``file_id`` and ``dataset``."""
+def read_lines(scanned: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The headers of the ``files`` (``path``, ``file_id``, ``dataset``) in a text scan, and one block per record."""
     lines = scratch_table(_trace_lines(scanned), "lines")
     splits = scratch_table(_settle_splits(lines).join(files, "path"), "splits")
 
-    opening = _records(lines.where("split_start = 0 AND starts_if_outside = 1"), splits).where("record_no = 0")
-    headers = scratch_table(with_header(opening, "text").drop("dataset", "record_no", "text"), "headers")
-    return (
-        _records(lines, splits)
-        .where("record_no > 0")
-        .selectExpr("file_id", "dataset", "record_no AS first_record_no", "array(text) AS records")
-        .join(headers, "file_id")
+    header_reach = splits.where("records_before <= 1").agg(F.max("split_start")).first()[0] or 0
+    first_records = _records(lines.where(f"split_start <= {header_reach}"), splits).where("record_no = 0")
+    headers = with_header(files.join(first_records, ["file_id", "dataset"], "left"), "text")
+    headers = scratch_table(headers.drop("path", "record_no", "text"), "headers")
+    records = _records(lines, splits).where("record_no > 0")
+    return headers, records.selectExpr("file_id", "record_no AS first_record_no", "array(text) AS records").join(
+        headers, "file_id"
     )
 
 
-def _count_within_splits(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Per line, its split's quote marks up to there, and the records begun in either case. Runs inside a task."""
-    current, totals = None, None
+def _count_within_splits(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Per line: whether it begins inside quotes in either case, the records begun in either, and the filled lines."""
+    current, inside, totals = None, None, None
     for batch in batches:
-        splits, quotes, filled = (column.to_numpy() for column in batch)
-        counts = np.empty((len(splits), 3), dtype=np.int64)
+        splits, filled, opens, stays_open = (column.to_numpy() for column in batch)
+        counts = np.empty((len(splits), 5), dtype=np.int64)
         for run in np.split(np.arange(len(splits)), np.flatnonzero(splits[1:] != splits[:-1]) + 1):
             if splits[run[0]] != current:
-                current, totals = splits[run[0]], np.zeros(3, dtype=np.int64)
-            flipped = (totals[0] + quotes[run].cumsum() - quotes[run]) % 2
-            steps = np.column_stack([quotes[run], filled[run] * (1 - flipped), filled[run] * flipped])
-            counts[run] = totals + steps.cumsum(axis=0)
-            totals = counts[run[-1]]
+                current, inside, totals = splits[run[0]], np.array([0, 1]), 0
+            # A line sets the state, keeps it or flips it, so the last one that set it and the flips since decide.
+            flips = np.cumsum(opens[run] > stays_open[run]) % 2
+            setter = np.maximum.accumulate(np.where(opens[run] == stays_open[run], np.arange(len(run)), -1))
+            after = np.where(setter[:, None] < 0, inside, (opens[run] ^ flips)[setter, None]) ^ flips[:, None]
+            before = counts[run, :2] = np.vstack([inside, after[:-1]])
+            counts[run, 2:] = totals + np.column_stack([filled[run, None] * (1 - before), filled[run]]).cumsum(axis=0)
+            inside, totals = after[-1], counts[run[-1], 2:]
         yield to_vectors(counts)
 
 
 def _trace_lines(scanned: DataFrame) -> DataFrame:
-    """What can be said of each line from its own split. ``flipped`` means an odd number of quotes before it."""
+    """What can be said of each line from its own split. Arrays hold the case 'outside', then the case 'inside'."""
     # The counts depend on the order of the scan, so the optimizer must not move them.
     count = F.arrow_udf(_count_within_splits, "array<bigint>").asNondeterministic()
-    can_open, can_close = is_strictly_quoted("""concat(line, '"')"""), is_strictly_quoted("""concat('"', line)""")
+    continued = """concat('"', line)"""
     return (
         scanned.selectExpr(
             "_metadata.file_path AS path",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS line_id",
             "make_valid_utf8(value) AS line",
-            """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+            """contains(replace(line, '""'), '"') AS can_close""",
+            f"IF(can_close, array(int({ends_inside_quotes('line')}), int({ends_inside_quotes(continued)})), array(0, 1))"
+            " AS open_after",
         )
-        .withColumn("counts", count(F.xxhash64(*_SPLIT), "quotes", F.expr(f"int({_IS_FILLED})")))
+        .withColumn("counts", count(F.xxhash64(*_SPLIT), F.expr(f"int({_IS_FILLED})"), *(F.get("open_after", n) for n in (0, 1))))
         .selectExpr(
-            "* EXCEPT (quotes, counts)",
-            "quotes % 2 = 1 AS flips",
-            "(counts[0] - quotes) % 2 = 1 AS flipped",
-            "counts[1] AS starts_if_outside",
-            "counts[2] AS starts_if_inside",
-            f"flips AND NOT IF(flipped, {can_close}, {can_open}) AS stray_if_outside",
-            f"flips AND NOT IF(flipped, {can_open}, {can_close}) AS stray_if_inside",
+            "* EXCEPT (counts)", "slice(counts, 1, 2) AS open_before", "slice(counts, 3, 2) AS starts", "counts[4] AS filled"
         )
     )
 
 
 def _settle_splits(lines: DataFrame) -> DataFrame:
-    """Per split, whether it begins ``inside`` quotes, whether its file is ``broken`` and its ``records_before``.
+    """Per split: whether it begins ``inside`` quotes, what came before it, and its file's last line that can close.
 
     The windows see one row per split, so about eight thousand for a file of a terabyte.
     """
-    whole_file = "OVER (PARTITION BY path)"
     earlier = "OVER (PARTITION BY path ORDER BY split_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    has_stray = f"any(IF(inside, stray_if_inside, stray_if_outside)) {whole_file}"
-    last_values = ("starts_if_outside", "starts_if_inside", "stray_if_outside", "stray_if_inside")
+    ends_open = "transform(open_before, state -> open_after[int(state)])"
+    glued = "filled_before + closer.filled - records_before - closer.starts[inside]"
     return (
         lines.groupBy(*_SPLIT)
-        .agg(F.count_if("flips").alias("flips"), *(F.max(name).alias(name) for name in last_values))
-        .selectExpr("*", f"coalesce(sum(flips) {earlier}, 0) % 2 = 1 AS inside")
-        .selectExpr("*", f"{has_stray} OR sum(flips) {whole_file} % 2 = 1 AS broken")
-        .selectExpr(*_SPLIT, "inside", "broken", f"coalesce(sum({_STARTS}) {earlier}, 0) AS records_before")
+        .agg(
+            F.expr(f"max(struct(line_id, {ends_open} AS ends_open, starts, filled)) AS final"),
+            F.expr("max(struct(line_id, starts, filled)) FILTER (WHERE can_close) AS closer"),
+        )
+        .selectExpr(*_SPLIT, "closer", "final.*")
+        .selectExpr("*", f"int(coalesce(count_if(ends_open[0] > ends_open[1]) {earlier}, 0) % 2) AS flips")
+        .selectExpr("*", "IF(ends_open[0] = ends_open[1], ends_open[0] ^ flips, NULL) AS sets")
+        .selectExpr("*", f"coalesce(last(sets, true) {earlier}, 0) ^ flips AS inside")
+        .selectExpr(
+            "*",
+            f"coalesce(sum(starts[inside]) {earlier}, 0) AS records_before",
+            f"coalesce(sum(filled) {earlier}, 0) AS filled_before",
+        )
+        .selectExpr(
+            *_SPLIT,
+            "inside",
+            "records_before",
+            "filled_before",
+            f"max(IF(closer IS NULL, NULL, struct(struct(split_start, closer.line_id) AS place, {glued} AS glued)))"
+            " OVER (PARTITION BY path) AS last_closer",
+        )
     )
 
 
 def _records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """The ``text`` of each record. A file's header has ``record_no`` 0."""
-    place = ["file_id", "dataset", "record_no"]
+    place, here = ["file_id", "dataset", "record_no"], "struct(split_start, line_id)"
     numbered = lines.join(splits, _SPLIT).selectExpr(
-        "*", f"records_before + {_STARTS} - 1 AS record_no", "NOT broken AND (flips OR flipped != inside) AS is_part"
+        "*",
+        f"({here} > last_closer.place) IS TRUE AS is_past",
+        "IF(is_past, filled_before + filled - last_closer.glued, records_before + starts[inside]) - 1 AS record_no",
+        "NOT is_past AND (open_before[inside] = 1 OR open_after[0] = 1) AS is_part",
     )
     whole = numbered.where(f"NOT is_part AND {_IS_FILLED}").select(*place, "line")
     in_order = "sort_array(collect_list(struct(split_start, line_id, line))).line"

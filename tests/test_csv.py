@@ -6,10 +6,10 @@ import pytest
 
 from latecast.queries import ingestion
 from latecast.sources import csv_records
-from latecast.sources.csv_files import read_delivery
+from latecast.sources.csv_files import read_delivery, read_headers
 from latecast.sources.schemas import DATASETS
 from tests.plain_csv import read_files, records_of
-from tests.support import AS_IF_LARGE, assert_same_rows, read_rows, settings, write_tables
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, read_rows, settings, write_tables
 
 REVIEWS = "order_id,review_score,review_comment_message,review_answer_timestamp"
 COMMENTS = ['"a,b"', '"x\r\n\r\ny"', '"""q"""', '""', '"NA"', " NA", "na", "back\\", '"back\\"', "😡é", '","', '"\n"']
@@ -142,6 +142,33 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(spark, tmp_path
     assert_same_rows(sellers, enumerate(lines, start=1))
 
 
+@pytest.mark.parametrize("split_bytes", [61, 700, 10**6])
+def test_stray_quotes_beside_multi_line_records_read_the_same_at_any_size(spark, tmp_path, split_bytes):
+    # Made up for the test: one comment with an inch mark, then files of deliberately random quoting.
+    two_lines = [f'o{number},1,"two\nlines",' for number in range(100)]
+    (tmp_path / "order_reviews_0.csv").write_text("\n".join([REVIEWS, *two_lines[:50], 'o,1,tela de 5" ok,', *two_lines[50:]]))
+    draw = random.Random(split_bytes)
+    for number in range(1, 13):
+        body = "".join(draw.choices(['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "é"], k=draw.randrange(250)))
+        (tmp_path / f"sellers_{number:02d}.csv").write_bytes(("seller_id\n" * (number % 4 > 0) + body + "\nz\n\nz").encode())
+
+    def records(whole_file_bytes: int) -> list:
+        parsed = csv_records.parse_blocks(read_delivery(spark, str(tmp_path), whole_file_bytes))
+        return sorted(parsed.collect(), key=lambda row: row[:2])
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}):
+        in_splits = records(whole_file_bytes=0)
+    assert in_splits == records(whole_file_bytes=10**9)
+    assert [row.reason for row in in_splits if row.file_id == 1] == [None] * 101
+
+
+def test_headers_are_read_without_cutting_files_into_blocks(spark, odd, tmp_path):
+    assert "Generate" not in final_plan(ingestion.csv_header_check(spark, odd))
+    for file in ODD_FILES:
+        (tmp_path / f"{file['file_id']:02d}_{file['dataset']}.csv").write_bytes(file["content"].encode())
+    assert_same_rows(read_headers(spark, str(tmp_path), whole_file_bytes=0), read_headers(spark, str(tmp_path)))
+
+
 def test_files_belong_to_the_dataset_that_their_name_or_folder_mentions(spark, tmp_path):
     datasets = {
         "a/customers/part-7.csv": "customers",
