@@ -1,7 +1,5 @@
 """Checks that explain where rows are lost or multiplied. They read key columns only."""
 
-import logging
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,8 +10,6 @@ from latecast.operators.lookups import as_lookup
 from latecast.sources.schemas import DATASETS
 from latecast.sources.shop import Shop
 
-log = logging.getLogger(__name__)
-
 # Per key, the links that use it, each from one table into another.
 LINKS = {
     "order_id": {
@@ -29,14 +25,6 @@ LINKS = {
 }
 
 
-def warn_about_absent_columns(rows: DataFrame, expected: Sequence[str]) -> list[str]:
-    """Log a warning that names the expected columns which ``rows`` lacks, and return them."""
-    absent = [name for name in expected if name not in rows.columns]
-    if absent:
-        log.warning("Expected columns are absent: %s", ", ".join(absent))
-    return absent
-
-
 def unmatched_keys(shop: Shop) -> DataFrame:
     """Per link, how many rows have a null key, a key found in the other table, or one that leads nowhere."""
     return reduce(DataFrame.unionByName, (_audit_links(shop, key, links) for key, links in LINKS.items()))

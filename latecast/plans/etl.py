@@ -4,27 +4,19 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.operators.audits import warn_about_absent_columns
 from latecast.operators.counting import RowCounter
 from latecast.operators.joins import consolidate, master_items
 from latecast.plans.ingest import Staging
-from latecast.sources.schemas import MASTER_COLUMNS
 from latecast.sources.shop import Shop
 from latecast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 
-def _checked_master(shop: Shop, count: RowCounter) -> DataFrame:
-    master = master_items(shop, count=count)
-    warn_about_absent_columns(master, MASTER_COLUMNS)
-    return master
-
-
 def store_master(shop: Shop, path: str) -> DataFrame:
     """Store one row per order item, logging the rows per source, per join and per label."""
     count = RowCounter()
-    stored = write_table(_checked_master(shop, count), path)
+    stored = write_table(master_items(shop, count=count), path)
     count.report()
     return stored
 
@@ -32,7 +24,7 @@ def store_master(shop: Shop, path: str) -> DataFrame:
 def store_consolidated(shop: Shop, path: str) -> DataFrame:
     """Store one row per delivered item, logging the rows per source, per join and around the label filter."""
     count = RowCounter()
-    stored = write_table(count(consolidate(_checked_master(shop, count)), "labelled"), path)
+    stored = write_table(count(consolidate(master_items(shop, count=count)), "labelled"), path)
     counts = count.report()
     log.info("Removed %s items without a label; %s remain in %s", counts["unlabelled"], counts["labelled"], path)
     return stored

@@ -26,6 +26,27 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The column names in the first Parquet file at or below ``path``; None if there is no file.
+
+    Only that file's footer is read. Unlike Spark's own schema inference, this starts no job.
+    """
+    store, location = _locate(spark, path)
+    if not store.exists(location):
+        return None
+    if store.getFileStatus(location).isFile():
+        parquet = spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+    entries = store.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")) and (columns := parquet_columns(spark, f"{path}/{name}")):
+            return columns
+    return None
+
+
 class TemporaryFolder:
     """A new folder with a random name inside ``parent``.
 

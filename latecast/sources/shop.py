@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.sources.folders import exists
+from latecast.sources.folders import parquet_columns
 from latecast.sources.schemas import DATASETS, ORDERED_DATASETS, RECORD_KEY, TABLES, ddl
 
+log = logging.getLogger(__name__)
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps a table, be it one Parquet file or a folder of them."""
@@ -31,18 +34,10 @@ class Shop:
     def from_folder(cls, spark: SparkSession, folder: str) -> Shop:
         """The Parquet tables in ``folder``, read against their declared schemas.
 
-        In tables that were loaded from CSV files, the file and then the position in it serve as ``src_seq``.
+        A declared column that a table lacks is read as null, with a warning. In tables that were loaded from CSV files,
+        the file and then the position in it serve as ``src_seq``; a table that needs an order and has none is refused.
         """
-        loaded_from_files = exists(spark, quarantine_path(folder))
-
-        def open_table(name: str) -> DataFrame:
-            if not (loaded_from_files and name in DATASETS):
-                return spark.read.schema(ddl(TABLES[name])).parquet(table_path(folder, name))
-            records = spark.read.schema(ddl(RECORD_KEY | DATASETS[name])).parquet(table_path(folder, name))
-            order = ["struct(file_id, record_no) AS src_seq"] if name in ORDERED_DATASETS else []
-            return records.selectExpr(*order, *DATASETS[name])
-
-        return cls(open_table)
+        return cls(lambda name: _open_stored(spark, table_path(folder, name), name))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -50,3 +45,19 @@ class Shop:
     def replacing(self, **tables: DataFrame) -> Shop:
         """The same shop with some tables swapped, for example for one micro-batch of a stream."""
         return Shop(lambda name: tables[name] if name in tables else self[name])
+
+
+def _open_stored(spark: SparkSession, path: str, name: str) -> DataFrame:
+    stored = {column.lower() for column in parquet_columns(spark, path) or TABLES[name]}
+    loaded_from_files = name in DATASETS and "src_seq" not in stored and stored >= RECORD_KEY.keys()
+    if name in ORDERED_DATASETS and "src_seq" not in stored and not loaded_from_files:
+        raise ValueError(f"{path} has no file order: it needs src_seq, or else file_id and record_no")
+    declared = RECORD_KEY | DATASETS[name] if loaded_from_files else TABLES[name]
+    if absent := [column for column in declared if column not in stored]:
+        log.warning("Expected columns are absent from %s and are read as null: %s", name, ", ".join(absent))
+
+    rows = spark.read.schema(ddl(declared)).parquet(path)
+    if not loaded_from_files:
+        return rows
+    order = ["struct(file_id, record_no) AS src_seq"] if name in ORDERED_DATASETS else []
+    return rows.selectExpr(*order, *DATASETS[name])

@@ -1,11 +1,15 @@
 """Loading deliveries and building the consolidated table: reruns, restarts and what the jobs report."""
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from latecast.operators.audits import warn_about_absent_columns
 from latecast.plans.etl import run_etl, store_consolidated
 from latecast.plans.ingest import Staging
 from latecast.queries import ingestion, profiles, tables_sql
+from latecast.queries.tables import consolidated_base, master_base
 from latecast.sources.schemas import DATASETS
 from latecast.sources.shop import Shop
 from tests.plain_csv import read_files
@@ -82,6 +86,30 @@ def test_logged_row_counts_agree_with_the_audit(spark, medium, tmp_path, job_log
     assert f"Removed {audit['unlabelled']} items without a label; {audit['labelled']} remain" in job_log.text
 
 
-def test_absent_columns_are_named_without_failing(spark, job_log):
-    assert warn_about_absent_columns(spark.range(1), ["id", "is_late"]) == ["is_late"]
-    assert "absent: is_late" in job_log.text
+def test_a_source_that_lacks_a_column_is_named_without_failing(spark, small, tmp_path, job_log):
+    tables = write_tables(tmp_path, **{name: read_rows(small, name) for name in DATASETS})
+    complete = master_base(spark, tables).count()
+    assert "absent" not in job_log.text
+
+    drop_column(tmp_path / "shop_orders.parquet", "order_estimated_delivery_date")
+    assert master_base(spark, tables).count() == complete
+    assert "absent from shop_orders and are read as null: order_estimated_delivery_date" in job_log.text
+
+
+def test_a_source_without_its_file_order_is_refused(spark, tmp_path):
+    tables = write_tables(tmp_path)
+    drop_column(tmp_path / "order_reviews.parquet", "src_seq")
+    with pytest.raises(ValueError, match="no file order"):
+        master_base(spark, tables)
+
+
+def test_ingested_tables_give_the_same_rows_without_their_quarantine(spark, medium, tmp_path):
+    Staging(spark, str(tmp_path / "staging")).ingest(medium)
+    shutil.copytree(tmp_path / "staging", tmp_path / "copy", ignore=shutil.ignore_patterns("quarantine"))
+    copied = consolidated_base(spark, str(tmp_path / "copy"))
+    assert not copied.where("review_score IS NOT NULL AND seller_geo_state IS NOT NULL").isEmpty()
+    assert_same_rows(copied, consolidated_base(spark, str(tmp_path / "staging")))
+
+
+def drop_column(file: Path, name: str) -> None:
+    pq.write_table(pq.read_table(file).drop_columns(name), file)
