@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.llm.documents import column, document_key, stored, with_findings
+from latecast.operators.lookups import as_lookup
 
 DEFAULT_RATIO = 0.02
 DEFAULT_MIN_PAGES = 3
@@ -94,7 +95,7 @@ def _boilerplate_lines(pages: DataFrame, ratio: float, min_pages: int) -> DataFr
         .groupBy("line", "site")
         .agg(F.count("line").alias("pages"))
         .where(F.col("pages") >= min_pages)
-        .join(totals, "site")
+        .join(as_lookup(totals, "site"), "site")
         .where(F.col("pages") / F.col("site_pages") > ratio)
         .select("line", "site")
     )
