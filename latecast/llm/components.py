@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.llm.documents import stored
+from latecast.operators.lookups import as_lookup
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of the graph's size. No step gathers the neighbours of a node.
     """
     while True:
-        hooks = links.groupBy("high").agg(F.min("low").alias("high_hook"))
+        hooks = as_lookup(links.groupBy("high").agg(F.min("low").alias("high_hook")), "high")
         moved = (
             links.join(hooks, "high")
             .join(hooks.toDF("low", "low_hook"), "low", "left")

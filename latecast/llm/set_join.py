@@ -12,16 +12,17 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.concurrency import shuffle_partitions, spread_over_cores
 from latecast.llm.arrays import offsets_of, ranges
 from latecast.llm.blocks import whole_groups
 from latecast.llm.components import connected_components
-from latecast.llm.documents import column, stored, unused_name, with_findings
+from latecast.llm.documents import column, document_key, stored, unused_name, with_findings
 from latecast.llm.token_sets import Tokenizer, TokenSets, text_digest, token_sets
 from latecast.llm.words import Tokens
+from latecast.operators.lookups import as_lookup
 
 CHUNK_TOKENS = 500_000
 
@@ -29,6 +30,10 @@ CHUNK_TOKENS = 500_000
 _SET_OVERHEAD = 256
 _BATCH_BYTES = 1 << 20
 
+# The chunks that a chunk forms tiles with: those beside it; or, if it is open, all, and else only the open ones.
+_NEIGHBOURS = "IF(chunks = 1, array(chunk), filter(array(chunk - 1, chunk + 1), other -> other BETWEEN 0 AND chunks - 1))"
+_OPEN_PARTNERS = "IF(open_chunks > 0, sequence(0L, IF(is_open, chunks, open_chunks) - 1), array())"
+
 
 class SetIndex(Protocol):
     """An index over the sets of a tile."""
@@ -71,18 +76,19 @@ class SetJoin:
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """Of each group, the one row with the lowest id, unchanged. Rows without tokens all stay."""
-        texts = self._text_groups(docs).where("size = 0 OR key = lowest.key")
-        digest, kept, copy = (unused_name(docs, stem) for stem in ("digest", "kept", "copy"))
-        rows = docs.withColumn(digest, text_digest(self.text_col))
-        packed = stored(texts.select(F.struct("key", "first_id", "size").alias(kept)), "kept-texts")
-        is_empty = F.col(kept)["size"] == 0
-        own_id = column(self.id_col)
-        return (
-            rows.join(packed, F.col(digest) == F.col(kept)["key"])
-            .where(is_empty | own_id.eqNullSafe(F.col(kept)["first_id"]))
-            .transform(lambda firsts: _once_each(firsts, digest, copy, ~is_empty))
-            .drop(digest, kept)
+        key, name = document_key(self.id_col, self.text_col), unused_name(docs, "key")
+        rows = docs.groupBy(key.alias(name), text_digest(self.text_col).alias("key")).count()
+        surplus = (
+            rows.join(self._text_groups(docs), "key")
+            .withColumn("is_lowest", F.expr(f"key = lowest.key AND {name}.id <=> first_id"))
+            .where("size > 0 AND (NOT is_lowest OR count > 1)")
         )
+        # The texts meet these verdicts by their own keys, so the copies of a text do not gather in one task.
+        surplus, keyed = stored(surplus.select(name, "is_lowest"), "surplus"), docs.withColumn(name, key)
+        kept, repeated = keyed.join(surplus, name, "left_anti"), surplus.where("is_lowest")
+        if not repeated.isEmpty():
+            kept = kept.unionByName(keyed.join(repeated, name, "left_semi").dropDuplicates([name]))
+        return kept.drop(name)
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different texts, and the rows with their place among the links.
@@ -92,8 +98,7 @@ class SetJoin:
         linked with. A group of n near copies has up to n² / 2 links; ``groups`` does not need to find them all.
         """
         corpus = self._token_sets(docs)
-        members = _chunked(self._cells(corpus.sets).withColumn("is_open", F.lit(True)), self.chunk_tokens)
-        found = self._search(members.withColumn("known", F.col("text_id")), _open_partners(), corpus.sets, False)
+        found = self._search(self._members(corpus.sets), _OPEN_PARTNERS, corpus.sets, connect_only=False)
         pairs = stored(found.distinct(), "links")
         for end in ("high", "low"):
             pairs = pairs.join(corpus.texts.drop("digest").toDF(end, f"{end}_id", f"{end}_copies"), end)
@@ -127,7 +132,7 @@ class SetJoin:
             .select("key", "first_id", "size", "known")
         )
         lowest = F.min(F.struct(F.isnull("first_id").alias("lacks_id"), "first_id", "key")).alias("lowest")
-        return texts.join(texts.groupBy("known").agg(lowest), "known").drop("known")
+        return texts.join(as_lookup(texts.groupBy("known").agg(lowest), "known"), "known").drop("known")
 
     def _roots(self, sets: DataFrame) -> DataFrame:
         """The components of the link graph, found without comparing sets that are known to be connected.
@@ -135,9 +140,8 @@ class SetJoin:
         First only neighbouring chunks of a cell are searched, which connects most of a large group at linear cost.
         Then the sets outside a cell's largest component meet all its chunks, so no link between components is missed.
         """
-        members = stored(_chunked(self._cells(sets).withColumn("is_open", F.lit(True)), self.chunk_tokens), "cells")
-        neighbours = F.expr("IF(chunks = 1, array(chunk), filter(array(chunk - 1, chunk + 1), c -> c >= 0 AND c < chunks))")
-        links = self._search(members.withColumn("known", F.col("text_id")), neighbours, sets, True)
+        members = self._members(sets)
+        links = self._search(members, _NEIGHBOURS, sets, connect_only=True)
         roots = connected_components(stored(links.select("high", "low"), "links"))
 
         unfinished = members.where("chunks > 2").select("cell", "text_id", "weight")
@@ -146,11 +150,16 @@ class SetJoin:
         labelled = _with_known(unfinished, roots)
         weights = labelled.groupBy("cell", "known").agg(F.sum("weight").alias("weight"))
         largest = weights.groupBy("cell").agg(F.max(F.struct("weight", "known"))["known"].alias("largest"))
-        sides = labelled.join(largest, "cell").withColumn("is_open", F.expr("known != largest"))
-        links = self._search(_chunked(stored(sides, "cells"), self.chunk_tokens), _open_partners(), sets, True)
-        bridges = stored(links.select("high", "low"), "links")
+        sides = labelled.join(as_lookup(largest, "cell"), "cell").withColumn("is_open", F.expr("known != largest"))
+        members = _chunked(stored(sides, "cells"), self.chunk_tokens)
+        bridges = stored(self._search(members, _OPEN_PARTNERS, sets, connect_only=True).select("high", "low"), "links")
         return roots if bridges.isEmpty() else connected_components(roots.union(bridges))
 
+    def _members(self, sets: DataFrame) -> DataFrame:
+        """The chunked members of all cells, while each is still open and connected only with itself."""
+        members = self._cells(sets).withColumns({"is_open": F.lit(True), "known": F.col("text_id")})
+        return stored(_chunked(members, self.chunk_tokens), "cells")
+
     def _cells(self, sets: DataFrame) -> DataFrame:
         """Rows of ``cell``, ``text_id`` and ``weight``, such that any two linked sets share a cell.
 
@@ -179,17 +188,17 @@ class SetJoin:
             .where("holders > 1 AND cell IS NOT NULL")
         )
         return (
-            prefixes.join(hosts, "token")
+            prefixes.join(as_lookup(hosts, "token"), "token")
             .where("reach >= least_size AND size <= most_reach")
             .select("cell", "text_id", (F.col("shared") + _SET_OVERHEAD).alias("weight"))
             .distinct()
         )
 
-    def _search(self, members: DataFrame, partners: Column, sets: DataFrame, connect_only: bool) -> DataFrame:
+    def _search(self, members: DataFrame, partners: str, sets: DataFrame, connect_only: bool) -> DataFrame:
         """Search the tiles that each member's chunk forms with its ``partners``."""
         tile = F.xxhash64("cell", F.least("chunk", "partner"), F.greatest("chunk", "partner")).alias("tile")
         tiles = (
-            members.withColumn("partner", F.explode(partners))
+            members.withColumn("partner", F.explode(F.expr(partners)))
             .select(tile, "text_id", "known")
             .join(sets.where("size(tokens) > 0"), "text_id")
         )
@@ -259,19 +268,8 @@ def _chunked(members: DataFrame, chunk_tokens: int) -> DataFrame:
         F.expr(f"ceil(sum(IF(is_open, 0, weight)) / {chunk_tokens}) AS settled_chunks"),
     )
     draw = "xxhash64(cell, text_id)"
-    return members.join(counts, "cell").selectExpr(
+    return members.join(as_lookup(counts, "cell"), "cell").selectExpr(
         "*",
         "open_chunks + settled_chunks AS chunks",
         f"IF(is_open, pmod({draw}, open_chunks), open_chunks + pmod({draw}, settled_chunks)) AS chunk",
     )
-
-
-def _open_partners() -> Column:
-    """Open chunks meet every chunk of their cell, and the others only the open ones."""
-    return F.expr("IF(open_chunks > 0, sequence(0L, IF(is_open, chunks, open_chunks) - 1), array())")
-
-
-def _once_each(rows: DataFrame, key: str, number: str, applies: Column) -> DataFrame:
-    """Keep one row per key among those where ``applies`` holds, and all others."""
-    numbered = rows.where(applies).withColumn(number, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(number) == 1).drop(number).unionByName(rows.where(~applies))
