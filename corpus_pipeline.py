@@ -5,7 +5,8 @@ and ``benchmark``). All but the last return the columns that they were given. Ev
 none removes a row for a null in it or for an empty text.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from latecast.llm.piece_vocabulary import Vocabulary
 from latecast.llm.pieces import encode_pieces
 from latecast.llm.queries import corpus_table, toxicity_model
 from latecast.llm.toxicity import drop_toxic
+from latecast.session import build_session
+from latecast.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and store its result."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="where to write the token ids")
+    arguments = parser.parse_args(argv)
+    write_table(run(build_session(), arguments.tables), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
