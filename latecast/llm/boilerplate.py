@@ -62,7 +62,8 @@ def strip_boilerplate(
     """Like ``drop_boilerplate``, but only the text changes and no column is added."""
     key = document_key(id_col, site_col, text_col)
     dropped = _dropped_positions(docs, key, ratio, min_pages, site_col, text_col)
-    return with_findings(docs, key, dropped, lambda found: {text_col: _without_lines(column(text_col), found["positions"])})
+    text = column(text_col)
+    return with_findings(docs, key, dropped, lambda found: {text_col: _without_lines(text, found["positions"])})
 
 
 def _dropped_positions(

@@ -219,6 +219,7 @@ def _covered(spans: Column) -> Column:
 
     def add(state: Column, span: Column) -> Column:
         end = F.greatest(state["end"], span["end"])
-        return F.struct((state["count"] + end - F.greatest(state["end"], span["start"])).alias("count"), end.alias("end"))
+        count = state["count"] + end - F.greatest(state["end"], span["start"])
+        return F.struct(count.alias("count"), end.alias("end"))
 
     return F.aggregate(F.sort_array(spans), F.expr("named_struct('count', 0L, 'end', 0L)"), add)["count"]

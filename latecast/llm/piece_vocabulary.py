@@ -82,7 +82,9 @@ class LatticeTables:
         id_of = {vocabulary.pieces[number]: number for number in np.argsort(log_weights, kind="stable").tolist()}
         id_of.pop(b"", None)
 
-        suffixes = [[id_of[piece[at:]] for at in range(len(piece)) if piece[at:] in id_of] for piece in vocabulary.pieces]
+        suffixes = [
+            [id_of[piece[at:]] for at in range(len(piece)) if piece[at:] in id_of] for piece in vocabulary.pieces
+        ]
         self.counts = np.array([len(own) for own in suffixes])
         width = self.counts.max()
         self.ids = np.array([own + [-1] * (width - len(own)) for own in suffixes], np.int32).T.copy()

@@ -39,7 +39,7 @@ def encode_pieces(
 ) -> DataFrame:
     """Add sampled ``piece_ids``, and ``lossless``: whether decoding them gave the text back, which it always should.
 
-    A segmentation is drawn in proportion to its probability raised to ``alpha``: 0 makes all equally likely, and a large
+    A segmentation is drawn in proportion to its probability raised to ``alpha``: 0 makes all alike, and a large
     value gives the best one. Use another ``seed`` for another epoch. As in SentencePiece, a space is put before the
     text; nothing is normalized, and what no piece covers is spelled in bytes.
 
@@ -56,7 +56,8 @@ def encode_pieces(
         return pa.StructArray.from_arrays([ids, pa.array(lossless)], fields=list(_ENCODING))
 
     def results(encoding: Column) -> dict[str, Column]:
-        return {"piece_ids": F.when(column(text_col).isNotNull(), encoding["piece_ids"]), "lossless": encoding["lossless"]}
+        piece_ids = F.when(column(text_col).isNotNull(), encoding["piece_ids"])
+        return {"piece_ids": piece_ids, "lossless": encoding["lossless"]}
 
     row_key = key_hash([column(id_col)], "pieces", seed)
     return with_results(docs, per_text(encode, _ENCODING, _SAMPLING_BYTES)(text_bytes(text_col), row_key), results)
@@ -115,7 +116,7 @@ def _stretch_bounds(data: bytes, text_bounds: np.ndarray, tables: LatticeTables)
 def _filter_forward(stretches: pa.Array, tables: LatticeTables) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Lay out a node before each stretch and one after each byte, and weigh the arcs into every node.
 
-    Returns each node's longest piece (-1 before a stretch), the running shares of its arcs, and each stretch's last node.
+    Returns each node's longest piece (-1 before a stretch), its arcs' running shares, and each stretch's last node.
     """
     offsets = np.frombuffer(stretches.buffers()[1], np.int64, len(stretches) + 1)
     data = np.frombuffer(stretches.buffers()[2], np.uint8, offsets[-1])

@@ -81,8 +81,8 @@ class PiiModel:
     ) -> "PiiModel":
         """Fit on at most ``max_examples`` rows of a ``text`` and its true ``spans`` (kind, start, end).
 
-        Three in ten of them are held back from the trees. On those the probabilities are calibrated (Platt scaling), and
-        each kind gets the threshold with the best F-score, recall counting ``recall_weight`` times as much as precision.
+        Three in ten are held back from the trees. On those the probabilities are calibrated (Platt scaling), and each
+        kind gets the threshold with the best F-score, recall counting ``recall_weight`` times as much as precision.
         """
         sample = examples.select("text", "spans").orderBy(key_hash(["text"], "sample", seed)).limit(max_examples)
         candidates = stored(_labelled_candidates(sample, seed), "pii-candidates")
@@ -98,7 +98,9 @@ class PiiModel:
         inputs = np.column_stack([np.ones(len(labels)), ensemble.log_odds(np.array(held_back["features"].to_pylist()))])
         calibration = fit_logistic(lambda weights: (inputs @ weights, inputs), labels, prior=np.array([0.0, 1.0]))
         scores = sigmoid(inputs @ calibration)
-        thresholds = {kind: _best_threshold(scores[kinds == kind], labels[kinds == kind], recall_weight) for kind in KINDS}
+        thresholds = {
+            kind: _best_threshold(scores[kinds == kind], labels[kinds == kind], recall_weight) for kind in KINDS
+        }
         return cls(ensemble, calibration, thresholds)
 
     def find(self, texts: list[bytes]) -> list[list[Span]]:

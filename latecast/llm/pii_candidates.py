@@ -30,7 +30,8 @@ _DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _LOOSE = {
     "email": regex.compile(rf"(?i)(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,8}}"),
     "ip": regex.compile(
-        r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])|(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b"
+        r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"
+        r"|(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}\b"
     ),
 }
 _EMAIL_SIGN = regex.compile(r"(?i)@|[\[(]at[\])]|[\[( ]dot[\]) ]")
@@ -98,7 +99,9 @@ def passes_luhn(digits: str) -> bool:
     return (sum(values[0::2]) + sum(sum(divmod(2 * value, 10)) for value in values[1::2])) % 10 == 0
 
 
-def _matches(patterns: dict[str, regex.Pattern], text: str, overlapped: bool = False) -> Iterator[tuple[str, regex.Match]]:
+def _matches(
+    patterns: dict[str, regex.Pattern], text: str, overlapped: bool = False
+) -> Iterator[tuple[str, regex.Match]]:
     for kind, pattern in patterns.items():
         if kind != "email" or _EMAIL_SIGN.search(text):
             yield from ((kind, match) for match in pattern.finditer(text, overlapped=overlapped))

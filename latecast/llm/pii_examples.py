@@ -10,31 +10,31 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type
 
 from latecast.functions.hashing import DEFAULT_SEED
 from latecast.llm.pii_candidates import COUNTER_CUES, CUES, KINDS, passes_luhn
 
-# In a template, # is any digit, % a digit from 2 to 9, & a number up to 255, * a hex digit and ~ a word.
-# These notations are personal data wherever they stand.
+# Templates, parted by bars. In them, # is any digit, % one from 2 to 9, & a number up to 255, * a hex digit and
+# ~ a word. The first are personal data wherever they stand, the second only after a word that announces them.
 _EVIDENT = {
-    "email": ["~.~@~.com", "~##@~.~.org", "~é~@~.fr", "~ [at] ~ [dot] net", "~.~(at)~.de", "~ at ~ dot com", "~ @ ~.org"],
-    "ip": ["&.&.&.&", "&[.]&[.]&[.]&", "&.&.&[.]&", "2001:db8:****:***::**", "2a0*:****:****:***:****:****:**:****"],
-    "card": ["4###############", "5### #### #### ####", "4###-####-####-####", "5###.####.####.####", "37## ###### #####"],
-    "phone": ["+1 (%##) %##-####", "+4# ### #######", "(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####",
-              "0% ## ## ## ##", "0%.##.##.##.##", "+3# % ## ## ## ##", "+%##########"],
+    "email": "~.~@~.com | ~##@~.~.org | ~é~@~.fr | ~ [at] ~ [dot] net | ~.~(at)~.de | ~ at ~ dot com | ~ @ ~.org",
+    "ip": "&.&.&.& | &[.]&[.]&[.]& | &.&.&[.]& | 2001:db8:****:***::** | 2a0*:****:****:***:****:****:**:****",
+    "card": "4############### | 5### #### #### #### | 4###-####-####-#### | 5###.####.####.#### | 37## ###### #####",
+    "phone": """+1 (%##) %##-#### | +4# ### ####### | (%##) %##-#### | %##-%##-#### | %##.%##.#### | 1-%##-%##-####
+        | 0% ## ## ## ## | 0%.##.##.##.## | +3# % ## ## ## ## | +%##########""",
 }
-# These are personal data only after a word that announces them.
 _AFTER_CUE = {
-    "card": ["4###############", "5### #### #### ####", "4###-####-####-####"],
-    "phone": ["%##-####", "%#########", "0%## ######", "0%#/#######", "%## ### ###", "0%# #### ####", "%## %## ####"],
+    "card": "4############### | 5### #### #### #### | 4###-####-####-####",
+    "phone": "%##-#### | %######### | 0%## ###### | 0%#/####### | %## ### ### | 0%# #### #### | %## %## ####",
 }
-_LOOKALIKES = [
-    "20##-0#-1#", "2#.0#.19##", "1#/2#/20##", "20##-1#-0# 1#:3#:0#", "1#:2#:3#", "19##-20##", "%,###,###.##", "% ### ###",
-    "#.#########", "######.##", "978-#-####-####-#", "978##########", "1#########", "1############", "#######",
-    "## ## ## ## ## ## ## ##", "# # # # # # # # # #", "20## 20## 20## 20## 20##", "& & & & &", "#.#.####.###",
-    "#.#.#.#.#.#.##", "%##.9##.&.&", "**:**:**:**:**:**", "~@#.#.#", "~ at ~.com", "~ @~.~", "~##########~", "~::***",
-    "4###############", "%#########", "%##-####", "%## ### ###", "****************************************",
-]
+_LOOKALIKES = """
+    20##-0#-1# | 2#.0#.19## | 1#/2#/20## | 20##-1#-0# 1#:3#:0# | 1#:2#:3# | 19##-20## | %,###,###.## | % ### ###
+    | #.######### | ######.## | 978-#-####-####-# | 978########## | 1######### | 1############ | #######
+    | ## ## ## ## ## ## ## ## | # # # # # # # # # # | 20## 20## 20## 20## 20## | & & & & & | #.#.####.###
+    | #.#.#.#.#.#.## | %##.9##.&.& | **:**:**:**:**:** | ~@#.#.# | ~ at ~.com | ~ @~.~ | ~##########~ | ~::***
+    | 4############### | %######### | %##-#### | %## ### ### | ****************************************
+"""
 
 
 def made_up_examples(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -47,14 +47,16 @@ def made_up_examples(spark: SparkSession, count: int, seed: int = DEFAULT_SEED)
             examples = [_example(random.Random(f"{seed}:{number}")) for number in batch["id"].to_pylist()]
             yield pa.RecordBatch.from_struct_array(pa.array(examples, row))
 
-    return spark.range(count).mapInArrow(write, "text string, spans array<struct<kind: string, start: long, end: long>>")
+    return spark.range(count).mapInArrow(write, from_arrow_type(row))
 
 
 def _example(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     text, spans = "", []
     for _ in range(draw.randint(1, 3)):
         kind, cue, value = _mention(draw)
-        text += _fill("~ " * draw.randint(1, 8), draw) + (cue and cue + draw.choice([" ", ": ", " is ", " number ", " me on "]))
+        text += _fill("~ " * draw.randint(1, 8), draw) + " "
+        if cue:
+            text += cue + draw.choice([" ", ": ", " is ", " number ", " me on "])
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
         text += value + draw.choice([" ", ", ", ". ", "\n"])
@@ -64,19 +66,21 @@ def _example(draw: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
 def _mention(draw: random.Random) -> tuple[str | None, str, str]:
     """The kind, if any, the announcing word, if any, and the value of one mention."""
     if draw.random() < 0.45:
-        return None, draw.choice(["", draw.choice(COUNTER_CUES)]), _fill(draw.choice(_LOOKALIKES), draw)
+        return None, draw.choice(["", draw.choice(COUNTER_CUES)]), _fill(_LOOKALIKES, draw)
     kind = draw.choice(KINDS)
     cue = draw.choice(CUES[kind])
     if kind in _AFTER_CUE and draw.random() < 0.35:
-        return kind, cue, _fill(draw.choice(_AFTER_CUE[kind]), draw)
-    value = _fill(draw.choice(_EVIDENT[kind]), draw)
+        return kind, cue, _fill(_AFTER_CUE[kind], draw)
+    value = _fill(_EVIDENT[kind], draw)
     if kind == "card":
         checked = (value[:-1] + digit for digit in string.digits)
         value = next(number for number in checked if passes_luhn(re.sub(r"\D", "", number)))
     return kind, draw.choice(["", cue]), value
 
 
-def _fill(template: str, draw: random.Random) -> str:
+def _fill(templates: str, draw: random.Random) -> str:
+    """One of the templates with its marks filled in."""
+    template = draw.choice(templates.split("|")).strip()
     fillers = {
         "#": lambda: draw.choice(string.digits),
         "%": lambda: draw.choice(string.digits[2:]),

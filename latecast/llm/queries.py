@@ -118,7 +118,8 @@ def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def boilerplate_free_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that more than 2% of its source's documents hold."""
-    return drop_boilerplate(corpus_table(spark, folder)).select("doc_id", "source", "text", "n_lines", "n_dropped_lines")
+    cleaned = drop_boilerplate(corpus_table(spark, folder))
+    return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped_lines")
 
 
 def boilerplate_free_pages(spark: SparkSession, folder: str) -> DataFrame:

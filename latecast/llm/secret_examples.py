@@ -56,7 +56,8 @@ def labelled_strings(
     a built-in list, so that there are examples even if ``docs`` is empty.
     """
     sample = docs.select(text_bytes(text_col).alias("text")).orderBy(key_hash([column("text")], "sample", seed))
-    built_in = docs.sparkSession.range(_BUILT_IN_DRAWS).select(F.concat_ws(" ", "id", F.lit(_CODE_WORDS)).cast("binary"))
+    numbered_list = F.concat_ws(" ", "id", F.lit(_CODE_WORDS)).cast("binary")
+    built_in = docs.sparkSession.range(_BUILT_IN_DRAWS).select(numbered_list)
 
     def examples(texts: list[bytes]) -> Iterator[list[tuple[str, bool]]]:
         for text in texts:

@@ -137,7 +137,8 @@ def _count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for block in text_blocks(batches):
         symbols, bounds = _symbols_of(block["text"].to_pylist())
         classes = np.repeat(block["is_secret"].to_numpy(zero_copy_only=False), np.diff(bounds) - 1)
-        counts += np.bincount(classes * _SIZE**3 + _triples(symbols, bounds[:-1], bounds[1:] - 1), minlength=len(counts))
+        triples = _triples(symbols, bounds[:-1], bounds[1:] - 1)
+        counts += np.bincount(classes * _SIZE**3 + triples, minlength=len(counts))
     yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 

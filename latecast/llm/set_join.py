@@ -31,7 +31,7 @@ _SET_OVERHEAD = 256
 _BATCH_BYTES = 1 << 20
 
 # The chunks that a chunk forms tiles with: those beside it; or, if it is open, all, and else only the open ones.
-_NEIGHBOURS = "IF(chunks = 1, array(chunk), filter(array(chunk - 1, chunk + 1), other -> other BETWEEN 0 AND chunks - 1))"
+_NEIGHBOURS = "IF(chunks = 1, array(chunk), filter(array(chunk - 1, chunk + 1), n -> n BETWEEN 0 AND chunks - 1))"
 _OPEN_PARTNERS = "IF(open_chunks > 0, sequence(0L, IF(is_open, chunks, open_chunks) - 1), array())"
 
 
@@ -262,7 +262,7 @@ def _with_known(texts: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _chunked(members: DataFrame, chunk_tokens: int) -> DataFrame:
-    """Add each member's ``chunk`` and its cell's number of ``chunks``; the first ``open_chunks`` hold the open members."""
+    """Add each member's ``chunk`` and its cell's number of ``chunks``. The first ``open_chunks`` hold the open ones."""
     counts = members.groupBy("cell").agg(
         F.expr(f"ceil(sum(IF(is_open, weight, 0)) / {chunk_tokens}) AS open_chunks"),
         F.expr(f"ceil(sum(IF(is_open, 0, weight)) / {chunk_tokens}) AS settled_chunks"),

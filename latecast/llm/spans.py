@@ -12,7 +12,7 @@ from latecast.llm.documents import column, text_bytes, with_results
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``. A fixed rule demands a span that is ``by_rule``; a model chose the rest."""
+    """Code points from ``start`` up to ``end``, demanded ``by_rule`` or else chosen by a model."""
 
     kind: str
     start: int

@@ -39,7 +39,7 @@ al con del lo no para por su y
 
 @dataclass(frozen=True)
 class SpotSignatures:
-    """How signatures are formed: after each anchor, every ``distance``-th content word until ``chain_length`` are found.
+    """How signatures are formed: an anchor, then every ``distance``-th content word, ``chain_length`` of them.
 
     A chain stops short at the end of the text. In a text without any anchor, such as a list or a text in another
     language, every word serves as one, so that such texts can still be told apart. A text without words has no

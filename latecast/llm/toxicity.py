@@ -77,7 +77,8 @@ class ToxicityModel:
         def judge(texts: list[bytes]) -> Iterator[tuple[float, str | None]]:
             for text in texts:
                 attacks = list(grammar.attacks(folded(text)))
-                evidence = sum(attack.evidence for attack in attacks) * np.exp(weights["length"] * _log_length(len(text)))
+                scale = np.exp(weights["length"] * _log_length(len(text)))
+                evidence = scale * sum(attack.evidence for attack in attacks)
                 worst = max(attacks, key=lambda attack: attack.evidence).clause if attacks else None
                 yield sigmoid(weights["bias"] + weights["slope"] * np.log1p(evidence)), worst
 
@@ -94,7 +95,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     return with_results(docs, verdict, lambda found: {name: found[name] for name in _VERDICT.names})
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text") -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
+) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
     return docs.where(model.verdict(text_bytes(text_col))["toxicity"] < threshold)
 
@@ -111,7 +114,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int, id_col: str, text_
         .orderBy(key_hash(["id"], "sample", seed))
         .limit(limit)
     )
-    sample = spread_over_cores(texts.join(F.broadcast(drawn), "id").groupBy("id", "toxic").agg(F.min("text").alias("text")), 1, "id")
+    one_per_id = texts.join(F.broadcast(drawn), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    sample = spread_over_cores(one_per_id, 1, "id")
     one_per_family = sample.groupBy(per_text(_family, pa.int64())("text").alias("example")).agg(
         F.min(F.struct("id", "toxic", "text")).alias("first")
     )

@@ -119,7 +119,10 @@ def without_boilerplate(pages: list[tuple], ratio: float, min_pages: int) -> lis
     """The cleaned text of each (site, text)."""
     totals = Counter(site for site, _ in pages)
     holders = Counter(
-        (site, line) for site, text in pages for line in {line.strip(" \t\r") for line in (text or "").split("\n")} if line
+        (site, line)
+        for site, text in pages
+        for line in {line.strip(" \t\r") for line in (text or "").split("\n")}
+        if line
     )
 
     def stays(site: str | None, line: str) -> bool:

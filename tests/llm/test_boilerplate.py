@@ -11,8 +11,10 @@ from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, settings
 
 
 def test_a_line_goes_only_where_it_exceeds_the_ratio(spark):
-    pages = [("small", f"menu\nstory {number}\n\n menu\r") for number in range(3)] + [("small", "menu"), ("small", None)]
-    pages += [("large", "menu\nnews" if number < 3 else f"news {number}") for number in range(6)] + [("tiny", "menu")] * 2
+    pages = [("small", f"menu\nstory {number}\n\n menu\r") for number in range(3)]
+    pages += [("small", "menu"), ("small", None)]
+    pages += [("large", "menu\nnews" if number < 3 else f"news {number}") for number in range(6)]
+    pages += [("tiny", "menu")] * 2
     docs = rows_of(spark, ((number, text, site) for number, (site, text) in enumerate(pages)))
     cleaned = drop_boilerplate(docs, ratio=0.5)
     rows = [(row.text, row.n_lines, row.n_dropped_lines) for row in by_id(cleaned)]

@@ -24,7 +24,8 @@ def test_every_occurrence_is_found_however_full_the_filter_is(spark, monkeypatch
     items += [(30, "Solo"), (31, "two, WORDS"), (32, None), (33, "?!"), (None, "no id"), items[0], (0, "same id again")]
     items += [(100, "É ü 3x"), (101, items[1][1])]
     texts = [prose(draw, draw.randrange(120), vocabulary=3) for _ in range(150)]
-    texts += [None, "", "solo", "two", "x TWO\n-words solo", "no id", "É ü 3X", "é ü 3x", "same id again " + items[0][1]]
+    texts += [None, "", "solo", "two", "x TWO\n-words solo", "no id", "É ü 3X", "é ü 3x"]
+    texts += ["same id again " + items[0][1]]
     with settings(spark, AS_IF_LARGE):
         rows = by_id(find_contamination(corpus(spark, texts), benchmark_of(spark, items), window_words))
     assert [(row.n_words, row.n_hit, row.item_ids) for row in rows] == plain.contamination(texts, items, window_words)
@@ -32,7 +33,8 @@ def test_every_occurrence_is_found_however_full_the_filter_is(spark, monkeypatch
 
 def test_lower_containment_tolerates_a_replaced_word(spark):
     benchmark = benchmark_of(spark, [(1, "a b c d e f g h i j")])
-    docs = corpus(spark, ["x a b c d e f g h i j", "a b c d X f g h i j y", "a b X d e f X h i j", "b c d e f g h i j", None])
+    texts = ["x a b c d e f g h i j", "a b c d X f g h i j y", "a b X d e f X h i j", "b c d e f g h i j", None]
+    docs = corpus(spark, texts)
     assert [row.doc_id for row in by_id(drop_contaminated(docs, benchmark))] == [1, 2, 3, 4]
     assert [row.n_hit for row in by_id(find_contamination(docs, benchmark, containment=0.6))] == [10, 10, 0, 0, 0]
 

@@ -23,8 +23,10 @@ def texts() -> list:
     for _ in range(25):
         chain.append(edited(draw, chain[-1], 2))
     texts = [edited(draw, template, draw.randrange(1, 6)) for _ in range(120)] + chain
-    texts += [f"{passage} {prose(draw, draw.randrange(5, 40))}" for _ in range(60)] + [prose(draw, 50) for _ in range(30)]
-    texts += ["a b c d e f g h", "a b c d e f g", "A  b\tc\nd e f", "x y", "X\x0bY", "x y z", "É", "é", "", "", " \n", None]
+    texts += [f"{passage} {prose(draw, draw.randrange(5, 40))}" for _ in range(60)]
+    texts += [prose(draw, 50) for _ in range(30)]
+    texts += ["a b c d e f g h", "a b c d e f g", "A  b\tc\nd e f", "x y", "X\x0bY", "x y z"]
+    texts += ["É", "é", "", "", " \n", None]
     texts += [chain[3]] * 4
     draw.shuffle(texts)
     return texts
@@ -36,7 +38,7 @@ def test_groups_are_the_components_of_all_links(spark, texts, percent, chunk_tok
     lowest = plain.components(sets, plain.links(sets, percent))
     with settings(spark, AS_IF_LARGE):
         rows = by_id(shingle_join(percent=percent, chunk_tokens=chunk_tokens).groups(corpus(spark, texts)))
-    assert [(row.set_size, row.component_id) for row in rows] == [(len(sets[number]), lowest[number]) for number in sets]
+    assert [(row.set_size, row.component_id) for row in rows] == [(len(sets[n]), lowest[n]) for n in sets]
 
 
 def test_no_link_between_different_texts_is_lost(spark, texts):
@@ -44,7 +46,8 @@ def test_no_link_between_different_texts_is_lost(spark, texts):
     pairs, rows = shingle_join(chunk_tokens=5_000).links(corpus(spark, texts))
     firsts = set(map(texts.index, texts))
     assert_same_rows(pairs, [(*pair, jaccard) for pair, jaccard in links.items() if firsts >= set(pair)])
-    assert {row.doc_id: row.n_links for row in rows.collect() if row.n_links} == Counter(end for pair in links for end in pair)
+    degrees = Counter(end for pair in links for end in pair)
+    assert {row.doc_id: row.n_links for row in rows.collect() if row.n_links} == degrees
 
 
 def test_one_row_of_each_group_stays(spark):
@@ -67,5 +70,6 @@ def test_components_of_long_paths_and_random_graphs(spark):
     draw = random.Random(7)
     path = draw.sample(range(200), 200)
     edges = [*pairwise(path), *(tuple(draw.sample(range(200, 400), 2)) for _ in range(130))]
-    found = connected_components(frame(spark, "high bigint, low bigint", (sorted(edge, reverse=True) for edge in edges)))
+    links = frame(spark, "high bigint, low bigint", (sorted(edge, reverse=True) for edge in edges))
+    found = connected_components(links)
     assert_same_rows(found, [(node, low) for node, low in plain.components(range(400), edges).items() if node != low])

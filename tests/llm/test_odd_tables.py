@@ -43,7 +43,7 @@ def items(spark):
 def test_odd_rows_and_columns_pass_and_an_empty_table_stays_empty(spark, request, name):
     operator, fixtures, added = OPERATORS[name]
     arguments = [request.getfixturevalue(fixture) for fixture in fixtures]
-    rows = [(None, None, None), (1, "", "s"), (2, "a repeated row", "s"), (2, "a repeated row", "s"), (2, "same id", None)]
+    rows = [(None, None, None), (1, "", "s"), *[(2, "a repeated row", "s")] * 2, (2, "same id", None)]
     rows += [(None, "no id", "s"), (-(2**63), "\0 \n😀", ""), (2**63 - 1, prose(random.Random(0), 150_000), "s")]
     plain_docs = rows_of(spark, [*rows, (3, "w" * 300_000, "s")])
     docs = with_clashing_columns(plain_docs)

@@ -56,7 +56,8 @@ def test_draws_depend_on_key_and_seed_but_not_on_other_rows(spark, vocabulary):
     docs = corpus(spark, [prose(random.Random(8), 200)] * 12)
     ids = [row.piece_ids for row in by_id(encode_pieces(docs, vocabulary))]
     assert len(set(map(tuple, ids))) == 12
-    assert [row.piece_ids for row in by_id(encode_pieces(docs.where("doc_id > 4").repartition(2), vocabulary))] == ids[5:]
+    fewer = docs.where("doc_id > 4").repartition(2)
+    assert [row.piece_ids for row in by_id(encode_pieces(fewer, vocabulary))] == ids[5:]
     assert by_id(encode_pieces(docs, vocabulary, seed=1))[0].piece_ids != ids[0]
 
 

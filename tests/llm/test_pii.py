@@ -35,7 +35,7 @@ HARMLESS = [
 
 def test_rules_find_what_the_plain_patterns_find():
     draw = random.Random(1)
-    parts = ["a", "b.c", "@", "@x.y", "_", "é", "-", " ", ".", "+", "+1 ", "(", ")", "7", "255.", "256.", "01.", "4111", "1111"]
+    parts = [*"a@_é- .+()7", "b.c", "@x.y", "+1 ", "255.", "256.", "01.", "4111", "1111"]
     for _ in range(5000):
         text = "".join(draw.choices([*parts, "4111111111111111", "1.2.3.4"], k=draw.randrange(16)))
         assert sorted(span[:3] for span in propose(text) if span.by_rule) == sorted(plain.personal_data(text)), text
@@ -60,7 +60,8 @@ def test_unseen_examples_are_redacted_far_better_than_by_rules(spark, pii_model)
 
 def test_exported_trees_answer_like_mllib(spark):
     rows = np.random.default_rng(0).integers(0, 6, (200, 3)).astype(float)
-    training = spark.createDataFrame([(float(row[0] > row[1]), Vectors.dense(row)) for row in rows], ["label", "features"])
+    examples = [(float(row[0] > row[1]), Vectors.dense(row)) for row in rows]
+    training = spark.createDataFrame(examples, ["label", "features"])
     fitted = GBTClassifier(maxIter=3, maxDepth=3).fit(training.coalesce(1))
     expected = [2 * fitted.predictRaw(Vectors.dense(row))[1] for row in rows]
     assert Trees.of(spark, fitted).log_odds(rows) == pytest.approx(expected)

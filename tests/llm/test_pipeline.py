@@ -23,10 +23,13 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_stay(spark, folder
     draw = random.Random(11)
     clean = [prose(draw, 80) for _ in range(6)]
     texts = [f"{text}\nAll rights reserved." for text in clean]
-    texts += [f"{prose(draw, 30)}. You stupid idiot.", clean[0], edited(draw, clean[1], 1), f"{prose(draw, 30)} {QUESTION}?"]
+    texts += [f"{prose(draw, 30)}. You stupid idiot.", clean[0], edited(draw, clean[1], 1)]
+    texts += [f"{prose(draw, 30)} {QUESTION}?"]
     corpus(spark, texts).write.parquet(f"{folder}/documents.parquet")
-    rows = by_id(decode_pieces(corpus_pipeline.run(spark, folder), vocabulary))
-    assert [(row.doc_id, row.decoded, row.n_chars) for row in rows] == [(n, text, len(text)) for n, text in enumerate(clean)]
+    corpus_pipeline.main([folder, f"{folder}/tokens"])
+    rows = by_id(decode_pieces(spark.read.parquet(f"{folder}/tokens"), vocabulary))
+    expected = [(number, text, len(text)) for number, text in enumerate(clean)]
+    assert [(row.doc_id, row.decoded, row.n_chars) for row in rows] == expected
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])

@@ -16,7 +16,8 @@ from tests.llm.support import by_id, corpus
 
 def test_rules_find_what_the_plain_patterns_find(spark, secret_model):
     draw = random.Random(2)
-    parts = ["PassWord", "api_key", "apikey", "toKen", "ſecret", "token", *"\"' :=é😀\nX-", "AKIA", "ABCDEF12", "0123abcd" * 2]
+    parts = ["PassWord", "api_key", "apikey", "to\N{KELVIN SIGN}en", "ſecret", "token", *"\"' :=é😀\nX-"]
+    parts += ["AKIA", "ABCDEF12", "0123abcd" * 2]
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000)]
     rows = by_id(redact_secrets(corpus(spark, texts), secret_model))
     assert [[span[:3] for span in row.spans if span.by_rule] for row in rows] == list(map(plain.secrets, texts))
@@ -27,8 +28,9 @@ def test_unseen_keys_are_told_from_real_identifiers(spark, secret_model):
     draw = random.Random(3)
     encodings = (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode, base64.b16encode)
     keys = [encode(draw.randbytes(draw.choice([15, 30]))).decode() for encode in encodings for _ in range(100)]
-    names = [*dir(pyspark.sql.functions), *dir(pyspark.ml.classification), *dir(pyspark.ml.classification.GBTClassifier)]
-    names = [name for name in names if len(name) >= 16] + ["x" * 40, "-" * 80, "4111111111111111", "docs/2021-03-14/index"]
+    owners = (pyspark.sql.functions, pyspark.ml.classification, pyspark.ml.classification.GBTClassifier)
+    names = [name for owner in owners for name in dir(owner) if len(name) >= 16]
+    names += ["x" * 40, "-" * 80, "4111111111111111", "docs/2021-03-14/index"]
     flagged = [bool(row.spans) for row in by_id(redact_secrets(corpus(spark, keys + names), secret_model))]
     assert sum(flagged[: len(keys)]) >= 0.97 * len(keys)
     assert sum(flagged[len(keys) :]) <= 0.02 * len(names) and not any(flagged[-4:])
@@ -44,4 +46,5 @@ def test_secrets_are_redacted_at_their_code_points(spark, secret_model):
 def test_the_labels_decide_what_is_secret(spark):
     examples = [("ab" * 20, True), ("xy" * 20, False), (None, True), ("", False), ("zz", None)]
     model = SecretModel.fit(spark.createDataFrame(examples, "token string, is_secret boolean"))
-    assert [row.redacted for row in by_id(redact_secrets(corpus(spark, ["ab" * 9, "xy" * 9]), model))] == ["[RANDOM]", "xy" * 9]
+    rows = by_id(redact_secrets(corpus(spark, ["ab" * 9, "xy" * 9]), model))
+    assert [row.redacted for row in rows] == ["[RANDOM]", "xy" * 9]

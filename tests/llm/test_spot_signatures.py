@@ -27,8 +27,12 @@ def signatures(text: str | None, chain_length: int = 3, distance: int = 1) -> fr
 @pytest.fixture(scope="module")
 def texts() -> list:
     draw = random.Random(10)
-    stories = [" ".join(f"{draw.choice(['The', 'is', 'of', 'a'])} {prose(draw, 2)}," for _ in range(size)) for size in (8, 30, 45)]
-    variants = [edited(draw, story[: draw.randrange(len(story) // 2, len(story))], draw.randrange(3)) for story in stories * 25]
+    stories = [
+        " ".join(f"{draw.choice(['The', 'is', 'of', 'a'])} {prose(draw, 2)}," for _ in range(size))
+        for size in (8, 30, 45)
+    ]
+    shortened = (story[: draw.randrange(len(story) // 2, len(story))] for story in stories * 25)
+    variants = [edited(draw, story, draw.randrange(3)) for story in shortened]
     return [*dict.fromkeys(variants), "the", "the end", "no anchors here", "nor there", "", None]
 
 
