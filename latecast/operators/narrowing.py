@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latecast.sources.scratch import materialize
 from latecast.sources.shop import Shop
 
 # The keys of this many rows take about 10 MB, which is what Spark itself would broadcast.
@@ -31,3 +32,18 @@ def narrowed_to(shop: Shop, table: str, batch: DataFrame, max_keys: int = MAX_BR
         return related(name, batch, "order_id") if name in _KEYED_BY_ORDER and name != table else shop[name]
 
     return Shop(open_table)
+
+
+def with_own_catalog(shop: Shop, max_keys: int = MAX_BROADCAST_KEYS) -> Shop:
+    """The shop with only the products and sellers that its items name, if those items are few.
+
+    Apply it after ``narrowed_to``, so that a batch does not deduplicate the whole catalog to look up its own part.
+    """
+    items = materialize(shop["order_items"])
+    if items.count() > max_keys:
+        return shop.replacing(order_items=items)
+    named = {
+        table: shop[table].join(F.broadcast(items.select(key)), key, "left_semi")
+        for table, key in (("products", "product_id"), ("sellers", "seller_id"))
+    }
+    return shop.replacing(order_items=items, **named)

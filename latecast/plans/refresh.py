@@ -38,11 +38,13 @@ class ConsolidatedStore:
         reviewed = shop["shop_orders"].join(reviews.select("order_id").distinct(), "order_id", "left_semi")
         touched = reviewed.join(deliveries, "order_id", "left_anti").unionByName(deliveries)
         current = shop.replacing(order_reviews=shop["order_reviews"].unionByName(reviews))
-        with temporary_table(touched, "orders") as orders:
-            stored = self.read().join(orders, "order_id", "left_semi").selectExpr(*ITEM_KEY, f"{_CHANGEABLE} AS stored")
+        with (
+            temporary_table(touched, "orders") as orders,
+            temporary_table(consolidate(master_items(narrowed_to(current, "shop_orders", orders))), "items") as rebuilt,
+        ):
+            stored = self._table.rows_for(rebuilt).selectExpr(*ITEM_KEY, f"{_CHANGEABLE} AS stored")
             changes = (
-                consolidate(master_items(narrowed_to(current, "shop_orders", orders)))
-                .join(stored, list(ITEM_KEY), "left")
+                rebuilt.join(stored, list(ITEM_KEY), "left")
                 .where(f"NOT stored <=> {_CHANGEABLE}")
                 .selectExpr("*", "IF(stored IS NULL, 'inserted', 'updated') AS change_kind")
             )

@@ -1,20 +1,23 @@
 """Upserts on plain Parquet, for tables that change by a few keys at a time.
 
-Each numbered write adds one folder that holds only the changed rows, and readers take a key's newest row.
-Every so often a write stores a full snapshot instead, so that reads stay short. Finished folders are never
-touched again: a replayed write is skipped, a stopped one is invisible, and earlier states stay readable.
-Folders older than the last two snapshots are no longer read and may be expired.
+Keys are hashed into buckets. Each numbered write adds one folder that holds only the changed rows, by bucket, and
+readers take a key's newest row. Every so often a write stores a snapshot of the buckets that have changed instead, so
+that reads stay short. A batch thus reads and rewrites only its own buckets. Finished folders are never touched again:
+a replayed write is skipped, a stopped one is invisible, and earlier states stay readable. What a bucket has before its
+last two snapshots is no longer read and may be expired.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latecast.concurrency import shuffle_partitions
 from latecast.functions.literals import no_rows
-from latecast.sources.folders import child_names
+from latecast.sources.folders import child_names, read_json, write_json
 from latecast.sources.schemas import ddl
 from latecast.sources.scratch import temporary_table
 from latecast.sources.tables import is_complete, write_table
@@ -24,45 +27,57 @@ _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per non-null ``key``, for one writer at a time."""
+    """A table with one row per non-null ``key``, for one writer at a time.
+
+    A new table gets ``buckets`` buckets, by default one per shuffle partition, and keeps that number.
+    """
 
     spark: SparkSession
     folder: str
     key: Sequence[str]
     columns: Mapping[str, str]
     snapshot_every: int = 16
+    buckets: int | None = None
 
     def next_version(self) -> int:
         """The number after that of the last finished write; 0 for a new table."""
-        return max(self._parts(), default=-1) + 1
+        return next((version + 1 for version, _ in self._writes()), 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before the write with that version."""
-        schema = ddl(self.columns)
-        parts = [
-            self.spark.read.schema(schema).parquet(path).withColumn("_version", F.lit(version))
-            for version, path in self._parts(before).items()
-        ]
-        if not parts:
-            return no_rows(self.spark, schema)
-        *changes, snapshot = parts
+    def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+        """The current rows, or those from before the write with that version, of all buckets or of some."""
+        unsettled = set(range(self._bucket_count) if buckets is None else buckets)
+        snapshots, changes = [], []
+        for version, path in takewhile(lambda _: unsettled, self._writes(before)):
+            held = unsettled & self._buckets_in(path)
+            folders = [f"{path}/bucket={bucket}" for bucket in held]
+            if path.endswith(_SNAPSHOT):
+                snapshots += folders
+                unsettled -= held
+            elif held:
+                changes.append(self._scan(folders).withColumn("_version", F.lit(version)))
         if not changes:
-            return snapshot.drop("_version")
+            return self._scan(snapshots)
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return self._overlay(snapshot, reduce(DataFrame.unionByName, changes).withColumn("_age", age).where("_age = 1"))
+        newest = reduce(DataFrame.unionByName, changes).withColumn("_age", age).where("_age = 1")
+        return self._overlay(self._scan(snapshots), newest if changes[1:] else changes[0])
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
-        """What ``read`` has for these keys. If they are a small stored table, the rows are not shuffled."""
-        return self.read(before).join(keys, list(self.key), "left_semi")
+        """What ``read`` has for these keys, from their buckets alone. They should be a stored table."""
+        return self.read(before, self._buckets_of(keys)).join(keys, list(self.key), "left_semi")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows`` by key, unless a write with this version has finished already."""
-        parts = self._parts()
-        if parts and version <= max(parts):
+        next_version = self.next_version()
+        if version < next_version:
             return
-        kind = _CHANGES if 0 < len(parts) < self.snapshot_every else _SNAPSHOT
-        stored = self._overlay(self.read(), rows) if parts and kind == _SNAPSHOT else rows.selectExpr(*self.columns)
-        write_table(stored, f"{self.folder}/{version:012d}-{kind}")
+        pending = list(takewhile(lambda path: path.endswith(_CHANGES), (path for _, path in self._writes())))
+        kind = _CHANGES if next_version and len(pending) + 1 < self.snapshot_every else _SNAPSHOT
+        if not next_version:
+            write_json(self.spark, f"{self.folder}/_layout.json", {"buckets": self._bucket_count})
+        elif kind == _SNAPSHOT:
+            rows = self._overlay(self.read(buckets=self._buckets_of(rows).union(*map(self._buckets_in, pending))), rows)
+        by_bucket = rows.select(*self.columns, self._bucket()).hint("rebalance", "bucket")
+        write_table(by_bucket, f"{self.folder}/{version:012d}-{kind}", ["bucket"])
 
     def accumulate(self, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int) -> None:
         """Upsert partial aggregates, after ``combine`` has reduced them and the stored ones to one row per key."""
@@ -73,18 +88,34 @@ class KeyedTable:
             with temporary_table(fresh, "batch") as batch:
                 self.upsert(combine(self.rows_for(batch).unionByName(batch)), version)
 
-    def _parts(self, before: int | None = None) -> dict[int, str]:
-        """Paths by version of the finished writes that make up a state, newest first, down to a snapshot."""
-        parts = {}
+    @cached_property
+    def _bucket_count(self) -> int:
+        if self.next_version():
+            return read_json(self.spark, f"{self.folder}/_layout.json")["buckets"]
+        return self.buckets or shuffle_partitions(self.spark)
+
+    def _bucket(self) -> Column:
+        key = (F.col(name).cast(self.columns[name]) for name in self.key)
+        return F.pmod(F.xxhash64(*key), self._bucket_count).alias("bucket")
+
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {row.bucket for row in rows.select(self._bucket()).distinct().collect()}
+
+    def _buckets_in(self, path: str) -> set[int]:
+        names = child_names(self.spark, path)
+        return {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
+
+    def _writes(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """Version and path of the finished writes, newest first."""
         for name in reversed(child_names(self.spark, self.folder)):
             number, _, kind = name.partition("-")
-            if kind not in (_SNAPSHOT, _CHANGES) or (before is not None and int(number) >= before):
-                continue
-            if is_complete(self.spark, f"{self.folder}/{name}"):
-                parts[int(number)] = f"{self.folder}/{name}"
-                if kind == _SNAPSHOT:
-                    break
-        return parts
+            in_time = kind in (_SNAPSHOT, _CHANGES) and (before is None or int(number) < before)
+            if in_time and is_complete(self.spark, f"{self.folder}/{name}"):
+                yield int(number), f"{self.folder}/{name}"
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = ddl(self.columns)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         unchanged = older.join(newer, list(self.key), "left_anti")

@@ -22,7 +22,7 @@ RATE_TYPES = {"total_orders": "bigint", "late_orders": "bigint", "late_rate": "d
 def track_state_rates(orders: DataFrame, shop: Shop, folder: str, trigger: Trigger = CATCH_UP) -> RunningJob:
     """Keep the late rate per customer state current from a stream of orders."""
     key = "customer_state"
-    table = KeyedTable(orders.sparkSession, f"{folder}/rates", [key], {key: "string", **RATE_TYPES})
+    table = KeyedTable(orders.sparkSession, f"{folder}/rates", [key], {key: "string", **RATE_TYPES}, buckets=1)
 
     def handle(arrived: DataFrame, batch: int) -> None:
         fresh = late_rate_by(delivered_orders(narrowed_to(shop, "shop_orders", arrived)), key, weight="items")
@@ -64,7 +64,7 @@ def track_daily_deliveries(orders: DataFrame, folder: str, trigger: Trigger = CA
             F.max(delay_days()).alias("max_delay_days"),
         )
     )
-    table = KeyedTable(orders.sparkSession, f"{folder}/days", ["delivery_day"], dict(days.dtypes))
+    table = KeyedTable(orders.sparkSession, f"{folder}/days", ["delivery_day"], dict(days.dtypes), buckets=1)
 
     def handle(changed: DataFrame, batch: int) -> None:
         with cached(changed):

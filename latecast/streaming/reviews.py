@@ -55,7 +55,7 @@ def track_review_score_rates(
     """
     spark, score, order_columns = orders.sparkSession, "review_score", orders.columns
     facts = KeyedTable(spark, f"{folder}/orders", ["order_id"], _ORDER_FACTS)
-    totals = KeyedTable(spark, f"{folder}/rates", [score], {score: "int", **RATE_TYPES})
+    totals = KeyedTable(spark, f"{folder}/rates", [score], {score: "int", **RATE_TYPES}, buckets=1)
 
     def news_in(arrived: DataFrame) -> DataFrame:
         of_new_orders = narrowed_to(shop, "shop_orders", arrived.where("src_seq IS NULL").select(order_columns))

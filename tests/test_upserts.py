@@ -39,6 +39,20 @@ def test_every_version_reads_like_a_dictionary_across_snapshots(spark, tmp_path)
         assert_same_rows(table.read(before=version), state.items())
 
 
+def test_a_small_batch_reads_and_compacts_only_its_buckets(spark, tmp_path):
+    first_rows = frame(spark, SCHEMA, enumerate(range(200)))
+    KeyedTable(spark, str(tmp_path), ["key"], COLUMNS, buckets=16).upsert(first_rows, 0)
+    table, batch = KeyedTable(spark, str(tmp_path), ["key"], COLUMNS, snapshot_every=2), frame(spark, SCHEMA, [(7, 0)])
+    found = table.rows_for(batch)
+    assert_same_rows(found, [(7, 7)])
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 16)
+
+    for version in (1, 2):
+        table.upsert(batch, version)
+    assert len(list(max(tmp_path.glob("*-snapshot")).glob("bucket=*"))) == 1
+    assert_same_rows(table.read(), ((key, 0 if key == 7 else key) for key in range(200)))
+
+
 def test_a_finished_write_is_not_repeated_and_a_stopped_one_is_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], COLUMNS)
     for version in range(2):
@@ -47,7 +61,7 @@ def test_a_finished_write_is_not_repeated_and_a_stopped_one_is_invisible(spark,
     table.upsert(frame(spark, SCHEMA, [(1, 99)]), 1)
     assert file_states(tmp_path) == untouched
 
-    interrupt_write(max(tmp_path.iterdir()))
+    interrupt_write(max(tmp_path.glob("0*")))
     assert_same_rows(table.read(), [(1, 0)])
     table.upsert(frame(spark, SCHEMA, [(2, 5)]), table.next_version())
     assert_same_rows(table.read(), [(1, 0), (2, 5)])
@@ -82,7 +96,7 @@ def test_merging_gives_a_full_rebuild_however_often_it_is_stopped_or_repeated(sp
 
     store.create(Shop.from_folder(spark, earlier))
     merge(earlier)
-    interrupt_write(max((tmp_path / "store").iterdir()))
+    interrupt_write(max((tmp_path / "store").glob("0*")))
     merge(earlier)
     merge(earlier)
     merge(awkward)
