@@ -1,6 +1,7 @@
 """Queries that turn review comments and embedding vectors into features.
 
 Without an ``encoder`` they use the hashed-words stand-in. Pass an ``OnnxEncoder`` for a pretrained model.
+A comment longer than the encoder's 512 tokens is averaged over windows, or cut there if ``whole_text`` is off.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +15,12 @@ from latecast.text.encoders import HashedWordsEncoder, TextEncoder
 from latecast.text.svd import TruncatedSvd, is_usable_vector, spread_components
 
 
-def comment_embeddings(spark: SparkSession, folder: str, encoder: TextEncoder | None = None) -> DataFrame:
+def comment_embeddings(
+    spark: SparkSession, folder: str, encoder: TextEncoder | None = None, whole_text: bool = True
+) -> DataFrame:
     """One vector per review, a missing comment counting as empty text."""
     reviews = Shop.from_folder(spark, folder)["order_reviews"]
-    texts = EmbeddedTexts.of(reviews, COMMENT, encoder or HashedWordsEncoder())
+    texts = EmbeddedTexts.of(reviews, COMMENT, encoder or HashedWordsEncoder(), whole_text=whole_text)
     return texts.with_embedding(reviews).select("src_seq", "order_id", "encoder", "embedding")
 
 
@@ -28,7 +31,10 @@ def truncated_svd(spark: SparkSession, folder: str, width: int = 64) -> DataFram
     return spread_components(usable.select("vec_id", svd.project("embedding").alias("reduced")), "reduced")
 
 
-def review_text_features(spark: SparkSession, folder: str, encoder: TextEncoder | None = None) -> DataFrame:
+def review_text_features(
+    spark: SparkSession, folder: str, encoder: TextEncoder | None = None, whole_text: bool = True
+) -> DataFrame:
     """Every item with a comment flag and 50 components of its order's last review comment."""
     items = materialize(master_items(Shop.from_folder(spark, folder), Lookup.REVIEW).select(*ITEM_KEY, COMMENT))
-    return EmbeddedTexts.of(items, COMMENT, encoder or HashedWordsEncoder()).with_components(items).drop(COMMENT)
+    texts = EmbeddedTexts.of(items, COMMENT, encoder or HashedWordsEncoder(), whole_text=whole_text)
+    return texts.with_components(items).drop(COMMENT)

@@ -8,7 +8,7 @@ from latecast.queries import tables_sql, text
 from latecast.text import embedding
 from latecast.text.encoders import HashedWordsEncoder, OnnxEncoder, embed_texts
 from latecast.text.svd import spread_components
-from tests.support import final_plan, frame, read_rows, run_sql
+from tests.support import final_plan, frame, read_rows, run_sql, write_tables
 from tests.tiny_encoder import VOCABULARY, WORD_VECTORS, write_tiny_encoder
 
 
@@ -95,3 +95,21 @@ def test_an_onnx_model_gives_its_first_token_vector_on_the_executors(spark, tmp_
 def test_an_encoder_of_the_wrong_width_is_refused(tmp_path):
     with pytest.raises(ValueError, match="shape"):
         embed_texts(OnnxEncoder(*write_tiny_encoder(tmp_path)), ["late"])
+
+
+@pytest.mark.parametrize("query", [text.comment_embeddings, text.review_text_features])
+@pytest.mark.parametrize(("whole_text", "different_vectors"), [(True, 2), (False, 1)])
+def test_words_past_the_window_count_only_for_whole_texts(spark, tmp_path, query, whole_text, different_vectors):
+    comments = {"a": "bom " * 512 + "chegou cedo", "b": "bom " * 512 + "nunca veio"}
+    tables = write_tables(
+        tmp_path,
+        shop_orders=[{"order_id": order, "customer_id": "c"} for order in comments],
+        order_items=[{"order_id": order, "order_item_id": 1} for order in comments],
+        customers=[{"customer_id": "c"}],
+        order_reviews=[
+            {"src_seq": number, "order_id": order, "review_comment_message": comment}
+            for number, (order, comment) in enumerate(comments.items())
+        ],
+    )
+    vectors = query(spark, tables, whole_text=whole_text).drop("src_seq", "order_id")
+    assert vectors.distinct().count() == different_vectors
