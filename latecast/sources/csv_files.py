@@ -72,12 +72,14 @@ class _CsvFiles:
         is_wanted = _dataset_of(path).isin(*datasets)
         found = spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
         listing = found.select(path.alias("path"), _dataset_of(path).alias("dataset"), is_small.alias("is_small"))
-        listing = scratch_table(listing.where("dataset IS NOT NULL").selectExpr("*", "0 AS delivery", "1 AS n"), "listing")
+        known = listing.where("dataset IS NOT NULL")
+        listing = scratch_table(known.selectExpr("*", "0 AS delivery", "1 AS n"), "listing")
         file_count, all_small = listing.selectExpr("count(*)", "every(is_small)").first()
         if not file_count:
             raise FileNotFoundError(f"{folder} holds no CSV file that is named after one of {list(DATASETS)}")
         numbered = running_totals(listing, ["delivery"], ["path"], ["n"], file_count)
-        catalog = scratch_table(numbered.selectExpr("path", "dataset", "is_small", "n_before + 1 AS file_id"), "catalog")
+        catalog = numbered.selectExpr("path", "dataset", "is_small", "n_before + 1 AS file_id")
+        catalog = scratch_table(catalog, "catalog")
 
         small_scan = found.where(is_small & is_wanted)
         texts = small_scan.select(path.alias("path"), "length", F.expr("make_valid_utf8(string(content)) AS content"))

@@ -64,7 +64,8 @@ def _trace_lines(scanned: DataFrame) -> DataFrame:
     """What can be said of each line from its own split. Arrays hold the case 'outside', then the case 'inside'."""
     # The counts depend on the order of the scan, so the optimizer must not move them.
     count = F.arrow_udf(_count_within_splits, "array<bigint>").asNondeterministic()
-    continued = """concat('"', line)"""
+    opens, stays_open = ends_inside_quotes("line"), ends_inside_quotes("""concat('"', line)""")
+    inputs = map(F.expr, (f"int({_IS_FILLED})", "open_after[0]", "open_after[1]"))
     return (
         scanned.selectExpr(
             "_metadata.file_path AS path",
@@ -72,12 +73,14 @@ def _trace_lines(scanned: DataFrame) -> DataFrame:
             "monotonically_increasing_id() AS line_id",
             "make_valid_utf8(value) AS line",
             """contains(replace(line, '""'), '"') AS can_close""",
-            f"IF(can_close, array(int({ends_inside_quotes('line')}), int({ends_inside_quotes(continued)})), array(0, 1))"
-            " AS open_after",
+            f"IF(can_close, array(int({opens}), int({stays_open})), array(0, 1)) AS open_after",
         )
-        .withColumn("counts", count(F.xxhash64(*_SPLIT), F.expr(f"int({_IS_FILLED})"), *(F.get("open_after", n) for n in (0, 1))))
+        .withColumn("counts", count(F.xxhash64(*_SPLIT), *inputs))
         .selectExpr(
-            "* EXCEPT (counts)", "slice(counts, 1, 2) AS open_before", "slice(counts, 3, 2) AS starts", "counts[4] AS filled"
+            "* EXCEPT (counts)",
+            "slice(counts, 1, 2) AS open_before",
+            "slice(counts, 3, 2) AS starts",
+            "counts[4] AS filled",
         )
     )
 

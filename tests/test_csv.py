@@ -146,17 +146,20 @@ def test_a_stray_quote_does_not_swallow_the_rest_of_a_large_file(spark, tmp_path
 def test_stray_quotes_beside_multi_line_records_read_the_same_at_any_size(spark, tmp_path, split_bytes):
     # Made up for the test: one comment with an inch mark, then files of deliberately random quoting.
     two_lines = [f'o{number},1,"two\nlines",' for number in range(100)]
-    (tmp_path / "order_reviews_0.csv").write_text("\n".join([REVIEWS, *two_lines[:50], 'o,1,tela de 5" ok,', *two_lines[50:]]))
+    reviews = [REVIEWS, *two_lines[:50], 'o,1,tela de 5" ok,', *two_lines[50:]]
+    (tmp_path / "order_reviews_0.csv").write_text("\n".join(reviews))
     draw = random.Random(split_bytes)
     for number in range(1, 13):
         body = "".join(draw.choices(['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "é"], k=draw.randrange(250)))
-        (tmp_path / f"sellers_{number:02d}.csv").write_bytes(("seller_id\n" * (number % 4 > 0) + body + "\nz\n\nz").encode())
+        header = "seller_id\n" if number % 4 else ""
+        (tmp_path / f"sellers_{number:02d}.csv").write_bytes(f"{header}{body}\nz\n\nz".encode())
 
     def records(whole_file_bytes: int) -> list:
         parsed = csv_records.parse_blocks(read_delivery(spark, str(tmp_path), whole_file_bytes))
         return sorted(parsed.collect(), key=lambda row: row[:2])
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}):
+    small_splits = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
+    with settings(spark, small_splits):
         in_splits = records(whole_file_bytes=0)
     assert in_splits == records(whole_file_bytes=10**9)
     assert [row.reason for row in in_splits if row.file_id == 1] == [None] * 101
