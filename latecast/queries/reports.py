@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.functions.delivery import PURCHASED
 from latecast.functions.times import month_start
 from latecast.operators import late_rates
+from latecast.operators.chronic import chronic_sellers
 from latecast.operators.joins import (
     Lookup,
     consolidate,
@@ -66,6 +67,11 @@ def worst_sellers(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     return rank_by_rate(late_rate_by(items, "seller_id", min_items=late_rates.MIN_SELLER_ITEMS), "seller_id", top)
 
 
+def chronic_late_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sellers are late beyond chance, both early on and later, and their share of all late shipments."""
+    return chronic_sellers(delivered_items(Shop.from_folder(spark, folder)))
+
+
 def late_by_review_score(spark: SparkSession, folder: str) -> DataFrame:
     """The late rate for each score of an order's last review."""
     orders = delivered_orders(Shop.from_folder(spark, folder), Lookup.REVIEW)

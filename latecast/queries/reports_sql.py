@@ -18,6 +18,25 @@ LATE_BY_SELLER_STATE = _ranked_by("seller_geo_state")
 LATE_BY_PAYMENT = _ranked_by("payment_type_main")
 WORST_SELLERS = f"SELECT * FROM ({_ranked_by('seller_id', min_items=30)}) WHERE rate_rank <= 20"
 
+CHRONIC_LATE_SELLERS = f"""
+WITH shipment AS (
+    SELECT seller_id, is_late, count(*) AS items,
+           row_number() OVER (PARTITION BY seller_id ORDER BY order_purchase_timestamp NULLS LAST, order_id)
+               <= count(*) OVER (PARTITION BY seller_id) // 2 AS is_earlier
+    FROM ({CONSOLIDATED_BASE}) WHERE seller_id IS NOT NULL
+    GROUP BY seller_id, order_id, order_purchase_timestamp, is_late
+), seller AS (
+    SELECT seller_id, count(*) AS n, sum(is_late)::BIGINT AS k, (SELECT avg(is_late) FROM shipment) AS r,
+           avg(is_late) FILTER (is_earlier) AS earlier_rate, avg(is_late) FILTER (NOT is_earlier) AS later_rate
+    FROM shipment GROUP BY seller_id HAVING sum(items) >= 30
+)
+SELECT seller_id, n AS shipments, k AS late_shipments, r AS overall_rate,
+       k / greatest((SELECT sum(is_late) FROM shipment), 1) AS delay_share,
+       (k - n * r) / nullif(sqrt(n * r * (1 - r)), 0) AS z_score, earlier_rate, later_rate,
+       coalesce(z_score > 1.96 AND earlier_rate > r AND later_rate > r, false) AS is_chronic
+FROM seller
+"""
+
 LATE_BY_CATEGORY = f"""
 SELECT product_category_name, product_category_name_english, total_orders, late_orders, late_rate, rate_rank
 FROM ({_ranked_by("product_category_name")}) LEFT JOIN category_translation USING (product_category_name)

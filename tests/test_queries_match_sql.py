@@ -56,6 +56,7 @@ STATEMENTS = {
     reports.late_by_payment: reports_sql.LATE_BY_PAYMENT,
     reports.worst_sellers: reports_sql.WORST_SELLERS,
     reports.late_by_review_score: reports_sql.LATE_BY_REVIEW_SCORE,
+    reports.chronic_late_sellers: reports_sql.CHRONIC_LATE_SELLERS,
     reports.late_by_month: reports_sql.LATE_BY_MONTH,
     reports.late_by_price_decile: reports_sql.LATE_BY_PRICE_DECILE,
     reports.late_by_route_rollup: reports_sql.LATE_BY_ROUTE_ROLLUP,
