@@ -13,7 +13,7 @@ from latecast.concurrency import spread_over_cores
 from latecast.functions.literals import constant_array, constant_rows, sql_double
 from latecast.functions.matrices import to_matrix, to_vectors
 from latecast.models.boosting import BoostedTrees
-from latecast.models.shapley import Leaf, expected_value, shapley_values
+from latecast.models.shapley import Explainer, Leaf, expected_value
 from latecast.models.space import MISSING
 from latecast.models.trees import LOG_ODDS_PER_MARGIN, tree_nodes
 from latecast.operators.ranking import with_rank
@@ -68,10 +68,11 @@ def leaves_of(spark: SparkSession, model: BoostedTrees) -> list[Leaf]:
     return [leaf for tree in range(len(tree_weights)) for leaf in descend(nodes[tree, 0], {})]
 
 
-def with_attributions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
+def with_attributions(rows: DataFrame, model: BoostedTrees, row_count: int | None = None) -> DataFrame:
     """Add each row's prediction and its exact split into one contribution per feature.
 
     ``base_value`` plus the sum of ``attributions`` equals ``log_odds``; ``feature_values`` lies beside them.
+    Passing the ``row_count`` saves one pass.
     """
     leaves = leaves_of(rows.sparkSession, model)
     # The settings bound the number of leaves. Plain tuples can be unpickled without this package.
@@ -80,11 +81,11 @@ def with_attributions(rows: DataFrame, model: BoostedTrees) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def attribute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ensemble = [Leaf(*leaf) for leaf in shared_leaves.value]
+        explainer = Explainer([Leaf(*leaf) for leaf in shared_leaves.value])
         for vectors in batches:
-            yield to_vectors(shapley_values(ensemble, to_matrix(vectors, width)))
+            yield to_vectors(explainer.shapley_values(to_matrix(vectors, width)))
 
-    spread = spread_over_cores(rows, rows.count() // _ROWS_PER_TASK, *ITEM_KEY)
+    spread = spread_over_cores(rows, (row_count or rows.count()) // _ROWS_PER_TASK, *ITEM_KEY)
     return (
         model.score_vectors(model.space.vectorize(spread))
         .withColumns({"base_value": F.lit(expected_value(leaves)), "feature_values": vector_to_array("features")})

@@ -32,25 +32,48 @@ def expected_value(leaves: Sequence[Leaf]) -> float:
     return float(sum(leaf.value * leaf.shares.prod() for leaf in leaves))
 
 
-def shapley_values(leaves: Sequence[Leaf], rows: np.ndarray) -> np.ndarray:
-    """One value per row and feature. With ``expected_value`` they add up to the ensemble's output."""
-    columns = np.ascontiguousarray(rows.T)
-    values = np.zeros_like(columns)
-    quadrature = np.polynomial.legendre.leggauss(max(len(leaf.features) for leaf in leaves) // 2 + 1)
-    for leaf in leaves:
-        patterns, pattern_of_row = _passed_tests(leaf, columns)
-        for feature, by_pattern in zip(leaf.features, _leaf_values(leaf, patterns, *quadrature)):
-            values[feature] += by_pattern.take(pattern_of_row)
-    return values.T
-
-
-def _passed_tests(leaf: Leaf, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns with one bit per test that is passed, and which one each row has. Rows far outnumber patterns."""
+class Explainer:
+    """Explains batch after batch of rows.
+
+    A leaf's values depend only on which of its tests a row passes, so the table over all such patterns is computed
+    once and kept, for as many leaves as ``table_bytes`` holds.
+    """
+
+    def __init__(self, leaves: Sequence[Leaf], table_bytes: int = 256 << 20):
+        self._leaves, self._tables = leaves, {}
+        self._quadrature = np.polynomial.legendre.leggauss(max(len(leaf.features) for leaf in leaves) // 2 + 1)
+        self._spare_bytes = table_bytes
+
+    def shapley_values(self, rows: np.ndarray) -> np.ndarray:
+        """One value per row and feature. With ``expected_value`` they add up to the ensemble's output."""
+        columns = np.ascontiguousarray(rows.T)
+        values = np.zeros_like(columns)
+        for number, leaf in enumerate(self._leaves):
+            table, column_of_row = self._table(number, _passed_tests(leaf, columns))
+            for feature, by_pattern in zip(leaf.features, table):
+                values[feature] += by_pattern.take(column_of_row)
+        return values.T
+
+    def _table(self, number: int, passed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A leaf's values by pattern, and each row's column there. With few rows, only their patterns are computed."""
+        leaf = self._leaves[number]
+        if number in self._tables:
+            return self._tables[number], passed
+        if len(passed) < 1 << len(leaf.features):
+            patterns, column_of_row = np.unique(passed, return_inverse=True)
+            return _leaf_values(leaf, patterns, *self._quadrature), column_of_row
+        table = _leaf_values(leaf, np.arange(1 << len(leaf.features)), *self._quadrature)
+        if table.nbytes <= self._spare_bytes:
+            self._tables[number], self._spare_bytes = table, self._spare_bytes - table.nbytes
+        return table, passed
+
+
+def _passed_tests(leaf: Leaf, columns: np.ndarray) -> np.ndarray:
+    """Each row's pattern, with one bit per test that it passes."""
     passed = np.zeros(columns.shape[1], dtype=np.intp)
     for bit, (feature, above, up_to) in enumerate(zip(leaf.features, leaf.above, leaf.up_to)):
         passed += ((columns[feature] > above) & (columns[feature] <= up_to)) * (1 << bit)
-    possible = 1 << len(leaf.features)
-    return (np.arange(possible), passed) if possible <= len(passed) else np.unique(passed, return_inverse=True)
+    return passed
 
 
 def _leaf_values(leaf: Leaf, patterns: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -65,7 +65,7 @@ def point_in_time_rates(master: DataFrame, prior: float = DEFAULT_PRIOR) -> Data
         .groupBy(*pair)
         .agg(F.expr("count(*) AS own_items"), F.expr("sum(is_late) AS own_late"))
     )
-    others = record.join(as_lookup(own, *pair), pair, "left").selectExpr(
+    others = record.join(scratch_table(own, "own-orders"), pair, "left").selectExpr(
         *ITEM_KEY,
         "seller_id",
         "items_before - coalesce(own_items, 0) AS known_items",

@@ -11,6 +11,7 @@ import pytest
 from latecast.models import explain
 from latecast.models.boosting import BoostedTrees, Boosting
 from latecast.models.examples import Examples
+from latecast.models.shapley import Explainer
 from latecast.models.space import MISSING, FeatureSpace
 from latecast.models.trees import tree_nodes
 from latecast.operators.encoding import Indicators
@@ -109,13 +110,14 @@ def test_split_counts_are_those_of_the_printed_trees(spark, model):
 
 
 def test_the_promised_days_are_among_the_most_used_features(spark, medium):
-    ranks = {row.feature: row.importance_rank for row in modelling.feature_importance(spark, medium).collect()}
+    importances = modelling.feature_importance(spark, medium, trees=10).collect()
+    ranks = {row.feature: row.importance_rank for row in importances}
     assert sorted(ranks.values()) == list(range(1, len(ranks) + 1))
     assert ranks["estimated_delivery_days"] <= 10
 
 
 def test_longer_promises_lower_the_risk(spark, medium):
-    summary = {row.feature: row for row in modelling.attribution_summary(spark, medium).collect()}
+    summary = {row.feature: row for row in modelling.attribution_summary(spark, medium, trees=10).collect()}
     assert len(summary) == 20
     assert summary["estimated_delivery_days"].attribution_rank <= 10
     assert summary["estimated_delivery_days"].direction < 0
@@ -124,3 +126,11 @@ def test_longer_promises_lower_the_risk(spark, medium):
 def test_attributions_add_up_on_awkward_tables(spark, awkward):
     rows = modelling.row_attributions(spark, awkward, trees=3).collect()
     assert rows and all(abs(row.base_value + sum(row.attributions) - row.log_odds) < 1e-9 for row in rows)
+
+
+def test_kept_tables_change_no_attribution(spark, model, explained):
+    leaves, rows = explain.leaves_of(spark, model), np.array([row.feature_values for row in explained])
+    expected = np.array([row.attributions for row in explained])
+    for explainer in (Explainer(leaves), Explainer(leaves, table_bytes=0)):
+        for batch in (slice(0, 1), slice(None), slice(3, 5)):
+            assert explainer.shapley_values(rows[batch]) == pytest.approx(expected[batch], abs=1e-12)
