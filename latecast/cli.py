@@ -4,12 +4,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latecast.models import tuning
-from latecast.models.boosting import FINAL_BOOSTING
-from latecast.operators.evaluation import DEFAULT_THRESHOLD
+from latecast.models.boosting import FINAL_BOOSTING, BoostedTrees
+from latecast.models.examples import final_examples
 from latecast.plans.end_to_end import run_all_stages, summarize_stages
 from latecast.plans.etl import run_etl, store_consolidated
 from latecast.plans.exploration import run_exploration
@@ -74,17 +75,21 @@ def _ready_to_train(spark: SparkSession, processed: str, model: str) -> Processe
 
 
 def train(spark: SparkSession, processed: str, model: str, trees: int | None = None) -> None:
-    """Fit the final model with its tuned settings and store it."""
-    Forecaster.fit(_ready_to_train(spark, processed, model), FINAL_BOOSTING.at_most(trees)).save(spark, model)
+    """Fit the final model with its tuned settings and store it with its best threshold."""
+    stored = _ready_to_train(spark, processed, model)
+    examples = final_examples(stored.rows)
+    fitted = BoostedTrees.fit(examples.training_set(), FINAL_BOOSTING.at_most(trees))
+    Forecaster.around(fitted, stored).with_best_threshold(examples.test).save(spark, model)
 
 
 def tune(
     spark: SparkSession, processed: str, model: str, trees: int | None = None, trials: int = tuning.HOLDOUT_TRIALS
 ) -> DataFrame:
-    """Search settings for the final model and store the winner."""
+    """Search settings for the final model and store the winner with its best threshold."""
     stored = _ready_to_train(spark, processed, model)
-    search = tune_final_model(stored.rows, trees, trials)
-    Forecaster.around(search.winner, stored).save(spark, model)
+    examples = final_examples(stored.rows)
+    search = tune_final_model(examples, trees, trials)
+    Forecaster.around(search.winner, stored).with_best_threshold(examples.test).save(spark, model)
     return search.table(spark)
 
 
@@ -98,9 +103,12 @@ def export(spark: SparkSession, processed: str, model: str, output: str) -> None
     export_scores(read_table(spark, processed), Forecaster.load(spark, model).model, output)
 
 
-def forecast(spark: SparkSession, tables: str, model: str, output: str, threshold: float = DEFAULT_THRESHOLD) -> None:
+def forecast(spark: SparkSession, tables: str, model: str, output: str, threshold: float | None = None) -> None:
     """Store a delay probability for every item that has not arrived yet."""
-    write_table(Forecaster.load(spark, model).score_open_items(Shop.from_folder(spark, tables), threshold), output)
+    forecaster = Forecaster.load(spark, model)
+    if threshold is not None:
+        forecaster = replace(forecaster, threshold=threshold)
+    write_table(forecaster.score_open_items(Shop.from_folder(spark, tables)), output)
 
 
 def run(spark: SparkSession, tables: str, output: str, trees: int | None = None) -> DataFrame:
@@ -117,13 +125,24 @@ def refresh(spark: SparkSession, tables: str, changes: str, output: str) -> Data
     return store.read().groupBy("change_kind").count()
 
 
-def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
+def query(
+    spark: SparkSession,
+    name: str,
+    tables: str,
+    output: str | None = None,
+    trees: int | None = None,
+    trials: int | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """Run a ready-made query. With --output, its result and all that it stores are kept there."""
     chosen = all_queries()[name]
-    if output is None:
-        return chosen(spark, tables)
-    options = {"output": output} if "output" in inspect.signature(chosen).parameters else {}
-    return write_table(chosen(spark, tables, **options), f"{output}/result")
+    accepted = inspect.signature(chosen).parameters
+    asked = {"trees": trees, "trials": trials, "files_per_batch": files_per_batch}
+    options = {option: value for option, value in asked.items() if value is not None}
+    if unknown := [_flag(option) for option in options if option not in accepted]:
+        raise ValueError(f"{name} takes no {' or '.join(unknown)}")
+    result = chosen(spark, tables, **options, **({"output": output} if "output" in accepted else {}))
+    return result if output is None else write_table(result, f"{output}/result")
 
 
 COMMANDS: Sequence[Callable[..., DataFrame | None]] = (
@@ -156,12 +175,17 @@ _ARGUMENTS = {
     "output": {"help": "where to write"},
     "name": {"help": "one of the queries listed below", "choices": sorted(all_queries()), "metavar": "name"},
     "trees": {"help": "fit no more trees than this, for a quick run", "type": int},
-    "trials": {"help": "number of settings to try (default: %(default)s)", "type": int},
-    "threshold": {"help": "probability from which an item is called late (default: %(default)s)", "type": float},
+    "trials": {"help": "number of settings to try (default: 25 with cross-validation, else 50)", "type": int},
+    "files_per_batch": {"help": "most files in one batch of a stream (default: all that wait)", "type": int},
+    "threshold": {"help": "probability from which an item is called late (default: the stored one)", "type": float},
 }
 _SHOWN_ROWS = 50
 
 
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def _query_list() -> str:
     return "\n".join(f"{name}\n    {function.__doc__}" for name, function in all_queries().items())
 
@@ -186,7 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty:
                 subparser.add_argument(parameter.name, **_ARGUMENTS[parameter.name])
             else:
-                subparser.add_argument(f"--{parameter.name}", default=parameter.default, **_ARGUMENTS[parameter.name])
+                subparser.add_argument(_flag(parameter.name), default=parameter.default, **_ARGUMENTS[parameter.name])
     return parser
 
 

@@ -19,14 +19,18 @@ Models = Mapping[str, Classifier]
 Thresholds = Mapping[str, float]
 
 
-def rank_models(held_out: DataFrame, models: Models) -> DataFrame:
-    """Score the rows with every model in one pass and rank the scores, as ``evaluation.rank_scores`` does."""
+def score_with_each(held_out: DataFrame, models: Models) -> DataFrame:
+    """``is_late``, ``model_name`` and ``probability`` for every row and model, from one pass."""
     scores = {name: f"_score_{number}" for number, name in enumerate(models)}
     for name, model in models.items():
         held_out = model.score(held_out).withColumnRenamed("delay_probability", scores[name])
     pairs = ", ".join(f"{sql_text(name)}, {score}" for name, score in scores.items())
-    stacked = held_out.selectExpr("is_late", f"stack({len(models)}, {pairs}) AS (model_name, probability)")
-    return evaluation.rank_scores(stacked)
+    return held_out.selectExpr("is_late", f"stack({len(models)}, {pairs}) AS (model_name, probability)")
+
+
+def rank_models(held_out: DataFrame, models: Models) -> DataFrame:
+    """Score the rows with every model and rank the scores, as ``evaluation.rank_scores`` does."""
+    return evaluation.rank_scores(score_with_each(held_out, models))
 
 
 def per_model(values: Mapping[str, float | None], default: float | None = None) -> Column:
@@ -40,6 +44,11 @@ def best_thresholds(ranked: DataFrame) -> dict[str, float]:
     return dict(evaluation.best_f1_threshold(ranked).select("model_name", "threshold").collect())
 
 
+def best_threshold(held_out: DataFrame, model: Classifier) -> float:
+    """One model's best threshold on the held-out rows, or the neutral one if there are none."""
+    return best_thresholds(rank_models(held_out, {"model": model})).get("model", DEFAULT_THRESHOLD)
+
+
 def scorecards(ranked: DataFrame, models: Models, thresholds: Thresholds | None = None) -> DataFrame:
     """One row of figures per model of ``rank_models``, at its threshold or the neutral one.
 

@@ -22,13 +22,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a boosted model. ``weighting`` names one of the class weight schemes."""
+    """Settings of a boosted model. A split must remove ``min_gain`` of error; ``weighting`` names class weights."""
 
     trees: int = 100
     learning_rate: float = 0.1
     max_depth: int = 12
     leaves: int | None = 31
     min_leaf_rows: int = 20
+    min_gain: float = 0.0
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
     bins: int = 64
@@ -48,6 +49,7 @@ class Boosting:
 # The candidates on the exploratory features, those on the final features, and the tuned final model.
 EXPLORATORY_BOOSTING = Boosting()
 COST_WEIGHTED_BOOSTING = Boosting(trees=1000, learning_rate=0.05, max_depth=6, leaves=None, weighting="fixed")
+MAJORITY_WEIGHTED_BOOSTING = replace(COST_WEIGHTED_BOOSTING, weighting="majority")
 STANDARD_BOOSTING = Boosting(trees=300, learning_rate=0.05)
 DEPTH_SIX_BOOSTING = Boosting(trees=300, learning_rate=0.05, max_depth=6, leaves=None)
 FINAL_BOOSTING = Boosting(
@@ -73,6 +75,7 @@ class BoostedTrees:
             stepSize=settings.learning_rate,
             maxDepth=settings.depth,
             minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=settings.min_gain,
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy=str(float(settings.feature_fraction)),
             maxBins=settings.bins,

@@ -68,7 +68,7 @@ class LogisticModel:
         """
         medians = FillValues.medians(examples.train, examples.space.numeric).values
         space = replace(examples.space, fills=FillValues({name: median or 0.0 for name, median in medians.items()}))
-        training = replace(examples, space=space).training_set()
+        training = replace(examples, space=space).training_set(fixed_layout=False)
         learner = LogisticRegression(
             family="binomial",
             weightCol="weight",

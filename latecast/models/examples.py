@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latecast.concurrency import run_named
+from latecast.functions.hashing import key_fraction
 from latecast.functions.literals import sql_double
 from latecast.models.space import FeatureSpace
 from latecast.operators.encoding import Indicators, with_out_of_fold_rates
+from latecast.operators.selection import values_at_ranks
 from latecast.operators.splits import StratifiedSplit, class_weights, random_fold
 from latecast.sources.schemas import ITEM_KEY
 from latecast.sources.scratch import materialize, scratch_table
@@ -61,6 +63,10 @@ FINAL_INDICATORS = ("customer_state", "product_category_name", "payment_type_mai
 # The fold of the train rows that choices are made on where the test rows must stay unseen.
 VALIDATION_FOLD = 0
 
+# Boosting passes over its rows once per tree level, thousands of times, and gains little from more than this many.
+MAX_FIT_ROWS_SETTING = "spark.latecast.maxFitRows"
+DEFAULT_MAX_FIT_ROWS = 10_000_000
+
 # Starting a task costs about as much as passing over this many rows.
 _ROWS_PER_TASK_START = 7000
 _PARTITION_ROWS = 500_000
@@ -114,6 +120,14 @@ class Examples:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
+    @property
+    def train_rows(self) -> int:
+        return sum(self.split.train_sizes.values())
+
+    @property
+    def test_rows(self) -> int:
+        return sum(self.split.test_sizes.values())
+
     @property
     def validation(self) -> DataFrame:
         """The train rows of ``VALIDATION_FOLD``."""
@@ -123,18 +137,33 @@ class Examples:
         """The same rows and split with fewer numeric features."""
         return replace(self, space=self.space.without(columns))
 
-    def training_set(self) -> TrainingSet:
-        """Lay the train rows out by key.
+    def training_set(self, max_rows: int | None = None, fixed_layout: bool = True) -> TrainingSet:
+        """The train rows to fit on: at most ``max_rows``, by default the session's ``spark.latecast.maxFitRows``.
 
-        MLlib samples rows by their position, so a fixed layout is what makes a seeded fit repeatable.
+        Beyond that, each class keeps its share, drawn by a hash of the key. Only fitting is bounded; encodings, scores
+        and figures cover every row. MLlib's trees sample rows by position, so they need a ``fixed_layout`` to repeat.
         """
-        size = sum(self.split.train_sizes.values())
-        if not size:
+        spark = self.rows.sparkSession
+        if not self.train_rows:
             log.warning("There are no delivered items to train on, so every delay probability will be one half")
-            return TrainingSet.uninformative(self.rows.sparkSession, self.space)
-        laid_out = self.train.repartition(_partitions_for(size), *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
-        vectors = self.space.vectorize(laid_out).select("features", "is_late", "fold")
-        return TrainingSet(materialize(vectors), self.space, self.split.train_sizes)
+            return TrainingSet.uninformative(spark, self.space)
+        rows, sizes = self._drawn(max_rows or int(spark.conf.get(MAX_FIT_ROWS_SETTING, str(DEFAULT_MAX_FIT_ROWS))))
+        if fixed_layout:
+            rows = rows.repartition(_partitions_for(sum(sizes.values())), *ITEM_KEY).sortWithinPartitions(*ITEM_KEY)
+        vectors = self.space.vectorize(rows).select("features", "is_late", "fold")
+        return TrainingSet(materialize(vectors), self.space, sizes)
+
+    def _drawn(self, max_rows: int) -> tuple[DataFrame, dict[int, int]]:
+        """The train rows with the lowest draws of their class, and their number per class. No class is lost."""
+        if self.train_rows <= max_rows:
+            return self.train, self.split.train_sizes
+        quotas = {label: max(size * max_rows // self.train_rows, 1) for label, size in self.split.train_sizes.items()}
+        log.info("Fitting on %d of %d train rows; see %s", sum(quotas.values()), self.train_rows, MAX_FIT_ROWS_SETTING)
+        draw = key_fraction(ITEM_KEY, "fit")
+        draws = self.train.select(F.expr("is_late AS group"), draw.alias("value"))
+        last_draws = values_at_ranks(draws, lambda label, size: [quotas[label] - 1])
+        cases = " ".join(f"WHEN {label} THEN {sql_double(last.values[0])}" for label, last in last_draws.items())
+        return self.train.where(draw <= F.expr(f"CASE is_late {cases} END")), quotas
 
 
 def _partitions_for(rows: int) -> int:
@@ -176,9 +205,9 @@ def exploratory_examples(consolidated: DataFrame, keep: Sequence[str] = ()) -> E
     return Examples(split.assign(rows), split, FeatureSpace.for_trees(numeric, indicators))
 
 
-def final_examples(processed: DataFrame) -> Examples:
+def final_examples(processed: DataFrame, split: StratifiedSplit | None = None) -> Examples:
     """Split the stored processed table, then learn the indicator levels from the train rows alone."""
-    split = _fit_split(processed)
+    split = split or _fit_split(processed)
     rows = split.assign(processed)
     indicators = Indicators.fit(rows.where("split = 'train'"), FINAL_INDICATORS, null_is_level=True)
     return Examples(rows, split, FeatureSpace.for_trees(FINAL_NUMERIC, indicators))

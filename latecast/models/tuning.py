@@ -25,25 +25,25 @@ from latecast.operators.splits import FOLDS
 
 log = logging.getLogger(__name__)
 
-# MLlib has no penalties on leaf values, so l1 and l2 are always null.
+# MLlib has neither a limit on leaves nor penalties on their values, so leaves, l1 and l2 are always null.
 _TRIALS_SCHEMA = (
     "trial int, trees int, max_depth int, min_leaf_rows int, leaves int, learning_rate double, "
-    "row_fraction double, feature_fraction double, l1 double, l2 double, "
+    "row_fraction double, feature_fraction double, l1 double, l2 double, min_gain double, "
     "fold_aucs array<double>, mean_auc double, is_best boolean"
 )
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The lowest and highest value of each setting. The learning rate is searched on a log scale."""
+    """The lowest and highest value of each setting. Learning rate and least gain are searched on a log scale."""
 
     learning_rate: tuple[float, float]
-    leaves: tuple[int, int]
     trees: tuple[int, int] = (200, 1000)
     max_depth: tuple[int, int] = (3, 12)
     min_leaf_rows: tuple[int, int] = (10, 100)
     row_fraction: tuple[float, float] = (0.5, 1.0)
     feature_fraction: tuple[float, float] = (0.5, 1.0)
+    min_gain: tuple[float, float] = (0.0001, 0.02)
 
     def at_most(self, trees: int | None) -> SearchSpace:
         """The same space for a quick search. The range of trees shrinks in proportion, so it is still searched."""
@@ -58,18 +58,18 @@ class SearchSpace:
 
         def spread(name: str, low: float, high: float) -> list[float]:
             shares = [(part + generator.random()) / trials for part in generator.sample(range(trials), trials)]
-            if name == "learning_rate":
+            if name in ("learning_rate", "min_gain"):
                 return [low * (high / low) ** share for share in shares]
             if isinstance(low, int):
                 return [low + int(share * (high - low + 1)) for share in shares]
             return [low + share * (high - low) for share in shares]
 
         values = {name: spread(name, *bounds) for name, bounds in vars(self).items()}
-        return [Boosting(**dict(zip(values, drawn)), seed=seed) for drawn in zip(*values.values())]
+        return [Boosting(**dict(zip(values, drawn)), leaves=None, seed=seed) for drawn in zip(*values.values())]
 
 
-WIDE_SPACE = SearchSpace(learning_rate=(0.001, 0.3), leaves=(20, 300))
-NARROW_SPACE = SearchSpace(learning_rate=(0.01, 0.3), leaves=(20, 150))
+WIDE_SPACE = SearchSpace(learning_rate=(0.001, 0.3))
+NARROW_SPACE = SearchSpace(learning_rate=(0.01, 0.3))
 CROSS_VALIDATED_TRIALS = 25
 HOLDOUT_TRIALS = 50
 
@@ -121,6 +121,8 @@ def _aucs(validations: Sequence[tuple[BoostedTrees, DataFrame]]) -> list[float |
 
 
 def _best(trials: Sequence[Trial]) -> int:
+    for number, trial in enumerate(trials):
+        log.info("Trial %d has ROC area %s: %s", number, trial.mean_auc, trial.settings)
     best = max(range(len(trials)), key=lambda number: trials[number].mean_auc or 0.0)
     log.info("Trial %d is best with ROC area %s: %s", best, trials[best].mean_auc, trials[best].settings)
     return best

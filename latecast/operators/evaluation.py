@@ -149,6 +149,11 @@ def _with_figures(confusion: DataFrame) -> DataFrame:
     )
 
 
+def confusion_curve(ranked: DataFrame) -> DataFrame:
+    """Add to ``rank_scores`` the figures of ``threshold_sweep``, with each distinct probability as ``threshold``."""
+    return _with_figures(_operating_points(ranked).selectExpr("*", "late_before AS fn", "on_time_before AS tn"))
+
+
 def threshold_sweep(scored: DataFrame, thresholds: Sequence[float], by: Sequence[str] = BY_MODEL) -> DataFrame:
     """Confusion counts and the figures that follow from them at each threshold, without multiplying rows."""
     matrices = ", ".join(

@@ -60,6 +60,11 @@ def random_fold(key: Sequence[str] = ITEM_KEY, folds: int = FOLDS, seed: int = D
     return F.pmod(key_hash(key, "fold", seed), folds).cast("int")
 
 
+def split_draw(key: Sequence[str], seed: int = DEFAULT_SEED) -> Column:
+    """A row's place in the line, from 0 to 1. The test rows come first."""
+    return key_fraction(key, "split", seed)
+
+
 @dataclass(frozen=True)
 class StratifiedSplit:
     """A division of rows by ``is_late`` into a test part and train folds whose sizes differ by at most one.
@@ -88,12 +93,20 @@ class StratifiedSplit:
             held_out = held_out_size(size, test_share)
             return [held_out + fold * (size - held_out) // folds for fold in range(folds) if held_out < size]
 
-        draws = labelled.select(F.expr("is_late AS group"), key_fraction(key, "split", seed).alias("value"))
+        draws = labelled.select(F.expr("is_late AS group"), split_draw(key, seed).alias("value"))
         classes = values_at_ranks(draws, first_ranks)
         test_sizes = {label: held_out_size(found.size, test_share) for label, found in classes.items()}
         train_sizes = {label: found.size - test_sizes[label] for label, found in classes.items() if found.values}
         return cls(key, seed, train_sizes, test_sizes, {label: classes[label].values for label in train_sizes})
 
+    @classmethod
+    def by_draw(cls, labelled: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED) -> StratifiedSplit:
+        """Cut at fixed draws instead of ranks: shares hold only on average, but no row can move another one."""
+        sizes = labelled.groupBy((split_draw(key, seed) >= TEST_SHARE).alias("is_train"), "is_late").count().collect()
+        train, test = ({label: size for is_train, label, size in sizes if is_train == side} for side in (True, False))
+        starts = [TEST_SHARE + (1 - TEST_SHARE) * fold / FOLDS for fold in range(FOLDS)]
+        return cls(key, seed, train, test, dict.fromkeys(train, starts))
+
     def assign(self, labelled: DataFrame) -> DataFrame:
         """Add ``split``, 'train' or 'test', and ``fold``, which is null for test rows."""
         reached = [
@@ -103,7 +116,7 @@ class StratifiedSplit:
         ]
         is_train = " OR ".join(["false", *(test for test, fold in reached if fold == 0)])
         later_folds = " + ".join(["0", *(f"int({test})" for test, fold in reached if fold > 0)])
-        return labelled.withColumn("_draw", key_fraction(self.key, "split", self.seed)).selectExpr(
+        return labelled.withColumn("_draw", split_draw(self.key, self.seed)).selectExpr(
             "* EXCEPT (_draw)",
             f"IF({is_train}, 'train', 'test') AS split",
             f"IF({is_train}, {later_folds}, NULL) AS fold",

@@ -1,17 +1,25 @@
-"""Write everything there is to know about a fitted model on the test rows of the processed table."""
+"""Write what there is to know about fitted models on their test rows."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latecast.concurrency import run_together
 from latecast.models import explain
+from latecast.models.assessment import per_model, score_with_each, scorecards
 from latecast.models.boosting import BoostedTrees
 from latecast.operators import evaluation
+from latecast.operators.running import running_totals
 from latecast.operators.splits import StratifiedSplit
 from latecast.sources.schemas import ITEM_KEY
+from latecast.sources.scratch import materialize
 from latecast.sources.tables import write_table
 
 _ATTRIBUTION_COLUMNS = ("delay_probability", "log_odds", "base_value", "feature_values", "attributions")
+_POINT_COLUMNS = ("threshold", *evaluation.CONFUSION_COLUMNS, *evaluation.LATE_CLASS_COLUMNS)
+_SWEEP = sorted({*evaluation.CANDIDATE_THRESHOLDS, evaluation.STRICT_THRESHOLD})
 
 
 def write_model_report(processed: DataFrame, model: BoostedTrees, output_folder: str) -> dict[str, DataFrame]:
@@ -21,8 +29,10 @@ def write_model_report(processed: DataFrame, model: BoostedTrees, output_folder:
     applied once, for ``attributions``, and all figures and curves are taken from that table.
     """
     spark = processed.sparkSession
-    test = StratifiedSplit.fit(processed).assign(processed).where("split = 'test'")
-    explained = explain.with_attributions(test, model).select(*ITEM_KEY, "is_late", *_ATTRIBUTION_COLUMNS)
+    split = StratifiedSplit.fit(processed)
+    test = split.assign(processed).where("split = 'test'")
+    explained = explain.with_attributions(test, model, sum(split.test_sizes.values()))
+    explained = explained.select(*ITEM_KEY, "is_late", *_ATTRIBUTION_COLUMNS)
     attributions = write_table(explained, f"{output_folder}/attributions")
 
     scored = attributions.selectExpr("'final' AS model_name", "is_late", "delay_probability AS probability")
@@ -41,3 +51,40 @@ def write_model_report(processed: DataFrame, model: BoostedTrees, output_folder:
     }
     stored = run_together(spark, lambda name: write_table(tables[name], f"{output_folder}/{name}"), tables)
     return {"attributions": attributions, **dict(zip(tables, stored))}
+
+
+def write_threshold_report(tested: Sequence[tuple[DataFrame, Mapping[str, BoostedTrees]]], path: str) -> DataFrame:
+    """Replace the table from which to choose a model and its threshold. ``tested`` pairs test rows with their models.
+
+    Each model has these sections, numbered by rising threshold: its 'curve' at every distinct probability, a 'sweep' of
+    common thresholds, the 'best_f1' one, and a histogram of each class. Figures per class go to the log.
+    """
+    models = {name: model for _, own in tested for name, model in own.items()}
+    scored = materialize(reduce(DataFrame.unionByName, (score_with_each(test, own) for test, own in tested)))
+    ranked = materialize(evaluation.rank_scores(scored).withColumn("points", F.lit(1)))
+    aucs = dict(scorecards(ranked, models).select("model_name", "auc").collect())
+    scorecards(ranked, models, dict.fromkeys(models, evaluation.STRICT_THRESHOLD))
+
+    curve = evaluation.confusion_curve(running_totals(ranked, ["model_name"], ["probability"], ["points"]))
+    best = evaluation.confusion_curve(ranked).join(
+        evaluation.best_f1_threshold(ranked), ["model_name", "threshold"], "left_semi"
+    )
+    sections = {
+        "curve": (curve, F.col("points_before")),
+        "sweep": (evaluation.threshold_sweep(scored, _SWEEP), F.array_position(F.lit(_SWEEP), F.col("threshold")) - 1),
+        "best_f1": (best, F.lit(0)),
+    }
+    parts = [
+        rows.select("model_name", F.lit(section).alias("section"), index.alias("point_idx"), *_POINT_COLUMNS)
+        for section, (rows, index) in sections.items()
+    ]
+    histograms = evaluation.score_histogram(scored).selectExpr(
+        "model_name",
+        "IF(is_late = 1, 'histogram_late', 'histogram_on_time') AS section",
+        "bin_idx AS point_idx",
+        "bin_low AS threshold",
+        "row_count",
+    )
+    report = reduce(DataFrame.unionByName, parts).unionByName(histograms, allowMissingColumns=True)
+    trees = per_model({name: model.trees for name, model in models.items()}).cast("int")
+    return write_table(report.withColumns({"auc": per_model(aucs), "trees": trees}), path, ["section"])

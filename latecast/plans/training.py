@@ -7,12 +7,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from latecast.concurrency import run_named
+from latecast.concurrency import run_named, run_together
 from latecast.models import boosting, tuning
 from latecast.models.assessment import assess, best_thresholds, rank_models, scorecards
 from latecast.models.boosting import BoostedTrees
 from latecast.models.classifiers import LogisticModel, RandomBaseline
-from latecast.models.examples import VALIDATION_FOLD, exploratory_examples, final_examples
+from latecast.models.examples import VALIDATION_FOLD, Examples, exploratory_examples, final_examples
 from latecast.operators.evaluation import STRICT_THRESHOLD
 
 
@@ -53,14 +53,47 @@ def compare_final_models(processed: DataFrame, max_trees: int | None = None) ->
     return scorecards(ranked, models, best_thresholds(ranked.where("model_name = 'final_best_f1'")))
 
 
+def fit_leading_boosters(
+    consolidated: DataFrame,
+    processed: DataFrame,
+    max_trees: int | None = None,
+    trials: int = tuning.CROSS_VALIDATED_TRIALS,
+) -> list[tuple[DataFrame, dict[str, BoostedTrees]]]:
+    """For the exploratory and for the final features: the test rows and the boosted models worth a closer look."""
+    spark = consolidated.sparkSession
+
+    def exploratory() -> tuple[DataFrame, dict[str, BoostedTrees]]:
+        examples = exploratory_examples(consolidated)
+        training = examples.training_set()
+        candidates = tuning.WIDE_SPACE.at_most(max_trees).draw(trials)
+        fits = {
+            "tuned": lambda: tuning.search_cross_validated(training, candidates).winner,
+            "cost_weighted": lambda: BoostedTrees.fit(training, boosting.COST_WEIGHTED_BOOSTING.at_most(max_trees)),
+            "majority_weighted": lambda: BoostedTrees.fit(
+                training, boosting.MAJORITY_WEIGHTED_BOOSTING.at_most(max_trees)
+            ),
+        }
+        return examples.test, run_named(spark, fits)
+
+    def final() -> tuple[DataFrame, dict[str, BoostedTrees]]:
+        examples = final_examples(processed)
+        training = examples.training_set()
+        fits = {
+            "boosted": lambda: BoostedTrees.fit(training, boosting.STANDARD_BOOSTING.at_most(max_trees)),
+            "final": lambda: BoostedTrees.fit(training, boosting.FINAL_BOOSTING.at_most(max_trees)),
+        }
+        return examples.test, run_named(spark, fits)
+
+    return run_together(spark, lambda fit: fit(), [exploratory, final])
+
+
 def tune_final_model(
-    processed: DataFrame, max_trees: int | None = None, trials: int = tuning.HOLDOUT_TRIALS
+    examples: Examples, max_trees: int | None = None, trials: int = tuning.HOLDOUT_TRIALS
 ) -> tuning.Search:
     """Search settings against one fold of the train rows, then refit the best on all of them.
 
     The test rows play no part, so they still give honest figures for the winner.
     """
-    examples = final_examples(processed)
     training = examples.training_set()
     candidates = tuning.NARROW_SPACE.at_most(max_trees).draw(trials)
     search = tuning.search_holdout(training.without_fold(VALIDATION_FOLD), examples.validation, candidates)

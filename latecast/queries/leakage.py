@@ -9,7 +9,6 @@ from latecast.models.examples import EXPLORATORY_INDICATORS, EXPLORATORY_NUMERIC
 from latecast.operators.evaluation import class_separation
 from latecast.operators.joins import Lookup, master_items, select_present
 from latecast.plans import leakage
-from latecast.queries.modelling import QUICK_TREES
 from latecast.queries.stages import stored_consolidated, stored_final_features
 from latecast.queries.tables import seller_history_point_in_time
 from latecast.sources.schemas import ITEM_KEY
@@ -25,41 +24,38 @@ def _examples_with_text(spark: SparkSession, folder: str, encoder: TextEncoder |
         return leakage.examples_with_review_text(master, encoder or HashedWordsEncoder())
 
 
-def _both_histories(spark: SparkSession, folder: str, wanted: Lookup) -> dict[str, DataFrame]:
-    tables = {
-        "processed": lambda: stored_final_features(spark, folder, wanted).rows,
-        "point_in_time": lambda: seller_history_point_in_time(spark, folder),
-    }
-    return run_named(spark, tables)
-
-
 def feature_ablation(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, encoder: TextEncoder | None = None
+    spark: SparkSession, folder: str, trees: int | None = None, encoder: TextEncoder | None = None
 ) -> DataFrame:
     """How much of the exploratory model's quality comes from review text and review score."""
     return leakage.ablate_review_features(_examples_with_text(spark, folder, encoder), trees)
 
 
 def text_component_importance(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, encoder: TextEncoder | None = None
+    spark: SparkSession, folder: str, trees: int | None = None, encoder: TextEncoder | None = None
 ) -> DataFrame:
     """How much the exploratory model uses each component of the review text, by splits and by gain."""
     training = _examples_with_text(spark, folder, encoder).training_set()
     return leakage.text_component_usage(spark, BoostedTrees.fit(training, EXPLORATORY_BOOSTING.at_most(trees)))
 
 
-def review_score_attributions(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def review_score_attributions(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
     """The 20 strongest features of the cost-weighted model, with and without the review score."""
     return leakage.attribute_around_review_score(stored_consolidated(spark, folder), trees)
 
 
 def seller_history_leak_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How much better the purchase-ordered seller history predicts lateness than what was really known."""
-    rates = leakage.with_known_rate(**_both_histories(spark, folder, Lookup.ROUTE))
+    histories = {
+        "processed": lambda: stored_final_features(spark, folder, Lookup.ROUTE).rows,
+        "point_in_time": lambda: seller_history_point_in_time(spark, folder),
+    }
+    rates = leakage.with_known_rate(**run_named(spark, histories))
     variants = "stack(2, 'purchase_order', seller_late_rate, 'point_in_time', known_rate) AS (variant, probability)"
     return class_separation(rates.selectExpr("is_late", variants), ["variant"])
 
 
-def leak_free_training(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
-    """Test figures of the final model with each seller history, at a threshold that the test rows did not pick."""
-    return leakage.compare_seller_histories(**_both_histories(spark, folder, Lookup.KNOWN_AT_PURCHASE), max_trees=trees)
+def leak_free_training(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
+    """Test figures of the final model with each seller history, on whole orders that nothing was fitted on."""
+    examples, _ = leakage.examples_by_order(stored_consolidated(spark, folder, Lookup.KNOWN_AT_PURCHASE))
+    return leakage.compare_seller_histories(examples, trees)

@@ -1,7 +1,7 @@
 """Queries that fit, tune, explain and apply delay classifiers.
 
-They make quick runs: ``trees`` and ``trials`` default to small numbers. With ``trees=None`` every model has
-the full length of its settings. All rows are used either way.
+Every model has the full length of its settings, and every search its full number of trials. For a quick look, ask for
+fewer ``trees`` and ``trials``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +11,20 @@ from latecast.models import explain, tuning
 from latecast.models.assessment import assess
 from latecast.models.boosting import COST_WEIGHTED_BOOSTING, FINAL_BOOSTING, STANDARD_BOOSTING, BoostedTrees
 from latecast.models.classifiers import Classifier, LogisticModel, RandomBaseline, with_prediction
-from latecast.models.examples import Examples, exploratory_examples
+from latecast.models.examples import Examples, exploratory_examples, final_examples
 from latecast.operators.evaluation import DEFAULT_THRESHOLD, STRICT_THRESHOLD
 from latecast.operators.joins import Lookup
 from latecast.operators.splits import StratifiedSplit
 from latecast.plans.end_to_end import run_all_stages, summarize_stages
+from latecast.plans.model_report import write_threshold_report
+from latecast.plans.processing import store_processed
+from latecast.plans.release import flag_all_items, release_tuned_forecaster
 from latecast.plans.scoring import Forecaster, export_scores, fit_final_model
-from latecast.plans.training import compare_exploratory_models, compare_final_models
+from latecast.plans.training import compare_exploratory_models, compare_final_models, fit_leading_boosters
 from latecast.queries import stages
 from latecast.sources.schemas import ITEM_KEY
 from latecast.sources.shop import Shop
 
-QUICK_TREES = 10
-QUICK_TRIALS = 3
-
 
 def _predictions(rows: DataFrame, model: Classifier, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     predicted = with_prediction(model.score(rows), threshold)
@@ -52,7 +52,7 @@ def train_logistic(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(examples.rows, model)
 
 
-def train_boosted_trees(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def train_boosted_trees(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
     """Every processed item scored by class-balanced boosted trees. Test figures go to the log."""
     examples = stages.stored_final_examples(spark, folder)
     model = BoostedTrees.fit(examples.training_set(), STANDARD_BOOSTING.at_most(trees))
@@ -60,7 +60,7 @@ def train_boosted_trees(spark: SparkSession, folder: str, trees: int | None = QU
     return _predictions(examples.rows, model).withColumn("trees", F.lit(model.trees))
 
 
-def train_cost_weighted_trees(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def train_cost_weighted_trees(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
     """Every delivered item scored without reviews by trees for which a missed delay costs ten false alarms."""
     examples = exploratory_examples(stages.stored_consolidated(spark, folder, Lookup.KNOWN_AT_PURCHASE))
     model = BoostedTrees.fit(examples.training_set(), COST_WEIGHTED_BOOSTING.at_most(trees))
@@ -69,33 +69,33 @@ def train_cost_weighted_trees(spark: SparkSession, folder: str, trees: int | Non
 
 
 def exploratory_training(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, trials: int = QUICK_TRIALS
+    spark: SparkSession, folder: str, trees: int | None = None, trials: int = tuning.CROSS_VALIDATED_TRIALS
 ) -> DataFrame:
     """Test figures of the candidate classifiers on the exploratory features."""
     return compare_exploratory_models(stages.stored_consolidated(spark, folder), trees, trials)
 
 
-def final_training(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def final_training(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
     """Test figures of the candidate classifiers on the final features, and the best decision threshold."""
     return compare_final_models(stages.stored_final_features(spark, folder).rows, trees)
 
 
 def tune_cross_validated(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, trials: int = QUICK_TRIALS
+    spark: SparkSession, folder: str, trees: int | None = None, trials: int = tuning.CROSS_VALIDATED_TRIALS
 ) -> DataFrame:
     """Boosting settings compared by five-fold ROC area. Only the refitted winner meets the test rows."""
     examples = exploratory_examples(stages.stored_consolidated(spark, folder))
     search = tuning.search_cross_validated(examples.training_set(), tuning.WIDE_SPACE.at_most(trees).draw(trials))
     test_auc = assess(examples.test, {"tuned": search.winner}).agg(F.max("auc")).scalar()
     table = search.table(spark).withColumn("test_auc", F.when(F.col("is_best"), test_auc))
-    return table.selectExpr("* EXCEPT (is_best)", "is_best")
+    return table.selectExpr("* EXCEPT (min_gain, is_best)", "is_best")
 
 
 def tune_holdout(
     spark: SparkSession,
     folder: str,
-    trees: int | None = QUICK_TREES,
-    trials: int = QUICK_TRIALS,
+    trees: int | None = None,
+    trials: int = tuning.HOLDOUT_TRIALS,
     output: str | None = None,
 ) -> DataFrame:
     """Boosting settings for the final features, compared on the held-out rows. The winning model is stored."""
@@ -104,35 +104,36 @@ def tune_holdout(
     search = tuning.search_holdout(examples.training_set(), examples.test, candidates)
     search.winner.save(spark, f"{stages.work_folder(spark, output)}/model")
     return search.table(spark).selectExpr(
-        "* EXCEPT (fold_aucs, mean_auc, is_best)",
-        f"{sum(examples.split.train_sizes.values())}L AS train_rows",
-        f"{sum(examples.split.test_sizes.values())}L AS holdout_rows",
+        "* EXCEPT (min_gain, fold_aucs, mean_auc, is_best)",
+        f"{examples.train_rows}L AS train_rows",
+        f"{examples.test_rows}L AS holdout_rows",
         "mean_auc AS holdout_auc",
         "is_best",
     )
 
 
-def feature_importance(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
     """The final model's features ranked by how often its trees split on them."""
     _, model = _final_model(spark, folder, trees)
     return explain.feature_usage(spark, model).select("feature", "split_count", "total_splits", "importance_rank")
 
 
-def row_attributions(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def row_attributions(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
     """Each held-out prediction of the final model as a sum of Shapley contributions."""
     examples, model = _final_model(spark, folder, trees)
-    explained = explain.with_attributions(examples.test, model)
+    explained = explain.with_attributions(examples.test, model, examples.test_rows)
     return explained.select(*ITEM_KEY, "delay_probability", "log_odds", "base_value", "attributions")
 
 
-def attribution_summary(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def attribution_summary(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
     """The 20 features that move the final model's predictions most, with the direction of their effect."""
     examples, model = _final_model(spark, folder, trees)
-    return explain.summarize_attributions(explain.with_attributions(examples.test, model), examples.space.names)
+    explained = explain.with_attributions(examples.test, model, examples.test_rows)
+    return explain.summarize_attributions(explained, examples.space.names)
 
 
 def score_and_export(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, output: str | None = None
+    spark: SparkSession, folder: str, trees: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Every processed item with the final model's delay probability, read back from its CSV export."""
     processed = stages.stored_processed(spark, folder).rows
@@ -140,14 +141,50 @@ def score_and_export(
     return export_scores(processed, model, f"{stages.work_folder(spark, output)}/scored")
 
 
-def score_open_orders(spark: SparkSession, folder: str, trees: int | None = QUICK_TREES) -> DataFrame:
+def score_open_orders(spark: SparkSession, folder: str, trees: int | None = None) -> DataFrame:
     """The final model's delay probability for every item that has not arrived yet."""
     forecaster = Forecaster.fit(stages.stored_final_features(spark, folder), FINAL_BOOSTING.at_most(trees))
     return forecaster.score_open_items(Shop.from_folder(spark, folder))
 
 
+def fitted_model_report(
+    spark: SparkSession,
+    folder: str,
+    trees: int | None = None,
+    trials: int = tuning.CROSS_VALIDATED_TRIALS,
+    output: str | None = None,
+) -> DataFrame:
+    """Curves, threshold sweep, best threshold and score histograms of five boosted models on their test rows."""
+    consolidated, work = stages.stored_consolidated(spark, folder), stages.work_folder(spark, output)
+    processed = store_processed(consolidated, f"{work}/processed").rows
+    return write_threshold_report(fit_leading_boosters(consolidated, processed, trees, trials), f"{work}/report")
+
+
+def tune_and_release_forecaster(
+    spark: SparkSession,
+    folder: str,
+    trees: int | None = None,
+    trials: int = tuning.HOLDOUT_TRIALS,
+    output: str | None = None,
+) -> DataFrame:
+    """Store the winner of a search with its best threshold, load it again and flag every delivered and open item."""
+    processed, release = stages.stored_final_features(spark, folder), f"{stages.work_folder(spark, output)}/forecaster"
+    examples = final_examples(processed.rows)
+    search = release_tuned_forecaster(processed, examples, tuning.NARROW_SPACE.at_most(trees).draw(trials), release)
+    forecaster = Forecaster.load(spark, release)
+    return flag_all_items(forecaster, examples, Shop.from_folder(spark, folder)).withColumns(
+        {
+            "threshold": F.lit(forecaster.threshold),
+            "holdout_auc": F.lit(search.trials[search.best].mean_auc).cast("double"),
+            "trees": F.lit(forecaster.model.trees),
+            "regulariser": F.lit("min_gain"),
+            "regularisation": F.lit(forecaster.model.ensemble.getMinInfoGain()),
+        }
+    )
+
+
 def end_to_end_run(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, output: str | None = None
+    spark: SparkSession, folder: str, trees: int | None = None, output: str | None = None
 ) -> DataFrame:
     """Run all stages from the sources to the scored export and measure what each stored."""
     stored = run_all_stages(spark, folder, stages.work_folder(spark, output), FINAL_BOOSTING.at_most(trees))

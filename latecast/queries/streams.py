@@ -1,6 +1,7 @@
 """Queries that run a streaming job over the files that are there now and return what it stored.
 
 Run again with the same ``output``, a query resumes and reads only the files that have arrived since.
+``files_per_batch`` works a backlog off in batches of that many files instead of in one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from latecast.models.boosting import FINAL_BOOSTING
 from latecast.plans.ingest import Staging
 from latecast.plans.scoring import Forecaster
-from latecast.queries.modelling import QUICK_TREES
 from latecast.queries.stages import stored_final_features, work_folder
 from latecast.sources.shop import Shop
 from latecast.streaming import rates, reviews
@@ -17,49 +17,67 @@ from latecast.streaming.runner import read_stream
 from latecast.streaming.scoring import score_arriving_orders
 
 
-def stream_ingest_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_ingest_files(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Load CSV files as a stream and count each one's loaded and rejected records."""
     staging = Staging(spark, work_folder(spark, output))
-    ingest_arriving_files(read_stream(spark, folder, "source_files"), staging).awaitTermination()
+    ingest_arriving_files(read_stream(spark, folder, "source_files", files_per_batch), staging).awaitTermination()
     return staging.file_summary(Shop.from_folder(spark, folder)["source_files"])
 
 
-def stream_late_by_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_late_by_state(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The late rate per customer state, kept from a stream of orders."""
-    orders = read_stream(spark, folder, "shop_orders")
+    orders = read_stream(spark, folder, "shop_orders", files_per_batch)
     return rates.track_state_rates(orders, Shop.from_folder(spark, folder), work_folder(spark, output)).finish()
 
 
-def stream_daily_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_daily_deliveries(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Deliveries and delays per day of arrival, kept from an out-of-order stream of orders."""
-    return rates.track_daily_deliveries(read_stream(spark, folder, "shop_orders"), work_folder(spark, output)).finish()
+    orders = read_stream(spark, folder, "shop_orders", files_per_batch)
+    return rates.track_daily_deliveries(orders, work_folder(spark, output)).finish()
 
 
-def stream_last_review_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_last_review_upsert(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Each order's last review and number of reviews, kept by upserting a stream of reviews."""
-    return reviews.track_last_reviews(read_stream(spark, folder, "order_reviews"), work_folder(spark, output)).finish()
+    arriving = read_stream(spark, folder, "order_reviews", files_per_batch)
+    return reviews.track_last_reviews(arriving, work_folder(spark, output)).finish()
 
 
-def stream_seller_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_seller_history(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Each seller's running late rate, kept from a stream of order items."""
-    items = read_stream(spark, folder, "order_items")
+    items = read_stream(spark, folder, "order_items", files_per_batch)
     return rates.track_seller_records(items, Shop.from_folder(spark, folder), work_folder(spark, output)).finish()
 
 
-def stream_late_by_review_score(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_late_by_review_score(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """The late rate per review score, kept from a stream of orders and one of reviews."""
-    streams = read_stream(spark, folder, "shop_orders"), read_stream(spark, folder, "order_reviews")
+    streams = (read_stream(spark, folder, table, files_per_batch) for table in ("shop_orders", "order_reviews"))
     shop = Shop.from_folder(spark, folder)
     return reviews.track_review_score_rates(*streams, shop, work_folder(spark, output)).finish()
 
 
 def stream_score_open_orders(
-    spark: SparkSession, folder: str, trees: int | None = QUICK_TREES, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    trees: int | None = None,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Score a stream of orders with a stored forecaster, which the first run fits from the static tables."""
     work = work_folder(spark, output)
     stored_at = f"{work}/forecaster"
     if not Forecaster.is_stored(spark, stored_at):
         Forecaster.fit(stored_final_features(spark, folder), FINAL_BOOSTING.at_most(trees)).save(spark, stored_at)
-    orders, forecaster = read_stream(spark, folder, "shop_orders"), Forecaster.load(spark, stored_at)
+    orders, forecaster = read_stream(spark, folder, "shop_orders", files_per_batch), Forecaster.load(spark, stored_at)
     return score_arriving_orders(orders, Shop.from_folder(spark, folder), forecaster, work).finish()

@@ -4,6 +4,7 @@ import pytest
 
 from latecast.cli import COMMANDS, main
 from latecast.plans.refresh import ConsolidatedStore
+from latecast.plans.scoring import Forecaster
 from latecast.queries import reports_sql, streams_sql, tables_sql
 from latecast.queries.catalog import all_queries
 from latecast.sources.tables import read_table
@@ -28,6 +29,7 @@ def test_from_source_tables_to_forecasts(spark, small, tmp_path, capsys):
     report = {path.name: read_table(spark, str(path)) for path in (tmp_path / "report").iterdir()}
     assert len(report) == 10 and not any(table.isEmpty() for table in report.values())
     assert report["scorecard"].first().row_count == report["attributions"].count()
+    assert Forecaster.load(spark, model).threshold == report["best_f1_threshold"].first().threshold
 
 
 def test_candidates_are_compared_on_the_stages_of_a_run(spark, small, tmp_path, capsys):
@@ -78,5 +80,12 @@ def test_every_command_explains_itself(command, capsys):
     assert stopped.value.code == 0 and command.__doc__[:30] in capsys.readouterr().out
 
 
+def test_a_query_takes_the_options_that_it_has_and_refuses_others(spark, small, tmp_path):
+    main(["query", "tune_holdout", small, "--trees", "1", "--trials", "2", "--output", str(tmp_path)])
+    assert [trial.trees for trial in read_table(spark, str(tmp_path / "result")).collect()] == [1, 1]
+    with pytest.raises(ValueError, match="late_by_month takes no --files-per-batch"):
+        main(["query", "late_by_month", small, "--files-per-batch", "1"])
+
+
 def test_every_query_explains_itself():
     assert all(query.__doc__ for query in all_queries().values())

@@ -1,19 +1,27 @@
 """Classifiers against exact solutions and held-out accuracy, and the searches over their settings."""
 
+import inspect
 import math
 from dataclasses import replace
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from latecast.models import tuning
 from latecast.models.assessment import assess
 from latecast.models.boosting import FINAL_BOOSTING, BoostedTrees
 from latecast.models.classifiers import LogisticModel
-from latecast.models.examples import Examples, exploratory_examples, final_examples
+from latecast.models.examples import MAX_FIT_ROWS_SETTING, Examples, exploratory_examples, final_examples
+from latecast.operators.splits import TEST_SHARE, split_draw
+from latecast.plans.leakage import examples_by_order, fit_with_history
+from latecast.plans.scoring import Forecaster
 from latecast.queries import leakage, modelling, preparation
-from tests.support import assert_same_rows, pairwise_auc
+from latecast.queries.catalog import all_queries
+from tests.support import assert_same_rows, pairwise_auc, settings
+
+SHORT_SEARCH = {"trees": 10, "trials": 3}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +31,7 @@ def examples(processed) -> Examples:
 
 @pytest.fixture(scope="module")
 def trials(spark, medium) -> list:
-    return modelling.tune_cross_validated(spark, medium).collect()
+    return modelling.tune_cross_validated(spark, medium, **SHORT_SEARCH).collect()
 
 
 def held_out_auc(predictions) -> float:
@@ -90,15 +98,15 @@ def test_logistic_regression_finds_the_minimum_that_newtons_method_does(spark, m
 
 
 def test_boosted_trees_predict_held_out_delays(spark, medium):
-    rows = modelling.train_boosted_trees(spark, medium).collect()
+    rows = modelling.train_boosted_trees(spark, medium, trees=10).collect()
     assert_thresholded(rows, 0.5)
     assert held_out_auc(rows) > 0.7
     assert fmean(row.predicted_late for row in rows if row.split == "test" and row.is_late) > 0.4
-    assert {row.trees for row in rows} == {modelling.QUICK_TREES}
+    assert {row.trees for row in rows} == {10}
 
 
 def test_cost_weighted_trees_lean_towards_late(spark, medium):
-    rows = modelling.train_cost_weighted_trees(spark, medium).collect()
+    rows = modelling.train_cost_weighted_trees(spark, medium, trees=10).collect()
     assert_thresholded(rows, 0.65)
     assert held_out_auc(rows) > 0.65
     assert fmean(row.delay_probability for row in rows) > fmean(row.is_late for row in rows)
@@ -109,14 +117,14 @@ def test_a_fit_ignores_layout_and_test_rows_and_survives_storage(spark, examples
     def scores(model: BoostedTrees):
         return model.score(examples.rows).select("order_id", "order_item_id", "delay_probability")
 
-    settings = FINAL_BOOSTING.at_most(2)
-    model = BoostedTrees.fit(examples.training_set(), settings)
+    two_trees = FINAL_BOOSTING.at_most(2)
+    model = BoostedTrees.fit(examples.training_set(), two_trees)
     reshuffled = replace(examples, rows=examples.train.repartition(5, "seller_id"))
-    assert_same_rows(scores(BoostedTrees.fit(reshuffled.training_set(), settings)), scores(model))
+    assert_same_rows(scores(BoostedTrees.fit(reshuffled.training_set(), two_trees)), scores(model))
 
     model.save(spark, str(tmp_path))
     loaded = BoostedTrees.load(spark, str(tmp_path))
-    assert loaded.settings == settings
+    assert loaded.settings == two_trees
     assert_same_rows(scores(loaded), scores(model))
 
     card = assess(examples.test, {"final": model}).first()
@@ -141,7 +149,7 @@ def test_fitting_without_delivered_items_says_so(spark, empty, job_log):
 
 
 def test_exploratory_candidates_beat_the_baseline(spark, medium, trials):
-    cards = {card.model_name: card for card in modelling.exploratory_training(spark, medium).collect()}
+    cards = {card.model_name: card for card in modelling.exploratory_training(spark, medium, **SHORT_SEARCH).collect()}
     thresholds = {name: card.threshold for name, card in cards.items()}
     assert thresholds == {"dummy": 0.5, "boosted": 0.5, "tuned": 0.5, "cost_weighted": 0.65}
     dummy = cards.pop("dummy")
@@ -151,11 +159,11 @@ def test_exploratory_candidates_beat_the_baseline(spark, medium, trials):
         assert card.auc > 0.75
     [best] = (trial for trial in trials if trial.is_best)
     assert (cards["tuned"].trees, cards["tuned"].auc) == (best.trees, pytest.approx(best.test_auc))
-    assert cards["boosted"].trees == cards["cost_weighted"].trees == modelling.QUICK_TREES
+    assert cards["boosted"].trees == cards["cost_weighted"].trees == 10
 
 
 def test_final_candidates_beat_the_baseline(spark, medium):
-    cards = {card.model_name: card for card in modelling.final_training(spark, medium).collect()}
+    cards = {card.model_name: card for card in modelling.final_training(spark, medium, trees=10).collect()}
     assert 0.44 < cards.pop("dummy").auc < 0.56
     assert set(cards) == {"logistic", "boosted", "boosted_depth6", "final", "final_best_f1"}
     for card in cards.values():
@@ -203,17 +211,19 @@ def test_cross_validation_copes_with_a_single_item(processed):
 
 
 def test_the_holdout_search_keeps_its_winner(spark, medium, examples, tmp_path):
-    trials = modelling.tune_holdout(spark, medium, output=str(tmp_path)).collect()
+    trials = modelling.tune_holdout(spark, medium, **SHORT_SEARCH, output=str(tmp_path)).collect()
     best = max(trials, key=lambda trial: trial.holdout_auc)
     assert [trial.is_best for trial in trials] == [trial is best for trial in trials]
     assert (best.train_rows, best.holdout_rows) == (examples.train.count(), examples.test.count())
     winner = BoostedTrees.load(spark, str(tmp_path / "model"))
     assert winner.settings.learning_rate == best.learning_rate
+    assert (winner.ensemble.getMaxDepth(), best.leaves) == (best.max_depth, None)
+    assert winner.ensemble.getMinInfoGain() == winner.settings.min_gain > 0
     assert 0.7 < best.holdout_auc == pytest.approx(held_out_auc(winner.score(examples.rows).collect()))
 
 
 def test_reviews_leak(spark, medium, job_log):
-    cards = {card.variant: card for card in leakage.feature_ablation(spark, medium).collect()}
+    cards = {card.variant: card for card in leakage.feature_ablation(spark, medium, trees=10).collect()}
     dropped = {variant: card.dropped_features for variant, card in cards.items()}
     assert dropped == {"full": 0, "no_text": 50, "no_review_score": 1, "no_reviews": 52}
     for card in cards.values():
@@ -237,10 +247,104 @@ def test_the_review_score_leads_the_attributions_until_it_is_dropped(spark, medi
     assert ("no_review_score", "review_score") not in ranks
 
 
-def test_the_final_model_also_works_without_leakage(spark, medium, examples):
-    cards = leakage.leak_free_training(spark, medium).collect()
+def test_the_final_model_also_works_without_leakage(spark, medium, consolidated):
+    cards = leakage.leak_free_training(spark, medium, trees=10).collect()
     assert {card.model_name for card in cards} == {"purchase_order", "point_in_time"}
     assert cards[0].auc != cards[1].auc
+    held_out = consolidated.where(split_draw(["order_id"]) < TEST_SHARE).count()
     for card in cards:
         assert_consistent(card)
-        assert card.auc > 0.7 and card.threshold != 0.5 and card.test_rows == examples.test.count()
+        assert card.auc > 0.7 and card.threshold != 0.5 and card.test_rows == held_out
+
+
+def test_held_out_orders_are_whole_and_move_no_fitted_value(consolidated):
+    def fitted(items) -> tuple:
+        examples, limits = examples_by_order(items)
+        assert examples.test.join(examples.train, "order_id", "left_semi").isEmpty()
+        _, model, threshold = fit_with_history(examples, "point_in_time", FINAL_BOOSTING.at_most(2))
+        return limits, model.space, model.ensemble.toDebugString.partition("\n")[2], threshold
+
+    changes = {
+        "is_late": 1 - F.col("is_late"),
+        "shipping_limit_date": F.col("shipping_limit_date") + F.expr("INTERVAL 90 DAYS"),
+        "seller_customer_distance_km": F.lit(9000.0),
+        "customer_state": F.lit("ZZ"),
+    }
+    is_test = split_draw(["order_id"]) < TEST_SHARE
+    changed = {name: F.when(is_test, value).otherwise(F.col(name)) for name, value in changes.items()}
+    assert fitted(consolidated.withColumns(changed)) == fitted(consolidated)
+
+
+def test_queries_default_to_full_length_models_and_searches(spark, small, monkeypatch):
+    defaults = {name: inspect.signature(query).parameters for name, query in all_queries().items()}
+    assert {options["trees"].default for options in defaults.values() if "trees" in options} == {None}
+    assert (defaults["tune_cross_validated"]["trials"].default, defaults["tune_holdout"]["trials"].default) == (25, 50)
+
+    def refuse(training, asked):
+        raise InterruptedError(asked.trees)
+
+    monkeypatch.setattr(BoostedTrees, "fit", refuse)
+    for query, trees in ((modelling.train_boosted_trees, 300), (modelling.score_and_export, 900)):
+        with pytest.raises(InterruptedError, match=f"^{trees}$"):
+            query(spark, small)
+
+
+def test_a_bounded_fit_keeps_class_shares_whatever_the_layout(examples):
+    training = examples.training_set(max_rows=1000)
+    sizes = dict(training.vectors.groupBy("is_late").count().collect())
+    assert sizes == training.class_sizes and 998 <= sum(sizes.values()) <= 1000
+    assert sizes[1] / 1000 == pytest.approx(examples.split.train_sizes[1] / examples.train_rows, abs=0.001)
+    reshuffled = replace(examples, rows=examples.rows.repartition(5, "seller_id"))
+    assert reshuffled.training_set(max_rows=1000).vectors.collect() == training.vectors.collect()
+
+
+def test_a_bounded_fit_still_scores_every_row(spark, medium, examples, job_log):
+    with settings(spark, {MAX_FIT_ROWS_SETTING: "1000"}):
+        rows = modelling.train_boosted_trees(spark, medium, trees=2).collect()
+    assert len(rows) == examples.train_rows + examples.test_rows
+    assert f"of {examples.train_rows} train rows" in job_log.text
+    assert_thresholded(rows, 0.5)
+
+
+def test_a_released_forecaster_flags_at_its_stored_threshold(spark, small, tmp_path, job_log):
+    rows = modelling.tune_and_release_forecaster(spark, small, trees=3, trials=2, output=str(tmp_path)).collect()
+    [(threshold, auc, trees, regulariser, strength)] = {row[-5:] for row in rows}
+    assert_thresholded(rows, threshold)
+    assert {(row.split, row.is_late is None) for row in rows} == {("train", False), ("test", False), ("open", True)}
+    assert auc == pytest.approx(held_out_auc(rows))
+
+    def f1(at: float) -> float:
+        outcomes = [(row.is_late, row.delay_probability >= at) for row in rows if row.split == "test"]
+        return 2 * sum(late and flagged for late, flagged in outcomes) / sum(map(sum, outcomes))
+
+    assert f1(threshold) == pytest.approx(max(f1(row.delay_probability) for row in rows))
+    stored = Forecaster.load(spark, str(tmp_path / "forecaster"))
+    assert (stored.threshold, stored.model.trees) == (threshold, trees)
+    assert getattr(stored.model.settings, regulariser) == strength
+    assert "Trial 1 has ROC area" in job_log.text and f"released at {threshold:.4f}" in job_log.text
+
+
+def test_the_curves_of_the_model_report_give_all_its_other_figures(spark, small):
+    report = modelling.fitted_model_report(spark, small, trees=2, trials=1).toPandas().sort_values("point_idx")
+    assert set(report.model_name) == {"tuned", "cost_weighted", "majority_weighted", "boosted", "final"}
+    for _, rows in report.groupby("model_name"):
+        sections = dict(iter(rows.groupby("section")))
+        for points in sections.values():
+            assert list(points.point_idx) == list(range(len(points))) and points.threshold.is_monotonic_increasing
+        curve = sections["curve"]
+        late, on_time = (curve.threshold.repeat(-np.diff(curve[hits], append=0).astype(int)) for hits in ("tp", "fp"))
+        auc = pairwise_auc([1] * len(late) + [0] * len(on_time), [*late, *on_time])
+        assert list(rows.auc.unique()) == [pytest.approx(auc)]
+        assert list(sections["sweep"].threshold) == [0.3, 0.5, 0.65, 0.7915]
+        for point in rows.dropna(subset="tp").itertuples():
+            flagged = (late >= point.threshold).sum(), (on_time >= point.threshold).sum()
+            assert (point.tp, point.fp) == flagged
+            assert (point.tp + point.fn, point.fp + point.tn) == (len(late), len(on_time))
+        assert list(sections["best_f1"].late_f1) == [pytest.approx(curve.late_f1.max())]
+        for name, scores in (("histogram_late", late), ("histogram_on_time", on_time)):
+            assert (len(sections[name]), sections[name].row_count.sum()) == (50, len(scores))
+
+
+@pytest.mark.parametrize("query", [modelling.fitted_model_report, modelling.tune_and_release_forecaster])
+def test_reports_and_releases_are_empty_without_items(spark, empty, query):
+    assert query(spark, empty, trees=1, trials=1).collect() == []

@@ -102,7 +102,8 @@ def test_a_stored_forecaster_scores_an_order_the_same_in_any_company(spark, awkw
 
 
 def test_the_whole_run_keeps_its_rows_and_ranks_delays(spark, medium, tmp_path):
-    summary = {row.stage: row for row in modelling.end_to_end_run(spark, medium, output=str(tmp_path)).collect()}
+    run = modelling.end_to_end_run(spark, medium, trees=10, output=str(tmp_path))
+    summary = {row.stage: row for row in run.collect()}
     counts = "count(*), count(DISTINCT order_id), count(DISTINCT seller_id), sum(is_late)"
     statements = {"consolidated": tables_sql.CONSOLIDATED_BASE, "processed": tables_sql.PROCESSED_FEATURES}
     for stage, statement in statements.items():

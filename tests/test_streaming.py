@@ -77,6 +77,15 @@ def test_stored_totals_survive_batching_and_a_replay(spark, awkward, tmp_path, q
     assert_matches_sql(run_in_parts_with_a_stop(spark, query, Inbox(awkward, tmp_path, streamed)), awkward, statement)
 
 
+def test_a_backlog_is_worked_off_in_batches_of_the_size_asked_for(spark, awkward, tmp_path):
+    inbox = Inbox(awkward, tmp_path, ["order_reviews"])
+    for part in range(3):
+        inbox.receive(part)
+    result = streams.stream_last_review_upsert(spark, inbox.folder, inbox.output, files_per_batch=1)
+    assert_matches_sql(result, awkward, streams_sql.LAST_REVIEWS_WITH_COUNTS)
+    assert len(list(Path(inbox.output, "reviews").glob("0*"))) == 3
+
+
 def test_a_job_that_stays_up_keeps_its_table_current(spark, awkward, tmp_path):
     inbox = Inbox(awkward, tmp_path, ["order_reviews"])
     inbox.receive(0)
