@@ -20,7 +20,8 @@ from latecast.sources.scratch import materialize, scratch_table
 from latecast.sources.tables import read_table, write_table
 
 UNSEEN_CODE = -1
-MAX_INDICATORS = 100_000
+MAX_INDICATORS_SETTING = "spark.latecast.maxIndicators"
+_DEFAULT_MAX_INDICATORS = 100_000
 
 
 def _stack_levels(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -66,16 +67,16 @@ class Indicators:
     levels: Mapping[str, Sequence[str | None]]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, columns: Sequence[str], null_is_level: bool, limit: int = MAX_INDICATORS
-    ) -> Indicators:
-        """Find the levels of all columns in one pass, and fail if there are more than ``limit``."""
+    def fit(cls, rows: DataFrame, columns: Sequence[str], null_is_level: bool, limit: int | None = None) -> Indicators:
+        """Find the levels of all columns in one pass, and fail beyond ``limit`` or else the session's setting."""
+        limit = limit or int(rows.sparkSession.conf.get(MAX_INDICATORS_SETTING, str(_DEFAULT_MAX_INDICATORS)))
         found = _stack_levels(rows, columns).distinct()
         if not null_is_level:
             found = found.where("level IS NOT NULL")
         ordered = found.orderBy(F.asc_nulls_last("level")).limit(limit + 1).collect()
         if len(ordered) > limit:
-            raise ValueError(f"{list(columns)} have over {limit} levels; use an ordinal or target encoding")
+            advice = f"use an ordinal or target encoding, or raise {MAX_INDICATORS_SETTING}"
+            raise ValueError(f"{list(columns)} have over {limit} levels; {advice}")
         return cls({name: [row.level for row in ordered if row.column_name == name] for name in columns})
 
     def save(self, spark: SparkSession, path: str) -> None:

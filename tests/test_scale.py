@@ -4,8 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from latecast.operators.joins import Lookup, delivered_orders, master_items
-from latecast.operators.narrowing import narrowed_to
+from latecast.operators.encoding import OrdinalCodes, with_out_of_fold_rates
+from latecast.operators.evaluation import scores_with_outcomes
+from latecast.operators.joins import Lookup, counted_orders, delivered_orders, master_items
+from latecast.operators.narrowing import narrowed_to, with_own_catalog
 from latecast.queries import evaluation, profiles, reports, tables
 from latecast.sources import scratch
 from latecast.sources.schemas import DATASETS
@@ -23,30 +25,49 @@ SKEW_AT_SMALL_SIZES = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+HOT_KEYS = {
+    "order_items": ["order_id", "product_id", "seller_id"],
+    "shop_orders": ["customer_id"],
+    "customers": ["customer_zip_code_prefix"],
+    "score_log": ["order_id"],
+}
+
 
-def test_every_join_that_can_meet_a_hot_key_splits_it(spark, medium, tmp_path):
-    shop = Shop.from_folder(spark, medium)
-    hot_keys = {
-        "order_items": ["order_id", "product_id", "seller_id"],
-        "shop_orders": ["customer_id"],
-        "customers": ["customer_zip_code_prefix"],
-    }
-    for name in DATASETS:
+@pytest.fixture(scope="module")
+def skewed(spark, medium, tmp_path_factory) -> Shop:
+    """A shop in which one value of each of ``HOT_KEYS`` holds a third of the rows."""
+    shop, folder = Shop.from_folder(spark, medium), tmp_path_factory.mktemp("skewed")
+    for name in (*DATASETS, "score_log"):
         first = shop[name].dropna().first()
         columns = (
             f"IF(pmod(hash('{column}', *), 3) = 0, {first[column]!r}, {column}) AS {column}"
-            if column in hot_keys.get(name, [])
+            if column in HOT_KEYS.get(name, [])
             else column
             for column in shop[name].columns
         )
-        shop[name].selectExpr(*columns).repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+        shop[name].selectExpr(*columns).repartition(4).write.parquet(f"{folder}/{name}.parquet")
+    return Shop.from_folder(spark, str(folder))
+
 
+def test_every_join_that_can_meet_a_hot_key_splits_it(spark, skewed):
     with settings(spark, SKEW_AT_SMALL_SIZES):
-        plan = final_plan(master_items(Shop.from_folder(spark, str(tmp_path))))
-    for key in sum(hot_keys.values(), []):
+        plan = final_plan(master_items(skewed))
+    for key in sum(HOT_KEYS.values(), []):
         assert f"Join(skew=true) [{key}#" in plan
 
 
+def test_reports_evaluations_and_encodings_split_hot_keys_too(spark, skewed, tmp_path):
+    items = skewed["order_items"].selectExpr("order_id", "seller_id", "int(price > 99) AS is_late", "price > 9 AS fold")
+    with settings(spark, SKEW_AT_SMALL_SIZES):
+        joins = [
+            ("customer_id", counted_orders(skewed)),
+            ("order_id", scores_with_outcomes(skewed["score_log"], skewed["shop_orders"])),
+            ("seller_id", OrdinalCodes.fit(items, ["seller_id"], str(tmp_path)).apply(items, ["seller_id"])),
+            ("seller_id", with_out_of_fold_rates(items, ["seller_id"], "fold")),
+        ]
+        assert [f"Join(skew=true) [{key}#" in final_plan(rows) for key, rows in joins] == [True] * len(joins)
+
+
 def test_both_ends_of_a_route_share_one_scan_of_the_points(spark, small):
     with settings(spark, AS_IF_LARGE):
         plan = final_plan(tables.seller_customer_distance(spark, small))
@@ -83,8 +104,9 @@ def test_a_small_batch_filters_the_other_tables_before_they_are_shuffled(spark,
 def test_narrowing_changes_no_joined_row(spark, awkward, table):
     shop = Shop.from_folder(spark, awkward)
     batch = shop[table].where("order_id LIKE '%0'")
-    narrowed = master_items(narrowed_to(shop, table, batch), Lookup.ALL)
-    assert_same_rows(narrowed, master_items(shop.replacing(**{table: batch}), Lookup.ALL))
+    expected, narrowed = master_items(shop.replacing(**{table: batch}), Lookup.ALL), narrowed_to(shop, table, batch)
+    assert_same_rows(master_items(narrowed, Lookup.ALL), expected)
+    assert_same_rows(master_items(with_own_catalog(narrowed), Lookup.ALL), expected)
 
 
 @pytest.mark.parametrize("query", [tables.seller_history_point_in_time, evaluation.roc_curve])
