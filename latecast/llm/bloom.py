@@ -22,7 +22,7 @@ class BloomFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, hash_col: str) -> "BloomFilter":
-        """Build the filter across the cluster. The driver receives at most ``MAX_WORDS`` numbers."""
+        """Build the filter across the cluster. At most ``MAX_WORDS`` numbers are collected."""
         size = min(MAX_WORDS, 1 << (_WORDS_PER_KEY * rows.count()).bit_length())
         bits = " | ".join(f"shiftleft(1L, int(shiftright({hash_col}, {place}) & 63))" for place in _BIT_SOURCES)
         filled = (

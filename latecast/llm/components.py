@@ -10,8 +10,8 @@ from latecast.operators.lookups import as_lookup
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn ``links`` between a ``high`` and a ``low`` number into one link from each node to its component's lowest.
 
-    That lowest node gets no row. Every round hooks each node to its lowest neighbour, lets it jump on to that
-    neighbour's own, and moves the other links up to the hooks of their ends. Paths thus halve, and the rounds grow
+    That lowest node gets no row. Every pass hooks each node to its lowest neighbour, lets it jump on to that
+    neighbour's own, and moves the other links up to the hooks of their ends. Paths thus halve, and the passes grow
     with the logarithm of the graph's size. No step gathers the neighbours of a node.
     """
     while True:

@@ -40,7 +40,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
-        """Read a model with byte fallback from the driver's disk; executors get the tables with their tasks.
+        """Read a model with byte fallback from a local file; executors get the tables with their tasks.
 
         A unigram model stores log-probabilities. A BPE model stores only its order of merges, from which Zipf's law
         gives them: the piece of rank r has a probability in proportion to 1 / r.

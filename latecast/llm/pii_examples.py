@@ -1,6 +1,6 @@
 """Made-up, annotated sentences to fit the personal-data model on where no real annotations are at hand.
 
-They hold personal data in many notations, and the dates, amounts, versions and reference numbers that resemble it.
+They hold personal data in many notations, and the dates, amounts, versions and order numbers that resemble it.
 """
 
 import random

@@ -50,7 +50,7 @@ class SecretModel:
     def fit(cls, examples: DataFrame) -> "SecretModel":
         """Count both models from rows of a ``token`` and whether it ``is_secret``; rows with a null are ignored.
 
-        Any number of examples will do: the driver receives one count per class and character triple.
+        Any number of examples will do: only one count per class and character triple is collected.
         """
         counted = (
             examples.where("is_secret IS NOT NULL")
