@@ -23,13 +23,14 @@ from latecast.sources.scratch import temporary_table
 from latecast.sources.tables import is_complete, write_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MAX_DEFAULT_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per non-null ``key``, for one writer at a time.
 
-    A new table gets ``buckets`` buckets, by default one per shuffle partition, and keeps that number.
+    A new table gets ``buckets`` buckets, by default one per shuffle partition up to 1024, and keeps that number.
     """
 
     spark: SparkSession
@@ -92,7 +93,7 @@ class KeyedTable:
     def _bucket_count(self) -> int:
         if self.next_version():
             return read_json(self.spark, f"{self.folder}/_layout.json")["buckets"]
-        return self.buckets or shuffle_partitions(self.spark)
+        return self.buckets or min(shuffle_partitions(self.spark), _MAX_DEFAULT_BUCKETS)
 
     def _bucket(self) -> Column:
         key = (F.col(name).cast(self.columns[name]) for name in self.key)
