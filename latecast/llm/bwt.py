@@ -2,9 +2,9 @@
 
 After Bauer, Cox and Rosone, "Lightweight algorithms for constructing and inverting the BWT of string collections"
 (2013), and Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP construction for very large collections of strings"
-(2016). The strings are aligned at their ends and read from right to left. Round j inserts the suffix of length j of
+(2016). The strings are aligned at their ends and read from right to left. Step j inserts the suffix of length j of
 every string among the sorted shorter suffixes, at a place found by counting symbols; no two strings are compared.
-Each round rewrites the arrays in one sequential pass, so the method suits many short strings.
+Each step rewrites the arrays in one sequential pass, so the method suits many short strings.
 """
 
 from dataclasses import dataclass
@@ -31,55 +31,81 @@ class CollectionIndex:
 
 def build_index(strings: list[bytes]) -> CollectionIndex:
     """Index a collection. The empty suffixes come first, one per string; a common prefix never passes an end."""
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    remaining = np.array([len(string) for string in strings], np.int64)
-    # One-byte symbols sort fastest, and suffice for UTF-8, which never uses the byte 255.
-    symbol_before = np.zeros(len(data) + 1, np.min_scalar_type(int(data.max(initial=0)) + 1))
-    symbol_before[1:] = data
-    symbol_before += 1
-
-    suffixes = offsets_of(remaining)[1:].astype(np.int32)
-    bwt = np.where(remaining > 0, symbol_before[suffixes], TERMINATOR)
-    lcp = np.zeros(len(strings), np.min_scalar_type(remaining.max(initial=0) + 1))
-    symbol_before[suffixes - remaining] = TERMINATOR
-    is_newest = np.ones(len(strings), bool)
-
-    for length in range(remaining.max(initial=0)):
+    lengths = np.array([len(string) for string in strings], np.int64)
+    ends = offsets_of(lengths)[1:]
+    symbol_before = np.frombuffer(b"".join([b" ", *strings]), np.uint8) + np.uint16(1)
+    bwt = np.where(lengths > 0, symbol_before[ends], TERMINATOR)
+    lcp = np.zeros(len(strings), np.min_scalar_type(lengths.max(initial=0) + 1))
+    symbol_before[ends - lengths] = TERMINATOR
+
+    ranker = _SymbolRanker(len(strings) + lengths.sum())
+    position_of_row = np.empty(len(strings) + lengths.sum(), np.int64)
+    newest, positions = np.arange(len(strings)), ends
+    for length in range(lengths.max(initial=0)):
         # A suffix that grows by its preceding symbol ranks by that symbol, and then by its present rank.
-        by_symbol = np.argsort(bwt, kind="stable")[np.count_nonzero(remaining <= length) :]
-        ranks = np.flatnonzero(is_newest[by_symbol])
-        with_previous, with_next = _grown_prefixes(bwt, lcp, by_symbol, ranks)
-        grown = suffixes[by_symbol[ranks]] - 1
-
-        targets = len(strings) + ranks
-        is_newest = np.zeros(len(bwt) + len(ranks), bool)
-        is_newest[targets] = True
-        is_older = ~is_newest
-        suffixes = _merged(suffixes, is_older, grown, targets)
-        bwt = _merged(bwt, is_older, symbol_before[grown], targets)
-        lcp = _merged(lcp, is_older, with_previous, targets)
-        has_next = targets + 1 < len(lcp)
-        lcp[targets[has_next] + 1] = with_next[has_next]
-    return CollectionIndex(suffixes, bwt, lcp)
-
-
-def _grown_prefixes(
-    bwt: np.ndarray, lcp: np.ndarray, by_symbol: np.ndarray, ranks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+        ranks, neighbourhoods = ranker.rank(bwt, newest, terminators=np.count_nonzero(lengths <= length))
+        with_previous, with_next = _grown_prefixes(bwt, lcp, neighbourhoods)
+        position_of_row[newest] = positions
+        newest, positions = len(strings) + ranks, position_of_row[neighbourhoods[1]] - 1
+
+        is_older = np.ones(len(bwt) + len(newest), bool)
+        is_older[newest] = False
+        bwt = _merged(bwt, is_older, symbol_before[positions], newest)
+        lcp = _merged(lcp, is_older, with_previous, newest)
+        has_next = newest + 1 < len(lcp)
+        lcp[newest[has_next] + 1] = with_next[has_next]
+    return CollectionIndex(_suffix_positions(bwt, ends), bwt, lcp)
+
+
+class _SymbolRanker:
+    """Orders the rows of a transform by symbol and then by row.
+
+    Symbol, row and a mark are packed into one number, since plain numbers sort several times faster than indexes.
+    """
+
+    def __init__(self, size: int):
+        self._shift = int(size).bit_length() + 1
+        self._rows = 2 * np.arange(size, dtype=np.min_scalar_type(257 << self._shift))
+
+    def rank(self, bwt: np.ndarray, wanted: np.ndarray, terminators: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending ranks of the wanted rows among those with a byte, and the rows before, at and after each."""
+        keys = np.left_shift(bwt, self._shift, dtype=self._rows.dtype)
+        keys |= self._rows[: len(keys)]
+        keys[wanted] |= 1
+        keys.sort()
+        keys = keys[terminators:]
+        ranks = np.flatnonzero((keys.astype(np.uint8) & 1).view(bool))
+        around = keys.take(np.add.outer((-1, 0, 1), ranks), mode="clip")
+        return ranks, (around.astype(np.int64) & ((1 << self._shift) - 1)) >> 1
+
+
+def _grown_prefixes(bwt: np.ndarray, lcp: np.ndarray, neighbourhoods: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What each grown suffix shares with its two new neighbours.
 
     Those grew from the nearest suffixes above and below that have the same preceding symbol. They share that symbol
     and the least common prefix of the suffixes in between, or nothing if there is no such suffix.
     """
-    rows = by_symbol[np.clip(ranks[:, None] + (-1, 0, 1), 0, len(by_symbol) - 1)]
-    above, own, below = rows.T
-    least = np.minimum.reduceat(np.roll(lcp, -1), rows.ravel()).reshape(-1, 3)
+    above, own, below = neighbourhoods
+    least = np.minimum.reduceat(np.append(lcp[1:], lcp[:1]), neighbourhoods.T.ravel())
     return (
-        np.where((above < own) & (bwt[above] == bwt[own]), least[:, 0] + 1, 0),
-        np.where((own < below) & (bwt[below] == bwt[own]), least[:, 1] + 1, 0),
+        np.where((above < own) & (bwt[above] == bwt[own]), least[0::3] + 1, 0),
+        np.where((own < below) & (bwt[below] == bwt[own]), least[1::3] + 1, 0),
     )
 
 
+def _suffix_positions(bwt: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Read the suffix array off a finished transform, by walking every string back from its end."""
+    with_byte = np.argsort(bwt, kind="stable")[len(ends) :]
+    grown_row, suffixes = np.empty(len(bwt), np.int64), np.empty(len(bwt), np.int64)
+    grown_row[with_byte] = np.arange(len(ends), len(bwt))
+    rows, positions = np.arange(len(ends)), ends
+    while len(rows):
+        suffixes[rows] = positions
+        goes_on = bwt[rows] != TERMINATOR
+        rows, positions = grown_row[rows[goes_on]], positions[goes_on] - 1
+    return suffixes
+
+
 def _merged(older: np.ndarray, is_older: np.ndarray, newest: np.ndarray, targets: np.ndarray) -> np.ndarray:
     merged = np.empty(len(is_older), older.dtype)
     merged[is_older] = older
