@@ -7,7 +7,7 @@ One suffix array of a whole corpus fits no machine, so the work is dealt out wit
 2. Fragments whose anchor occurs once can match nothing. Of equal fragments, the first stands for all.
 3. Fragments are shuffled by anchor. Tasks stream through their sorted shuffle files and index a bounded collection
    at a time, column by column (``bwt``). Neighbours in the index that share ``min_length`` bytes are equal windows.
-4. The fragments of a crowded anchor are cut again with longer anchors, which parts them further. In the last round
+4. The fragments of a crowded anchor are cut again with longer anchors, which parts them further. In the last cut
    the anchor is the whole window, so no collection is ever larger than ``max_group`` fragments plus one block.
 
 Fragments count as equal if they agree in a 64-bit hash of the anchor and a 64-bit hash of all their bytes.
@@ -27,6 +27,7 @@ from latecast.llm.arrays import BYTE_MASKS, GOLDEN_RATIO, eight_bytes_at, hash_s
 from latecast.llm.blocks import per_text, text_blocks, whole_groups
 from latecast.llm.bwt import build_index
 from latecast.llm.documents import document_key, stored, text_bytes, with_findings
+from latecast.operators.lookups import as_lookup
 
 MIN_LENGTH = 100
 MAX_GROUP = 2_000
@@ -96,7 +97,7 @@ def _repeated_spans(pieces: DataFrame, min_length: int, max_group: int) -> Itera
     """Tables of overlapping spans that together cover the repeated bytes."""
     for anchor_length in sorted({max(1, min_length // 3), max(1, min_length * 4 // 5), min_length}):
         copies, originals = _collapse_equal(_shared_fragments(pieces, min_length, anchor_length))
-        yield copies
+        yield stored(copies, "copies")
         collection = stored(_with_bytes(originals, pieces), "collection")
         is_crowded = (F.col("group_size") > max_group) & F.lit(anchor_length < min_length)
         yield (
@@ -126,7 +127,7 @@ def _collapse_equal(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("id", "variant", F.expr("offset + start").alias("start"), F.expr("offset + start + length AS end"))
     )
     groups = firsts.groupBy("anchor").agg(F.count("*").alias("group_size")).where("group_size > 1")
-    return copies, firsts.join(groups, "anchor").select("anchor", "group_size", "first.*")
+    return copies, firsts.join(as_lookup(groups, "anchor"), "anchor").select("anchor", "group_size", "first.*")
 
 
 def _with_bytes(fragments: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -139,7 +140,8 @@ def _with_bytes(fragments: DataFrame, pieces: DataFrame) -> DataFrame:
         pieces.select(piece, "text")
         .join(wanted, "piece")
         .select("piece.*", "text", F.inline("fragments"))
-        .withColumns({"text": F.expr("substring(text, int(start) + 1, int(length))"), "offset": F.expr("offset + start")})
+        .withColumn("text", F.expr("substring(text, int(start) + 1, int(length))"))
+        .withColumn("offset", F.expr("offset + start"))
         .select("anchor", "group_size", *_PIECE, "text")
         .distinct()
     )
