@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latecast.functions.hashing import key_fraction
 from latecast.functions.literals import sql_name
 from latecast.sources.scratch import scratch_folder
 
@@ -55,6 +56,16 @@ def with_findings(
     return joined.withColumns(results(F.col(found))).drop(wanted, present, found)
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
+    """At most ``limit`` distinct rows, those with the lowest draws from their ``key``, whatever the layout.
+
+    Rows whose draw is far too high are dropped where they are read, so the task that picks the rest gets about twice
+    ``limit`` rows instead of ``limit`` from every partition.
+    """
+    draw = key_fraction([key], "sample", seed)
+    return rows.where(draw * rows.count() < 2 * limit + 100).distinct().orderBy(draw).limit(limit)
+
+
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared checkpoint folder.
 

@@ -15,10 +15,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latecast.functions.hashing import DEFAULT_SEED, key_fraction, key_hash
+from latecast.functions.hashing import DEFAULT_SEED, key_fraction
 from latecast.llm.blocks import contain, per_text
 from latecast.llm.calibration import fit_logistic, sigmoid
-from latecast.llm.documents import stored, text_bytes
+from latecast.llm.documents import bounded_sample, stored, text_bytes
 from latecast.llm.pii_candidates import KINDS, SCREEN, features, propose
 from latecast.llm.spans import Span, decoded, with_redactions
 from latecast.models.trees import LOG_ODDS_PER_MARGIN, tree_nodes
@@ -84,7 +84,7 @@ class PiiModel:
         Three in ten are held back from the trees. On those the probabilities are calibrated (Platt scaling), and each
         kind gets the threshold with the best F-score, recall counting ``recall_weight`` times as much as precision.
         """
-        sample = examples.select("text", "spans").orderBy(key_hash(["text"], "sample", seed)).limit(max_examples)
+        sample = bounded_sample(examples.select("text", "spans"), "text", max_examples, seed)
         candidates = stored(_labelled_candidates(sample, seed), "pii-candidates")
         held_back = candidates.where("held_back").toArrow().sort_by([("example", "ascending"), ("number", "ascending")])
         if not held_back.num_rows or candidates.where("NOT held_back").isEmpty():

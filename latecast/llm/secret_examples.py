@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latecast.functions.hashing import DEFAULT_SEED, key_hash
+from latecast.functions.hashing import DEFAULT_SEED
 from latecast.llm.blocks import per_text
-from latecast.llm.documents import column, text_bytes
+from latecast.llm.documents import bounded_sample, text_bytes
 from latecast.llm.words import AT_PUNCTUATION
 
 SAMPLE_DOCUMENTS = 1_000
@@ -55,7 +55,7 @@ def labelled_strings(
     The ordinary tokens are built from the words of at most ``sample_documents`` texts, drawn by their hash, and from
     a built-in list, so that there are examples even if ``docs`` is empty.
     """
-    sample = docs.select(text_bytes(text_col).alias("text")).orderBy(key_hash([column("text")], "sample", seed))
+    sample = bounded_sample(docs.select(text_bytes(text_col).alias("text")), "text", sample_documents, seed)
     numbered_list = F.concat_ws(" ", "id", F.lit(_CODE_WORDS)).cast("binary")
     built_in = docs.sparkSession.range(_BUILT_IN_DRAWS).select(numbered_list)
 
@@ -67,7 +67,7 @@ def labelled_strings(
             yield [(_identifier(words, draw), False) for _ in pairs] + [(_key(draw), True) for _ in pairs]
 
     result = pa.list_(pa.struct([("token", pa.string()), ("is_secret", pa.bool_())]))
-    return sample.limit(sample_documents).union(built_in).select(F.inline(per_text(examples, result)("text")))
+    return sample.union(built_in).select(F.inline(per_text(examples, result)("text")))
 
 
 def _key(draw: random.Random) -> str:

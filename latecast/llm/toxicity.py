@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.concurrency import spread_over_cores
-from latecast.functions.hashing import DEFAULT_SEED, key_hash
+from latecast.functions.hashing import DEFAULT_SEED
 from latecast.functions.matrices import to_matrix
 from latecast.llm.blocks import per_text
 from latecast.llm.calibration import fit_logistic, sigmoid
-from latecast.llm.documents import column, stored, text_bytes, with_results
+from latecast.llm.documents import bounded_sample, column, stored, text_bytes, with_results
 from latecast.llm.toxicity_grammar import MARKS, Grammar, folded
 from latecast.llm.toxicity_lexicon import Lexicon, learn_lexicon
 from latecast.llm.words import AT_WHITE_SPACE, split_words
@@ -105,15 +105,14 @@ def drop_toxic(
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, id_col: str, text_col: str, seed: int) -> DataFrame:
     """The sample to fit on. Only the ids are drawn and broadcast, so the corpus is not shuffled."""
     texts = docs.select(column(id_col).alias("id"), text_bytes(text_col).alias("text"))
-    drawn = (
+    labelled = (
         labels.select(column(id_col).alias("id"), (F.col("toxic").cast("int") == 1).alias("toxic"))
         .dropna()
         .groupBy("id")
         .agg(F.max("toxic").alias("toxic"))
         .join(texts, "id", "left_semi")
-        .orderBy(key_hash(["id"], "sample", seed))
-        .limit(limit)
     )
+    drawn = bounded_sample(labelled, "id", limit, seed)
     one_per_id = texts.join(F.broadcast(drawn), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
     sample = spread_over_cores(one_per_id, 1, "id")
     one_per_family = sample.groupBy(per_text(_family, pa.int64())("text").alias("example")).agg(
