@@ -5,8 +5,9 @@ One suffix array of a whole corpus fits no machine, so the work is dealt out wit
 1. Every window of ``min_length`` bytes picks an anchor inside it by its content alone (a minimizer), so equal windows
    pick equal anchors. Neighbouring windows with the same anchor form a fragment, shorter than two windows.
 2. Fragments whose anchor occurs once can match nothing. Of equal fragments, the first stands for all.
-3. Fragments are shuffled by anchor. Tasks stream through their sorted shuffle files and index a bounded collection
-   at a time, column by column (``bwt``). Neighbours in the index that share ``min_length`` bytes are equal windows.
+3. Fragments are shuffled by anchor. Tasks stream through their sorted shuffle files, trim off what cannot match, and
+   index a bounded collection at a time, column by column (``bwt``). Neighbours in the index that share
+   ``min_length`` bytes are equal windows.
 4. The fragments of a crowded anchor are cut again with longer anchors, which parts them further. In the last cut
    the anchor is the whole window, so no collection is ever larger than ``max_group`` fragments plus one block.
 
@@ -23,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latecast.concurrency import shuffle_partitions, spread_over_cores
-from latecast.llm.arrays import BYTE_MASKS, GOLDEN_RATIO, eight_bytes_at, hash_spans, merge_spans, offsets_of
+from latecast.llm.arrays import (
+    BYTE_MASKS,
+    GOLDEN_RATIO,
+    eight_bytes_at,
+    hash_spans,
+    merge_spans,
+    offsets_of,
+    run_offsets,
+)
 from latecast.llm.blocks import per_text, text_blocks, whole_groups
 from latecast.llm.bwt import build_index
 from latecast.llm.documents import document_key, stored, text_bytes, with_findings
@@ -147,28 +156,52 @@ def _with_bytes(fragments: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
-def _fragments(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, _BLOCK_BYTES):
+class _Cut:
+    """The fragments of a block's texts, as spans of the joined ``data``, with their text and their anchor's hash."""
+
+    def __init__(self, block: pa.RecordBatch, min_length: int, anchor_length: int):
         texts = block["text"].to_pylist()
-        data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-        anchors = _anchor_positions(data, min_length, anchor_length)
+        self.data, self.bounds = b"".join(texts), offsets_of([len(text) for text in texts])
+        anchors = _anchor_positions(self.data, min_length, anchor_length)
 
         begins = np.ones(len(anchors) + 1, bool)
         begins[1:-1] = anchors[1:] != anchors[:-1]
-        begins[bounds[:-1]] = True
+        begins[self.bounds[:-1]] = True
         edges = np.flatnonzero(begins)
-        owners = np.searchsorted(bounds, edges[:-1], side="right") - 1
-        ends = np.minimum(edges[1:] + min_length - 1, bounds[owners + 1])
+        owners = np.searchsorted(self.bounds, edges[:-1], side="right") - 1
+        ends = np.minimum(edges[1:] + min_length - 1, self.bounds[owners + 1])
         whole = np.flatnonzero(ends - edges[:-1] >= min_length)
-        owners, starts, ends = owners[whole], edges[whole], ends[whole]
+        self.owners, self.starts, self.ends = owners[whole], edges[whole], ends[whole]
+        self.anchors = hash_spans(self.data, anchors[self.starts], anchors[self.starts] + anchor_length)
 
+
+def _fragments(batches: Iterator[pa.RecordBatch], min_length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        cut = _Cut(block, min_length, anchor_length)
         described = {
-            "start": starts - bounds[owners],
-            "length": ends - starts,
-            "anchor": hash_spans(data, anchors[starts], anchors[starts] + anchor_length).view(np.int64),
-            "digest": hash_spans(data, starts, ends).view(np.int64),
+            "start": cut.starts - cut.bounds[cut.owners],
+            "length": cut.ends - cut.starts,
+            "anchor": cut.anchors.view(np.int64),
+            "digest": hash_spans(cut.data, cut.starts, cut.ends).view(np.int64),
         }
-        yield pa.record_batch({**{name: block[name].take(owners) for name in _PIECE}, **described})
+        yield pa.record_batch({**{name: block[name].take(cut.owners) for name in _PIECE}, **described})
+
+
+def _trimmed(groups: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
+    """Shorten or drop fragments where their windows cannot match, as a much longer anchor there occurs only once.
+
+    Most fragments share just a common phrase or short line, and indexing one costs the square of its length.
+    """
+    cut = _Cut(groups, min_length, min_length - min_length // 16)
+    _, kinds, counts = np.unique(cut.anchors, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(counts[kinds] > 1)
+    runs = run_offsets(cut.owners[shared])
+    rows, starts, ends = cut.owners[shared[runs[:-1]]], cut.starts[shared[runs[:-1]]], cut.ends[shared[runs[1:] - 1]]
+    trimmed = {
+        "offset": groups["offset"].to_numpy()[rows] + starts - cut.bounds[rows],
+        "text": pa.array([cut.data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary()),
+    }
+    return pa.record_batch({**{name: groups[name].take(rows) for name in ("anchor", "id", "variant")}, **trimmed})
 
 
 def _anchor_positions(data: bytes, min_length: int, anchor_length: int) -> np.ndarray:
@@ -189,7 +222,8 @@ def _anchor_positions(data: bytes, min_length: int, anchor_length: int) -> np.nd
 def _later_windows(batches: Iterator[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
     """Index each collection and report, of every set of equal windows, all but the first in the corpus."""
     in_corpus_order = [(name, "ascending") for name in _PIECE]
-    for block in whole_groups(batches, "anchor", _BLOCK_BYTES):
+    trimmed = (_trimmed(groups, min_length) for groups in whole_groups(batches, "anchor", _BLOCK_BYTES))
+    for block in whole_groups(trimmed, "anchor", _BLOCK_BYTES):
         block = block.take(pc.sort_indices(block, in_corpus_order, null_placement="at_start"))
         texts = block["text"].to_pylist()
         bounds = offsets_of([len(text) for text in texts])
