@@ -7,8 +7,13 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    """Asked for by its full name, since every package on the way to it would cost a failed search of the class path."""
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,10 +40,7 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
     if not store.exists(location):
         return None
     if store.getFileStatus(location).isFile():
-        parquet = spark._jvm.org.apache.parquet.hadoop
-        file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
-        with closing(parquet.ParquetFileReader.open(file)) as reader:
-            return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+        return _footer_columns(spark, location)
     entries = store.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
@@ -47,6 +49,16 @@ def parquet_columns(spark: SparkSession, path: str) -> list[str] | None:
     return None
 
 
+def _footer_columns(spark: SparkSession, location) -> list[str]:
+    hadoop = spark._jsc.hadoopConfiguration()
+    file = _java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, hadoop)
+    # Without options, the reader would load Hadoop's configuration files anew.
+    options = _java_class(spark, "org.apache.parquet.HadoopReadOptions").builder(hadoop, location).build()
+    with closing(_java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file, options)) as reader:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+
+
 class TemporaryFolder:
     """A new folder with a random name inside ``parent``.
 
