@@ -31,10 +31,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def _require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
     """Spark's overwrite empties the path, so it must hold nothing but an earlier or unfinished write."""
-    if is_complete(spark, path):
-        return
-    written_by_spark = ("part-", "_", ".part-", "._SUCCESS", ".spark-staging-", *(f"{name}=" for name in partition_by))
-    foreign = [name for name in child_names(spark, path) if not name.startswith(written_by_spark)]
+    names = child_names(spark, path)
+    written_by_spark = ("part-", "_", ".part-", "._", ".spark-staging-", *(f"{name}=" for name in partition_by))
+    foreign = [name for name in names if not name.startswith(written_by_spark)]
+    if "_SUCCESS" in names:
+        # The finished table may have been partitioned by other columns.
+        foreign = [name for name in foreign if "=" not in name]
     if foreign:
         raise FileExistsError(f"Not replacing {path}: it holds {foreign[0]}, which is no part of a stored table")
 

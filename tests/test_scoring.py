@@ -47,6 +47,15 @@ def test_an_output_path_that_holds_anything_else_is_left_alone(spark, tmp_path,
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_finished_table_is_not_replaced_once_other_files_lie_in_it(spark, tmp_path):
+    write_table(spark.range(2).selectExpr("id", "id AS part"), str(tmp_path), ["part"])
+    assert_same_rows(write_table(spark.range(1), str(tmp_path)), [(0,)])
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_table(spark.range(3), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_the_export_has_every_processed_row_unchanged(spark, awkward):
     exported = modelling.score_and_export(spark, awkward, trees=2)
     assert_matches_sql(exported.drop("delay_probability"), awkward, tables_sql.PROCESSED_FEATURES)
