@@ -3,12 +3,14 @@
 Rarity is the exact number of distinct texts that hold a token. A row per token would make counting the dearest step
 of a similarity join, so tokens travel in arrays: each block of texts counts its own tokens and sends them to
 buckets by their hash, and each bucket answers every block with those tokens that more than one text holds.
-A token leaves a block once, however common it is.
+A token leaves a block once, however common it is. Where there are too many blocks for one task to hear from them all,
+relays first add up the counts of a share of the blocks each, and pass the answers back.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +30,11 @@ Tokenizer = Callable[[list[bytes]], Tokens]
 _BLOCK_BYTES = 4 << 20
 _BUCKET_BYTES = 8 << 20
 
+# How many blocks or relays may send to one task, and so about how often the commonest token can arrive there.
+_MAX_SENDERS = 50_000
+
+_COUNTS = "bucket long, sender long, tokens array<long>, counts array<long>"
+
 
 @dataclass(frozen=True)
 class TokenSets:
@@ -59,19 +66,15 @@ def token_sets(docs: DataFrame, tokenize: Tokenizer, min_percent: int, id_col: s
     )
     # Ids and blocks depend on the layout, so they are stored before anything relies on them.
     texts = stored(distinct.mapInArrow(_with_block, f"{distinct.schema.toDDL()}, block long"), "texts")
-    buckets = max(1, math.ceil((texts.agg(F.sum("bytes")).first()[0] or 0) / _BUCKET_BYTES))
-
-    counted = "block long, tokens array<long>, counts array<long>"
-    shared = (
-        texts.select("block", "text")
-        .mapInArrow(lambda batches: _count_by_block(batches, tokenize, buckets), f"bucket long, {counted}")
-        .groupBy("bucket")
-        .applyInArrow(_shared_tokens, counted)
-    )
+    size, blocks = texts.agg(F.sum("bytes"), F.count_if(F.col("text_id") == F.col("block"))).first()
+    buckets = max(1, math.ceil((size or 0) / _BUCKET_BYTES))
+
+    count = partial(_count_by_block, tokenize=tokenize, buckets=buckets)
+    shared = _answers(texts.select("block", "text").mapInArrow(count, _COUNTS), blocks).drop("bucket")
     sets = (
         texts.select("block", "text_id", "text")
         .groupBy("block")
-        .cogroup(stored(shared, "shared-tokens").groupBy("block"))
+        .cogroup(stored(shared, "shared-tokens").groupBy("sender"))
         .applyInArrow(
             lambda block, answers: _ordered_sets(block, answers, tokenize, min_percent),
             "text_id long, size long, tokens array<long>",
@@ -80,6 +83,17 @@ def token_sets(docs: DataFrame, tokenize: Tokenizer, min_percent: int, id_col: s
     return TokenSets(texts.select("text_id", "digest", "first_id", "copies"), stored(sets, "sets"))
 
 
+def _answers(counts: DataFrame, senders: int) -> DataFrame:
+    """Give each sender back those of its tokens that several texts hold, with their counts over the whole corpus."""
+    if senders <= _MAX_SENDERS:
+        return counts.groupBy("bucket").applyInArrow(_shared_tokens, _COUNTS)
+    relays = math.ceil(senders / _MAX_SENDERS)
+    relayed = stored(counts.withColumn("relay", F.pmod(F.xxhash64("sender"), relays)), "token-counts")
+    by_relay = relayed.groupBy("bucket", "relay")
+    totals = stored(_answers(by_relay.applyInArrow(_added_up, _COUNTS), relays), "token-totals")
+    return by_relay.cogroup(totals.groupBy("bucket", "sender")).applyInArrow(_passed_back, _COUNTS)
+
+
 def _with_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, _BLOCK_BYTES):
         yield block.append_column("block", pa.repeat(block["text_id"][0], block.num_rows))
@@ -103,7 +117,7 @@ def _count_by_block(batches: Iterator[pa.RecordBatch], tokenize: Tokenizer, buck
             yield pa.record_batch(
                 {
                     "bucket": token_buckets[parts[:-1]],
-                    "block": pa.repeat(batch["block"][start], len(parts) - 1),
+                    "sender": pa.repeat(batch["block"][start], len(parts) - 1),
                     "tokens": lists(parts, tokens.view(np.int64)),
                     "counts": lists(parts, np.diff(runs)),
                 }
@@ -114,17 +128,42 @@ def _flat(table: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(table[name]).to_numpy()
 
 
-def _shared_tokens(bucket: pa.Table) -> pa.Table:
-    """Give each block back those of its tokens that several texts hold, with their counts over all blocks."""
-    tokens = _flat(bucket, "tokens")
+def _sums_by_token(counts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts all tokens of a table, where each run of equal ones begins in it, and each run's count."""
+    tokens = _flat(counts, "tokens")
     order = np.argsort(tokens)
     runs = run_offsets(tokens[order])
-    totals = np.empty(len(tokens), np.int64)
-    totals[order] = np.repeat(np.add.reduceat(_flat(bucket, "counts")[order], runs[:-1]), np.diff(runs))
+    return order, runs, np.add.reduceat(_flat(counts, "counts")[order], runs[:-1])
+
+
+def _shared_tokens(bucket: pa.Table) -> pa.Table:
+    order, runs, sums = _sums_by_token(bucket)
+    totals = np.empty(len(order), np.int64)
+    totals[order] = np.repeat(sums, np.diff(runs))
+    return _answered(bucket, totals)
+
+
+def _added_up(relayed: pa.Table) -> pa.Table:
+    """The one row that a relay sends to the bucket in place of all that it received."""
+    order, runs, sums = _sums_by_token(relayed)
+    tokens = _flat(relayed, "tokens")[order[runs[:-1]]]
+    return pa.table(
+        {"bucket": relayed["bucket"][:1], "sender": relayed["relay"][:1], "tokens": [tokens], "counts": [sums]}
+    )
+
+
+def _passed_back(relayed: pa.Table, answer: pa.Table) -> pa.Table:
+    """Share a relay's answer out among its senders. A token that the answer lacks has one holder."""
+    places = pc.index_in(_flat(relayed, "tokens"), pa.array(_flat(answer, "tokens"))).fill_null(-1).to_numpy()
+    return _answered(relayed, np.append(_flat(answer, "counts"), 1)[places])
+
+
+def _answered(counts: pa.Table, totals: np.ndarray) -> pa.Table:
+    """The rows of ``counts`` with their tokens' ``totals`` instead, less the tokens that only one text holds."""
     shared = np.flatnonzero(totals > 1)
-    parts = np.searchsorted(shared, offsets_of(pc.list_value_length(bucket["tokens"]).to_numpy()))
-    answers = {"block": bucket["block"], "tokens": lists(parts, tokens[shared]), "counts": lists(parts, totals[shared])}
-    return pa.table(answers).filter(np.diff(parts) > 0)
+    parts = np.searchsorted(shared, offsets_of(pc.list_value_length(counts["tokens"]).to_numpy()))
+    answers = {"tokens": lists(parts, _flat(counts, "tokens")[shared]), "counts": lists(parts, totals[shared])}
+    return pa.table({"bucket": counts["bucket"], "sender": counts["sender"], **answers}).filter(np.diff(parts) > 0)
 
 
 def _ordered_sets(block: pa.Table, answers: pa.Table, tokenize: Tokenizer, min_percent: int) -> pa.Table:

@@ -1,14 +1,18 @@
 """Work stays bounded when one group holds much of the corpus, and results survive lost shuffle files."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 
+import numpy as np
 import pytest
 
+from latecast.llm import token_sets
 from latecast.llm.boilerplate import drop_boilerplate
 from latecast.llm.documents import bounded_sample
 from latecast.llm.near_duplicates import CountVectorTree, shingle_join
 from latecast.llm.sharding import assign_shards
+from latecast.llm.words import AT_WHITE_SPACE, split_words
 from tests.llm.support import corpus, prose, rows_of
 from tests.support import AS_IF_LARGE, assert_same_rows, settings
 
@@ -25,6 +29,31 @@ def test_no_task_indexes_a_whole_group_of_near_copies(spark):
     assert_same_rows(groups.groupBy("component_id").count(), [(0, 6000)])
 
 
+def test_a_token_of_every_text_is_counted_exactly_without_one_task_hearing_from_every_block(spark, monkeypatch):
+    def words(texts):
+        return split_words(texts, AT_WHITE_SPACE).tokens
+
+    def from_few_senders(bucket):
+        if bucket.num_rows > 6:
+            raise MemoryError(f"{bucket.num_rows} senders in one task")
+        return answer(bucket)
+
+    answer = token_sets._shared_tokens
+    small = {"_BLOCK_BYTES": 1, "_BUCKET_BYTES": 100, "_MAX_SENDERS": 6, "_shared_tokens": from_few_senders}
+    for name, value in small.items():
+        monkeypatch.setattr(token_sets, name, value)
+    draw = random.Random(13)
+    texts = [f"everywhere {number} {prose(draw, 4, vocabulary=400)}" for number in range(100)]
+    found = token_sets.token_sets(corpus(spark, texts), words, 1, "doc_id", "text")
+
+    sets = [set(words([text.encode()]).hashes.view(np.int64).tolist()) for text in texts]
+    holders = Counter(token for tokens in sets for token in tokens)
+    shared = (token for token, count in holders.items() if count > 1)
+    rarest_first = sorted(shared, key=lambda token: (holders[token], token % 2**64))
+    expected = {number: [token for token in rarest_first if token in tokens] for number, tokens in enumerate(sets)}
+    assert dict(found.texts.join(found.sets, "text_id").select("first_id", "tokens").collect()) == expected
+
+
 @pytest.mark.parametrize("operator", [lambda docs: assign_shards(docs, 5), drop_boilerplate], ids=["shards", "lines"])
 def test_results_are_the_same_after_all_shuffle_output_is_lost(spark, operator):
     docs = rows_of(spark, ((number, f"menu\n{number}", str(min(number % 5, 2))) for number in range(300)))
