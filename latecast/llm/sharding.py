@@ -28,16 +28,19 @@ def assign_shards(
     """Add each row's ``shard`` and its ``slot`` in it, both gapless from 0. Row counts differ by at most one.
 
     A null source is a source of its own, and null is a key like any other. Rows with equal keys get different
-    places, but which gets which is open, so ``key`` should tell unlike rows apart. With fewer rows than shards,
-    some shards stay empty. All columns are shuffled twice; the counting passes read only source and key.
+    places, in the order of a hash of all their columns; they are ranked by one task and stay close together, so
+    ``key`` should be nearly unique. With fewer rows than shards, some shards stay empty. All columns are shuffled
+    twice; the counting passes read only source and key.
     """
     if shards < 1:
         raise ValueError(f"shards must be at least 1, not {shards}")
     kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
     keys = [column(name) for name in key]
+    row = F.struct(*map(column, kept))
     drawn = docs.select(
-        F.struct(*map(column, kept)).alias("row"),
-        F.struct(*keys).alias("tie"),
+        row.alias("row"),
+        # Were ties left to the order of arrival, a task that is run again could swap two rows and so lose one.
+        F.struct(F.struct(*keys), F.xxhash64(F.to_json(row))).alias("tie"),
         key_hash([column(source_col)], "source", seed).alias("source"),
         key_fraction(keys, "shuffle", seed).alias("fraction"),
     )

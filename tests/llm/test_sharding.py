@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from latecast.llm.sharding import assign_shards, write_shards
+from latecast.sources.scratch import scratch_table
 from tests.llm.support import rows_of
 from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, settings
 
@@ -40,6 +41,12 @@ def test_repeated_and_null_keys_get_places_of_their_own(spark):
     assert len({row.shard for row in rows}) == 5 and {row.slot for row in rows} == {0}
 
 
+def test_unlike_rows_with_one_key_get_the_same_places_in_any_order(spark):
+    docs = rows_of(spark, ((number % 2 or None, str(number), "s") for number in range(40)))
+    forward, backward = (docs.coalesce(1).sortWithinPartitions("text", ascending=way) for way in (True, False))
+    assert_same_rows(*(assign_shards(scratch_table(rows, "ordered"), 4) for rows in (forward, backward)))
+
+
 def test_shards_are_written_in_slot_order_without_python(docs, tmp_path):
     sharded = assign_shards(docs, 3)
     assert "Python" not in final_plan(sharded)
