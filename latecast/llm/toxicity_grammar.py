@@ -9,7 +9,7 @@ an idiot", "she said he is an idiot" and "kill the process" weigh little or noth
 
 import math
 import re
-from bisect import bisect
+from bisect import bisect, bisect_left
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import ahocorasick
 
-from latecast.llm.toxicity_words import INTENT, NEGATIONS, REPORTING, TARGETS, VIOLENCE
+from latecast.llm.toxicity_words import INTENT, NEGATIONS, REPORTING, SPEAKERS, TARGETS, VIOLENCE
 
 MARKS = ("threat", "stacked", "intended", "targeted", "negated", "reported")
 
@@ -28,19 +28,22 @@ MAX_ENDING_CHARS = 6
 # The evidence of a listed word that no label has borne out or contradicted.
 DEFAULT_STRENGTH = 5.0
 
-_SYMBOLS = ("word", "insult", "violence", "intent", "target", "negation", "report", "quote", "pause")
+_SYMBOLS = ("word", "insult", "violence", "intent", "target", "negation", "speaker", "report", "quote", "pause")
 _NEGATION_SCOPE = 4
 _OBJECT_SCOPE = 2
 
-_TOKEN = re.compile(r"""\w+(?:'\w{1,2}\b)?|["“”„«»,]""")
+_QUOTES = '"“”„«»'
+_TOKEN = re.compile(rf"\w+(?:'\w\w?\b)?|[{_QUOTES},]")
+_QUOTATION = re.compile(rf"[{_QUOTES}][^{_QUOTES}\n]*[{_QUOTES}]")
 _CLAUSE_END = re.compile(r"[.!?;\n]+")
 _CLOSED_CLASSES = {
     **dict.fromkeys(VIOLENCE, "violence"),
     **dict.fromkeys(INTENT, "intent"),
     **dict.fromkeys(TARGETS, "target"),
     **dict.fromkeys(NEGATIONS, "negation"),
+    **dict.fromkeys(SPEAKERS, "speaker"),
     **dict.fromkeys(REPORTING, "report"),
-    **dict.fromkeys('"“”„«»', "quote"),
+    **dict.fromkeys(_QUOTES, "quote"),
     **dict.fromkeys([",", "but", "aber", "mais", "pero"], "pause"),
 }
 
@@ -112,12 +115,16 @@ def _negation(scope: int, symbol: Symbol) -> tuple[int, Symbol]:
     return left, _marked(symbol, "negated", scope > 0)
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> tuple[tuple[bool, bool], Symbol]:
-    """What stands in quotes or after a reporting verb is someone else's. A closing quote ends the report."""
-    reported, quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> tuple[tuple[bool, bool, bool], Symbol]:
+    """What stands in quotes or after a reporting verb is someone else's, unless the writer is that verb's subject.
+
+    A closing quote ends the report.
+    """
+    reported, quoted, after_speaker = state
     if symbol == "quote":
-        return (False, not quoted), symbol
-    return (reported or symbol == "report", quoted), _marked(symbol, "reported", reported or quoted)
+        return (False, not quoted, False), symbol
+    reports = symbol == "report" and not after_speaker
+    return (reported or reports, quoted, symbol == "speaker"), _marked(symbol, "reported", reported or quoted)
 
 
 def _weighted(start: Hashable, rule: Rule, weights: Mapping[str, float]) -> Transducer:
@@ -138,7 +145,7 @@ def attack_transducer(weights: Mapping[str, float]) -> Transducer:
         ((False, False, 0), _threat),
         (False, _target),
         (0, _negation),
-        ((False, False), _reported_speech),
+        ((False, False, False), _reported_speech),
     ]
     return reduce(Transducer.compose, (_weighted(start, rule, weights) for start, rule in rules))
 
@@ -178,18 +185,30 @@ class Grammar:
         self._triggers.make_automaton()
 
     def attacks(self, text: str) -> Iterator[Attack]:
-        """All matches in a folded text. Clauses without an insulting or violent word cannot match and are skipped."""
+        """All matches in a folded text. Clauses without an insulting or violent word cannot match and are skipped.
+
+        A quotation may span several clauses. A quotation mark without a partner in its line, as in 5", opens none.
+        """
         hits = [end for end, _ in self._triggers.iter(text)]
         if not hits:
             return
         bounds = [0, *(stop.end() for stop in _CLAUSE_END.finditer(text)), len(text)]
+        quotes = [at for quotation in _QUOTATION.finditer(text) for at in (quotation.start(), quotation.end() - 1)]
+        paired = set(quotes)
         for number in sorted({bisect(bounds, hit) for hit in hits}):
-            clause, state = text[bounds[number - 1] : bounds[number]].strip(), 0
-            for token in tokens_of(clause):
-                strength = self._insult_strength(token)
-                state, output, weight = self._arcs[state]["insult" if strength else _CLOSED_CLASSES.get(token, "word")]
-                if isinstance(output, frozenset):
-                    yield Attack(clause, output, (strength or DEFAULT_STRENGTH) * math.exp(weight))
+            start, end = bounds[number - 1 : number + 1]
+            reopened = [_QUOTES[0]] if bisect_left(quotes, start) % 2 else []
+            matches = _TOKEN.finditer(text, start, end)
+            tokens = [match[0] for match in matches if match[0] not in _QUOTES or match.start() in paired]
+            yield from self._read(text[start:end].strip(), reopened + tokens)
+
+    def _read(self, clause: str, tokens: list[str]) -> Iterator[Attack]:
+        state = 0
+        for token in tokens:
+            strength = self._insult_strength(token)
+            state, output, weight = self._arcs[state]["insult" if strength else _CLOSED_CLASSES.get(token, "word")]
+            if isinstance(output, frozenset):
+                yield Attack(clause, output, (strength or DEFAULT_STRENGTH) * math.exp(weight))
 
     def _insult_strength(self, token: str) -> float:
         if token in _CLOSED_CLASSES:

@@ -40,6 +40,12 @@ jamais pas
 jamás nunca
 """.split()
 
+SPEAKERS = """
+i i've we we've
+ich wir
+avons j'ai
+""".split()
+
 REPORTING = """
 according alleged called claimed claims quoted reported said says shouted testified told tweeted wrote yelled
 behauptete nannte sagte schrieb

@@ -20,6 +20,12 @@ from tests.support import frame
         ("it is not. idiot", [set()]),
         ("ann said bob is a moron", [{"reported"}]),
         ('the word "moron" is rude', [{"reported"}]),
+        ('ann wrote "go away. what an idiot. bye"', [{"reported"}]),
+        ('ann wrote "go away." what an idiot', [set()]),
+        ("„geh weg. so ein trottel!“ du depp", [{"reported"}, {"targeted"}]),
+        ('it is 5" long you idiot\nand 2" wide', [{"targeted"}]),
+        ("i said you are an idiot", [{"targeted"}]),
+        ("i know ann said bob is an idiot", [{"reported"}]),
         ("i will kill you", [{"threat", "intended"}]),
         ("i won't hurt you", [{"threat", "negated"}]),
         ("ich werde dich töten", [{"threat", "intended", "targeted"}]),
