@@ -23,6 +23,7 @@ from latecast.llm.repeats import remove_repeats
 from latecast.llm.secret_examples import labelled_strings
 from latecast.llm.secret_scan import SecretModel, redact_secrets
 from latecast.llm.sharding import assign_shards
+from latecast.llm.spot_signatures import SpotSignatures
 from latecast.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 
 SHARDS = 16
@@ -110,6 +111,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.col("set_size").alias("n_shingles"), "component_id")
 
 
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of those with the same prose in any frame: spot signatures, linked from 0.75 on."""
+    groups = SpotSignatures().join().groups(corpus_table(spark, folder))
+    return groups.select("doc_id", F.col("set_size").alias("n_signatures"), "component_id")
+
+
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each document as sampled SentencePiece ids, checked by decoding them again."""
     encoded = encode_pieces(corpus_table(spark, folder), Vocabulary.load())

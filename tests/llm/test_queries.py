@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from latecast.llm import queries
 from latecast.llm.piece_vocabulary import default_model_path
+from latecast.llm.spot_signatures import SpotSignatures
 from tests.llm import plain
 from tests.llm.support import by_id
 
@@ -70,6 +71,15 @@ def test_near_duplicate_groups(spark, medium, documents):
     assert by_id(queries.near_duplicate_groups(spark, medium)) == expected
 
 
+def test_fingerprint_groups(spark, medium, documents):
+    signatures = SpotSignatures().of
+    sets = {row["doc_id"]: frozenset(signatures([row["text"].encode()]).hashes.tolist()) for row in documents}
+    lowest = plain.components(sets, plain.links(sets, 75))
+    expected = [(doc_id, len(sets[doc_id]), lowest[doc_id]) for doc_id in sets]
+    assert by_id(queries.fingerprint_groups(spark, medium)) == expected
+    assert len(set(lowest.values())) < len(sets)
+
+
 def test_sampled_pieces_decode_with_the_sentencepiece_library(spark, medium, documents):
     rows = by_id(queries.sampled_pieces(spark, medium))
     decoded = SentencePieceProcessor(model_file=default_model_path()).decode([row.piece_ids for row in rows])
