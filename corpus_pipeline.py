@@ -6,6 +6,7 @@ none removes a row for a null in it or for an empty text.
 """
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from latecast.llm.pieces import encode_pieces
 from latecast.llm.queries import corpus_table, toxicity_model
 from latecast.llm.toxicity import drop_toxic
 from latecast.session import build_session
-from latecast.sources.tables import write_table
+from latecast.sources.tables import is_complete, read_table, write_table
+
+log = logging.getLogger("latecast.corpus_pipeline")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,13 +68,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``work_folder`` under the stage's name, and its size is logged.
+
+    A stage whose result is complete is not run again, so a job that was stopped goes on with the stage that it had
+    not finished. For new input, use a new folder.
+    """
+    docs = corpus_table(spark, sf_dir)
+    for name, stage in STAGES:
+        path = f"{work_folder}/{name}"
+        finished = is_complete(spark, path)
+        docs = read_table(spark, path) if finished else write_table(stage(spark, docs, sf_dir), path)
+        log.info("Stage %s %s %d documents", name, "had kept" if finished else "kept", docs.count())
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the pipeline and store its result."""
     parser = argparse.ArgumentParser(description="Clean, deduplicate, decontaminate and tokenize a corpus.")
     parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="where to write the token ids")
+    parser.add_argument("--stages", metavar="FOLDER", help="keep each stage's result here, and resume from there")
     arguments = parser.parse_args(argv)
-    write_table(run(build_session(), arguments.tables), arguments.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark, tables = build_session(), arguments.tables
+    tokens = run_resumable(spark, tables, arguments.stages) if arguments.stages else run(spark, tables)
+    write_table(tokens, arguments.output)
 
 
 if __name__ == "__main__":
