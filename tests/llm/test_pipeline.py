@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from latecast.llm.pieces import decode_pieces
 from tests.llm.support import by_id, corpus, edited, prose, rows_of, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, file_states, frame, interrupt_write
 
 QUESTION = "which planet of the solar system has the most moons known today"
 
@@ -32,6 +32,21 @@ def test_each_stage_removes_its_own_cases_and_clean_documents_stay(spark, folder
     assert [(row.doc_id, row.decoded, row.n_chars) for row in rows] == expected
 
 
+def test_a_stopped_run_goes_on_with_its_unfinished_stage(spark, folder, tmp_path, job_log):
+    corpus(spark, ["a story", "a story", "You stupid idiot.", QUESTION]).write.parquet(f"{folder}/documents.parquet")
+    stages = tmp_path / "stages"
+    expected = corpus_pipeline.run_resumable(spark, folder, str(stages)).collect()
+    assert [row.doc_id for row in expected] == [0]
+
+    *earlier, last = (stages / name for name, _ in corpus_pipeline.STAGES)
+    before = list(map(file_states, earlier))
+    interrupt_write(last)
+    corpus_pipeline.main([folder, f"{folder}/tokens", "--stages", str(stages)])
+    assert spark.read.parquet(f"{folder}/tokens").collect() == expected
+    assert list(map(file_states, earlier)) == before
+    assert {"Stage toxicity kept 3 documents", "Stage jaccard_join had kept 2 documents"} <= set(job_log.messages)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_stages_keep_odd_rows_and_columns(spark, folder, name, stage):
     rows = [(None, None, None), (1, "", "s"), (None, "no id", "s"), (3, prose(random.Random(0), 100_000), None)]
