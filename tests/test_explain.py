@@ -134,3 +134,9 @@ def test_kept_tables_change_no_attribution(spark, model, explained):
     for explainer in (Explainer(leaves), Explainer(leaves, table_bytes=0)):
         for batch in (slice(0, 1), slice(None), slice(3, 5)):
             assert explainer.shapley_values(rows[batch]) == pytest.approx(expected[batch], abs=1e-12)
+
+
+def test_explaining_many_rows_leaves_no_core_idle_in_the_last_wave(spark, examples, model):
+    cores = spark.sparkContext.defaultParallelism
+    explained = explain.with_attributions(examples.test, model, row_count=(cores + 1) * 100_000)
+    assert explained.rdd.getNumPartitions() == 2 * cores
