@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latecast.functions.delivery import DELIVERED, PROMISED, PURCHASED
+from latecast.functions.delivery import DELIVERED, PROMISED, PURCHASED, is_delivered
 from latecast.operators.joins import consolidate, master_items
-from latecast.operators.narrowing import narrowed_to
+from latecast.operators.narrowing import narrowed_to, sifted_for
+from latecast.operators.sieve import candidates
 from latecast.sources.keyed_table import KeyedTable
 from latecast.sources.schemas import CONSOLIDATED_COLUMNS, ITEM_KEY
 from latecast.sources.scratch import temporary_table
@@ -14,6 +15,10 @@ from latecast.sources.shop import Shop
 _CHANGEABLE = f"struct({PURCHASED}, {PROMISED}, {DELIVERED}, review_score)"
 
 
+def _rebuilt(shop: Shop, orders: DataFrame) -> DataFrame:
+    return consolidate(master_items(narrowed_to(sifted_for(shop, orders), "shop_orders", orders)))
+
+
 class ConsolidatedStore:
     """The consolidated rows, each with the ``change_kind`` of the last merge that touched it."""
 
@@ -26,7 +31,8 @@ class ConsolidatedStore:
 
     def create(self, shop: Shop) -> None:
         """Store the shop's consolidated rows as 'kept', unless the table exists already."""
-        self._table.upsert(consolidate(master_items(shop)).selectExpr("*", "'kept' AS change_kind"), version=0)
+        delivered = sifted_for(shop, shop["shop_orders"].where(is_delivered()))
+        self._table.upsert(consolidate(master_items(delivered)).selectExpr("*", "'kept' AS change_kind"), version=0)
 
     def merge(self, shop: Shop, deliveries: DataFrame, reviews: DataFrame) -> None:
         """Bring the table to what a full rebuild would give, writing only the rows that differ.
@@ -35,12 +41,13 @@ class ConsolidatedStore:
         ``shop`` holds everything merged before, and may hold these too. Only the orders that they name are
         rebuilt. Merging the same changes again finds no difference.
         """
-        reviewed = shop["shop_orders"].join(reviews.select("order_id").distinct(), "order_id", "left_semi")
+        named = candidates(shop["shop_orders"], reviews, "order_id")
+        reviewed = named.join(reviews.select("order_id").distinct(), "order_id", "left_semi")
         touched = reviewed.join(deliveries, "order_id", "left_anti").unionByName(deliveries)
         current = shop.replacing(order_reviews=shop["order_reviews"].unionByName(reviews))
         with (
             temporary_table(touched, "orders") as orders,
-            temporary_table(consolidate(master_items(narrowed_to(current, "shop_orders", orders))), "items") as rebuilt,
+            temporary_table(_rebuilt(current, orders), "items") as rebuilt,
         ):
             stored = self._table.rows_for(rebuilt).selectExpr(*ITEM_KEY, f"{_CHANGEABLE} AS stored")
             changes = (

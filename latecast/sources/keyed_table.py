@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from latecast.concurrency import shuffle_partitions
 from latecast.functions.literals import no_rows
+from latecast.operators.sieve import sift
 from latecast.sources.folders import child_names, read_json, write_json
 from latecast.sources.schemas import ddl
 from latecast.sources.scratch import temporary_table
@@ -64,7 +65,8 @@ class KeyedTable:
 
     def rows_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """What ``read`` has for these keys, from their buckets alone. They should be a stored table."""
-        return self.read(before, self._buckets_of(keys)).join(keys, list(self.key), "left_semi")
+        candidates, _ = sift(self.read(before, self._buckets_of(keys)), keys, self._key_hash())
+        return candidates.join(keys, list(self.key), "left_semi")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows`` by key, unless a write with this version has finished already."""
@@ -95,9 +97,11 @@ class KeyedTable:
             return read_json(self.spark, f"{self.folder}/_layout.json")["buckets"]
         return self.buckets or min(shuffle_partitions(self.spark), _MAX_DEFAULT_BUCKETS)
 
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*(F.col(name).cast(self.columns[name]) for name in self.key))
+
     def _bucket(self) -> Column:
-        key = (F.col(name).cast(self.columns[name]) for name in self.key)
-        return F.pmod(F.xxhash64(*key), self._bucket_count).alias("bucket")
+        return F.pmod(self._key_hash(), self._bucket_count).alias("bucket")
 
     def _buckets_of(self, rows: DataFrame) -> set[int]:
         return {row.bucket for row in rows.select(self._bucket()).distinct().collect()}
@@ -119,5 +123,7 @@ class KeyedTable:
         return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        unchanged = older.join(newer, list(self.key), "left_anti")
+        """Only the older rows that may have been replaced are shuffled."""
+        candidates, others = sift(older, newer, self._key_hash())
+        unchanged = candidates.join(newer, list(self.key), "left_anti").unionByName(others)
         return unchanged.selectExpr(*self.columns).unionByName(newer.selectExpr(*self.columns))
