@@ -1,10 +1,15 @@
 """Training jobs do no step twice and carry nothing that they do not use. The items are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
-from latecast.models.boosting import Boosting
+from latecast.models.assessment import score_with_each
+from latecast.models.boosting import BoostedTrees, Boosting
+from latecast.models.classifiers import RandomBaseline
+from latecast.models.examples import Examples, exploratory_examples
+from latecast.models.space import FeatureSpace
 from latecast.operators import history
 from latecast.plans import leakage
 from latecast.queries import stages
@@ -63,3 +68,26 @@ def test_each_purchase_is_rated_once_and_against_every_outcome(items, calls_of):
     timelines = calls_of(history, "_timeline")
     leakage.examples_by_order(items)
     assert sum(purchases.count() for purchases, _ in timelines) == ITEMS
+
+
+@pytest.fixture(scope="module")
+def examples(items) -> Examples:
+    return exploratory_examples(items)
+
+
+def test_models_on_the_same_features_share_their_vectors(examples, calls_of):
+    training = examples.training_set()
+    models = {
+        "balanced": BoostedTrees.fit(training, ONE_TREE),
+        "guess": RandomBaseline(0.5),
+        "fewer": BoostedTrees.fit(examples.without(["review_score"]).training_set(), ONE_TREE),
+        "fixed": BoostedTrees.fit(training, replace(ONE_TREE, weighting="fixed")),
+    }
+    alone = [
+        (row.is_late, name, row.delay_probability)
+        for name, model in models.items()
+        for row in model.score(examples.test).collect()
+    ]
+    vectorized = calls_of(FeatureSpace, "vectorize")
+    assert_same_rows(score_with_each(examples.test, models), alone)
+    assert len(vectorized) == 2
