@@ -91,3 +91,12 @@ def test_models_on_the_same_features_share_their_vectors(examples, calls_of):
     vectorized = calls_of(FeatureSpace, "vectorize")
     assert_same_rows(score_with_each(examples.test, models), alone)
     assert len(vectorized) == 2
+
+
+def test_a_model_with_two_names_scores_once(examples, calls_of):
+    model = BoostedTrees.fit(examples.training_set(), ONE_TREE)
+    rows = model.score(examples.test).collect()
+    alone = [(row.is_late, name, row.delay_probability) for row in rows for name in "ab"]
+    scored = calls_of(BoostedTrees, "score_vectors")
+    assert_same_rows(score_with_each(examples.test, dict.fromkeys("ab", model)), alone)
+    assert len(scored) == 1
