@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from latecast.models import examples as examples_module
 from latecast.models.assessment import score_with_each
 from latecast.models.boosting import BoostedTrees, Boosting
 from latecast.models.classifiers import RandomBaseline
@@ -13,6 +14,7 @@ from latecast.models.space import FeatureSpace
 from latecast.operators import history
 from latecast.plans import leakage
 from latecast.queries import stages
+from latecast.queries.leakage import feature_ablation
 from tests.support import assert_same_rows, write_tables
 
 ITEMS = 120
@@ -100,3 +102,21 @@ def test_a_model_with_two_names_scores_once(examples, calls_of):
     scored = calls_of(BoostedTrees, "score_vectors")
     assert_same_rows(score_with_each(examples.test, dict.fromkeys("ab", model)), alone)
     assert len(scored) == 1
+
+
+def test_the_ablation_lays_out_its_train_rows_once(spark, shop, calls_of):
+    layouts = calls_of(Examples, "training_set")
+    assert feature_ablation(spark, shop, trees=1).count() == 4
+    assert len(layouts) == 1
+
+
+@pytest.mark.parametrize("partition_bytes", [1 << 20, 2900])
+def test_a_set_with_fewer_features_is_the_one_built_from_scratch(examples, monkeypatch, partition_bytes):
+    def partitions(training) -> list:
+        return training.vectors.selectExpr("spark_partition_id()", "*").collect()
+
+    monkeypatch.setattr(examples_module, "_PARTITION_BYTES", partition_bytes)
+    dropped = examples.space.numeric[1:8]
+    cut = examples.training_set_without(dropped, examples.training_set())
+    built = examples.without(dropped).training_set()
+    assert (cut.space, cut.class_sizes, partitions(cut)) == (built.space, built.class_sizes, partitions(built))
