@@ -12,9 +12,13 @@ from latecast.models.classifiers import RandomBaseline
 from latecast.models.examples import Examples, exploratory_examples
 from latecast.models.space import FeatureSpace
 from latecast.operators import history
+from latecast.operators.joins import master_items
 from latecast.plans import leakage
 from latecast.queries import stages
-from latecast.queries.leakage import feature_ablation
+from latecast.queries.leakage import feature_ablation, text_component_importance
+from latecast.sources import scratch
+from latecast.sources.shop import Shop
+from latecast.text.encoders import HashedWordsEncoder
 from tests.support import assert_same_rows, write_tables
 
 ITEMS = 120
@@ -120,3 +124,16 @@ def test_a_set_with_fewer_features_is_the_one_built_from_scratch(examples, monke
     cut = examples.training_set_without(dropped, examples.training_set())
     built = examples.without(dropped).training_set()
     assert (cut.space, cut.class_sizes, partitions(cut)) == (built.space, built.class_sizes, partitions(built))
+
+
+def test_a_single_fit_on_review_text_stores_no_table_of_components(spark, shop, calls_of):
+    written = calls_of(scratch, "write_table")
+    assert text_component_importance(spark, shop, trees=1).count() == 50
+    assert not any("svd_0" in rows.columns for rows, _ in written)
+
+    master = scratch.scratch_table(master_items(Shop.from_folder(spark, shop)), "master")
+    direct = leakage.training_set_with_review_text(master, HashedWordsEncoder())
+    stored = leakage.examples_with_review_text(master, HashedWordsEncoder()).training_set()
+    assert (direct.space, direct.class_sizes) == (stored.space, stored.class_sizes)
+    for found, wanted in zip(direct.vectors.collect(), stored.vectors.collect(), strict=True):
+        assert found[1:] == wanted[1:] and found.features.toArray() == pytest.approx(wanted.features.toArray())
