@@ -12,9 +12,9 @@ from latecast.models.classifiers import RandomBaseline
 from latecast.models.examples import Examples, exploratory_examples
 from latecast.models.space import FeatureSpace
 from latecast.operators import history
-from latecast.operators.joins import master_items
+from latecast.operators.joins import Lookup, master_items
 from latecast.plans import leakage
-from latecast.queries import stages
+from latecast.queries import modelling, stages
 from latecast.queries.leakage import feature_ablation, text_component_importance
 from latecast.sources import scratch
 from latecast.sources.shop import Shop
@@ -137,3 +137,13 @@ def test_a_single_fit_on_review_text_stores_no_table_of_components(spark, shop,
     assert (direct.space, direct.class_sizes) == (stored.space, stored.class_sizes)
     for found, wanted in zip(direct.vectors.collect(), stored.vectors.collect(), strict=True):
         assert found[1:] == wanted[1:] and found.features.toArray() == pytest.approx(wanted.features.toArray())
+
+
+def test_exploratory_training_stores_no_column_that_it_does_not_use(spark, shop, calls_of):
+    whole = exploratory_examples(stages.stored_consolidated(spark, shop, Lookup.KNOWN_AT_PURCHASE))
+    written = calls_of(scratch, "write_table")
+    assert modelling.train_cost_weighted_trees(spark, shop, trees=1).count() == ITEMS
+    assert not any({"seller_id", "shipping_limit_date", "delay_days"} & set(rows.columns) for rows, _ in written)
+    narrow = stages.stored_exploratory_examples(spark, shop, Lookup.KNOWN_AT_PURCHASE)
+    assert (narrow.space, narrow.split) == (whole.space, whole.split)
+    assert_same_rows(narrow.rows, whole.rows)
