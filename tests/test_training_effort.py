@@ -4,6 +4,8 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark import StorageLevel
+from pyspark.sql import functions as F
 
 from latecast.models import examples as examples_module
 from latecast.models.assessment import score_with_each
@@ -11,7 +13,9 @@ from latecast.models.boosting import BoostedTrees, Boosting
 from latecast.models.classifiers import RandomBaseline
 from latecast.models.examples import Examples, exploratory_examples
 from latecast.models.space import FeatureSpace
+from latecast.models.tuning import search_cross_validated
 from latecast.operators import history
+from latecast.operators.evaluation import roc_auc
 from latecast.operators.joins import Lookup, master_items
 from latecast.plans import leakage
 from latecast.queries import modelling, stages
@@ -108,6 +112,29 @@ def test_a_model_with_two_names_scores_once(examples, calls_of):
     assert len(scored) == 1
 
 
+def test_a_cross_validated_search_reads_its_stored_rows_once_and_fits_the_same_trees(spark, examples):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(label):
+        reads.add(1)
+        return label
+
+    training = examples.training_set()
+    stored = scratch.materialize(training.vectors.repartition(spark.sparkContext.defaultParallelism))
+    plain = replace(training, vectors=stored)
+    watched = replace(training, vectors=stored.withColumn("is_late", counted("is_late")))
+    settings = replace(ONE_TREE, trees=2, row_fraction=0.7, feature_fraction=0.5)
+
+    search = search_cross_validated(watched, [settings])
+    assert reads.value == examples.train_rows
+    assert watched.vectors.storageLevel == StorageLevel.NONE
+    assert_same_rows(search.winner.score(examples.test), BoostedTrees.fit(plain, settings).score(examples.test))
+    scored = BoostedTrees.fit(plain.without_fold(0), settings).score(examples.validation)
+    area = roc_auc(scored.withColumnRenamed("delay_probability", "probability"), ["fold"]).first().auc
+    assert search.trials[0].aucs[0] == area
+
+
 def test_the_ablation_lays_out_its_train_rows_once(spark, shop, calls_of):
     layouts = calls_of(Examples, "training_set")
     assert feature_ablation(spark, shop, trees=1).count() == 4
